@@ -44,7 +44,8 @@ def momentum_by_month(history: DataFrame, weights: Weights, snapshots: int) -> D
         history.sparkSession, memberships, "data_through date, latest_date date, prev_date date"
     )
     paired = features.join(F.broadcast(pairs), "data_through")
-    return _side_by_side(heat_scores(paired, weights, by=["latest_date"]))
+    moved = _side_by_side(heat_scores(paired, weights, by=["latest_date"]))
+    return moved.select("latest_date", "zip", "prev_date", "heat_prev", "heat_latest", "delta")
 
 
 def _side_by_side(scored: DataFrame, from_latest: Sequence[str] = ()) -> DataFrame:
