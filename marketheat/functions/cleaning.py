@@ -12,10 +12,10 @@ ZIP_LENGTH = 5
 # There is no year 0000, and clients cannot represent it.
 YEAR_PATTERN = r"(?!0000)[0-9]{4}"
 _DATE_PATTERN = YEAR_PATTERN + r"-[0-9]{2}-[0-9]{2}"
-_MONTH_PATTERN = YEAR_PATTERN + r"(?:0[1-9]|1[0-2])(?:\.0)?"
 _NUMBER_PATTERN = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 _TIME_PATTERN = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _OFFSET_PATTERN = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_MONTH_ENDINGS = [f"{month:02}{tail}" for month in range(1, 13) for tail in ("", ".0")]
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -53,9 +53,14 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_month(text: Column) -> Column:
-    """The first day of a month written as '202605' or, by way of a spreadsheet, '202605.0'."""
-    year, month = text.substr(1, 4).try_cast("int"), text.substr(5, 2).try_cast("int")
-    return F.when(matches(text, _MONTH_PATTERN), F.make_date(year, month, F.lit(1)))
+    """The first day of a month written as '202605' or, by way of a spreadsheet, '202605.0'.
+
+    This runs on every row of the largest feed, so it does without a regular expression. The
+    comparison rules out year 0000 and the leading sign or blank that the cast would accept.
+    """
+    number = text.substr(1, 6).try_cast("int")
+    is_month = F.substr(text, F.lit(5)).isin(_MONTH_ENDINGS) & (text >= "0001")
+    return F.when(is_month, F.make_date((number / 100).cast("int"), number % 100, F.lit(1)))
 
 
 def parse_instant(text: Column) -> Column:

@@ -1,5 +1,7 @@
 """Taking apart file contents held in string columns: lines, delimited fields and JSON."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,19 +31,28 @@ def record_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\n(?!\r?\n|\z)"))
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """A line's fields, however many, still quoted; ``from_csv`` needs their number up front."""
+def header_names(header: Column, separator: str) -> Column:
+    """A header's unquoted names, however many; ``from_csv`` would need their number up front."""
     quoted = rf'"[^"]*+(?:""[^"]*+)*+"(?={separator}|\z)'
     field = f"{separator}({quoted}|[^{separator}]*+)"
-    return F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), header), F.lit(field), 1)
+    return F.transform(fields, _unquote)
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing double quotes; a doubled quote inside stands for one."""
+def _unquote(field: Column) -> Column:
     inside = F.substr(field, F.lit(2), F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def record_fields(line: Column, names: Iterable[str], separator: str = ",") -> Column:
+    """A delimited line as a struct of text. Empty and absent fields are null, surplus ones ignored.
+
+    Reading every field as text keeps one unreadable figure from spoiling its line.
+    """
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.from_csv(line, F.lit(schema), {"sep": separator, "escape": '"', "lineSep": "\n"})
+
+
 def whole_json(text: Column, data_type: str) -> Column:
     """``text`` read as one JSON value of ``data_type``, or null if any part of it is not that.
 

@@ -37,7 +37,7 @@ def _store_forecasts(panel: DataFrame, results: Results, settings: Settings) ->
         if status == "ok":
             log.info("Forecast %d markets", count)
         else:
-            log.warning("Skipped %d markets: %s", count, error or "too few observations")
+            log.warning("Skipped %d %s series: %s", count, status, error)
     return results.forecasts.overwrite(forecast_rows(fits))
 
 

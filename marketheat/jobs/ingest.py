@@ -10,7 +10,7 @@ from marketheat.errors import MissingTableError, NoDataError
 from marketheat.operators.indicators import index_coverage, series_coverage
 from marketheat.sources.census import demographics
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.macro import macro_series
+from marketheat.sources.macro import has_dated_line, macro_series
 from marketheat.sources.panels import ListingFeed
 from marketheat.sources.price_index import price_index
 from marketheat.sources.results import Results
@@ -35,11 +35,10 @@ def ingest_macro(inputs: Inputs, results: Results, now: datetime | None = None)
     The failure comes before the write, so yesterday's table survives a day without data.
     """
     files, catalog = inputs.read("macro_files"), inputs.read("macro_catalog")
-    series = macro_series(files, catalog)
-    if series.isEmpty():
+    if not has_dated_line(files, catalog):
         raise NoDataError("no catalogued macro series has a dated line")
-    stamp = F.lit(now or datetime.now(UTC))
-    stored = results.macro_series.overwrite(series.withColumn("fetched_at", stamp))
+    series = macro_series(files, catalog).withColumn("fetched_at", F.lit(now or datetime.now(UTC)))
+    stored = results.macro_series.overwrite(series)
     skipped = (
         series_coverage(catalog, files, stored)
         .where(F.col("status") != "ok")

@@ -1,6 +1,7 @@
 """Forecasting many monthly series at once."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
 
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketheat.functions.dates import month_at, month_index
-from marketheat.operators import models
-from marketheat.operators.models import Model
+from marketheat.operators.models import Model, is_stackable, stackable, trend_and_season
 from marketheat.operators.series import MONTHS_PER_YEAR
 from marketheat.runtime import ship_with_tasks
 from marketheat.settings import DEFAULTS, Settings
@@ -25,16 +25,38 @@ _FIT_COLUMNS = (
     "model string, status string, error string, months array<int>, "
     "yhat array<double>, yhat_lower array<double>, yhat_upper array<double>"
 )
-_SERIES_PER_BATCH = 1000
+# Series are stacked up to this many observations, so that a model's matrices stay in cache.
+_OBSERVATIONS_PER_STACK = 4096
 
 
 def trend_model(settings: Settings = DEFAULTS) -> Model:
     """The standard model: a trend with changepoints plus yearly seasonality."""
-    return partial(
-        models.trend_and_season,
+    tuned = partial(
+        trend_and_season,
         changepoint_prior_scale=settings.changepoint_prior_scale,
         interval_width=settings.interval_width,
     )
+    return stackable(tuned)
+
+
+def forecast(
+    series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
+) -> DataFrame:
+    """Fitted and future values, with their band, for every series that is long enough."""
+    return forecast_rows(fit_trends(series, settings, keys), keys)
+
+
+def fit_trends(
+    series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
+) -> DataFrame:
+    """``fit_series`` with the standard model."""
+    return fit_series(
+        series,
+        {"trend": trend_model(settings)},
+        settings.forecast_periods,
+        keys=keys,
+        min_observations=settings.forecast_min_observations,
+    )
 
 
 def fit_series(
@@ -51,21 +73,20 @@ def fit_series(
     ``status`` is 'ok', 'short', or 'failed' with the ``error``; neither of the last two affects
     another series. The path covers the ``periods`` months after the last observation and, if
     ``with_history``, the observed months before them. Each series travels as one row, so thousands
-    share an Arrow batch, where a grouped map would make a round trip for each.
+    share an Arrow batch, where a grouped map would call Python for each.
     """
-    observations = F.sort_array(F.collect_list(F.struct("month", "y")))
     # The explicit count stops adaptive execution from merging these small but laborious partitions.
     tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = (
-        series.select(*keys, month_index(F.col("ds")).alias("month"), "y")
+        series.select(*keys, month_index(F.col("ds")).alias("month"), F.col("y").cast("double"))
         .repartition(tasks, *keys)
         .groupBy(*keys)
-        .agg(F.max("month").alias("last_month"), observations.alias("observations"))
-        .select(*keys, "last_month", "observations.month", "observations.y")
+        .agg(F.max("month").alias("last_month"), F.collect_list(F.struct("month", "y")).alias("at"))
+        .select(*keys, "last_month", "at.month", "at.y")
     )
     schema = StructType([*packed.drop("month", "y").schema, *StructType.fromDDL(_FIT_COLUMNS)])
-    predict = partial(_predict, periods, min_observations, with_history)
-    return packed.mapInArrow(partial(_fit_batches, dict(named_models), predict), schema)
+    fitter = _Fitter(dict(named_models), periods, min_observations, with_history)
+    return packed.mapInArrow(fitter.fit_batches, schema)
 
 
 def forecast_rows(fits: DataFrame, keys: Sequence[str] = ("zip",)) -> DataFrame:
@@ -78,73 +99,76 @@ def forecast_rows(fits: DataFrame, keys: Sequence[str] = ("zip",)) -> DataFrame:
     )
 
 
-def fit_trends(
-    series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
-) -> DataFrame:
-    """``fit_series`` with the standard model."""
-    return fit_series(
-        series,
-        {"trend": trend_model(settings)},
-        settings.forecast_periods,
-        keys=keys,
-        min_observations=settings.forecast_min_observations,
-    )
-
-
-def forecast(
-    series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
-) -> DataFrame:
-    """Fitted and future values, with their band, for every series that is long enough."""
-    return forecast_rows(fit_trends(series, settings, keys), keys)
-
-
-def _fit_batches(
-    named_models: Mapping[str, Model], predict: partial, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for start in range(0, whole.num_rows, _SERIES_PER_BATCH):
-            batch = whole.slice(start, _SERIES_PER_BATCH)
-            series = list(zip(_unpack(batch["month"]), _unpack(batch["y"])))
-            passed_on = batch.drop_columns(["month", "y"])
-            for name, model in named_models.items():
-                statuses, errors, months, paths = zip(*(predict(model, *one) for one in series))
-                offsets = np.cumsum([0, *map(len, months)], dtype=np.int32)
-                flat = {"months": np.concatenate(months), **dict(zip(BAND, np.hstack(paths)))}
-                yield pa.record_batch(
-                    dict(zip(passed_on.schema.names, passed_on.columns))
-                    | {"model": [name] * len(series), "status": statuses}
-                    | {"error": pa.array(errors, pa.string())}
-                    | {key: pa.ListArray.from_arrays(offsets, flat[key]) for key in flat}
-                )
-
-
-def _unpack(lists: pa.ListArray) -> list[np.ndarray]:
-    """Read-only views, so no model can change what the next one sees."""
-    return np.split(np.asarray(lists.flatten()), np.cumsum(lists.value_lengths())[:-1])
-
-
-def _predict(
-    periods: int,
-    min_observations: int,
-    with_history: bool,
-    model: Model,
-    months: np.ndarray,
-    values: np.ndarray,
-) -> tuple[str, str | None, np.ndarray, np.ndarray]:
-    """One series' status, error, target months and the three rows of its path."""
-    no_path = months[:0], np.empty((len(BAND), 0))
-    if len(months) < min_observations:
-        return "short", None, *no_path
-    future = months[-1] + np.arange(1, periods + 1, dtype=months.dtype)
-    targets = np.concatenate([months, future]) if with_history else future
-    try:
-        prediction = np.asarray(model(months, values, targets), dtype=float)
-        path = np.broadcast_to(prediction, (len(BAND), len(targets)))
-    except Exception as error:
-        return "failed", repr(error), *no_path
-    if not np.isfinite(path).all():
-        return "failed", "the prediction is not finite", *no_path
-    return "ok", None, targets, path
+@dataclass(frozen=True)
+class _Fitter:
+    """The task side of ``fit_series``. A stack is some series of equal length, one per row."""
+
+    named_models: Mapping[str, Model]
+    periods: int
+    min_observations: int
+    with_history: bool
+
+    def fit_batches(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = [fit for stack in _stacks(batch) for fit in self._fit_stack(stack)]
+            if fits:
+                yield pa.concat_batches(fits)
+
+    def _fit_stack(self, stack: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        months, values = _in_time_order(stack)
+        future = months[:, -1:] + np.arange(1, self.periods + 1, dtype=months.dtype)
+        targets = np.hstack([months, future]) if self.with_history else future
+        is_short = months.shape[1] < self.min_observations
+        passed_on = stack.drop_columns(["month", "y"])
+        for name, model in self.named_models.items():
+            paths = np.zeros((len(BAND), *targets.shape))
+            if is_short:
+                errors = ["too few observations"] * len(stack)
+            else:
+                errors = _predict_into(paths, model, months, values, targets)
+            is_ok = np.array([error is None for error in errors])
+            offsets = np.cumsum([0, *is_ok * targets.shape[1]], dtype=np.int32)
+            columns = dict(zip(passed_on.schema.names, passed_on.columns)) | {
+                "model": [name] * len(stack),
+                "status": np.where(is_ok, "ok", "short" if is_short else "failed"),
+                "error": pa.array(errors, pa.string()),
+            }
+            for column, rows in zip(["months", *BAND], [targets, *paths]):
+                columns[column] = pa.ListArray.from_arrays(offsets, rows[is_ok].ravel())
+            yield pa.record_batch(columns)
+
+
+def _stacks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Stacks need no padding, so a series' result does not depend on what it is stacked with."""
+    lengths = np.asarray(batch["month"].value_lengths())
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        height = max(1, _OBSERVATIONS_PER_STACK // length)
+        for start in range(0, len(rows), height):
+            yield batch.take(rows[start : start + height])
+
+
+def _in_time_order(stack: pa.RecordBatch) -> list[np.ndarray]:
+    arrays = [np.asarray(stack[name].flatten()).reshape(len(stack), -1) for name in ("month", "y")]
+    order = arrays[0].argsort(axis=1)
+    return [np.take_along_axis(array, order, axis=1) for array in arrays]
+
+
+def _predict_into(paths: np.ndarray, model: Model, *arguments: np.ndarray) -> list[str | None]:
+    """Fill ``paths`` for a stack and return each series' error, or None where there was none."""
+
+    def attempt(rows: slice | int) -> str | None:
+        try:
+            # A model gets copies, so that it cannot change what the next one sees.
+            paths[:, rows] = model(*(argument[rows].copy() for argument in arguments))
+        except Exception as error:
+            return repr(error)
+        return None if np.isfinite(paths[:, rows]).all() else "the prediction is not finite"
+
+    height = paths.shape[1]
+    if is_stackable(model) and attempt(slice(None)) is None:
+        return [None] * height
+    return [attempt(row) for row in range(height)]
 
 
 def seasonal_trend_forecast(

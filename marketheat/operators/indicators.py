@@ -13,13 +13,12 @@ from marketheat.functions.formatting import indicator_change_text, indicator_tex
 from marketheat.operators import population
 from marketheat.operators.ranking import first_rows
 from marketheat.runtime import materialize
+from marketheat.sources.macro import LABELS
 
 # The series that the report leads with, in its order.
 HEADLINE_SERIES = ("MORTGAGE30US", "DGS10", "FEDFUNDS", "UNRATE", "HOUST", "CSUSHPINSA")
 MORTGAGE_RATE = "MORTGAGE30US"
 
-_LABELS = ("label", "freq", "units")
-
 
 def _observations(macro: DataFrame, *carried: str) -> DataFrame:
     return (
@@ -57,14 +56,15 @@ def with_year_ago(macro: DataFrame) -> DataFrame:
 
 def latest_readings(macro: DataFrame) -> DataFrame:
     """Each series' latest value and its difference from the one before and from a year before."""
+    labels = [name for name in LABELS if name in macro.columns]
     day, latest = F.col("date"), F.col("latest")
     value = F.max_by("value", day)
     preceding = F.max_by("value", F.when(day < latest, day))
     year_ago = F.max_by("value", F.when(day <= F.add_months(latest, -12), day))
     return (
-        _observations(macro, *_LABELS)
+        _observations(macro, *labels)
         .withColumn("latest", F.max(day).over(Window.partitionBy("series_id")))
-        .groupBy("series_id", *_LABELS)
+        .groupBy("series_id", *labels)
         .agg(
             F.max(day).alias("date"),
             value.alias("value"),

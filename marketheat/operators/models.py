@@ -1,4 +1,4 @@
-"""Forecasting models. Each one sees a single monthly series, inside a Spark task.
+"""Forecasting models. Each one learns from a single monthly series, inside a Spark task.
 
 A model is any function ``(months, values, targets) -> Prediction``. ``months`` and ``targets`` are
 month indexes (see ``month_index``); ``months`` ascends and may have gaps.
@@ -6,6 +6,7 @@ month indexes (see ``month_index``); ``months`` ascends and may have gaps.
 
 from collections.abc import Callable
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,11 +18,12 @@ ship_with_tasks(__name__)
 Prediction = np.ndarray | tuple[np.ndarray, np.ndarray, np.ndarray]
 Model = Callable[[np.ndarray, np.ndarray, np.ndarray], Prediction]
 
+# Changepoints are spread evenly over this leading share of a series' observations.
 MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 
 _OBSERVATIONS_PER_CHANGEPOINT = 4
-_REWEIGHTINGS = 4
+_REWEIGHTINGS = 3
 _OUTLIER_DEVIATIONS = 4.0
 _LEAST_NOISE_VARIANCE = 1e-8
 
@@ -35,14 +37,34 @@ _SEASON_PRIORS = np.tile(0.1 / _HARMONICS**2, 2)[:11]
 _LINE_PRIORS = np.array([5.0, 5.0])
 
 
+class _Fit(NamedTuple):
+    coefficients: np.ndarray
+    covariance: np.ndarray
+    noise: np.ndarray
+    lasting_noise: np.ndarray
+
+
+def stackable(model: Model) -> Model:
+    """Declare that ``model`` also takes matrices, with a series per row, which is much faster."""
+    model.takes_stacks = True
+    return model
+
+
+def is_stackable(model: Model) -> bool:
+    return getattr(model, "takes_stacks", False)
+
+
+@stackable
 def flat(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Prediction:
     """Baseline: the last value stays."""
-    return np.full(len(targets), values[-1])
+    return np.broadcast_to(values[..., [-1]], targets.shape)
 
 
+@stackable
 def drift(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Prediction:
     """Baseline: the last step repeats every month."""
-    return values[-1] + (targets - months[-1]) * (values[-1] - values[-2])
+    last = values[..., [-1]]
+    return last + (targets - months[..., [-1]]) * (last - values[..., [-2]])
 
 
 def trend_and_season(
@@ -56,62 +78,80 @@ def trend_and_season(
     """A piecewise-linear trend plus yearly seasonality (Taylor and Letham, 2018).
 
     Over the observed months the band covers the noise. Beyond them it widens with the uncertainty
-    of the fit and with the trend changes still to come, expected at their past rate and size.
+    of the fit, with the part of the noise that carries over from month to month, and with the trend
+    changes still to come, expected at their past rate and size.
     """
-    scale = np.abs(values).max() or 1.0
-    span = max(months[-1] - months[0], 1)
-    count = min(MAX_CHANGEPOINTS, len(months) // _OBSERVATIONS_PER_CHANGEPOINT)
-    places = np.arange(count + 1) * ((len(months) - 1) * CHANGEPOINT_RANGE / max(count, 1))
-    bends = months[places.astype(int)]
+    length = months.shape[-1]
+    scale = np.abs(values).max(axis=-1, keepdims=True)
+    scale[scale == 0] = 1.0
+    last = months[..., -1:]
+    span = np.maximum(last - months[..., :1], 1)
+    count = min(MAX_CHANGEPOINTS, length // _OBSERVATIONS_PER_CHANGEPOINT)
+    bends = months[..., np.linspace(0, (length - 1) * CHANGEPOINT_RANGE, count + 1).astype(int)]
 
     def terms_at(at: np.ndarray) -> np.ndarray:
         """Columns: level, slope from the first month, one slope change per changepoint, seasons."""
-        slopes = np.maximum(at[:, None] - bends, 0) / span
-        return np.hstack([np.ones((len(at), 1)), slopes, _SEASONS[at % 12]])
+        slopes = np.maximum(at[..., None] - bends[..., None, :], 0) / span[..., None]
+        terms = np.concatenate([np.ones((*at.shape, 1)), slopes, _SEASONS[at % 12]], axis=-1)
+        return np.ascontiguousarray(terms)
 
     changes = slice(2, 2 + count)
-    coefficients, precision, noise = _most_probable_fit(
-        terms_at(months), values / scale, changes, changepoint_prior_scale
+    fit = _most_probable_fit(terms_at(months), values / scale, changes, changepoint_prior_scale)
+
+    terms, ahead = terms_at(targets), targets - last
+    change_variance = (fit.coefficients[..., changes] ** 2).sum(axis=-1, keepdims=True)
+    future_variance = (
+        np.abs(np.vecdot(terms @ fit.covariance, terms))
+        + fit.lasting_noise * ahead
+        + change_variance * (ahead / span) ** 3 / 3
     )
+    variance = fit.noise + np.where(ahead > 0, future_variance, 0)
 
-    terms = terms_at(targets)
-    ahead = targets > months[-1]
-    leverage = (terms[ahead] * np.linalg.solve(precision, terms[ahead].T).T).sum(axis=1)
-    reach = (targets[ahead] - months[-1]) / span
-    variance = np.full(len(targets), noise)
-    variance[ahead] += noise * leverage + (coefficients[changes] ** 2).sum() * reach**3 / 3
-
-    center = scale * (terms @ coefficients)
+    center = scale * np.matvec(terms, fit.coefficients)
     half_width = scale * NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance)
     return center, center - half_width, center + half_width
 
 
 def _most_probable_fit(
     terms: np.ndarray, values: np.ndarray, changes: slice, prior_scale: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The coefficients, their penalised normal matrix and the noise variance, by reweighted ridge.
+) -> _Fit:
+    """The posterior mode, found by reweighted ridge regression.
 
     Reweighting the penalty gives the slope changes their Laplace prior, which switches most of them
     off. Reweighting the observations keeps a placeholder price of one dollar from bending the fit.
     """
     change_priors = np.full(changes.stop - changes.start, np.sqrt(2) * prior_scale)
-    prior_variances = np.concatenate([_LINE_PRIORS, change_priors, _SEASON_PRIORS]) ** 2
-    noise = _robust_variance(np.diff(values)) / 2
-    weights = np.ones(len(values))
+    priors = np.concatenate([_LINE_PRIORS, change_priors, _SEASON_PRIORS])
+    diagonal = (..., np.arange(len(priors)), np.arange(len(priors)))
+
+    def normal_equations(weights: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
+        weighted = (terms * weights[..., None]).mT
+        matrix = weighted @ terms
+        matrix[diagonal] += penalties
+        return matrix, weighted @ values[..., None]
+
+    weights = np.ones_like(values)
+    penalties = _robust_variance(np.diff(values)) / 2 / priors**2
     for _ in range(_REWEIGHTINGS):
-        weighted = terms.T * weights
-        penalties = noise / prior_variances
-        precision = weighted @ terms + np.diag(penalties)
-        coefficients = np.linalg.solve(precision, weighted @ values)
-        residuals = values - terms @ coefficients
+        coefficients = np.linalg.solve(*normal_equations(weights, penalties))[..., 0]
+        residuals = values - np.matvec(terms, coefficients)
         noise = _robust_variance(residuals)
         weights = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
-        prior_variances[changes] = prior_scale * (np.abs(coefficients[changes]) + 1e-6)
-    fitted_freedom = len(penalties) - penalties @ np.linalg.inv(precision).diagonal()
-    return coefficients, precision, weights @ residuals**2 / max(len(values) - fitted_freedom, 1)
+        penalties = noise / priors**2
+        penalties[..., changes] = noise / prior_scale / (np.abs(coefficients[..., changes]) + 1e-6)
+
+    matrix, right_side = normal_equations(weights, penalties)
+    inverse = np.linalg.inv(matrix)
+    coefficients = (inverse @ right_side)[..., 0]
+    residuals = np.sqrt(weights) * (values - np.matvec(terms, coefficients))
+    shrinkage = np.vecdot(penalties, np.ascontiguousarray(inverse[diagonal]))
+    freedom = np.maximum(values.shape[-1] - len(priors) + shrinkage, 1)
+    noise = (np.vecdot(residuals, residuals) / freedom)[..., None]
+    lagged = (np.vecdot(residuals[..., 1:], residuals[..., :-1]) / freedom)[..., None]
+    return _Fit(coefficients, noise[..., None] * inverse, noise, np.maximum(lagged, 0))
 
 
-def _robust_variance(errors: np.ndarray) -> float:
+def _robust_variance(errors: np.ndarray) -> np.ndarray:
     """The variance of normal errors that have this median absolute size."""
-    median = np.sort(np.abs(errors))[len(errors) // 2]
-    return max((1.4826 * median) ** 2, _LEAST_NOISE_VARIANCE)
+    median = np.median(np.abs(errors), axis=-1, keepdims=True)
+    return np.maximum((1.4826 * median) ** 2, _LEAST_NOISE_VARIANCE)

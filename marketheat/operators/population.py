@@ -1,7 +1,7 @@
 """Statistics of a whole population, computed without ever holding the population in one place."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -61,18 +61,24 @@ def exact_quantiles(
     """
     sizes = rows.groupBy(*by).count()
     largest = only_value(sizes.agg(F.max("count"))) or 0
-    values = {name: F.col(quantile.column) for name, quantile in wanted.items()}
+    values = {column: F.col(column) for column, _ in wanted.values()}
     if largest > SMALL_GROUP:
-        accuracy = 8 * math.isqrt(largest)
-        rows = with_aggregates(rows, _brackets(wanted, accuracy), by)
-        values = {
-            name: clamp(value, F.col(f"{name}_floor"), F.col(f"{name}_ceiling"))
-            for name, value in values.items()
-        }
-    exact = {name: F.percentile(values[name], quantile.share) for name, quantile in wanted.items()}
+        rows = with_aggregates(rows, _brackets(wanted, accuracy=8 * math.isqrt(largest)), by)
+        values = {column: _collapsed_outside_brackets(column, wanted) for column in values}
+    exact = _by_column(wanted, lambda column, shares: F.percentile(values[column], shares))
     return _aggregate(rows, exact, by)
 
 
+def approximate_quantiles(
+    rows: DataFrame,
+    wanted: Mapping[str, Quantile],
+    by: Sequence[str] = (),
+    rank_error: float = 0.0005,
+) -> DataFrame:
+    """Like ``exact_quantiles`` in one pass; each rank is off by at most ``rank_error`` times n."""
+    return _aggregate(rows, _estimates(wanted, math.ceil(1 / rank_error)), by)
+
+
 def _brackets(wanted: Mapping[str, Quantile], accuracy: int) -> dict[str, Column]:
     """Values on either side of each quantile; null, that is open, for a group too small to need it.
 
@@ -90,23 +96,33 @@ def _brackets(wanted: Mapping[str, Quantile], accuracy: int) -> dict[str, Column
     }
 
 
-def approximate_quantiles(
-    rows: DataFrame,
-    wanted: Mapping[str, Quantile],
-    by: Sequence[str] = (),
-    rank_error: float = 0.0005,
-) -> DataFrame:
-    """Like ``exact_quantiles`` in one pass; each rank is off by at most ``rank_error`` times n."""
-    return _aggregate(rows, _estimates(wanted, math.ceil(1 / rank_error)), by)
+def _collapsed_outside_brackets(column: str, wanted: Mapping[str, Quantile]) -> Column:
+    """``column`` with each value that is in no bracket moved to a bracket's end, keeping order."""
+    names = sorted((name for name in wanted if wanted[name].column == column), key=wanted.get)
+    value = F.col(column)
+    brackets = [(F.col(f"{name}_floor"), F.col(f"{name}_ceiling")) for name in names]
+    collapsed = clamp(value, *brackets[0])
+    for floor, ceiling in brackets[1:]:
+        collapsed = F.when(value >= floor, F.least(value, ceiling)).otherwise(collapsed)
+    return collapsed
 
 
 def _estimates(wanted: Mapping[str, Quantile], accuracy: int) -> dict[str, Column]:
-    """All quantiles of one column index the same aggregate, so Spark builds one sketch for it."""
-    estimates = {}
-    for name, (column, share) in wanted.items():
-        shares = sorted({other.share for other in wanted.values() if other.column == column})
-        estimates[name] = F.percentile_approx(column, shares, accuracy)[shares.index(share)]
-    return estimates
+    return _by_column(wanted, lambda column, shares: F.percentile_approx(column, shares, accuracy))
+
+
+def _by_column(
+    wanted: Mapping[str, Quantile], aggregate: Callable[[str, list[float]], Column]
+) -> dict[str, Column]:
+    """Take all quantiles of one column from the same aggregate, which Spark then computes once."""
+    shares = {}
+    for column, share in sorted(set(wanted.values())):
+        shares.setdefault(column, []).append(share)
+    arrays = {column: aggregate(column, shares[column]) for column in shares}
+    return {
+        name: arrays[column][shares[column].index(share)]
+        for name, (column, share) in wanted.items()
+    }
 
 
 def clamp(value: Column, low: Column, high: Column) -> Column:

@@ -1,51 +1,82 @@
 """Trailing-window rollups: from a panel to one row of mean figures per market."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.functions.dates import month_index
 from marketheat.sources.layouts import SALE_MEASURES
 from marketheat.sources.panels import ListingFeed, SaleTracker
 
+_LONGEST_MONTH_DAYS = 31
+
+
+def months_required(lookback: int) -> int:
+    """A market may miss one month of the window and still be rolled up."""
+    return max(1, lookback - 1)
+
+
+def listing_rollup(feed: ListingFeed, lookback: int) -> DataFrame:
+    """Each sufficiently covered ZIP or county over the feed's newest ``lookback`` months."""
+    return covered_markets(feed.trailing(lookback), [feed.key], feed.measures, feed.name, lookback)
+
+
+def sale_rollup(tracker: SaleTracker, lookback: int) -> DataFrame:
+    """Each ZIP's closed sales. One period is enough, since a period itself spans months."""
+    periods = _count_distinct_within("_day", _LONGEST_MONTH_DAYS * lookback)
+    return (
+        tracker.trailing(lookback)
+        .withColumn("_day", F.unix_date("period"))
+        .groupBy("zip")
+        .agg(*_means(SALE_MEASURES), periods.alias("data_periods"))
+    )
+
+
+def covered_markets(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str, lookback: int
+) -> DataFrame:
+    """``roll_up``, keeping the markets seen in enough months of their window."""
+    markets = roll_up(rows, keys, measures, name, lookback)
+    return markets.where(F.col("data_months") >= months_required(lookback))
+
 
 def roll_up(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    name: str | None = None,
-    min_months: Column | int = 1,
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str, lookback: int
 ) -> DataFrame:
-    """Per key: the latest ``name``, each measure's mean, and distinct periods as ``data_months``.
+    """Per key: the latest ``name``, each measure's mean, and its number of ``data_months``.
 
-    This is one shuffle of partial aggregates, so a key with very many rows costs no more than any
-    other. The set of periods is no larger than the window; ``count_distinct`` would shuffle twice.
+    A key's rows must lie within ``lookback`` consecutive months. This is one shuffle of partial
+    aggregates, so a key with very many rows costs no more than any other.
     """
-    figures = [F.avg(measure).alias(measure) for measure in measures]
-    if name is not None:
-        named = F.when(F.col(name).isNotNull(), F.struct("period", name))
-        figures.insert(0, F.max(named)[name].alias(name))
+    named = F.when(F.col(name).isNotNull(), F.struct("period", name))
     return (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        .withColumn("_month", month_index(F.col("period")))
         .groupBy(*keys)
-        .agg(*figures, F.size(F.collect_set("period")).cast("bigint").alias("data_months"))
-        .where(F.col("data_months") >= min_months)
+        .agg(
+            F.max(named)[name].alias(name),
+            *_means(measures),
+            _count_distinct_within("_month", lookback).alias("data_months"),
+        )
     )
 
 
-def months_required(lookback: int) -> int:
-    """A market may miss one month of the window and still be rolled up."""
-    return max(1, lookback - 1)
+def _means(measures: Sequence[str]) -> list[Column]:
+    return [F.avg(measure).alias(measure) for measure in measures]
 
 
-def listing_rollup(feed: ListingFeed, lookback: int) -> DataFrame:
-    """Each sufficiently covered ZIP or county over the feed's newest ``lookback`` months."""
-    return roll_up(
-        feed.trailing(lookback), [feed.key], feed.measures, feed.name, months_required(lookback)
-    )
+def _count_distinct_within(column: str, span: int) -> Column:
+    """Aggregate: how many distinct integers a group has, given that they lie within ``span``.
 
-
-def sale_rollup(tracker: SaleTracker, lookback: int) -> DataFrame:
-    """Each ZIP's closed sales. One period is enough, since a period itself spans months."""
-    rollup = roll_up(tracker.trailing(lookback), ["zip"], SALE_MEASURES)
-    return rollup.withColumnRenamed("data_months", "data_periods")
+    Each value sets one bit. ``count_distinct`` would need a second shuffle, and ``collect_set``
+    would take the whole aggregation out of generated code.
+    """
+    words = math.ceil(span / 64)
+    bit = f"shiftleft(1L, pmod({column}, 64))"
+    counts = (
+        f"bit_count(bit_or(if(pmod({column}, {64 * words}) div 64 = {word}, {bit}, 0L)))"
+        for word in range(words)
+    )
+    return F.expr(" + ".join(counts)).cast("bigint")

@@ -42,7 +42,11 @@ def score_by_lookback(
         .where(F.col("age") < F.col("lookback"))
     )
     weights = settings.listing_weights
-    markets = roll_up(rows, ["lookback", "need", feed.key], list(weights), None, F.col("need"))
+    markets = (
+        roll_up(rows, [feed.key, "lookback", "need"], list(weights), feed.name, max(lookbacks))
+        .where(F.col("data_months") >= F.col("need"))
+        .drop("need", feed.name)
+    )
     scores = heat_scores(markets, weights, by=["lookback"]).select(
         "lookback", feed.key, "data_months", "heat_score"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import months_before
-from marketheat.operators.rollup import months_required, roll_up
+from marketheat.operators.rollup import covered_markets, months_required
 from marketheat.runtime import literal_table
 from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
@@ -73,8 +73,8 @@ def release_snapshots(releases: DataFrame, standing: DataFrame, lookback: int) -
     rows = releases.join(standing, F.col("published_at") == F.col("snapshot_at")).where(
         F.col("period") >= F.add_months("data_through", 1 - lookback)
     )
-    keys = ["data_through", "snapshot_at", "zip"]
-    return roll_up(rows, keys, LISTING_MEASURES, "zip_name", months_required(lookback))
+    keys = ["zip", "data_through", "snapshot_at"]
+    return covered_markets(rows, keys, LISTING_MEASURES, "zip_name", lookback)
 
 
 def backfilled_snapshots(feed: ZipFeed, months: Sequence[date], lookback: int) -> DataFrame:
@@ -83,8 +83,8 @@ def backfilled_snapshots(feed: ZipFeed, months: Sequence[date], lookback: int) -
     feeds = sorted({(months_before(end, age), end) for end in months for age in range(lookback)})
     windows = literal_table(feed.raw.sparkSession, feeds, "period date, data_through date")
     rows = feed.since(feeds[0][0] if feeds else None).join(F.broadcast(windows), "period")
-    keys = ["data_through", "zip"]
-    return roll_up(rows, keys, LISTING_MEASURES, "zip_name", months_required(lookback))
+    keys = ["zip", "data_through"]
+    return covered_markets(rows, keys, LISTING_MEASURES, "zip_name", lookback)
 
 
 def newest_snapshot_months(history: DataFrame, count: int) -> list[date]:

@@ -6,14 +6,14 @@ from marketheat.jobs.ingest import ingest_macro, ingest_price_index
 from marketheat.operators import indicators
 from marketheat.operators.series import monthly_series
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.macro import macro_series
+from marketheat.sources.macro import macro_series, macro_values, with_labels
 from marketheat.sources.price_index import metro_index, price_index
 from marketheat.sources.results import Results
 from marketheat.streaming.macro import follow_macro
 
 
 def _macro(inputs: Inputs) -> DataFrame:
-    return macro_series(inputs.read("macro_files"), inputs.read("macro_catalog"))
+    return macro_values(inputs.read("macro_files"), inputs.read("macro_catalog"))
 
 
 def macro_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,8 @@ def macro_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def macro_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' latest value, with its change from the prior one and from a year earlier."""
-    return indicators.latest_readings(_macro(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    return with_labels(indicators.latest_readings(_macro(inputs)), inputs.read("macro_catalog"))
 
 
 def macro_year_ago(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +34,9 @@ def macro_year_ago(spark: SparkSession, folder: str) -> DataFrame:
 
 def macro_headlines(spark: SparkSession, folder: str) -> DataFrame:
     """The report's six headline indicators, formatted by unit."""
-    return indicators.headline_readings(_macro(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    labelled = macro_series(inputs.read("macro_files"), inputs.read("macro_catalog"))
+    return indicators.headline_readings(labelled)
 
 
 def macro_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,11 @@ _SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column operation triples the cost of building a plan.
+    # A job runs many small plans, whose generated code outgrows the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation on, every stream's session compiles that code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every Column operation doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.errors import MissingColumnsError
-from marketheat.functions.cleaning import non_empty
 from marketheat.functions.text import (
     computed_once,
+    header_names,
     header_of,
-    split_fields,
-    unquote,
+    record_fields,
     without_carriage_return,
 )
-from marketheat.runtime import broadcast_if_small, literal_table
+from marketheat.runtime import broadcast_if_small, literal_table, only_value
 from marketheat.sources import paths
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
@@ -23,10 +22,6 @@ log = logging.getLogger(__name__)
 _LINES_PER_BLOCK = 4096
 
 
-def _header_names(header: Column, layout: FeedLayout) -> Column:
-    return F.transform(split_fields(header, layout.separator), unquote)
-
-
 def _missing(names: Column, layout: FeedLayout) -> Column:
     return F.array_except(F.lit(sorted(layout.required)), names)
 
@@ -39,8 +34,8 @@ def audit_headers(files: DataFrame) -> DataFrame:
     """
     header = header_of(F.coalesce("file_text", F.lit("")))
     by_feed = [
-        F.when(F.col("feed") == layout.name, _missing(_header_names(header, layout), layout))
-        for layout in LAYOUTS
+        F.when(F.col("feed") == feed.name, _missing(header_names(header, feed.separator), feed))
+        for feed in LAYOUTS
     ]
     return files.withColumn("missing_columns", F.concat_ws(",", *by_feed)).withColumn(
         "is_valid", F.col("missing_columns") == ""
@@ -70,6 +65,8 @@ def read_feed_files(
     )
     headers = broadcast_if_small(_file_headers(lines, layout, sources))
     _report_refused(headers, folder)
+    width = only_value(headers.agg(F.max(F.array_max("positions")))) or 1
+    places = [f"field_{place}" for place in range(width)]
 
     if layout.compressed:
         # One task must inflate a whole gzip file, but it need not parse it too.
@@ -77,10 +74,11 @@ def read_feed_files(
     records = (
         lines.join(headers.where(F.size("missing") == 0), "file_name")
         .where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
-        .withColumn("fields", computed_once(split_fields(F.col("line"), layout.separator)))
+        .withColumn("record", computed_once(record_fields(F.col("line"), places, layout.separator)))
+        .withColumn("fields", F.array("record.*"))
     )
     values = [
-        non_empty(unquote(F.try_element_at("fields", F.col("positions")[index]))).alias(name)
+        F.try_element_at("fields", F.col("positions")[index]).alias(name)
         for index, name in enumerate(layout.required)
     ]
     return records.select("source_name", *values)
@@ -92,7 +90,7 @@ def _file_headers(lines: DataFrame, layout: FeedLayout, sources: DataFrame | Non
         lines.where("in_first_split")
         .groupBy("file_name")
         .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
-        .withColumn("names", _header_names(F.col("header"), layout))
+        .withColumn("names", header_names(F.col("header"), layout.separator))
     )
     if sources is None:
         headers = headers.withColumn("source_name", F.col("file_name"))

@@ -4,42 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import parse_date, parse_number
-from marketheat.functions.text import lines_of
+from marketheat.functions.text import computed_once, lines_of
 
+LABELS = ("label", "freq", "units")
 LINES_PER_BLOCK = 2048
 
 
 def macro_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One labelled row per dated line of each catalogued series' file.
+    """One labelled row per dated line of each catalogued series' file."""
+    rows = _dated_rows(_spread(_blocks(with_labels(files, catalog))))
+    return rows.select("series_id", "date", "value", *LABELS)
 
-    Columns bind by position, since the header names vary: the first is the date and the last the
-    value. A missing value ('.') is null and its row stays. Files are cut into blocks of lines that
-    are spread over the cluster, so one long series does not leave its parsing to one task.
-    """
+
+def macro_values(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``macro_series`` without the labels, which are cheaper to add after an aggregation."""
+    return _dated_rows(_spread(_blocks(files.join(catalog, "series_id", "left_semi"))))
+
+
+def has_dated_line(files: DataFrame, catalog: DataFrame) -> bool:
+    """Whether ``macro_series`` has any row. Without a shuffle, the first one ends the search."""
+    return not _dated_rows(_blocks(files.join(catalog, "series_id", "left_semi"))).isEmpty()
+
+
+def with_labels(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of catalogued series, with ``LABELS`` after the id. None of them is null."""
     labels = catalog.select(
         "series_id",
         F.coalesce("label", "series_id").alias("label"),
         F.coalesce("freq", F.lit("")).alias("freq"),
         F.coalesce("units", F.lit("")).alias("units"),
     )
-    starts_after_header = F.sequence(
-        F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK)
-    )
-    blocks = F.transform(starts_after_header, lambda at: F.slice("lines", at, LINES_PER_BLOCK))
-    lines = (
-        files.join(labels, "series_id")
-        .withColumn("lines", lines_of(F.col("file_text")))
-        .select(*labels.columns, F.posexplode(blocks).alias("block_number", "block"))
-        .repartition("series_id", "block_number")
-        .select(*labels.columns, F.explode("block").alias("line"))
-    )
-    fields = F.struct(
-        parse_date(F.trim(F.substring_index("line", ",", 1))).alias("date"),
-        F.trim(F.substring_index("line", ",", -1)).alias("figure"),
+    return labels.join(rows, "series_id")
+
+
+def _blocks(files: DataFrame) -> DataFrame:
+    """Each file's lines after the header, in numbered blocks."""
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
+    return (
+        files.withColumn("lines", lines_of(F.col("file_text")))
+        .select("*", F.posexplode(blocks).alias("block_number", "block"))
+        .drop("file_text", "lines")
     )
+
+
+def _spread(blocks: DataFrame) -> DataFrame:
+    """Deal the blocks out, so that one long series does not leave its parsing to one task."""
+    return blocks.repartition("series_id", "block_number")
+
+
+def _dated_rows(blocks: DataFrame) -> DataFrame:
+    """Bind by position, since header names vary: the first field is the date, the last the value.
+
+    A missing value ('.') is null and its row stays.
+    """
+    day = parse_date(F.trim(F.substring_index("line", ",", 1)))
     return (
-        lines.select(*labels.columns, F.inline(F.array(fields)))
+        blocks.withColumn("line", F.explode("block"))
+        .withColumn("date", computed_once(day))
         .where(F.col("date").isNotNull())
-        .withColumn("value", parse_number(F.col("figure")))
-        .select("series_id", "date", "value", "label", "freq", "units")
+        .withColumn("value", parse_number(F.substring_index("line", ",", -1)))
+        .drop("block_number", "block", "line")
     )

@@ -4,7 +4,7 @@ A feed keeps hold of its raw rows, because only a condition on a stored column l
 files and row groups. Asking it for a stretch of time or a few markets adds such a condition.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType, StringType
 from marketheat.errors import MissingColumnsError
 from marketheat.functions import cleaning
 from marketheat.functions.dates import date_literal, months_before
+from marketheat.functions.text import computed_once
 from marketheat.runtime import only_value
 from marketheat.sources import layouts
 from marketheat.sources.layouts import MONTH_COLUMN
@@ -57,6 +58,12 @@ def _provenance(raw: DataFrame) -> list[str]:
     return [name for name in _PROVENANCE if name in raw.columns]
 
 
+def _distinct_periods(raw: DataFrame, name: str, parse: Callable[[Column], Column]) -> DataFrame:
+    """A ``period`` per valid spelling in column ``name``, each parsed once and not once per row."""
+    spellings = raw.select(name).distinct()
+    return spellings.select(computed_once(parse(_text(name))).alias("period")).dropna()
+
+
 class ListingFeed:
     """Monthly figures on homes for sale; subclasses name the kind of market."""
 
@@ -99,10 +106,9 @@ class ListingFeed:
 
     @cached_property
     def periods(self) -> list[date]:
-        """The calendar months that occur, newest first. Each spelling is parsed only once."""
-        spellings = self.raw.select(MONTH_COLUMN).distinct()
-        months = F.collect_set(cleaning.parse_month(_text(MONTH_COLUMN)))
-        return only_value(spellings.agg(F.sort_array(months, asc=False)))
+        """The calendar months that occur, newest first."""
+        months = _distinct_periods(self.raw, MONTH_COLUMN, cleaning.parse_month)
+        return sorted({row.period for row in months.collect()}, reverse=True)
 
     @property
     def newest_period(self) -> date | None:
@@ -183,8 +189,8 @@ class SaleTracker:
     @cached_property
     def newest_period(self) -> date | None:
         has_zip = cleaning.zip_in_label(_text("region")).isNotNull()
-        spellings = self.raw.where(has_zip).select("period_end").distinct()
-        return only_value(spellings.agg(F.max(cleaning.parse_date(_text("period_end")))))
+        days = _distinct_periods(self.raw.where(has_zip), "period_end", cleaning.parse_date)
+        return only_value(days.agg(F.max("period")))
 
     def trailing(self, months: int) -> DataFrame:
         """The panel's rows no more than ``months - 1`` calendar months older than its newest."""

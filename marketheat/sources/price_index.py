@@ -10,22 +10,21 @@ from marketheat.functions.cleaning import (
     parse_number,
 )
 from marketheat.functions.dates import quarter_start
-from marketheat.functions.text import computed_once
+from marketheat.functions.text import computed_once, record_fields
 
-# Every field is read as text, so that one unreadable figure does not spoil its line.
-STATE_SCHEMA = "place string, year string, quarter string, hpi string"
-METRO_SCHEMA = "place string, place_id string, year string, quarter string, hpi string, yoy string"
+STATE_FIELDS = ("place", "year", "quarter", "hpi")
+METRO_FIELDS = ("place", "place_id", "year", "quarter", "hpi", "yoy")
 
 
 def state_index(lines: DataFrame) -> DataFrame:
     """State rows: the state code is both name and id, and no yearly change is published."""
-    records = _quarterly_records(lines, STATE_SCHEMA)
+    records = _quarterly_records(lines, STATE_FIELDS)
     return _index_rows(records, "state", F.col("place"), F.lit(None).cast("double"))
 
 
 def metro_index(lines: DataFrame) -> DataFrame:
     """Metro rows, with the published yearly change in percent."""
-    records = _quarterly_records(lines, METRO_SCHEMA)
+    records = _quarterly_records(lines, METRO_FIELDS)
     return _index_rows(records, "metro", F.col("place_id"), parse_bracketed_number(F.col("yoy")))
 
 
@@ -34,9 +33,9 @@ def price_index(state_lines: DataFrame, metro_lines: DataFrame) -> DataFrame:
     return state_index(state_lines).unionByName(metro_index(metro_lines))
 
 
-def _quarterly_records(lines: DataFrame, schema: str) -> DataFrame:
+def _quarterly_records(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
     """The lines that name a real quarter; footnotes and empty lines drop out."""
-    record = F.from_csv("csv_line", F.lit(schema), {"escape": '"'})
+    record = record_fields(F.col("csv_line"), fields)
     return (
         lines.select(computed_once(record).alias("record"))
         .select("record.*")

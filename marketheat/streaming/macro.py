@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from marketheat.operators.indicators import latest_readings
 from marketheat.runtime import materialize
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.macro import macro_series
+from marketheat.sources.macro import macro_values, with_labels
 from marketheat.sources.results import Results
 from marketheat.streaming.batches import CATCH_UP, Pace, follow
 
@@ -27,5 +27,5 @@ def apply_macro_batch(
     results: Results, catalog: DataFrame, batch: DataFrame, batch_id: int
 ) -> None:
     """Upsert the readings of one batch of series files."""
-    readings = materialize(latest_readings(macro_series(batch, catalog)))
-    results.macro_latest.upsert(readings, ["series_id"])
+    readings = with_labels(latest_readings(macro_values(batch, catalog)), catalog)
+    results.macro_latest.upsert(materialize(readings), ["series_id"])

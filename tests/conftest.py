@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -27,9 +28,17 @@ HOT_KEYS = {"postal_code": "777", "county_fips": "777", "region": "Zip Code: 007
 
 
 @pytest.fixture(scope="session")
-def spark():
-    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    session = build_session("local[*]", conf)
+def spark(tmp_path_factory):
+    conf = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.driver.memory": "4g",
+        # On tiny inputs the optimizing compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
