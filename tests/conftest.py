@@ -44,6 +44,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def session_settings(spark):
+    """A function that changes session settings until the end of the test."""
+    with contextlib.ExitStack() as undo:
+
+        def change(values: dict[str, str]) -> None:
+            for name, value in values.items():
+                undo.callback(spark.conf.set, name, spark.conf.get(name))
+                spark.conf.set(name, value)
+
+        yield change
+
+
 @pytest.fixture
 def results(spark, tmp_path) -> Results:
     return Results(spark, tmp_path / "results")

@@ -1,6 +1,6 @@
 """Helpers for building small inputs and for comparing results."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -79,6 +79,16 @@ def listing(code, month, name="town, st", level=1.0, **figures) -> dict:
     return labels | dict.fromkeys(ZIP_MEASURES, level) | figures
 
 
+def release(day: int, months: list[str], **level_by_zip: float) -> list[dict]:
+    """The rows of a release published on that day of July 2026."""
+    published_at = datetime(2026, 7, day, tzinfo=UTC)
+    return [
+        listing(code, month, level=level, published_at=published_at)
+        for code, level in level_by_zip.items()
+        for month in months
+    ]
+
+
 def month(index: int) -> date:
     """The first day of the month ``index`` months after January 2020."""
     return date(2020 + index // 12, index % 12 + 1, 1)
