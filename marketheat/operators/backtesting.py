@@ -1,12 +1,13 @@
 """Backtests: hide the end of each series from a model and measure it against what happened."""
 
 from collections.abc import Mapping, Sequence
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketheat.operators.forecasting import BAND, fit_series, forecast_rows
-from marketheat.operators.models import Model
+from marketheat.operators.forecasting import fit_series, forecast_rows
+from marketheat.operators.models import BAND, Model
 from marketheat.operators.population import Quantile, exact_quantiles
 from marketheat.operators.ranking import rank_all
 from marketheat.runtime import materialize
@@ -88,29 +89,37 @@ def untestable_markets(
     )
 
 
+def _mean_error(error: Column) -> Column:
+    """Aggregate over one market's few held-out months, summed in order so that equals tie."""
+    total = F.aggregate(F.sort_array(F.collect_list(error)), F.lit(0.0), add)
+    return F.try_divide(total, F.count(error))
+
+
+def _errors_by_market(results: DataFrame) -> DataFrame:
+    error = F.col("abs_pct_error")
+    means = results.groupBy("zip").agg(
+        F.count(error).alias("months_tested"), _mean_error(error).alias("mape")
+    )
+    return materialize(means.withColumn("mape_pct", F.col("mape") * 100))
+
+
 def accuracy_by_market(results: DataFrame) -> DataFrame:
     """Mean absolute percentage error of one model per market, ranked from the most accurate."""
-    accuracy = results.groupBy("zip").agg(
-        F.count("abs_pct_error").alias("months_tested"),
-        F.avg("abs_pct_error").alias("mape"),
-        (F.avg("abs_pct_error") * 100).alias("mape_pct"),
-    )
-    return rank_all(materialize(accuracy), [F.asc_nulls_last("mape"), "zip"]).withColumn(
-        "position", F.col("position").cast("int")
-    )
+    ranked = rank_all(_errors_by_market(results), [F.asc_nulls_last("mape"), "zip"])
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def accuracy_headline(results: DataFrame, requested: int) -> DataFrame:
     """One row: markets tested and skipped of those ``requested``, median error and the worst."""
-    errors = materialize(results.groupBy("zip").agg((F.avg("abs_pct_error") * 100).alias("pct")))
-    median = exact_quantiles(errors, {"median": Quantile("pct", 0.5)})
-    worst = F.max(F.struct("pct", "zip"))
+    errors = _errors_by_market(results)
+    median = exact_quantiles(errors, {"median": Quantile("mape_pct", 0.5)})
+    worst = F.max(F.struct("mape", "zip", "mape_pct"))
     return errors.agg(F.count("*").alias("tested"), worst.alias("worst")).select(
         "tested",
         (requested - F.col("tested")).alias("skipped"),
         median.scalar().alias("median_mape_pct"),
         F.col("worst.zip").alias("worst_zip"),
-        F.col("worst.pct").alias("worst_mape_pct"),
+        F.col("worst.mape_pct").alias("worst_mape_pct"),
     )
 
 
@@ -119,7 +128,7 @@ def compare_models(results: DataFrame, names: Sequence[str]) -> DataFrame:
     errors = {name: F.when(F.col("model") == name, F.col("abs_pct_error")) for name in names}
     compared = results.groupBy("zip").agg(
         F.array_max(F.array(*map(F.count, errors.values()))).alias("months_tested"),
-        *((F.avg(error) * 100).alias(f"{name}_mape_pct") for name, error in errors.items()),
+        *((_mean_error(error) * 100).alias(f"{name}_mape_pct") for name, error in errors.items()),
     )
     figures = F.array(*(f"{name}_mape_pct" for name in names))
     best = F.array_position(figures, F.array_min(figures)).cast("int")

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketheat.functions.dates import month_at, month_index
-from marketheat.operators.models import Model, is_stackable, stackable, trend_and_season
+from marketheat.operators.models import BAND, Model, is_stackable, stackable, trend_and_season
 from marketheat.operators.series import MONTHS_PER_YEAR
 from marketheat.runtime import ship_with_tasks
 from marketheat.settings import DEFAULTS, Settings
 
 ship_with_tasks(__name__)
 
-BAND = ("yhat", "yhat_lower", "yhat_upper")
-
 _FIT_COLUMNS = (
     "model string, status string, error string, months array<int>, "
     "yhat array<double>, yhat_lower array<double>, yhat_upper array<double>"
@@ -75,11 +73,9 @@ def fit_series(
     ``with_history``, the observed months before them. Each series travels as one row, so thousands
     share an Arrow batch, where a grouped map would call Python for each.
     """
-    # The explicit count stops adaptive execution from merging these small but laborious partitions.
-    tasks = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = (
         series.select(*keys, month_index(F.col("ds")).alias("month"), F.col("y").cast("double"))
-        .repartition(tasks, *keys)
+        .repartition(*keys)
         .groupBy(*keys)
         .agg(F.max("month").alias("last_month"), F.collect_list(F.struct("month", "y")).alias("at"))
         .select(*keys, "last_month", "at.month", "at.y")

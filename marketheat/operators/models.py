@@ -9,11 +9,14 @@ from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from marketheat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BAND = ("yhat", "yhat_lower", "yhat_upper")
+
 # The values at the targets, alone or with the lower and upper ends of their band.
 Prediction = np.ndarray | tuple[np.ndarray, np.ndarray, np.ndarray]
 Model = Callable[[np.ndarray, np.ndarray, np.ndarray], Prediction]
@@ -54,6 +57,22 @@ def is_stackable(model: Model) -> bool:
     return getattr(model, "takes_stacks", False)
 
 
+def from_pandas(forecaster: Callable[[pd.DataFrame, int], pd.DataFrame]) -> Model:
+    """Adapt a ``forecaster(history, periods)`` that works on pandas frames.
+
+    It is given ``ds`` and ``y``, and returns ``ds`` and ``yhat``, optionally with ``yhat_lower``
+    and ``yhat_upper``. For a backtest the future months are enough; a forecast needs all months.
+    """
+
+    def model(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Prediction:
+        history = pd.DataFrame({"ds": months.astype("datetime64[M]"), "y": values})
+        path = forecaster(history, int(targets[-1] - months[-1]))
+        path = path.set_index(pd.DatetimeIndex(path["ds"])).reindex(targets.astype("datetime64[M]"))
+        return tuple(path.get(name, path["yhat"]).to_numpy() for name in BAND)
+
+    return model
+
+
 @stackable
 def flat(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Prediction:
     """Baseline: the last value stays."""

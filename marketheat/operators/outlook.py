@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketheat.functions.dates import month_text
 from marketheat.functions.formatting import market_label
-from marketheat.operators.forecasting import BAND
+from marketheat.operators.models import BAND
 from marketheat.operators.ranking import hottest, rank_all
 from marketheat.runtime import materialize
 

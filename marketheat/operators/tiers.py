@@ -110,7 +110,8 @@ def name_clusters(clustered: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 def _rank_by_heat(*by: str) -> Column:
     """From 0, over a table with one row per cluster; clusters without scores come last."""
-    order = Window.partitionBy(*by).orderBy(F.desc_nulls_last("mean_heat"), "cluster")
+    hottest_first = F.round("mean_heat", 10).desc_nulls_last()
+    order = Window.partitionBy(*by).orderBy(hottest_first, "cluster")
     return F.row_number().over(order).cast("bigint") - 1
 
 

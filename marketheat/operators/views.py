@@ -42,6 +42,26 @@ def county_leaders(scores: DataFrame, count: int = 25) -> DataFrame:
     )
 
 
+def scores_table(scores: DataFrame, key: str, name: str, count: int = 500) -> DataFrame:
+    """The hottest ZIPs or counties with unformatted figures, to browse and sort."""
+    return hottest(scores, count, key).select(
+        key,
+        "position",
+        name,
+        "heat_score",
+        *_tier_if_any(scores),
+        "median_listing_price",
+        "median_listing_price_yy",
+        "median_days_on_market",
+        "pending_ratio",
+        "price_reduced_share",
+    )
+
+
+def _tier_if_any(scores: DataFrame) -> list[str]:
+    return ["cluster_label"] if "cluster_label" in scores.columns else []
+
+
 def in_states(scores: DataFrame, states: Sequence[str]) -> DataFrame:
     """Add ``state`` and keep the chosen ones; an empty choice keeps every market."""
     located = scores.withColumn("state", state_of(F.col("zip_name")))
@@ -74,10 +94,8 @@ def _with_cells(scores: DataFrame) -> DataFrame:
 
 def market_table(scores: DataFrame, count: int = 300) -> DataFrame:
     """The hottest markets with display-ready cells, and their tier if the scores have one."""
-    tier = ["cluster_label"] if "cluster_label" in scores.columns else []
-    return _with_cells(hottest(scores, count)).select(
-        "zip", "position", "market", "heat", "price", "price_yoy", "days_on_market", *tier
-    )
+    cells = ["market", "heat", "price", "price_yoy", "days_on_market", *_tier_if_any(scores)]
+    return _with_cells(hottest(scores, count)).select("zip", "position", *cells)
 
 
 def search_markets(scores: DataFrame, terms: Sequence[str]) -> DataFrame:

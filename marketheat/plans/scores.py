@@ -97,6 +97,12 @@ def top_counties(spark: SparkSession, folder: str, count: int = 25) -> DataFrame
     return views.county_leaders(score_listings(Inputs(spark, folder).counties), count)
 
 
+def county_scores_table(spark: SparkSession, folder: str, count: int = 500) -> DataFrame:
+    """The hottest counties with the figures behind their scores."""
+    scores = score_listings(Inputs(spark, folder).counties)
+    return views.scores_table(scores, "county_fips", "county_name", count)
+
+
 def state_heat(spark: SparkSession, folder: str) -> DataFrame:
     """Mean heat per state, and which state is hottest."""
     return views.heat_by_state(scored_zips(spark, folder))

@@ -75,6 +75,15 @@ SELECT county_fips, position, coalesce(county_name, county_fips) AS label, heat_
        median_listing_price, median_listing_price_yy, median_days_on_market
 FROM ({sql.hottest(COUNTY_SCORES, 25, "county_fips")})"""
 
+_BROWSED = """heat_score, median_listing_price, median_listing_price_yy, median_days_on_market,
+              pending_ratio, price_reduced_share"""
+COUNTY_SCORES_TABLE = f"""
+SELECT county_fips, position, county_name, {_BROWSED}
+FROM ({sql.hottest(COUNTY_SCORES, 500, "county_fips")})"""
+
+ZIP_SCORES_TABLE = f"""
+SELECT zip, position, zip_name, {_BROWSED} FROM ({sql.hottest(SCORED_ZIPS, 500)})"""
+
 STATE_HEAT = f"""
 SELECT state, count(*) AS markets, avg(heat_score) AS avg_heat,
        row_number() OVER (ORDER BY round(avg(heat_score), 6) DESC, state) = 1 AS is_hottest

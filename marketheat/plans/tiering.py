@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketheat.operators import tiers
+from marketheat.operators import tiers, views
 from marketheat.plans.scores import scored_zips
 
 _CENTER_NAMES = {
@@ -24,6 +24,14 @@ def market_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return tiered_zips(spark, folder).select("zip", "heat_score", *tiers.TIER_KEY)
 
 
+def market_scores_table(
+    spark: SparkSession, folder: str, states: Sequence[str] = (), count: int = 500
+) -> DataFrame:
+    """The hottest ZIPs of the chosen states, or of all, with their tiers and figures."""
+    chosen = views.in_states(tiered_zips(spark, folder), states)
+    return views.scores_table(chosen, "zip", "zip_name", count)
+
+
 def tier_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each tier's size and its typical heat, price, growth, demand and selling time."""
     return tiers.describe_tiers(tiered_zips(spark, folder))

@@ -1,6 +1,8 @@
 """Checking and reading delimited feed files, each of which orders its columns in its own way."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,6 @@ from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
 log = logging.getLogger(__name__)
 
-_LINES_PER_BLOCK = 4096
-
 
 def _missing(names: Column, layout: FeedLayout) -> Column:
     return F.array_except(F.lit(sorted(layout.required)), names)
@@ -60,38 +60,46 @@ def read_feed_files(
     lines = spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.monotonically_increasing_id().alias("line_id"),
         without_carriage_return(F.col("value")).alias("line"),
     )
-    headers = broadcast_if_small(_file_headers(lines, layout, sources))
+    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, sources))
     _report_refused(headers, folder)
     width = only_value(headers.agg(F.max(F.array_max("positions")))) or 1
-    places = [f"field_{place}" for place in range(width)]
 
+    records = _record_lines(lines, headers.where(F.size("missing") == 0))
     if layout.compressed:
         # One task must inflate a whole gzip file, but it need not parse it too.
-        lines = lines.repartition(F.floor(F.col("line_id") / _LINES_PER_BLOCK))
-    records = (
-        lines.join(headers.where(F.size("missing") == 0), "file_name")
-        .where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
-        .withColumn("record", computed_once(record_fields(F.col("line"), places, layout.separator)))
-        .withColumn("fields", F.array("record.*"))
-    )
+        records = records.hint("rebalance")
+    record = record_fields(F.col("line"), (f"field_{at}" for at in range(width)), layout.separator)
     values = [
         F.try_element_at("fields", F.col("positions")[index]).alias(name)
         for index, name in enumerate(layout.required)
     ]
-    return records.select("source_name", *values)
+    return (
+        records.withColumn("record", computed_once(record))
+        .withColumn("fields", F.array("record.*"))
+        .select("source_name", *values)
+    )
+
 
+def _first_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Per file: its first line as ``header``, and how many ``copies`` of that line it holds.
 
-def _file_headers(lines: DataFrame, layout: FeedLayout, sources: DataFrame | None) -> DataFrame:
-    """Per file: which line is its header, where each required column is, and which are missing."""
-    headers = (
-        lines.where("in_first_split")
+    Lines are told apart only if they hold a required name, so the records of a file shrink to one
+    row before the shuffle. A first line without any such name comes back empty.
+    """
+    has_name = reduce(or_, map(F.col("line").contains, layout.required))
+    return (
+        lines.withColumn("order", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
+        .groupBy("file_name", F.when(has_name, F.col("line")).otherwise("").alias("header"))
+        .agg(F.min("order").alias("order"), F.count("*").alias("copies"))
         .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header"))
-        .withColumn("names", header_names(F.col("header"), layout.separator))
+        .agg(*(F.min_by(name, "order").alias(name) for name in ("header", "copies")))
     )
+
+
+def _bound_headers(headers: DataFrame, layout: FeedLayout, sources: DataFrame | None) -> DataFrame:
+    """Add each file's source, where its required columns stand, and which of them it lacks."""
     if sources is None:
         headers = headers.withColumn("source_name", F.col("file_name"))
     else:
@@ -99,15 +107,33 @@ def _file_headers(lines: DataFrame, layout: FeedLayout, sources: DataFrame | Non
     positions = F.transform(
         F.lit(list(layout.required)), lambda name: F.array_position("names", name).cast("int")
     )
-    return headers.select(
+    return headers.withColumn("names", header_names(F.col("header"), layout.separator)).select(
         "file_name",
         F.coalesce("source_name", "file_name").alias("source_name"),
-        "header_id",
+        "header",
+        "copies",
         positions.alias("positions"),
         _missing(F.col("names"), layout).alias("missing"),
     )
 
 
+def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Every non-empty line but the first of each file in ``headers``.
+
+    The header is recognised by its text, since line numbers change when a lost executor changes
+    how the files are split. Further copies of it are records like any other, and are put back.
+    """
+    line = F.col("line")
+    others = lines.join(headers, "file_name").where((line != F.col("header")) & (line != ""))
+    copies = (
+        headers.where("copies > 1")
+        .withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
+        .withColumnRenamed("header", "line")
+    )
+    kept = ["source_name", "positions", "line"]
+    return others.select(kept).unionByName(copies.select(kept))
+
+
 def _report_refused(headers: DataFrame, folder: str) -> None:
     is_refused = F.size("missing") > 0
     files, refused, example = headers.agg(

@@ -33,8 +33,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.driver.memory": "4g",
-        # On tiny inputs the optimizing compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     # Started elsewhere, the workers cannot import the package, just as on a cluster.
     with contextlib.chdir(tmp_path_factory.mktemp("spark")):

@@ -113,6 +113,18 @@ def test_backtest_ranks_models_and_markets(spark):
     assert set(tuples(compared, "drift_mape_pct", "best_model")) == {(0.0, "drift")}
 
 
+def test_a_pandas_forecaster_can_be_backtested(spark):
+    def last_value(history, periods):
+        future = pd.date_range(history["ds"].max(), periods=periods + 1, freq="MS")[1:]
+        return pd.DataFrame({"ds": future, "yhat": history["y"].iloc[-1]})
+
+    contenders = {"theirs": models.from_pandas(last_value), "flat": models.flat}
+    measured = backtesting.backtest(series(spark, only=rising()), contenders, SHORT_TEST)
+    [compared] = backtesting.compare_models(measured, list(contenders)).collect()
+    assert compared.theirs_mape_pct == compared.flat_mape_pct
+    assert compared.best_model == "theirs"
+
+
 def test_every_market_is_tested_or_skipped_with_a_reason(spark):
     prices = series(
         spark,
@@ -137,7 +149,7 @@ def test_held_out_prices_never_shape_a_prediction(spark):
     past = list(line_and_wave(MONTHS))
     prices = series(spark, boom=[*past, *[9e5] * 6], bust=[*past, *[2e4] * 6])
     measured = backtesting.backtest(prices, {"trend": forecasting.trend_model()})
-    predictions = tuples(measured, "ds", *forecasting.BAND)
+    predictions = tuples(measured, "ds", *models.BAND)
     assert len(predictions) == 12
     assert predictions[::2] == predictions[1::2]
 

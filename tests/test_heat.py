@@ -11,10 +11,11 @@ from hypothesis import strategies as st
 from marketheat.operators import heat, views
 from marketheat.operators.rollup import listing_rollup, sale_rollup
 from marketheat.plans import scores as score_plans
+from marketheat.plans import scores_sql
 from marketheat.runtime import literal_table
 from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.panels import SaleTracker, ZipFeed
-from tests.support import by_key, input_frame, listing, month, tuples
+from tests.support import assert_same_table, by_key, input_frame, listing, month, run_sql, tuples
 
 WEIGHTS = {"a": 1.0, "b": -1.0}
 
@@ -152,6 +153,14 @@ def test_the_sample_is_even_and_ignores_row_order(many_markets):
     assert places.max() < 1
 
 
+def test_a_small_population_is_sampled_whole(spark, sample_folder):
+    eligible = f"""
+        SELECT zip, zip_name, median_listing_price / 1000 AS price_k, pending_ratio, heat_score
+        FROM ({scores_sql.SCORED_ZIPS}) WHERE heat_score IS NOT NULL AND price_k IS NOT NULL"""
+    sample = score_plans.scatter_sample(spark, sample_folder)
+    assert_same_table(sample, run_sql(eligible, sample_folder))
+
+
 def test_search_is_literal_and_stays_within_one_cell(many_markets):
     found = views.search_markets(many_markets, ["peñé", "pene", "A.B", "a.b,", "e.", "bo 0", "A.B"])
     assert tuples(found, "term", "zip") == [("A.B", "00001"), ("a.b,", "00001"), ("peñé", "00000")]

@@ -76,4 +76,5 @@ def test_a_side_is_broadcast_only_within_the_limit(
 ):
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", limit)
-    assert join in plan_of(spark.range(1000).join(runtime.broadcast_if_small(spark.range(99)), "id"))
+    side = runtime.broadcast_if_small(spark.range(99))
+    assert join in plan_of(spark.range(1000).join(side, "id"))

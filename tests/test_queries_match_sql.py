@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from marketheat.errors import NoDataError
@@ -53,6 +55,7 @@ STATED_IN_SQL = {
     scores.top_markets: scores_sql.TOP_MARKETS,
     scores.top_markets_in_states: scores_sql.TOP_MARKETS_IN_STATES,
     scores.top_counties: scores_sql.TOP_COUNTIES,
+    scores.county_scores_table: scores_sql.COUNTY_SCORES_TABLE,
     scores.state_heat: scores_sql.STATE_HEAT,
     scores.market_table_export: scores_sql.MARKET_TABLE,
     scores.market_search: scores_sql.MARKET_SEARCH,
@@ -98,27 +101,35 @@ STATED_IN_SQL = {
     overview.distinct_domains: overview_sql.CHOICE_LISTS,
 }
 
-every_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+FOLDERS = ("sample_folder", "roughened_folder", "empty_folder")
 
 
-@every_query
-def test_on_the_sample_tables(spark, sample_folder, query):
-    expected = run_sql(STATED_IN_SQL[query], sample_folder)
-    assert expected.num_rows > 0
-    assert_same_table(query(spark, sample_folder), expected)
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """The selected queries' results as futures. One small query alone leaves most cores idle."""
 
+    def result_of(query, folder):
+        return query(spark, folder).toArrow()
 
-@every_query
-def test_with_nulls_repeats_and_a_hot_key(spark, roughened_folder, query):
-    expected = run_sql(STATED_IN_SQL[query], roughened_folder)
-    assert_same_table(query(spark, roughened_folder), expected)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            result_of, case["query"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_empty_tables(spark, empty_folder, query):
-    if query is economy.macro_ingest:
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", FOLDERS)
+def test_query_matches_its_sql(request, running, query, tables):
+    outcome = running[query, tables]
+    if query is economy.macro_ingest and tables == "empty_folder":
         # The macro job refuses to replace its table with nothing.
-        with pytest.raises(NoDataError):
-            query(spark, empty_folder)
-    else:
-        assert_same_table(query(spark, empty_folder), run_sql(STATED_IN_SQL[query], empty_folder))
+        assert isinstance(outcome.exception(), NoDataError)
+        return
+    expected = run_sql(STATED_IN_SQL[query], request.getfixturevalue(tables))
+    assert expected.num_rows > 0 or tables == "empty_folder"
+    assert_same_table(outcome.result(), expected)

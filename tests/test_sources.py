@@ -84,11 +84,14 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_a_file_split_over_tasks_loses_only_its_header(spark, tmp_path, session_settings):
-    session_settings({"spark.sql.files.maxPartitionBytes": "4096"})
-    lines = [f"{index},town,{index}" for index in range(3000)]
-    (tmp_path / "large.csv").write_text("\r\n".join([CURRENT_HEADER, *lines]), newline="")
+def test_files_lose_only_their_header_however_they_are_split(spark, tmp_path, session_settings):
+    lines = [f"#{index},town,{index}" for index in range(3000)]
+    for name, part in {"small": lines[:500], "large": lines[500:]}.items():
+        (tmp_path / f"{name}.csv").write_text("\r\n".join([CURRENT_HEADER, *part]), newline="")
+    session_settings({"spark.sql.files.maxPartitionBytes": "9000"})
     records = read_feed_files(spark, str(tmp_path), layouts.ZIP_CURRENT)
+    # The headers are known by now; the records are read with other splits.
+    session_settings({"spark.sql.files.maxPartitionBytes": "4096"})
     assert records.rdd.getNumPartitions() > 5
     assert sorted(int(row.median_listing_price) for row in records.collect()) == list(range(3000))
 

@@ -113,15 +113,17 @@ def test_a_release_gives_back_a_month_that_it_held_only_while_incomplete(inputs,
 
 def test_the_stream_retains_the_newest_data_months(inputs, results):
     settings = replace(DEFAULTS, max_snapshots=1)
-    for day, months in enumerate([["202604", "202605"], ["202605", "202606"], ["202603", "202604"]]):
-        deliver(inputs, "listing_releases", release(day + 1, months, aaaaa=1))
+    windows = [["202604", "202605"], ["202605", "202606"], ["202603", "202604"]]
+    for day, months in enumerate(windows, start=1):
+        deliver(inputs, "listing_releases", release(day, months, aaaaa=1))
     stored = releases.follow_releases(inputs, results, settings, Pace(files_per_batch=1))
     assert tuples(stored, "data_through", "is_current") == [(JUNE, True)]
 
 
 def test_a_new_series_file_replaces_the_reading_and_a_failed_one_does_not(inputs, results):
     write_inputs(Path(inputs.folder), macro_catalog=[dict(series_id="A"), dict(series_id="B")])
-    for texts in [{"A": "h\n2026-01-01,1", "B": "h\n2026-01-01,1"}, {"A": "h\n2026-01-01,5", "B": None}]:
+    old, new = "DATE,X\n2026-01-01,1", "DATE,X\n2026-01-01,5"
+    for texts in [{"A": old, "B": old}, {"A": new, "B": None}]:
         files = [dict(series_id=name, file_text=text) for name, text in texts.items()]
         deliver(inputs, "macro_files", files)
         stored = macro.follow_macro(inputs, results)

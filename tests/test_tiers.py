@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from marketheat.operators import kmeans, tiers
-from marketheat.plans import comparisons, comparisons_sql, tiering
+from marketheat.plans import comparisons, comparisons_sql, scores, scores_sql, tiering
 from marketheat.runtime import literal_table
 from marketheat.settings import TIER_FEATURES, TIER_LABELS
 from marketheat.sources.tables import doubles
@@ -13,7 +13,7 @@ from tests.support import assert_same_table, by_key, run_sql, tuples
 
 
 def markets(spark, points, heat):
-    rows = [(f"{index:05}", *point, value) for index, (point, value) in enumerate(zip(points, heat))]
+    rows = [(f"{at:05}", *point, value) for at, (point, value) in enumerate(zip(points, heat))]
     return literal_table(spark, rows, f"zip string, {doubles(TIER_FEATURES)}, heat_score double")
 
 
@@ -102,9 +102,9 @@ def test_tiers_are_a_good_and_settled_clustering(sample):
 
 def test_tiers_ignore_row_order_and_partitioning(spark, sample):
     shuffled = sample[["zip", *TIER_FEATURES, "heat_score"]].sample(frac=1, random_state=1)
-    scores = spark.createDataFrame(shuffled).replace(float("nan"), None).repartition(5)
+    rows = spark.createDataFrame(shuffled).replace(float("nan"), None).repartition(5)
     expected = dict(zip(sample.zip, sample.cluster_id))
-    assert by_key(tiers.assign_tiers(scores), "zip", "cluster_id") == expected
+    assert by_key(tiers.assign_tiers(rows), "zip", "cluster_id") == expected
 
 
 def test_tier_summaries_describe_the_same_tiers(spark, sample_folder, sample):
@@ -116,19 +116,29 @@ def test_tier_summaries_describe_the_same_tiers(spark, sample_folder, sample):
         means = members[[*shown, "median_days_on_market"]].mean()
         assert row[2:] == pytest.approx((len(members), *means))
     scored = sample.dropna(subset="heat_score").groupby("cluster_id").heat_score
-    for bar, box, (_, scores) in zip(heat, boxes, scored, strict=True):
-        assert bar[2:] == pytest.approx((len(scores), scores.mean()))
-        q1, q2, q3 = scores.quantile([0.25, 0.5, 0.75])
-        inside = scores[scores.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
-        whiskers = (inside.min(), inside.max(), len(scores) - len(inside))
-        assert box[2:] == pytest.approx((len(scores), q1, q2, q3, *whiskers))
-
-
-def test_provider_pairs_carry_the_same_tiers(spark, sample_folder, sample):
-    pairs = comparisons.provider_pairs(spark, sample_folder)
-    expected = run_sql(comparisons_sql.PROVIDER_SCORES, sample_folder)
-    assert_same_table(pairs.drop("cluster_label"), expected)
-    assert set(tuples(pairs, "zip", "cluster_label")) <= set(zip(sample.zip, sample.cluster_label))
+    for bar, box, (_, values) in zip(heat, boxes, scored, strict=True):
+        assert bar[2:] == pytest.approx((len(values), values.mean()))
+        q1, q2, q3 = values.quantile([0.25, 0.5, 0.75])
+        inside = values[values.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+        whiskers = (inside.min(), inside.max(), len(values) - len(inside))
+        assert box[2:] == pytest.approx((len(values), q1, q2, q3, *whiskers))
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (scores.mine_markets, scores_sql.SCORED_ZIPS),
+        (tiering.market_tiers, f"SELECT zip, heat_score FROM ({scores_sql.SCORED_ZIPS})"),
+        (tiering.market_scores_table, scores_sql.ZIP_SCORES_TABLE),
+        (comparisons.provider_pairs, comparisons_sql.PROVIDER_SCORES),
+    ],
+    ids=["mined", "tiers", "table", "providers"],
+)
+def test_every_query_shows_the_same_tiers(spark, sample_folder, sample, query, statement):
+    rows = query(spark, sample_folder)
+    assert_same_table(rows.drop(*tiers.TIER_KEY), run_sql(statement, sample_folder))
+    labels, expected = by_key(rows, "zip", "cluster_label"), sample.set_index("zip").cluster_label
+    assert labels == {code: expected.get(code) for code in labels}
 
 
 def test_sweep_costs_are_near_the_best_and_fall(spark, sample_folder, sample):
