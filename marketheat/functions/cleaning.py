@@ -1,12 +1,12 @@
 """Typing of raw feed values. Whatever cannot be read becomes null; nothing here raises."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketheat.functions.columns import quoted
+
 ZIP_LENGTH = 5
 
 # There is no year 0000, and clients cannot represent it.
@@ -27,19 +27,25 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def finite(number: Column) -> Column:
-    """Null for NaN and the infinities (Spark orders NaN above infinity)."""
-    return F.when(F.abs(number) < float("inf"), number)
+def _is_finite(name: str) -> str:
+    # Spark orders NaN above infinity, so one comparison rules out both.
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def finite(name: str) -> Column:
+    """The numeric column ``name`` as a double; null for NaN and the infinities."""
+    return F.expr(f"if({_is_finite(name)}, double({quoted(name)}), NULL)")
 
 
 def all_present(columns: Iterable[str]) -> Column:
     """Whether a row has a finite number in every one of ``columns``."""
-    return reduce(and_, (finite(F.col(name)).isNotNull() for name in columns))
+    return F.expr(f"({' AND '.join(map(_is_finite, columns))}) IS TRUE")
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number; a plain cast would also accept 'NaN', '1d' or '0x1p3'."""
-    return F.when(matches(text, _NUMBER_PATTERN), finite(text.try_cast("double")))
+    number = text.try_cast("double")
+    return F.when(matches(text, _NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def parse_bracketed_number(text: Column) -> Column:

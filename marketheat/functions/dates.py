@@ -1,6 +1,7 @@
 """Calendar arithmetic on monthly and quarterly periods."""
 
 import calendar
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -37,6 +38,10 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def is_among(day: Column, days: Iterable[date | None]) -> Column:
+    return day.isin([date_literal(one) for one in days])
+
+
 def months_before(day: date, months: int) -> date:
     """``day`` moved back by calendar months, clamped to the month's length and the calendar."""
     year, month = divmod(day.year * 12 + day.month - 1 - months, 12)

@@ -66,12 +66,3 @@ def whole_json(text: Column, data_type: str) -> Column:
     )
     sound = F.filter(F.array(envelope), lambda read: read.ended & read.corrupt.isNull())
     return F.get(sound, 0).body
-
-
-def computed_once(value: Column) -> Column:
-    """Select ``value`` so that later filters use the result instead of repeating the work.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it,
-    once per mention. It cannot do that to the output of a generator.
-    """
-    return F.explode(F.array(value))

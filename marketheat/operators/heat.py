@@ -53,13 +53,13 @@ def explain_heat(markets: DataFrame, weights: Weights, key: str) -> DataFrame:
         )
         for name, weight in weights.items()
     ]
-    value, low, high = F.col("value"), F.col("lo"), F.col("hi")
+    clipped = population.clamp(F.col("value"), F.col("lo"), F.col("hi"))
     is_complete = F.col("is_complete")
     return (
         _with_clip_bounds(markets, weights, (), population.exact_quantiles)
         .select(key, "is_complete", F.inline(F.array(*features)))
-        .withColumn("clipped", F.when(is_complete, population.clamp(value, low, high)))
-        .withColumn("scaled", F.when(is_complete, _scaled(value, low, high)))
+        .withColumn("clipped", F.when(is_complete, clipped))
+        .withColumn("scaled", F.when(is_complete, population.scale_to_unit("value", "lo", "hi")))
         .withColumn("contribution", F.col("weight") * F.col("scaled"))
         .select(
             key, "feature", "is_complete", "value", "lo", "hi", "clipped", "scaled", "contribution"
@@ -102,13 +102,9 @@ def _with_clip_bounds(
     return population.with_statistics(markets, bounds, by)
 
 
-def _scaled(value: Column, low: Column, high: Column) -> Column:
-    return population.scale_to_unit(population.clamp(value, low, high), low, high)
-
-
 def _with_score(bounded: DataFrame, weights: Weights, by: Sequence[str]) -> DataFrame:
     terms = (
-        _scaled(F.col(name), F.col(f"{name}_lo"), F.col(f"{name}_hi")) * weight
+        population.scale_to_unit(name, f"{name}_lo", f"{name}_hi") * weight
         for name, weight in weights.items()
     )
     summed = bounded.withColumn("_sum", F.when(F.col("is_complete"), reduce(add, terms)))

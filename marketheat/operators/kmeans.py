@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.functions.columns import quoted
 from marketheat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,11 +32,10 @@ _FINEST_GRID = 2**52
 
 def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
     """The index of the center nearest to a row's point; a tie goes to the lowest index."""
-    columns = [F.col(axis) for axis in axes]
 
     def squared_distance(center: np.ndarray) -> Column:
-        gaps = (column - float(at) for column, at in zip(columns, center))
-        return reduce(add, (gap * gap for gap in gaps))
+        gaps = (f"({quoted(axis)} - {at!r}D)" for axis, at in zip(axes, center.tolist()))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
     distances = F.array(*map(squared_distance, centers))
     return F.array_position(distances, F.array_min(distances)) - 1

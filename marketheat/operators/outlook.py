@@ -15,8 +15,7 @@ CHART_MARKETS = 5
 def chart_paths(forecasts: DataFrame, scores: DataFrame, count: int = CHART_MARKETS) -> DataFrame:
     """The paths of the hottest markets, labelled and with the extents of their common chart.
 
-    The last fitted point also opens the 'Forecast' segment, so that the two lines meet. The
-    windows see only the months of ``count`` markets.
+    The last fitted point also opens the 'Forecast' segment, so that the two lines meet.
     """
     markets = hottest(scores, count).select(
         "zip", market_label(F.col("zip"), F.col("zip_name")).alias("market")
@@ -27,20 +26,18 @@ def chart_paths(forecasts: DataFrame, scores: DataFrame, count: int = CHART_MARK
         .when(opens_forecast, F.lit(["Historical", "Forecast"]))
         .otherwise(F.lit(["Historical"]))
     )
-    chart = Window.partitionBy()
-    return (
+    paths = materialize(
         forecasts.join(F.broadcast(markets), "zip")
         .withColumn("segments", segments)
         .select("zip", F.explode("segments").alias("segment"), "ds", "market", *BAND)
-        .withColumns(
-            {
-                "first_ds": F.min("ds").over(chart),
-                "last_ds": F.max("ds").over(chart),
-                "band_low": F.min("yhat_lower").over(chart),
-                "band_high": F.max("yhat_upper").over(chart),
-            }
-        )
     )
+    extents = F.struct(
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        F.min("yhat_lower").alias("band_low"),
+        F.max("yhat_upper").alias("band_high"),
+    )
+    return paths.withColumn("chart", paths.agg(extents).scalar()).select(*paths.columns, "chart.*")
 
 
 def month_by_market(

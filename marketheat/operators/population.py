@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.functions.columns import quoted
 from marketheat.runtime import broadcast_if_small, only_value
 
 # Groups up to this size go straight to Spark's exact percentile, which keeps each value in memory.
@@ -28,10 +29,9 @@ def with_statistics(rows: DataFrame, statistics: DataFrame, by: Sequence[str] =
     """
     if by:
         return rows.join(broadcast_if_small(statistics), list(by), "left")
-    values = statistics.first()
     constants = {
-        field.name: F.lit(value).cast(field.dataType.simpleString())
-        for field, value in zip(statistics.schema, values)
+        name: F.lit(None).cast(data_type) if value is None else F.lit(value)
+        for (name, data_type), value in zip(statistics.dtypes, statistics.first())
     }
     return rows.withColumns(constants)
 
@@ -130,19 +130,23 @@ def clamp(value: Column, low: Column, high: Column) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def is_constant(low: Column, high: Column) -> Column:
-    """Whether a range is empty but for rounding, as between means of two and of three equals."""
-    return high - low <= F.abs(high) * _ROUNDING_NOISE
+def _is_empty_range(low: str, high: str) -> str:
+    """SQL: whether a range is empty but for rounding, as between means of two and three equals."""
+    return f"{high} - {low} <= abs({high}) * {_ROUNDING_NOISE}"
 
 
-def scale_to_unit(value: Column, low: Column, high: Column) -> Column:
-    """Where ``value`` lies from ``low`` (0) to ``high`` (1); 0 if the range is empty."""
-    return F.when(is_constant(low, high), 0.0).otherwise((value - low) / (high - low))
+def scale_to_unit(column: str, low_column: str, high_column: str) -> Column:
+    """Where a value lies from low (0) to high (1), never beyond; 0 if the range is empty."""
+    value, low, high = map(quoted, (column, low_column, high_column))
+    return F.expr(f"""
+        CASE WHEN {_is_empty_range(low, high)} OR {value} <= {low} THEN 0D
+             WHEN {value} >= {high} THEN 1D
+             ELSE ({value} - {low}) / ({high} - {low}) END""")
 
 
 def has_one_value(column: str) -> Column:
     """Aggregate: whether a group's values are all the same."""
-    return is_constant(F.min(column), F.max(column))
+    return F.expr(_is_empty_range(f"min({quoted(column)})", f"max({quoted(column)})"))
 
 
 def correlation(left: str, right: str) -> Column:

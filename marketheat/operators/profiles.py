@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.functions.columns import column_named
 from marketheat.operators.ranking import rank_all
 from marketheat.sources.layouts import PRICE
-from marketheat.sources.panels import column_named
 
 # 2**14 registers give a standard error of 0.8%; a quantile's rank is off by at most 0.1%.
 _DISTINCT_SKETCH_BITS = 14

@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketheat.functions.columns import column_named
 from marketheat.functions.dates import date_literal, month_index, month_text
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.layouts import PRICE
-from marketheat.sources.panels import column_named
 
 MONTHS_PER_YEAR = 12
 

@@ -79,9 +79,9 @@ def sweep_tier_counts(
     if not memberships:
         schema = f"k int, cluster_id bigint, markets bigint, {doubles(center_names)}, cost double"
         return literal_table(scores.sparkSession, [], schema)
+    place = F.row_number().over(Window.partitionBy("k").orderBy(_hottest_first()))
     return (
-        markets.withColumn("memberships", F.array(*memberships))
-        .select("heat_score", *axes, F.inline_outer("memberships"))
+        markets.select("heat_score", *axes, F.inline(F.array(*memberships)))
         .groupBy("k", "cluster")
         .agg(
             F.avg("heat_score").alias("mean_heat"),
@@ -89,30 +89,29 @@ def sweep_tier_counts(
             *(F.avg(axis).alias(name) for axis, name in zip(axes, center_names)),
             (sum(map(F.var_pop, axes)) * F.count("*")).alias("cost"),
         )
-        .select("k", _rank_by_heat("k").alias("cluster_id"), "markets", *center_names, "cost")
+        .withColumn("cluster_id", place.cast("bigint") - 1)
+        .select("k", "cluster_id", "markets", *center_names, "cost")
     )
 
 
 def name_clusters(clustered: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Turn arbitrary ``cluster`` numbers into ids and ``labels`` by descending mean heat."""
-    ranks = (
-        clustered.groupBy("cluster")
-        .agg(F.avg("heat_score").alias("mean_heat"), F.count("cluster").alias("markets"))
-        .where("markets > 0")
-        .select("cluster", _rank_by_heat())
+    ordered = (
+        clustered.where(F.col("cluster").isNotNull())
+        .groupBy("cluster")
+        .agg(F.avg("heat_score").alias("mean_heat"))
+        .orderBy(_hottest_first())
         .take(len(labels))
     )
-    ids = F.create_map(*(F.lit(number).cast("bigint") for pair in ranks for number in pair))
-    return clustered.withColumn("cluster_id", F.try_element_at(ids, "cluster")).withColumn(
-        "cluster_label", F.get(F.lit(list(labels)), F.col("cluster_id").cast("int"))
+    place = F.array_position(F.lit([row.cluster for row in ordered]), F.col("cluster")) - 1
+    return clustered.withColumns(
+        {"cluster_id": place, "cluster_label": F.get(F.lit(list(labels)), place.cast("int"))}
     )
 
 
-def _rank_by_heat(*by: str) -> Column:
-    """From 0, over a table with one row per cluster; clusters without scores come last."""
-    hottest_first = F.round("mean_heat", 10).desc_nulls_last()
-    order = Window.partitionBy(*by).orderBy(hottest_first, "cluster")
-    return F.row_number().over(order).cast("bigint") - 1
+def _hottest_first() -> list[Column]:
+    """The order of a table with one row per cluster; clusters without scores come last."""
+    return [F.round("mean_heat", 10).desc_nulls_last(), F.asc("cluster")]
 
 
 def _scaled(scores: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -123,9 +122,7 @@ def _scaled(scores: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list
         *(F.max(name).alias(f"{name}_max") for name in features),
     )
     scaled = {
-        f"{name}_scaled": population.scale_to_unit(
-            F.col(name), F.col(f"{name}_min"), F.col(f"{name}_max")
-        )
+        f"{name}_scaled": population.scale_to_unit(name, f"{name}_min", f"{name}_max")
         for name in features
     }
     return population.with_statistics(markets, ranges).withColumns(scaled), list(scaled)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import parse_number
-from marketheat.functions.text import computed_once, whole_json
+from marketheat.functions.columns import computed_once
+from marketheat.functions.text import whole_json
+from marketheat.sources.spreading import spread_records
 
 # The census field that holds the ZIP, and the variable codes with the columns they become.
 ZIP_FIELD = "zip code tabulation area"
@@ -33,17 +35,12 @@ def demographics(payloads: DataFrame) -> DataFrame:
         F.lit([ZIP_FIELD, *VARIABLES]),
         lambda name: F.array_position(F.get("table", 0), name).cast("int") - 1,
     )
-    records = (
+    tables = (
         payloads.select("batch_id", "payload", computed_once(table).alias("table"))
         .where((F.size("table") > 1) & _holds_plain_values(F.col("payload"), F.col("table")))
-        .withColumn("positions", positions)
-        .select(
-            "batch_id",
-            "positions",
-            F.explode(F.slice("table", 2, F.size("table"))).alias("record"),
-        )
+        .select("batch_id", "table", positions.alias("positions"))
     )
-    cells = records.select(
+    cells = spread_records(tables, "batch_id", "table").select(
         "batch_id",
         *(
             F.get("record", F.col("positions")[index]).alias(name)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.errors import MissingColumnsError
+from marketheat.functions.columns import computed_once
 from marketheat.functions.text import (
-    computed_once,
     header_names,
     header_of,
     record_fields,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import parse_instant
-from marketheat.functions.text import computed_once, whole_json
+from marketheat.functions.columns import computed_once
+from marketheat.functions.text import whole_json
 
 # The marks by which an origin identifies a file's version, strongest first.
 VALIDATORS = ("etag", "last_modified", "content_length")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from marketheat.errors import MissingTableError
 from marketheat.functions.cleaning import parse_number
+from marketheat.functions.columns import column_named
 from marketheat.runtime import literal_table
 from marketheat.sources import layouts, paths
 from marketheat.sources.feed_files import read_feed_files
 from marketheat.sources.layouts import FeedLayout
-from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed, column_named
+from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed
 from marketheat.sources.tables import doubles
 
 _ZIP_COLUMNS = (

@@ -1,29 +1,32 @@
 """Economic series: one CSV text per series, labelled by a catalog."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import parse_date, parse_number
-from marketheat.functions.text import computed_once, lines_of
+from marketheat.functions.columns import computed_once
+from marketheat.functions.text import lines_of
+from marketheat.sources.spreading import spread_records
 
 LABELS = ("label", "freq", "units")
-LINES_PER_BLOCK = 2048
 
 
 def macro_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """One labelled row per dated line of each catalogued series' file."""
-    rows = _dated_rows(_spread(_blocks(with_labels(files, catalog))))
-    return rows.select("series_id", "date", "value", *LABELS)
+    return _dated_rows(with_labels(files, catalog)).select("series_id", "date", "value", *LABELS)
 
 
 def macro_values(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """``macro_series`` without the labels, which are cheaper to add after an aggregation."""
-    return _dated_rows(_spread(_blocks(files.join(catalog, "series_id", "left_semi"))))
+    return _dated_rows(files.join(catalog, "series_id", "left_semi"))
 
 
 def has_dated_line(files: DataFrame, catalog: DataFrame) -> bool:
     """Whether ``macro_series`` has any row. Without a shuffle, the first one ends the search."""
-    return not _dated_rows(_blocks(files.join(catalog, "series_id", "left_semi"))).isEmpty()
+    lines = files.join(catalog, "series_id", "left_semi").select(
+        F.posexplode(lines_of(F.col("file_text"))).alias("number", "record")
+    )
+    return not lines.where((F.col("number") > 0) & _date_of("record").isNotNull()).isEmpty()
 
 
 def with_labels(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -37,32 +40,20 @@ def with_labels(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     return labels.join(rows, "series_id")
 
 
-def _blocks(files: DataFrame) -> DataFrame:
-    """Each file's lines after the header, in numbered blocks."""
-    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    return (
-        files.withColumn("lines", lines_of(F.col("file_text")))
-        .select("*", F.posexplode(blocks).alias("block_number", "block"))
-        .drop("file_text", "lines")
-    )
-
-
-def _spread(blocks: DataFrame) -> DataFrame:
-    """Deal the blocks out, so that one long series does not leave its parsing to one task."""
-    return blocks.repartition("series_id", "block_number")
+def _date_of(line: str) -> Column:
+    return parse_date(F.trim(F.substring_index(line, ",", 1)))
 
 
-def _dated_rows(blocks: DataFrame) -> DataFrame:
+def _dated_rows(files: DataFrame) -> DataFrame:
     """Bind by position, since header names vary: the first field is the date, the last the value.
 
     A missing value ('.') is null and its row stays.
     """
-    day = parse_date(F.trim(F.substring_index("line", ",", 1)))
+    split = files.withColumn("lines", lines_of(F.col("file_text"))).drop("file_text")
     return (
-        blocks.withColumn("line", F.explode("block"))
-        .withColumn("date", computed_once(day))
+        spread_records(split, "series_id", "lines")
+        .withColumn("date", computed_once(_date_of("record")))
         .where(F.col("date").isNotNull())
-        .withColumn("value", parse_number(F.substring_index("line", ",", -1)))
-        .drop("block_number", "block", "line")
+        .withColumn("value", parse_number(F.substring_index("record", ",", -1)))
+        .drop("record")
     )

@@ -14,8 +14,8 @@ from pyspark.sql.types import NumericType, StringType
 
 from marketheat.errors import MissingColumnsError
 from marketheat.functions import cleaning
+from marketheat.functions.columns import column_named, computed_once
 from marketheat.functions.dates import date_literal, months_before
-from marketheat.functions.text import computed_once
 from marketheat.runtime import only_value
 from marketheat.sources import layouts
 from marketheat.sources.layouts import MONTH_COLUMN
@@ -34,11 +34,6 @@ def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> No
         raise MissingColumnsError(source, missing)
 
 
-def column_named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _text(name: str) -> Column:
     return F.col(name).cast("string")
 
@@ -49,7 +44,7 @@ def _measures(raw: DataFrame, names: Iterable[str]) -> list[Column]:
     def measure(name: str) -> Column:
         if isinstance(raw.schema[name].dataType, StringType):
             return cleaning.parse_number(column_named(name))
-        return cleaning.finite(column_named(name).cast("double"))
+        return cleaning.finite(name)
 
     return [measure(name).alias(name) for name in names]
 

@@ -9,8 +9,9 @@ from marketheat.functions.cleaning import (
     parse_bracketed_number,
     parse_number,
 )
+from marketheat.functions.columns import computed_once
 from marketheat.functions.dates import quarter_start
-from marketheat.functions.text import computed_once, record_fields
+from marketheat.functions.text import record_fields
 
 STATE_FIELDS = ("place", "year", "quarter", "hpi")
 METRO_FIELDS = ("place", "place_id", "year", "quarter", "hpi", "yoy")

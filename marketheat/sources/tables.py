@@ -42,13 +42,13 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        self._write(rows, self.path, "static")
+        self._write(rows, self.path, "STATIC")
         return self._read(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace, each one whole, the partitions that occur in ``rows``; the others stay."""
         self._finish_interrupted_rewrite()
-        self._write(rows, self.path, "dynamic")
+        self._write(rows, self.path, "DYNAMIC")
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table by a function of its own rows and return it as stored.
@@ -57,7 +57,7 @@ class Table:
         the table is being overwritten, readers use that copy and the next writer finishes the job.
         """
         self._finish_interrupted_rewrite()
-        self._write(change(self.read_or_empty()), self._staged_path, "static")
+        self._write(change(self.read_or_empty()), self._staged_path, "STATIC")
         return self.overwrite(self._read(self._staged_path))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

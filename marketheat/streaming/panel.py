@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketheat.functions.dates import is_among
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import ZIP_MEASURES
 from marketheat.sources.panels import ZipFeed
@@ -33,7 +34,7 @@ def apply_panel_batch(results: Results, batch: DataFrame, batch_id: int) -> None
         return
     subtotals = _subtotals(results)
     subtotals.replace_partitions(_subtotal(feed.panel()).withColumn("batch", F.lit(batch_id)))
-    touched = subtotals.read_or_empty().where(F.col("period").isin(feed.periods))
+    touched = subtotals.read_or_empty().where(is_among(F.col("period"), feed.periods))
     results.merged_panel.replace_partitions(_latest_figures(touched))
 
 

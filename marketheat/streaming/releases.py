@@ -5,11 +5,13 @@ therefore kept in a table partitioned by release, and a batch rescores only the
 No watermark is involved, so no row is ever too late.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.functions.dates import date_literal, is_among
 from marketheat.jobs.history import replace_months, score_releases
 from marketheat.operators.snapshots import release_outcomes, standing_releases
 from marketheat.runtime import literal_table
@@ -39,41 +41,48 @@ def apply_release_batch(
     results: Results, settings: Settings, batch: DataFrame, batch_id: int
 ) -> None:
     """Take in one batch of raw release rows."""
-    rows = ZipFeed(batch).panel(LISTING_MEASURES)
-    rows = rows.withColumns({"release": F.unix_micros("published_at"), "batch": F.lit(batch_id)})
-    touched = {row.release for row in rows.select("release").dropna().distinct().collect()}
+    touched = _keep_arrivals(results, batch, batch_id)
     if not touched:
         return
-    arrivals = _arrivals(results)
-    arrivals.replace_partitions(rows)
-    outcomes = _outcomes(results).upsert(
-        release_outcomes(_of_releases(arrivals, touched), settings.lookback_months),
-        ["published_at"],
-    )
+    history, month = results.score_history, F.col("data_through")
+    standing = _release_by_month(_update_standing(results, settings, touched))
+    stored = _release_by_month(history.read_or_empty())
 
-    standing = _release_by_month(standing_releases(outcomes, settings.max_snapshots))
-    stored = _release_by_month(results.score_history.read_or_empty())
     stale = {
-        month: release
-        for month, release in standing.items()
-        if release in touched or stored.get(month) != release
+        data_month: release
+        for data_month, release in standing.items()
+        if release in touched or stored.get(data_month) != release
     }
     if stale:
         _rescore(results, settings, stale)
+
     # A month loses its snapshot when late rows show that its release runs through a later month.
-    vacated = {month for month, release in stored.items() if release in touched} - standing.keys()
-    months = standing.keys() | stored.keys()
-    kept = sorted(months - vacated)[-settings.max_snapshots :]
-    if len(kept) < len(months):
-        results.score_history.rewrite(lambda rows: rows.where(F.col("data_through").isin(kept)))
-
-    current_month = max(standing, key=standing.get, default=None)
-    results.current_scores.overwrite(
-        results.score_history.read_or_empty().where(F.col("data_through") == current_month)
-    )
+    undisturbed = {data_month for data_month, release in stored.items() if release not in touched}
+    kept = sorted(undisturbed | standing.keys())[-settings.max_snapshots :]
+    if len(kept) < len(stored | standing):
+        history.rewrite(lambda rows: rows.where(is_among(month, kept)))
+
+    current = max(standing, key=standing.get, default=None)
+    results.current_scores.overwrite(history.read_or_empty().where(month == date_literal(current)))
+
+
+def _keep_arrivals(results: Results, batch: DataFrame, batch_id: int) -> set[int]:
+    """Store the batch's typed rows and return the releases that they belong to."""
+    rows = ZipFeed(batch).panel(LISTING_MEASURES)
+    rows = rows.withColumns({"release": F.unix_micros("published_at"), "batch": F.lit(batch_id)})
+    _arrivals(results).replace_partitions(rows)
+    return {row.release for row in rows.select("release").dropna().distinct().collect()}
+
+
+def _update_standing(results: Results, settings: Settings, touched: set[int]) -> DataFrame:
+    """Judge the touched releases on all their rows so far, and see which releases now stand."""
+    rows = _of_releases(_arrivals(results), touched)
+    judged = release_outcomes(rows, settings.lookback_months)
+    outcomes = _outcomes(results).upsert(judged, ["published_at"])
+    return standing_releases(outcomes, settings.max_snapshots)
 
 
-def _rescore(results: Results, settings: Settings, release_by_month: dict) -> None:
+def _rescore(results: Results, settings: Settings, release_by_month: dict[date, int]) -> None:
     standing = literal_table(
         results.spark, list(release_by_month.items()), "data_through date, snapshot_at timestamp"
     )
@@ -81,8 +90,8 @@ def _rescore(results: Results, settings: Settings, release_by_month: dict) -> No
     replace_months(results.score_history, score_releases(panel, F.broadcast(standing), settings))
 
 
-def _release_by_month(snapshots: DataFrame) -> dict:
-    """Data month to release. There are no more entries than the history retains snapshots."""
+def _release_by_month(snapshots: DataFrame) -> dict[date, int]:
+    """There are no more entries than the history retains snapshots."""
     releases = snapshots.groupBy("data_through").agg(F.unix_micros(F.max("snapshot_at")))
     return dict(releases.collect())
 

@@ -62,7 +62,7 @@ def test_instant_needs_an_offset(check):
 
 def test_only_finite_numbers_count(check):
     cases = {0.0: 0.0, -2.5: -2.5, float("inf"): None, float("-inf"): None, float("nan"): None}
-    check(cleaning.finite, cases, "double")
+    check(lambda _: cleaning.finite("value"), cases, "double")
 
 
 def test_zip_is_padded_but_never_cut(check):

@@ -14,9 +14,10 @@ from marketheat.sources.census import ZIP_FIELD, demographics
 from marketheat.sources.feed_files import audit_headers, read_feed_files
 from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.landing import feed_folder, land_files
-from marketheat.sources.macro import LINES_PER_BLOCK, macro_series
+from marketheat.sources.macro import macro_series
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.price_index import price_index, state_index
+from marketheat.sources.spreading import RECORDS_PER_BLOCK
 from tests.support import by_key, input_frame, listing, tuples
 
 CURRENT_HEADER = "postal_code,zip_name,median_listing_price"
@@ -168,7 +169,7 @@ def test_a_market_is_found_under_every_spelling(spark):
 def test_macro_columns_bind_by_position(spark):
     texts = {
         "A": "2025-12-01,9\r\n 2026-02-01 ,x, 4.6 \r\n2026-01-01,.\r\n2026-01-01,\r\n2026-02-30,1",
-        "long": "DATE,long\n" + "2026-01-01,1\n" * (2 * LINES_PER_BLOCK + 1),
+        "long": "DATE,long\n" + "2026-01-01,1\n" * (2 * RECORDS_PER_BLOCK + 1),
         "header only": "observation_date,B",
         "failed": None,
         "uncatalogued": "DATE,C\n2026-01-01,1",
@@ -182,7 +183,7 @@ def test_macro_columns_bind_by_position(spark):
         *[("A", date(2026, 1, 1), None, "A", "", "")] * 2,
         ("A", date(2026, 2, 1), 4.6, "A", "", ""),
     ]
-    assert rows.where("series_id = 'long'").count() == 2 * LINES_PER_BLOCK + 1
+    assert rows.where("series_id = 'long'").count() == 2 * RECORDS_PER_BLOCK + 1
 
 
 def test_both_index_layouts_stack(spark):
