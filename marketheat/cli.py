@@ -24,6 +24,48 @@ from marketheat.streaming.releases import follow_releases
 log = logging.getLogger(__name__)
 
 
+def _number(flag: str, name: str, text: str) -> tuple[str, dict]:
+    return flag, {"dest": name, "type": int, "metavar": "N", "help": text}
+
+
+def _switch(flag: str, text: str) -> tuple[str, dict]:
+    return flag, {"action": "store_true", "help": text}
+
+
+_FORCE = _switch("--force", "take every source, changed or not")
+_LOOKBACK = _number("--lookback", "lookback_months", "months to average over")
+_KEEP = _number("--keep", "max_snapshots", "data months to retain")
+_TOP = _number("--top", "forecast_top", "hottest markets to forecast")
+_PERIODS = _number("--periods", "forecast_periods", "months to forecast")
+_EVERY_MARKET = _switch("--every-market", "forecast every ZIP with enough history")
+_TOP_TESTED = _number("--top", "backtest_top", "hottest markets to test")
+_PACE = (
+    _number("--files-per-batch", "files_per_batch", "most files to take in at once"),
+    _number("--poll-seconds", "poll_seconds", "keep running and look for files this often"),
+)
+
+# Each job's purpose, followed by its own options.
+_JOBS = {
+    "fetch": ("land the sources that changed and record their versions", _FORCE),
+    "panels": ("store the typed ZIP and county panels",),
+    "macro": ("store the economic series as one table",),
+    "hpi": ("store the house price index",),
+    "census": ("store demographics for the scored ZIPs",),
+    "mine": ("score and tier ZIPs; score counties and closed sales", _LOOKBACK),
+    "releases": ("apply listing releases to the score history", _LOOKBACK, _KEEP),
+    "backfill": ("rebuild the score history from the full panel", _LOOKBACK, _KEEP),
+    "history": ("show the biggest gainers and losers in heat",),
+    "forecast": ("forecast listing prices", _TOP, _PERIODS, _EVERY_MARKET),
+    "backtest": ("measure the forecast on held-out months", _TOP_TESTED),
+    "report": ("publish the market report's tables",),
+    "daily": ("fetch, recompute what changed, and report", _FORCE, _LOOKBACK, _TOP, _PERIODS),
+    "stream-releases": ("keep scores current as releases arrive", _LOOKBACK, _KEEP, *_PACE),
+    "stream-panel": ("merge arriving releases into one panel", *_PACE),
+    "stream-intake": ("check source files as they arrive", *_PACE),
+    "stream-macro": ("keep the latest macro readings current", *_PACE),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return the exit code."""
     parser = _parser()
@@ -105,48 +147,11 @@ def _settings(args: argparse.Namespace) -> Settings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketheat", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-
-    def number(flag: str, name: str, text: str) -> tuple[str, dict]:
-        return flag, {"dest": name, "type": int, "metavar": "N", "help": text}
-
-    def switch(flag: str, text: str) -> tuple[str, dict]:
-        return flag, {"action": "store_true", "help": text}
-
-    def job(name: str, text: str, *options: tuple[str, dict]) -> None:
-        command = jobs.add_parser(name, help=text, description=text)
-        command.add_argument("--inputs", default="inputs", metavar="FOLDER")
-        command.add_argument("--results", default="results", metavar="FOLDER")
-        command.add_argument("--settings", action="append", default=[], metavar="TOML")
+    for name, (purpose, *options) in _JOBS.items():
+        job = jobs.add_parser(name, help=purpose, description=purpose)
+        job.add_argument("--inputs", default="inputs", metavar="FOLDER")
+        job.add_argument("--results", default="results", metavar="FOLDER")
+        job.add_argument("--settings", action="append", default=[], metavar="TOML")
         for flag, definition in options:
-            command.add_argument(flag, **definition)
-
-    force = switch("--force", "take every source, changed or not")
-    lookback = number("--lookback", "lookback_months", "months to average over")
-    keep = number("--keep", "max_snapshots", "data months to retain")
-    top = number("--top", "forecast_top", "hottest markets to forecast")
-    periods = number("--periods", "forecast_periods", "months to forecast")
-    every_market = switch("--every-market", "forecast every ZIP with enough history")
-    tested = number("--top", "backtest_top", "hottest markets to test")
-    pace = (
-        number("--files-per-batch", "files_per_batch", "most files to take in at once"),
-        number("--poll-seconds", "poll_seconds", "keep running and look for files this often"),
-    )
-
-    job("fetch", "land the sources that changed and record their versions", force)
-    job("panels", "store the typed ZIP and county panels")
-    job("macro", "store the economic series as one table")
-    job("hpi", "store the house price index")
-    job("census", "store demographics for the scored ZIPs")
-    job("mine", "score and tier ZIPs; score counties and closed sales", lookback)
-    job("releases", "apply listing releases to the score history", lookback, keep)
-    job("backfill", "rebuild the score history from the full panel", lookback, keep)
-    job("history", "show the biggest gainers and losers in heat")
-    job("forecast", "forecast listing prices", top, periods, every_market)
-    job("backtest", "measure the forecast on held-out months", tested)
-    job("report", "publish the market report's tables")
-    job("daily", "fetch, recompute what changed, and report", force, lookback, top, periods)
-    job("stream-releases", "keep scores current as releases arrive", lookback, keep, *pace)
-    job("stream-panel", "merge arriving releases into one panel", *pace)
-    job("stream-intake", "check source files as they arrive", *pace)
-    job("stream-macro", "keep the latest macro readings current", *pace)
+            job.add_argument(flag, **definition)
     return parser

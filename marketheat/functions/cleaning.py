@@ -24,6 +24,7 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """Null for the empty string; other text is neither trimmed nor changed."""
     return F.when(text != "", text)
 
 

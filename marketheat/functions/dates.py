@@ -19,6 +19,7 @@ def month_at(index: Column) -> Column:
 
 
 def month_text(day: Column) -> Column:
+    """Like '2026-05'."""
     return F.date_format(day, "yyyy-MM")
 
 
@@ -38,7 +39,8 @@ def date_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
-def is_among(day: Column, days: Iterable[date | None]) -> Column:
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """``isin`` for dates of any year; passed directly, those before year 1000 are refused."""
     return day.isin([date_literal(one) for one in days])
 
 

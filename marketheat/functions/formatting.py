@@ -34,6 +34,7 @@ def number_text(
 
 
 def or_dash(text: Column) -> Column:
+    """An em dash in place of null."""
     return F.coalesce(text, F.lit(MISSING_TEXT))
 
 

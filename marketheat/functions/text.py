@@ -18,6 +18,7 @@ def lines_of(text: Column) -> Column:
 
 
 def without_carriage_return(line: Column) -> Column:
+    """A line that was split off at LF, without what is left of a CRLF ending."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def forecast_hottest(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
     """Store price forecasts for the hottest stored markets. A skipped market is not replaced."""
     zips = hottest_codes(results.market_scores.read(), settings.forecast_top)
-    return _store_forecasts(feed.of_markets(zips, [PRICE]), results, settings)
+    return _store_forecasts(feed.of_markets(zips, [PRICE]), results, settings, len(zips))
 
 
 def forecast_every_market(
@@ -31,13 +31,22 @@ def forecast_every_market(
     return _store_forecasts(feed.panel([PRICE]), results, settings)
 
 
-def _store_forecasts(panel: DataFrame, results: Results, settings: Settings) -> DataFrame:
+def _store_forecasts(
+    panel: DataFrame, results: Results, settings: Settings, requested: int = 0
+) -> DataFrame:
     fits = materialize(fit_trends(monthly_series(panel), settings))
-    for status, count, error in fits.groupBy("status").agg(F.count("*"), F.min("error")).collect():
-        if status == "ok":
-            log.info("Forecast %d markets", count)
-        else:
-            log.warning("Skipped %d %s series: %s", count, status, error)
+    is_failed = F.col("status") == "failed"
+    series, forecast, failed, error = fits.agg(
+        F.count("*"),
+        F.count_if(F.col("status") == "ok"),
+        F.count_if(is_failed),
+        F.min(F.when(is_failed, F.col("error"))),
+    ).first()
+    # A requested market without a single price has no series, and is too short like any other.
+    short = max(series, requested) - forecast - failed
+    log.info("Forecast %d markets; skipped %d with too short a history", forecast, short)
+    if failed:
+        log.warning("Skipped %d markets on which the model failed, such as with %s", failed, error)
     return results.forecasts.overwrite(forecast_rows(fits))
 
 

@@ -27,6 +27,7 @@ def store_snapshots(history: Table, scored: DataFrame, keep: int) -> None:
 
 
 def replace_months(history: Table, scored: DataFrame) -> None:
+    """Replace the data months that occur in ``scored``, each one whole."""
     # Rebalancing gives each month files of a good size, and splits a month that is very large.
     history.replace_partitions(scored.hint("rebalance", "data_through"))
 

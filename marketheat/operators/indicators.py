@@ -54,17 +54,19 @@ def with_year_ago(macro: DataFrame) -> DataFrame:
     )
 
 
-def latest_readings(macro: DataFrame) -> DataFrame:
-    """Each series' latest value and its difference from the one before and from a year before."""
-    labels = [name for name in LABELS if name in macro.columns]
+def latest_readings(macro: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each series' latest value and its difference from the one before and from a year before.
+
+    Columns in ``by`` are kept, and tell versions of a series apart.
+    """
     day, latest = F.col("date"), F.col("latest")
     value = F.max_by("value", day)
     preceding = F.max_by("value", F.when(day < latest, day))
     year_ago = F.max_by("value", F.when(day <= F.add_months(latest, -12), day))
     return (
-        _observations(macro, *labels)
+        _observations(macro, *by)
         .withColumn("latest", F.max(day).over(Window.partitionBy("series_id")))
-        .groupBy("series_id", *labels)
+        .groupBy("series_id", *by)
         .agg(
             F.max(day).alias("date"),
             value.alias("value"),
@@ -77,7 +79,7 @@ def latest_readings(macro: DataFrame) -> DataFrame:
 def headline_readings(macro: DataFrame, series_ids: Sequence[str] = HEADLINE_SERIES) -> DataFrame:
     """The latest readings of a few series as display text; an absent series leaves a gap."""
     wanted = list(series_ids)
-    return latest_readings(macro.where(F.col("series_id").isin(wanted))).select(
+    return latest_readings(macro.where(F.col("series_id").isin(wanted)), LABELS).select(
         "series_id",
         F.array_position(F.lit(wanted), F.col("series_id")).cast("int").alias("position"),
         "label",

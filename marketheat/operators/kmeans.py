@@ -27,6 +27,7 @@ MAX_CELLS = 32**3
 _HIDDEN_COST_SHARE = 0.05
 # Refinement ends when at most this share of the points is nearer to another cluster's mean.
 _UNSETTLED_SHARE = 0.002
+_NEGLIGIBLE_GAIN = 1e-6
 _FINEST_GRID = 2**52
 
 
@@ -175,7 +176,7 @@ def _settle(
     for _ in range(MAX_PASSES):
         distances = _squared_distances(cells, centers)
         earlier_cost, cost = cost, weights @ distances.min(axis=0)
-        if cost >= earlier_cost:
+        if cost >= earlier_cost * (1 - _NEGLIGIBLE_GAIN):
             break
         sums = _sums_by_label(distances.argmin(axis=0), weighted, len(centers))
         centers = _means(sums[:, :-1], sums[:, -1], centers)

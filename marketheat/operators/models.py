@@ -54,6 +54,7 @@ def stackable(model: Model) -> Model:
 
 
 def is_stackable(model: Model) -> bool:
+    """Whether ``model`` was declared ``stackable``."""
     return getattr(model, "takes_stacks", False)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketheat.jobs.daily import refresh
 from marketheat.jobs.fetch import sync_sources
 from marketheat.operators import manifest
+from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.results import Results
@@ -51,9 +52,11 @@ def data_freshness(spark: SparkSession, folder: str, now: datetime = FRESHNESS_C
     return manifest.freshness(fetch_state_read(spark, folder), now, data_through)
 
 
-def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, force: bool = False
+) -> DataFrame:
     """The daily job on an empty results folder: each stage's status and row count."""
-    summary = refresh(Inputs(spark, folder), Results.scratch(spark))
+    summary = refresh(Inputs(spark, folder), Results.scratch(spark), settings, force)
     return summary.select("stage", "status", "row_count")
 
 

@@ -10,11 +10,12 @@ from marketheat.operators import backtesting, forecasting, models, outlook
 from marketheat.operators.models import Model
 from marketheat.operators.ranking import hottest_codes
 from marketheat.operators.scoring import score_listings
+from marketheat.operators.seasonal_trend import seasonal_trend_forecast
 from marketheat.operators.series import monthly_series, monthly_series_by_metric
 from marketheat.operators.tiers import without_tiers
 from marketheat.plans.trends import deep_dive_series, zip_prices
 from marketheat.runtime import materialize
-from marketheat.settings import DEFAULTS
+from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import PRICE
 from marketheat.sources.panels import ZipFeed
@@ -24,16 +25,20 @@ BASELINES = {"flat": models.flat, "drift": models.drift}
 SUPPLY_AND_DEMAND = ("active_listing_count", "median_days_on_market", "pending_ratio")
 
 
-def _feed_and_stored_scores(spark: SparkSession, folder: str) -> tuple[ZipFeed, Results]:
+def _feed_and_stored_scores(
+    spark: SparkSession, folder: str, settings: Settings
+) -> tuple[ZipFeed, Results]:
     """What the forecast and backtest jobs start from. They rank by score and need no tiers."""
     feed, results = Inputs(spark, folder).zips, Results.scratch(spark)
-    results.market_scores.overwrite(without_tiers(score_listings(feed)))
+    results.market_scores.overwrite(without_tiers(score_listings(feed, settings)))
     return feed, results
 
 
-def forecast_hot_markets(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_hot_markets(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The forecast job: the 30 hottest ZIPs' prices, twelve months ahead, with a 90% band."""
-    return forecast_hottest(*_feed_and_stored_scores(spark, folder))
+    return forecast_hottest(*_feed_and_stored_scores(spark, folder, settings), settings)
 
 
 def forecast_all_markets(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +61,7 @@ def market_slice_forecast(spark: SparkSession, folder: str, **choice) -> DataFra
 
 def forecast_seasonal_trend(spark: SparkSession, folder: str) -> DataFrame:
     """A plain price forecast for every ZIP: one straight trend plus month-of-year effects."""
-    return forecasting.seasonal_trend_forecast(zip_prices(spark, folder))
+    return seasonal_trend_forecast(zip_prices(spark, folder))
 
 
 def _hot_forecasts(spark: SparkSession, folder: str, top: int) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +93,11 @@ def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     return backtesting.split_holdout(zip_prices(spark, folder))
 
 
-def backtest_hot_markets(spark: SparkSession, folder: str) -> DataFrame:
+def backtest_hot_markets(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The backtest job: the forecast model against the 30 hottest ZIPs' last six observations."""
-    return backtest_hottest(*_feed_and_stored_scores(spark, folder))
+    return backtest_hottest(*_feed_and_stored_scores(spark, folder, settings), settings)
 
 
 def _hot_backtest(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:

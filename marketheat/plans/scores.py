@@ -9,7 +9,7 @@ from marketheat.operators import heat, views
 from marketheat.operators.ranking import hottest
 from marketheat.operators.rollup import listing_rollup
 from marketheat.operators.scoring import score_by_lookback, score_listings
-from marketheat.settings import DEFAULTS
+from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.results import Results
 
@@ -60,9 +60,9 @@ def lookback_sweep(
     return score_by_lookback(Inputs(spark, folder).zips, lookbacks)
 
 
-def mine_markets(spark: SparkSession, folder: str) -> DataFrame:
+def mine_markets(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The mining job: the stored market scores with their tiers."""
-    return mine.mine(Inputs(spark, folder), Results.scratch(spark))
+    return mine.mine(Inputs(spark, folder), Results.scratch(spark), settings)
 
 
 def county_scores(spark: SparkSession, folder: str) -> DataFrame:

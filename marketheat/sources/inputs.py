@@ -83,7 +83,10 @@ class Inputs:
         return self.read(name) if self.has(name) else literal_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files of an input as a stream. Each delivery needs a file name of its own."""
+        """The Parquet files of an input as a stream, each row with its file's ``delivered_at``.
+
+        Each delivery needs a file name of its own; a file that is overwritten is not read again.
+        """
         path = f"{self.folder}/{name}.parquet"
         if not paths.exists(self.spark, path):
             raise MissingTableError(f"input {name}.parquet not found in {self.folder}")
@@ -93,7 +96,8 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        delivered_at = F.col("_metadata.file_modification_time")
+        return reader.parquet(path).withColumn("delivered_at", delivered_at)
 
     @cached_property
     def zips(self) -> ZipFeed:

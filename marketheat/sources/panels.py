@@ -4,6 +4,7 @@ A feed keeps hold of its raw rows, because only a condition on a stored column l
 files and row groups. Asking it for a stretch of time or a few markets adds such a condition.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cached_property
@@ -29,6 +30,7 @@ ALL_PROPERTY_TYPES = "All Residential"
 
 
 def require_columns(rows: DataFrame, required: Iterable[str], source: str) -> None:
+    """Fail, naming them, if any of the ``required`` columns are missing."""
     missing = set(required) - set(rows.columns)
     if missing:
         raise MissingColumnsError(source, missing)
@@ -59,7 +61,7 @@ def _distinct_periods(raw: DataFrame, name: str, parse: Callable[[Column], Colum
     return spellings.select(computed_once(parse(_text(name))).alias("period")).dropna()
 
 
-class ListingFeed:
+class ListingFeed(ABC):
     """Monthly figures on homes for sale; subclasses name the kind of market."""
 
     layout: layouts.FeedLayout
@@ -71,8 +73,9 @@ class ListingFeed:
         require_columns(raw, self.layout.required, self.layout.name)
         self.raw = raw
 
+    @abstractmethod
     def _code(self) -> Column:
-        raise NotImplementedError
+        """The market's code, from a raw row."""
 
     def _typed(self, raw: DataFrame, measures: Sequence[str] | None) -> DataFrame:
         measures = self.measures if measures is None else measures

@@ -17,94 +17,94 @@ _SNAPSHOT = (
 )
 
 
+class _Stored:
+    """Declares a table of the results folder, stored under the attribute's own name."""
+
+    def __init__(self, schema: str | None = None, *partition_by: str):
+        self.schema = schema
+        self.partition_by = partition_by
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self.name = name
+
+    def __get__(self, results: "Results | None", owner: type) -> Table | Self:
+        if results is None:
+            return self
+        return results.table(self.name, self.schema, *self.partition_by)
+
+
 class Results:
     """The stored tables under one folder. Naming a table neither reads nor creates it."""
 
+    fetch_state = _Stored(f"source_name string, {_VERSION}")
+    fetch_outcomes = _Stored(
+        f"source_name string, feed string, outcome string, reason string, {_VERSION}, "
+        "bytes_fetched bigint"
+    )
+    macro_series = _Stored(
+        "series_id string, date date, value double, label string, freq string, units string, "
+        "fetched_at timestamp"
+    )
+    price_index = _Stored(
+        "level string, place string, place_id string, year bigint, quarter bigint, period date, "
+        "hpi double, yoy_pct double"
+    )
+    demographics = _Stored(f"zip string, {doubles(VARIABLES.values())}, homeownership_rate double")
+    # The panels keep whatever extra metrics their feeds bring, so they declare no schema.
+    zip_panel = _Stored()
+    county_panel = _Stored()
+
+    market_scores = _Stored(
+        f"zip string, zip_name string, {doubles(ZIP_MEASURES)}, data_months bigint, "
+        "heat_score double, cluster_id bigint, cluster_label string"
+    )
+    county_scores = _Stored(
+        f"county_fips string, county_name string, {doubles(LISTING_MEASURES)}, "
+        "data_months bigint, heat_score double"
+    )
+    sale_scores = _Stored(
+        f"zip string, {doubles(SALE_MEASURES)}, data_periods bigint, heat_score double"
+    )
+    run_metadata = _Stored("data_through date, lookback_months int, generated_at timestamp")
+    score_history = _Stored(_SNAPSHOT, "data_through")
+    forecasts = _Stored(f"zip string, ds date, {_BAND}, is_forecast boolean")
+    backtest = _Stored(f"zip string, ds date, actual double, {_BAND}, abs_pct_error double")
+    run_summary = _Stored(
+        "stage string, status string, row_count bigint, error string, finished_at timestamp"
+    )
+
+    current_scores = _Stored(_SNAPSHOT)
+    merged_panel = _Stored(
+        f"zip string, period date, {doubles(ZIP_MEASURES)}, first_published_at timestamp, "
+        "published_at timestamp",
+        "period",
+    )
+    intake_files = _Stored(
+        "source_name string, feed string, accepted boolean, missing_columns string, "
+        "records bigint, bytes_accepted bigint"
+    )
+    intake_totals = _Stored(
+        "feed string, accepted bigint, rejected bigint, records bigint, bytes_accepted bigint"
+    )
+    macro_latest = _Stored(
+        "series_id string, label string, freq string, units string, date date, value double, "
+        "change double, change_1y double"
+    )
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.landing_folder = f"{self.folder}/landing"
 
-        self.fetch_state = self.table("fetch_state", f"source_name string, {_VERSION}")
-        self.fetch_outcomes = self.table(
-            "fetch_outcomes",
-            f"source_name string, feed string, outcome string, reason string, {_VERSION}, "
-            f"bytes_fetched bigint",
-        )
-        self.macro_series = self.table(
-            "macro_series",
-            "series_id string, date date, value double, label string, freq string, units string, "
-            "fetched_at timestamp",
-        )
-        self.price_index = self.table(
-            "price_index",
-            "level string, place string, place_id string, year bigint, quarter bigint, "
-            "period date, hpi double, yoy_pct double",
-        )
-        self.demographics = self.table(
-            "demographics", f"zip string, {doubles(VARIABLES.values())}, homeownership_rate double"
-        )
-        self.zip_panel = self.table("zip_panel")
-        self.county_panel = self.table("county_panel")
-
-        self.market_scores = self.table(
-            "market_scores",
-            f"zip string, zip_name string, {doubles(ZIP_MEASURES)}, data_months bigint, "
-            f"heat_score double, cluster_id bigint, cluster_label string",
-        )
-        self.county_scores = self.table(
-            "county_scores",
-            f"county_fips string, county_name string, {doubles(LISTING_MEASURES)}, "
-            f"data_months bigint, heat_score double",
-        )
-        self.sale_scores = self.table(
-            "sale_scores",
-            f"zip string, {doubles(SALE_MEASURES)}, data_periods bigint, heat_score double",
-        )
-        self.run_metadata = self.table(
-            "run_metadata", "data_through date, lookback_months int, generated_at timestamp"
-        )
-        self.score_history = self.table("score_history", _SNAPSHOT, "data_through")
-        self.forecasts = self.table(
-            "forecasts", f"zip string, ds date, {_BAND}, is_forecast boolean"
-        )
-        self.backtest = self.table(
-            "backtest", f"zip string, ds date, actual double, {_BAND}, abs_pct_error double"
-        )
-        self.run_summary = self.table(
-            "run_summary",
-            "stage string, status string, row_count bigint, error string, finished_at timestamp",
-        )
-
-        self.current_scores = self.table("current_scores", _SNAPSHOT)
-        self.merged_panel = self.table(
-            "merged_panel",
-            f"zip string, period date, {doubles(ZIP_MEASURES)}, first_published_at timestamp, "
-            f"published_at timestamp",
-            "period",
-        )
-        self.intake_files = self.table(
-            "intake_files",
-            "source_name string, feed string, accepted boolean, missing_columns string, "
-            "records bigint, bytes_accepted bigint",
-        )
-        self.intake_totals = self.table(
-            "intake_totals",
-            "feed string, accepted bigint, rejected bigint, records bigint, bytes_accepted bigint",
-        )
-        self.macro_latest = self.table(
-            "macro_latest",
-            "series_id string, label string, freq string, units string, date date, value double, "
-            "change double, change_1y double",
-        )
-
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
         """An empty results folder in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "results"))
 
     def table(self, name: str, schema: str | None = None, *partition_by: str) -> Table:
+        """Any table under this folder."""
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
     def report_section(self, name: str) -> Table:
+        """One published section of the market report."""
         return self.table(f"report/{name}")

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.results import Results
@@ -49,3 +50,10 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def last_delivered(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, from its latest delivery, as if each had come in a batch of its own."""
+    others = [name for name in rows.columns if name not in (key, "delivered_at")]
+    latest = rows.groupBy(key).agg(F.max(F.struct("delivered_at", *others)).alias("latest"))
+    return latest.select(key, "latest.*").drop("delivered_at")

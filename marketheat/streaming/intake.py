@@ -13,7 +13,7 @@ from marketheat.functions.text import record_count
 from marketheat.sources.feed_files import audit_headers
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.results import Results
-from marketheat.streaming.batches import CATCH_UP, Pace, follow
+from marketheat.streaming.batches import CATCH_UP, Pace, follow, last_delivered
 
 
 def follow_intake(inputs: Inputs, results: Results, pace: Pace = CATCH_UP) -> DataFrame:
@@ -41,12 +41,8 @@ def apply_intake_batch(results: Results, batch: DataFrame, batch_id: int) -> Non
             }
         )
     )
-    # Rows of one batch have no order; of two deliveries of a source, the fuller one stands.
-    fullest = F.max(F.struct("accepted", "records", "bytes_accepted", "feed", "missing_columns"))
-    per_source = verdicts.groupBy("source_name").agg(fullest.alias("verdict"))
-    ledger = results.intake_files.upsert(
-        per_source.select("source_name", "verdict.*"), ["source_name"]
-    )
+    standing = last_delivered(verdicts.drop("file_text"), "source_name")
+    ledger = results.intake_files.upsert(standing, ["source_name"])
     results.intake_totals.overwrite(
         ledger.groupBy("feed").agg(
             F.count_if(accepted).alias("accepted"),

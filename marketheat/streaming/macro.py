@@ -13,7 +13,7 @@ from marketheat.runtime import materialize
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.macro import macro_values, with_labels
 from marketheat.sources.results import Results
-from marketheat.streaming.batches import CATCH_UP, Pace, follow
+from marketheat.streaming.batches import CATCH_UP, Pace, follow, last_delivered
 
 
 def follow_macro(inputs: Inputs, results: Results, pace: Pace = CATCH_UP) -> DataFrame:
@@ -27,5 +27,6 @@ def apply_macro_batch(
     results: Results, catalog: DataFrame, batch: DataFrame, batch_id: int
 ) -> None:
     """Upsert the readings of one batch of series files."""
-    readings = with_labels(latest_readings(macro_values(batch, catalog)), catalog)
-    results.macro_latest.upsert(materialize(readings), ["series_id"])
+    readings = latest_readings(macro_values(batch, catalog), by=["delivered_at"])
+    current = with_labels(last_delivered(readings, "series_id"), catalog)
+    results.macro_latest.upsert(materialize(current), ["series_id"])

@@ -75,10 +75,10 @@ def _keep_arrivals(results: Results, batch: DataFrame, batch_id: int) -> set[int
 
 
 def _update_standing(results: Results, settings: Settings, touched: set[int]) -> DataFrame:
-    """Judge the touched releases on all their rows so far, and see which releases now stand."""
+    """Assess the touched releases on all their rows so far, and see which releases now stand."""
     rows = _of_releases(_arrivals(results), touched)
-    judged = release_outcomes(rows, settings.lookback_months)
-    outcomes = _outcomes(results).upsert(judged, ["published_at"])
+    assessed = release_outcomes(rows, settings.lookback_months)
+    outcomes = _outcomes(results).upsert(assessed, ["published_at"])
     return standing_releases(outcomes, settings.max_snapshots)
 
 

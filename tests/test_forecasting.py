@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketheat.operators import backtesting, forecasting, models, outlook
+from marketheat.operators.seasonal_trend import seasonal_trend_forecast
 from marketheat.plans import forecasts, forecasts_sql, scores_sql, trends_sql
 from marketheat.runtime import literal_table
 from marketheat.settings import DEFAULTS
-from tests.support import assert_same_table, by_key, month, run_sql, tuples
+from tests.support import assert_same_table, month, run_sql, tuples
 
 SHORT_TEST = replace(DEFAULTS, backtest_horizon=3, backtest_min_training=6)
 MONTHS, FUTURE = np.arange(600, 648), np.arange(648, 660)
@@ -165,7 +166,7 @@ def test_plain_forecast_equals_least_squares_on_a_series_with_gaps(spark):
     coefficients, [squared_error], *_ = np.linalg.lstsq(design(seen), values[seen])
     center = design(np.arange(48, 60)) @ coefficients
     half_width = 1.6448536 * np.sqrt(squared_error / (len(seen) - 13))
-    found = forecasting.seasonal_trend_forecast(series(spark, gappy=gappy)).orderBy("ds").toPandas()
+    found = seasonal_trend_forecast(series(spark, gappy=gappy)).orderBy("ds").toPandas()
     assert found.yhat.to_numpy() == pytest.approx(center)
     assert found.yhat_upper.to_numpy() == pytest.approx(center + half_width)
 

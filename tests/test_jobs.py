@@ -68,6 +68,28 @@ def test_options_reach_the_jobs_and_a_rerun_adds_no_history(zips_only, results,
     assert 0 < results.backtest.read().select("zip").distinct().count() <= 3
 
 
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("fetch --force", "fetch_state"),
+        ("panels", "county_panel"),
+        ("macro", "macro_series"),
+        ("hpi", "price_index"),
+        ("releases --keep 2", "score_history"),
+        ("backfill --keep 2", "score_history"),
+        ("forecast --every-market", "forecasts"),
+        ("stream-releases", "current_scores"),
+        ("stream-panel --files-per-batch 1", "merged_panel"),
+        ("stream-intake", "intake_totals"),
+        ("stream-macro", "macro_latest"),
+    ],
+)
+def test_a_command_fills_its_table(spark, tiny_folder, results, command, table):
+    job, *options = command.split()
+    assert run(job, Inputs(spark, tiny_folder), results, *options) == 0
+    assert not getattr(results, table).read().isEmpty()
+
+
 def test_later_jobs_need_the_market_scores(zips_only, results):
     for job in (forecast.forecast_hottest, forecast.backtest_hottest):
         with pytest.raises(MissingTableError, match="market_scores"):

@@ -120,11 +120,34 @@ def test_the_stream_retains_the_newest_data_months(inputs, results):
     assert tuples(stored, "data_through", "is_current") == [(JUNE, True)]
 
 
-def test_a_new_series_file_replaces_the_reading_and_a_failed_one_does_not(inputs, results):
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_new_series_file_replaces_the_reading_and_a_failed_one_does_not(inputs, results, pace):
     write_inputs(Path(inputs.folder), macro_catalog=[dict(series_id="A"), dict(series_id="B")])
-    old, new = "DATE,X\n2026-01-01,1", "DATE,X\n2026-01-01,5"
+    old, new = "DATE,X\n2026-01-01,5", "DATE,X\n2026-01-01,1"
     for texts in [{"A": old, "B": old}, {"A": new, "B": None}]:
         files = [dict(series_id=name, file_text=text) for name, text in texts.items()]
         deliver(inputs, "macro_files", files)
-        stored = macro.follow_macro(inputs, results)
-    assert by_key(stored, "series_id", "value") == {"A": 5.0, "B": 1.0}
+    stored = macro.follow_macro(inputs, results, pace)
+    assert by_key(stored, "series_id", "value") == {"A": 1.0, "B": 5.0}
+
+
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_corrected_file_replaces_the_verdict_on_the_one_before(inputs, results, pace):
+    for text in ("postal_code\n1", "postal_code,zip_name,median_listing_price\n1\n\n2"):
+        deliver(inputs, "source_files", [dict(source_name="s", feed="zip_current", file_text=text)])
+    totals = intake.follow_intake(inputs, results, pace)
+    assert tuples(totals, "accepted", "rejected", "records") == [(1, 0, 2)]
+
+
+def test_the_panel_takes_nothing_from_an_older_release(inputs, results):
+    deliver(inputs, "listing_releases", release(2, ["202605"], blank=None, split=1))
+    deliver(inputs, "listing_releases", release(1, ["000101", "202605"], blank=7))
+    deliver(inputs, "listing_releases", release(2, ["202605"], split=4) * 2)
+    deliver(inputs, "listing_releases", [])
+    stored = panel.follow_panel(inputs, results, Pace(files_per_batch=1))
+    days = stored.selectExpr("zip", "period", "pending_ratio", "day(first_published_at)")
+    assert tuples(days) == [
+        ("blank", date(1, 1, 1), 7.0, 1),
+        ("blank", MAY, None, 1),
+        ("split", MAY, 3.0, 2),
+    ]
