@@ -119,8 +119,10 @@ def sensitivity_to_rate(
     rate_month = F.least("ds", rates.agg(F.max("month")).scalar())
     paired = series.withColumn("month", rate_month).join(F.broadcast(rates), "month")
     slope = F.when(population.has_one_value("y"), 0.0).otherwise(F.regr_slope("y", "rate"))
+    # A ZIP's months lie scattered, so partial aggregates would be larger than the rows themselves.
     return (
-        paired.groupBy("zip")
+        paired.repartition("zip")
+        .groupBy("zip")
         .agg(
             F.count("*").alias("months"),
             F.when(~population.has_one_value("rate"), slope).alias("slope"),

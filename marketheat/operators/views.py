@@ -102,12 +102,12 @@ def search_markets(scores: DataFrame, terms: Sequence[str]) -> DataFrame:
     """One row per term and scored market that shows the term within one cell, ignoring case."""
     shown = _with_cells(scores.where(F.col("heat_score").isNotNull()))
     cells = F.array(*(F.lower(name) for name in _SEARCHED_CELLS if name in shown.columns))
-    found = F.filter(
-        F.lit(list(dict.fromkeys(terms))).cast("array<string>"),
-        lambda term: F.exists("cells", lambda cell: cell.contains(F.lower(term))),
-    )
-    return shown.withColumn("cells", cells).select(
-        F.explode(found).alias("term"), "zip", "market", "price"
+    distinct_terms = F.lit(list(dict.fromkeys(terms))).cast("array<string>")
+    return (
+        shown.withColumn("cells", cells)
+        .withColumn("term", F.explode(distinct_terms))
+        .where(F.exists("cells", lambda cell: cell.contains(F.lower("term"))))
+        .select("term", "zip", "market", "price")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketheat import paths
 from marketheat.errors import MarketHeatError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,10 +53,13 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _checkpoint_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
+        current = context.getCheckpointDir()
+        if current is None:
             context.setCheckpointDir(configured or _local_temporary_folder(context.master))
+        elif configured and not current.startswith(paths.qualified(spark, configured) + "/"):
+            context.setCheckpointDir(configured)
         return context.getCheckpointDir()
 
 

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketheat import paths
 from marketheat.errors import MissingColumnsError
 from marketheat.functions.columns import computed_once
 from marketheat.functions.text import (
@@ -16,7 +17,6 @@ from marketheat.functions.text import (
     without_carriage_return,
 )
 from marketheat.runtime import broadcast_if_small, literal_table, only_value
-from marketheat.sources import paths
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
 log = logging.getLogger(__name__)

@@ -4,30 +4,32 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketheat import paths
 from marketheat.errors import MissingTableError
 from marketheat.functions.cleaning import parse_number
 from marketheat.functions.columns import column_named
 from marketheat.runtime import literal_table
-from marketheat.sources import layouts, paths
+from marketheat.sources import layouts
 from marketheat.sources.feed_files import read_feed_files
 from marketheat.sources.layouts import FeedLayout
-from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed
+from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed, require_columns
 from marketheat.sources.tables import doubles
 
 _ZIP_COLUMNS = (
-    f"postal_code string, zip_name string, month_date_yyyymm string, "
+    "postal_code string, zip_name string, month_date_yyyymm string, "
     f"{doubles(layouts.ZIP_MEASURES)}"
 )
 SCHEMAS = {
     "zip_listings": _ZIP_COLUMNS,
     "listing_releases": f"published_at timestamp, {_ZIP_COLUMNS}",
     "county_listings": (
-        f"county_fips string, county_name string, month_date_yyyymm string, "
+        "county_fips string, county_name string, month_date_yyyymm string, "
         f"{doubles(layouts.LISTING_MEASURES)}"
     ),
     "sale_tracker": (
-        f"period_end string, period_duration int, region_type string, region string, "
+        "period_end string, period_duration int, region_type string, region string, "
         f"property_type string, {doubles(layouts.SALE_MEASURES)}"
     ),
     "macro_catalog": "series_id string, label string, freq string, units string",
@@ -63,6 +65,7 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
 
     def locate(self, name: str) -> str | None:
+        """The path of an input, or None if it is absent."""
         candidates = (f"{self.folder}/{name}{suffix}" for suffix in _SUFFIXES)
         return next((path for path in candidates if paths.exists(self.spark, path)), None)
 
@@ -70,16 +73,18 @@ class Inputs:
         return self.locate(name) is not None
 
     def read(self, name: str) -> DataFrame:
+        """An input's raw rows. Fails if the input or one of its required columns is missing."""
         path = self.locate(name)
         if path is None:
             raise MissingTableError(f"input {name} not found in {self.folder}")
         if name in _FEED_LAYOUTS:
             return self._read_feed(path, _FEED_LAYOUTS[name])
         if path.endswith(".parquet"):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return _as_declared(self.spark.read.parquet(path), name)
         return self._read_text_input(name, path)
 
     def read_or_empty(self, name: str) -> DataFrame:
+        """Like ``read``, but an absent input has its declared columns and no rows."""
         return self.read(name) if self.has(name) else literal_table(self.spark, [], SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -141,10 +146,10 @@ class Inputs:
             return self._files_by_age(path).toDF("batch_id", "payload")
         if name == "fetch_states":
             return self._files_by_age(path).toDF("state_id", "file_text")
-        reader = self.spark.read.schema(SCHEMAS[name])
         if path.endswith(".json"):
-            return reader.json(path)
-        return reader.csv(path, header=True, enforceSchema=False, escape='"')
+            return self.spark.read.schema(SCHEMAS[name]).json(path)
+        text = self.spark.read.csv(path, header=True, enforceSchema=False, escape='"')
+        return _as_declared(text, name)
 
     def _whole_files(self, path: str) -> DataFrame:
         return self.spark.read.text(path, wholetext=True)
@@ -153,3 +158,12 @@ class Inputs:
         """Whole files, numbered so that a later one has the greater number."""
         written = F.unix_millis(F.col("_metadata.file_modification_time"))
         return self._whole_files(path).select(written, "value")
+
+
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """An input's declared columns, found by name, in their declared types."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    require_columns(rows, declared.names, name)
+    return rows.selectExpr(
+        *(f"try_cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in declared)
+    )

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketheat import paths
 from marketheat.runtime import materialize, ship_with_tasks
-from marketheat.sources import paths
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
 ship_with_tasks(__name__)

@@ -22,7 +22,7 @@ def macro_values(files: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def has_dated_line(files: DataFrame, catalog: DataFrame) -> bool:
-    """Whether ``macro_series`` has any row. Without a shuffle, the first one ends the search."""
+    """Whether ``macro_series`` has any row. The first one found ends the search."""
     lines = files.join(catalog, "series_id", "left_semi").select(
         F.posexplode(lines_of(F.col("file_text"))).alias("number", "record")
     )

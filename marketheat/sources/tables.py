@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketheat import paths
 from marketheat.errors import MissingTableError
 from marketheat.runtime import literal_table
-from marketheat.sources import paths
 
 
 def doubles(names: Iterable[str]) -> str:
@@ -33,11 +33,13 @@ class Table:
         return self._is_committed(location)
 
     def read(self) -> DataFrame:
+        """The stored rows. Fails if the table has never been written."""
         if not self.exists():
             raise MissingTableError(f"{self.path} not found; run the job that writes it first")
         return self._read(self._readable_path())
 
     def read_or_empty(self) -> DataFrame:
+        """The stored rows, or none, with the declared columns, if the table is absent."""
         return self.read() if self.exists() else literal_table(self.spark, [], self.schema)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:

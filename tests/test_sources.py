@@ -127,7 +127,7 @@ def test_feeds_are_read_from_the_providers_own_files(spark, tmp_path):
 def test_side_feeds_are_read_from_the_providers_own_files(spark, tmp_path):
     texts = {
         "macro_files/RATE.csv": "DATE,RATE\n2026-05-01,4.25\n",
-        "macro_catalog.csv": "series_id,label,freq,units\nRATE,,monthly,percent\n",
+        "macro_catalog.csv": "units,series_id,label,freq,note\npercent,RATE,,monthly,x\n",
         "hpi_state_lines.csv": "EL,2024,3,250.10\n",
         "acs_payloads/first.json": json.dumps([[ZIP_FIELD, "B01003_001E"], ["00501", "12"]]),
         "fetch_states/older.json": '{"s": {"etag": "old"}}',
@@ -154,9 +154,12 @@ def test_only_the_zip_feed_is_required(spark, tmp_path):
         inputs.zips.panel()
 
 
-def test_missing_feed_columns_are_named(spark):
+def test_missing_columns_are_named(spark, tmp_path):
     with pytest.raises(MissingColumnsError, match="pending_ratio, zip_name"):
         ZipFeed(input_frame(spark, "zip_listings", []).drop("zip_name", "pending_ratio"))
+    input_frame(spark, "zip_listings", []).write.parquet(f"{tmp_path}/listing_releases.parquet")
+    with pytest.raises(MissingColumnsError, match="published_at"):
+        Inputs(spark, tmp_path).read("listing_releases")
 
 
 def test_a_market_is_found_under_every_spelling(spark):
