@@ -1,10 +1,14 @@
 """Merges overlapping, revised releases into one panel with each ZIP and month's latest figures.
 
-Each batch is reduced to sums and counts, which are kept under the batch's id; a replay overwrites
-them instead of adding to them. Only the months that a batch touches are merged again.
+The state is one row of sums and counts per ZIP and month. A batch merges its rows into the state of
+the months that it touches and stores the result under its own id. A replay therefore starts from
+the same earlier state, and the work of a batch does not grow with the batches before it.
 """
 
-from functools import partial
+from collections.abc import Sequence
+from datetime import date
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +23,7 @@ from marketheat.streaming.batches import CATCH_UP, Pace, follow
 
 _JOB = "panel"
 _KEY = ["zip", "period"]
+_TOTALS = [f"{name}_{total}" for name in ZIP_MEASURES for total in ("sum", "count")]
 
 
 def follow_panel(inputs: Inputs, results: Results, pace: Pace = CATCH_UP) -> DataFrame:
@@ -32,44 +37,65 @@ def apply_panel_batch(results: Results, batch: DataFrame, batch_id: int) -> None
     feed = ZipFeed(batch)
     if not feed.periods:
         return
-    subtotals = _subtotals(results)
-    subtotals.replace_partitions(_subtotal(feed.panel()).withColumn("batch", F.lit(batch_id)))
-    touched = subtotals.read_or_empty().where(is_among(F.col("period"), feed.periods))
-    results.merged_panel.replace_partitions(_latest_figures(touched))
+    state = _state(results)
+    subtotals = _subtotals(feed.panel())
+    if state.exists():
+        subtotals = subtotals.unionByName(_state_before(state.read(), batch_id, feed.periods))
+    state.replace_partitions(_merged(subtotals).withColumn("batch", F.lit(batch_id)))
 
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in ZIP_MEASURES}
+    updated = state.read_or_empty().where(F.col("batch") == batch_id)
+    results.merged_panel.replace_partitions(updated.withColumns(means))
 
-def _subtotal(panel: DataFrame) -> DataFrame:
+
+def _subtotals(panel: DataFrame) -> DataFrame:
+    """Sums and counts per ZIP, month and release."""
     return (
         panel.dropna(subset=_KEY)
         .groupBy(*_KEY, "published_at")
         .agg(
+            F.col("published_at").alias("first_published_at"),
             *(F.sum(name).alias(f"{name}_sum") for name in ZIP_MEASURES),
             *(F.count(name).alias(f"{name}_count") for name in ZIP_MEASURES),
         )
     )
 
 
-def _latest_figures(subtotals: DataFrame) -> DataFrame:
-    """Means from the latest release alone. A key has one subtotal per release and batch."""
-    of_key = Window.partitionBy(_KEY)
-    dated = subtotals.withColumns(
-        {
-            "first_published_at": F.min("published_at").over(of_key),
-            "is_latest": F.col("published_at") == F.max("published_at").over(of_key),
-        }
+def _state_before(versions: DataFrame, batch_id: int, periods: Sequence[date]) -> DataFrame:
+    """Each of ``periods`` as the last earlier batch left it; only those partitions are read."""
+    batch, period = F.col("batch"), F.col("period")
+    periods_by_batch = (
+        versions.where((batch < batch_id) & is_among(period, periods))
+        .groupBy(period)
+        .agg(F.max(batch).alias("batch"))
+        .groupBy(batch)
+        .agg(F.collect_list(period))
     )
-    means = (
-        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name)
-        for name in ZIP_MEASURES
+    wanted = [(batch == last) & is_among(period, its) for last, its in periods_by_batch.collect()]
+    return versions.where(reduce(or_, wanted, F.lit(False))).drop("batch")
+
+
+def _merged(subtotals: DataFrame) -> DataFrame:
+    """One row per key, with the totals of its latest release alone."""
+    latest = F.max("published_at").over(Window.partitionBy(_KEY))
+    is_latest = F.col("is_latest")
+    return (
+        subtotals.withColumn("is_latest", F.col("published_at") == latest)
+        .groupBy(_KEY)
+        .agg(
+            F.min("first_published_at").alias("first_published_at"),
+            F.max("published_at").alias("published_at"),
+            *(F.sum(F.when(is_latest, F.col(name))).alias(name) for name in _TOTALS),
+        )
     )
-    return dated.where("is_latest").groupBy(*_KEY, "first_published_at", "published_at").agg(*means)
 
 
-def _subtotals(results: Results) -> Table:
-    figures = ", ".join(f"{name}_sum double, {name}_count bigint" for name in ZIP_MEASURES)
+def _state(results: Results) -> Table:
+    totals = ", ".join(f"{name}_sum double, {name}_count bigint" for name in ZIP_MEASURES)
     return results.table(
-        f"streams/{_JOB}/subtotals",
-        f"zip string, published_at timestamp, {figures}, period date, batch bigint",
+        f"streams/{_JOB}/state",
+        f"zip string, first_published_at timestamp, published_at timestamp, {totals}, "
+        "period date, batch bigint",
         "period",
         "batch",
     )

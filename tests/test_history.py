@@ -40,6 +40,8 @@ def test_retention_goes_by_data_month_and_frees_storage(results):
     kept = apply(results, recent, keep=2)
     assert apply(results, release(3, ["202602", "202603"], aaaaa=1), keep=2) == kept
     assert stored_months(results) == ["data_through=2026-04-01", "data_through=2026-05-01"]
+    corrected = apply(results, release(4, ["202604", "202605"], bbbbb=1), keep=2)
+    assert corrected == [(APRIL, "aaaaa"), (MAY, "bbbbb")]
 
 
 def test_backfill_ignores_later_rows_and_adds_none_when_rerun(spark, results):
