@@ -56,7 +56,7 @@ def explain_heat(markets: DataFrame, weights: Weights, key: str) -> DataFrame:
     clipped = population.clamp(F.col("value"), F.col("lo"), F.col("hi"))
     is_complete = F.col("is_complete")
     return (
-        _with_clip_bounds(markets, weights, (), population.exact_quantiles)
+        _with_clip_bounds(markets.select(key, *weights), weights, (), population.exact_quantiles)
         .select(key, "is_complete", F.inline(F.array(*features)))
         .withColumn("clipped", F.when(is_complete, clipped))
         .withColumn("scaled", F.when(is_complete, population.scale_to_unit("value", "lo", "hi")))

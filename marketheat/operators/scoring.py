@@ -7,21 +7,39 @@ from pyspark.sql import functions as F
 
 from marketheat.functions.dates import date_literal, month_index
 from marketheat.functions.formatting import settled
-from marketheat.operators.heat import heat_scores
+from marketheat.operators.heat import Weights, heat_scores
 from marketheat.operators.ranking import rank_all
 from marketheat.operators.rollup import listing_rollup, months_required, roll_up, sale_rollup
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.panels import ListingFeed, SaleTracker
 
 
-def score_listings(feed: ListingFeed, settings: Settings = DEFAULTS) -> DataFrame:
-    """The feed's ZIPs or counties, rolled up and scored against each other."""
-    return heat_scores(listing_rollup(feed, settings.lookback_months), settings.listing_weights)
+def score_listings(
+    feed: ListingFeed, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The feed's ZIPs or counties, rolled up and scored against each other.
+
+    Scoring stores the rollup, so a later ``select`` no longer narrows the scan. Name the
+    ``columns`` wanted beside the key and the weighted features, and no others are read.
+    """
+    markets = listing_rollup(feed, settings.lookback_months)
+    return _scored(markets, feed.key, settings.listing_weights, columns)
 
 
-def score_sales(tracker: SaleTracker, settings: Settings = DEFAULTS) -> DataFrame:
+def score_sales(
+    tracker: SaleTracker, settings: Settings = DEFAULTS, columns: Sequence[str] | None = None
+) -> DataFrame:
     """A second opinion per ZIP from closed sales, on a scale of its own."""
-    return heat_scores(sale_rollup(tracker, settings.lookback_months), settings.sale_weights)
+    markets = sale_rollup(tracker, settings.lookback_months)
+    return _scored(markets, "zip", settings.sale_weights, columns)
+
+
+def _scored(
+    markets: DataFrame, key: str, weights: Weights, columns: Sequence[str] | None
+) -> DataFrame:
+    if columns is not None:
+        markets = markets.select(*dict.fromkeys([key, *columns, *weights]))
+    return heat_scores(markets, weights)
 
 
 def score_by_lookback(

@@ -10,6 +10,15 @@ from marketheat.functions.cleaning import state_of
 from marketheat.operators.ranking import highest, hottest
 from marketheat.runtime import materialize
 
+# The figures that any of these views shows beside a market's name and score.
+SHOWN_FIGURES = (
+    "median_listing_price",
+    "median_listing_price_yy",
+    "median_days_on_market",
+    "pending_ratio",
+    "price_reduced_share",
+)
+
 _SEARCHED_CELLS = ("zip", "market", "heat", "price", "price_yoy", "cluster_label")
 
 
@@ -45,16 +54,7 @@ def county_leaders(scores: DataFrame, count: int = 25) -> DataFrame:
 def scores_table(scores: DataFrame, key: str, name: str, count: int = 500) -> DataFrame:
     """The hottest ZIPs or counties with unformatted figures, to browse and sort."""
     return hottest(scores, count, key).select(
-        key,
-        "position",
-        name,
-        "heat_score",
-        *_tier_if_any(scores),
-        "median_listing_price",
-        "median_listing_price_yy",
-        "median_days_on_market",
-        "pending_ratio",
-        "price_reduced_share",
+        key, "position", name, "heat_score", *_tier_if_any(scores), *SHOWN_FIGURES
     )
 
 

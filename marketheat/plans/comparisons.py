@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketheat.jobs.ingest import ingest_demographics
 from marketheat.operators import crosschecks
 from marketheat.operators.rollup import listing_rollup, sale_rollup
-from marketheat.operators.scoring import score_sales
+from marketheat.operators.scoring import score_listings, score_sales
 from marketheat.operators.tiers import without_tiers
 from marketheat.plans.scores import scored_zips
 from marketheat.plans.tiering import tiered_zips
@@ -20,7 +20,9 @@ from marketheat.sources.results import Results
 def _pairs(spark: SparkSession, folder: str, with_tiers: bool = False) -> DataFrame:
     listings = tiered_zips if with_tiers else scored_zips
     both = run_together(
-        spark, lambda: listings(spark, folder), lambda: score_sales(Inputs(spark, folder).sales)
+        spark,
+        lambda: listings(spark, folder, "zip_name"),
+        lambda: score_sales(Inputs(spark, folder).sales, columns=[]),
     )
     return crosschecks.pair_providers(*both)
 
@@ -57,13 +59,13 @@ def demographics_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def demographics_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The census job: stored demographics for the ZIPs in the market scores."""
-    results = Results.scratch(spark)
-    results.market_scores.overwrite(without_tiers(scored_zips(spark, folder)))
-    return ingest_demographics(Inputs(spark, folder), results)
+    inputs, results = Inputs(spark, folder), Results.scratch(spark)
+    results.market_scores.overwrite(without_tiers(score_listings(inputs.zips)))
+    return ingest_demographics(inputs, results)
 
 
 def market_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's heat and price beside its income, rent burden and homeownership."""
     return crosschecks.with_demographics(
-        scored_zips(spark, folder), demographics_flatten(spark, folder)
+        scored_zips(spark, folder, "median_listing_price"), demographics_flatten(spark, folder)
     )

@@ -67,7 +67,7 @@ def forecast_seasonal_trend(spark: SparkSession, folder: str) -> DataFrame:
 def _hot_forecasts(spark: SparkSession, folder: str, top: int) -> tuple[DataFrame, DataFrame]:
     """The forecasts of the ``top`` hottest markets, and all markets' scores."""
     feed = Inputs(spark, folder).zips
-    scores = score_listings(feed)
+    scores = score_listings(feed, columns=["zip_name"])
     series = monthly_series(feed.of_markets(hottest_codes(scores, top), [PRICE]))
     return forecasting.forecast(series), scores
 
@@ -103,7 +103,7 @@ def backtest_hot_markets(
 def _hot_backtest(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
     """The backtest of the hottest markets, and how many markets were requested."""
     feed = Inputs(spark, folder).zips
-    zips = hottest_codes(score_listings(feed), DEFAULTS.backtest_top)
+    zips = hottest_codes(score_listings(feed, columns=[]), DEFAULTS.backtest_top)
     series = monthly_series(feed.of_markets(zips, [PRICE]))
     return backtesting.backtest(series, {"trend": forecasting.trend_model()}), len(zips)
 
@@ -130,7 +130,7 @@ def backtest_custom_models(
 def backtest_skipped(spark: SparkSession, folder: str) -> DataFrame:
     """The scored markets that a backtest cannot measure, with the reason."""
     feed = Inputs(spark, folder).zips
-    scored = score_listings(feed).where(F.col("heat_score").isNotNull())
+    scored = score_listings(feed, columns=[]).where(F.col("heat_score").isNotNull())
     return backtesting.untestable_markets(scored, monthly_series(feed.panel([PRICE])))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketheat.jobs import history
 from marketheat.operators import momentum, snapshots
-from marketheat.operators.heat import Scorer, Weights, standard_scores
+from marketheat.operators.heat import Scorer, Weights, heat_scores, standard_scores
 from marketheat.runtime import materialize
 from marketheat.settings import DEFAULTS
 from marketheat.sources.inputs import Inputs
@@ -42,15 +42,18 @@ def snapshot_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return rebuilt.drop("snapshot_at")
 
 
-def _two_newest_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def _momentum(spark: SparkSession, folder: str, weights: Weights, scorer: Scorer) -> DataFrame:
+    """Momentum straight from the releases, of which only two need rolling up."""
     panel, lookback = Inputs(spark, folder).releases.panel(), DEFAULTS.lookback_months
     standing = snapshots.standing_releases(snapshots.release_outcomes(panel, lookback), keep=2)
-    return materialize(snapshots.release_snapshots(panel, standing, lookback))
+    pair = snapshots.release_snapshots(panel, standing, lookback)
+    features = materialize(pair.select("data_through", "zip", "zip_name", *weights))
+    return momentum.latest_momentum(features, weights, scorer)
 
 
 def score_momentum(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's change in heat between the two newest snapshots, on one shared scale."""
-    return momentum.latest_momentum(_two_newest_snapshots(spark, folder), DEFAULTS.listing_weights)
+    return _momentum(spark, folder, DEFAULTS.listing_weights, heat_scores)
 
 
 def momentum_custom_scorer(
@@ -60,8 +63,7 @@ def momentum_custom_scorer(
     weights: Weights = DEMAND_WEIGHTS,
 ) -> DataFrame:
     """Momentum under the caller's own scoring rule."""
-    moved = momentum.latest_momentum(_two_newest_snapshots(spark, folder), weights, scorer)
-    return moved.select(
+    return _momentum(spark, folder, weights, scorer).select(
         "zip",
         F.col("heat_prev").alias("score_prev"),
         F.col("heat_latest").alias("score_latest"),

@@ -55,7 +55,7 @@ def market_report(spark: SparkSession, folder: str, results: Results | None = No
 def distinct_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The choice lists for exploring results: ZIPs, states, forecast ZIPs and named counties."""
     inputs = Inputs(spark, folder)
-    scores = score_listings(inputs.zips)
+    scores = score_listings(inputs.zips, columns=["zip_name"])
     hot_panel = inputs.zips.of_markets(hottest_codes(scores, DEFAULTS.forecast_top), [PRICE])
     forecastable = with_readiness(monthly_series(hot_panel)).where("can_forecast")
     counties = listing_rollup(inputs.counties, DEFAULTS.lookback_months)

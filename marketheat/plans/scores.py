@@ -22,9 +22,18 @@ _SHORT_FEATURE_NAMES = {
 }
 
 
-def scored_zips(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rolled-up ZIP with all its figures and its heat score."""
-    return score_listings(Inputs(spark, folder).zips)
+def scored_zips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Every rolled-up ZIP with its heat features, its score and the other ``columns`` named."""
+    return score_listings(Inputs(spark, folder).zips, columns=columns)
+
+
+def _zips_to_show(spark: SparkSession, folder: str) -> DataFrame:
+    return scored_zips(spark, folder, "zip_name", *views.SHOWN_FIGURES)
+
+
+def _counties_to_show(spark: SparkSession, folder: str) -> DataFrame:
+    feed = Inputs(spark, folder).counties
+    return score_listings(feed, columns=["county_name", *views.SHOWN_FIGURES])
 
 
 def zip_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,12 +43,13 @@ def zip_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_heat_scores(spark: SparkSession, folder: str) -> DataFrame:
     """An outlier-resistant heat score from 0 to 100 for every ZIP market."""
-    return scored_zips(spark, folder).select("zip", "zip_name", "heat_score")
+    return scored_zips(spark, folder, "zip_name").select("zip", "zip_name", "heat_score")
 
 
 def heat_scores_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Heat scores from one-pass approximate clipping bounds, which stand on every row."""
-    scores = heat.approximate_heat_scores(zip_rollup(spark, folder), DEFAULTS.listing_weights)
+    markets = zip_rollup(spark, folder).select("zip", "zip_name", *DEFAULTS.listing_weights)
+    scores = heat.approximate_heat_scores(markets, DEFAULTS.listing_weights)
     bounds = {
         f"{feature}_{end}": f"{short}_{end}"
         for feature, short in _SHORT_FEATURE_NAMES.items()
@@ -81,45 +91,45 @@ def sale_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_markets(spark: SparkSession, folder: str, count: int = 25) -> DataFrame:
     """The hottest ZIP markets now."""
-    return views.market_leaders(scored_zips(spark, folder), count)
+    return views.market_leaders(_zips_to_show(spark, folder), count)
 
 
 def top_markets_in_states(
     spark: SparkSession, folder: str, states: Sequence[str] = ("bo", "el"), count: int = 25
 ) -> DataFrame:
     """The hottest markets within the chosen states, on the national scale."""
-    leaders = hottest(views.in_states(scored_zips(spark, folder), states), count)
+    leaders = hottest(views.in_states(scored_zips(spark, folder, "zip_name"), states), count)
     return leaders.select("zip", "position", "zip_name", "state", "heat_score")
 
 
 def top_counties(spark: SparkSession, folder: str, count: int = 25) -> DataFrame:
     """The hottest counties now."""
-    return views.county_leaders(score_listings(Inputs(spark, folder).counties), count)
+    return views.county_leaders(_counties_to_show(spark, folder), count)
 
 
 def county_scores_table(spark: SparkSession, folder: str, count: int = 500) -> DataFrame:
     """The hottest counties with the figures behind their scores."""
-    scores = score_listings(Inputs(spark, folder).counties)
+    scores = _counties_to_show(spark, folder)
     return views.scores_table(scores, "county_fips", "county_name", count)
 
 
 def state_heat(spark: SparkSession, folder: str) -> DataFrame:
     """Mean heat per state, and which state is hottest."""
-    return views.heat_by_state(scored_zips(spark, folder))
+    return views.heat_by_state(scored_zips(spark, folder, "zip_name"))
 
 
 def market_table_export(spark: SparkSession, folder: str, count: int = 300) -> DataFrame:
     """The hottest markets as a publishable table."""
-    return views.market_table(scored_zips(spark, folder), count)
+    return views.market_table(_zips_to_show(spark, folder), count)
 
 
 def market_search(
     spark: SparkSession, folder: str, terms: Sequence[str] = ("PEÑÉ", "Lake", ", EL", "$4")
 ) -> DataFrame:
     """The scored markets whose displayed cells hold each of ``terms``."""
-    return views.search_markets(scored_zips(spark, folder), terms)
+    return views.search_markets(_zips_to_show(spark, folder), terms)
 
 
 def scatter_sample(spark: SparkSession, folder: str, count: int = 2000) -> DataFrame:
     """A repeatable sample of markets for plotting price against pending ratio."""
-    return views.sample_markets(scored_zips(spark, folder), DEFAULTS.seed, count)
+    return views.sample_markets(_zips_to_show(spark, folder), DEFAULTS.seed, count)

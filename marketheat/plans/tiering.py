@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.operators import tiers, views
 from marketheat.plans.scores import scored_zips
+from marketheat.settings import TIER_FEATURES
 
 _CENTER_NAMES = {
     "center_median_listing_price_yy": "center_price_yy",
@@ -14,9 +15,9 @@ _CENTER_NAMES = {
 }
 
 
-def tiered_zips(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rolled-up ZIP with all its figures, its heat score and its tier."""
-    return tiers.assign_tiers(scored_zips(spark, folder))
+def tiered_zips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """``scored_zips`` with each market's tier."""
+    return tiers.assign_tiers(scored_zips(spark, folder, *columns, *TIER_FEATURES))
 
 
 def market_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,13 +29,13 @@ def market_scores_table(
     spark: SparkSession, folder: str, states: Sequence[str] = (), count: int = 500
 ) -> DataFrame:
     """The hottest ZIPs of the chosen states, or of all, with their tiers and figures."""
-    chosen = views.in_states(tiered_zips(spark, folder), states)
+    chosen = views.in_states(tiered_zips(spark, folder, "zip_name", *views.SHOWN_FIGURES), states)
     return views.scores_table(chosen, "zip", "zip_name", count)
 
 
 def tier_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each tier's size and its typical heat, price, growth, demand and selling time."""
-    return tiers.describe_tiers(tiered_zips(spark, folder))
+    return tiers.describe_tiers(tiered_zips(spark, folder, *views.SHOWN_FIGURES))
 
 
 def tier_heat(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,11 +52,11 @@ def tier_count_sweep(
     spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 9)
 ) -> DataFrame:
     """Centers and costs for each number of tiers, to choose that number from."""
-    sweep = tiers.sweep_tier_counts(scored_zips(spark, folder), counts)
+    sweep = tiers.sweep_tier_counts(scored_zips(spark, folder, *TIER_FEATURES), counts)
     return sweep.withColumnsRenamed(_CENTER_NAMES)
 
 
 def tier_refinement(spark: SparkSession, folder: str) -> DataFrame:
     """Tiers free of random starts: heat bands, refined until no market moves."""
-    refined = tiers.refine_heat_bands(scored_zips(spark, folder))
+    refined = tiers.refine_heat_bands(scored_zips(spark, folder, *TIER_FEATURES))
     return refined.select("zip", "heat_score", *tiers.TIER_KEY)

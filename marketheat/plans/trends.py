@@ -41,7 +41,7 @@ def deep_dive_series(
     The default market is the hottest one, or the first by code if none has a score.
     """
     feed = Inputs(spark, folder).zips
-    zips = [market] if market else hottest_codes(score_listings(feed), 1)
+    zips = [market] if market else hottest_codes(score_listings(feed, columns=[]), 1)
     if not zips:
         smallest = only_value(feed.panel([]).agg(F.min("zip")))
         zips = [smallest] if smallest else []

@@ -10,6 +10,8 @@ from marketheat import Inputs, Settings
 from marketheat.cli import main
 from marketheat.errors import MissingTableError, NoDataError, StageFailedError
 from marketheat.jobs import daily, forecast, ingest, mine, report
+from marketheat.operators.scoring import score_listings
+from marketheat.operators.tiers import assign_tiers
 from marketheat.plans import economy_sql, forecasts, history_sql, overview, scores_sql, tiering
 from marketheat.sources import layouts
 from tests.support import assert_same_table, by_key, run_sql, tuples, write_inputs
@@ -140,8 +142,8 @@ def test_the_report_publishes_every_section(spark, sample_folder, results):
         assert_same_table(section(query.__name__), query(spark, sample_folder))
 
 
-def test_the_report_makes_do_with_scores_and_forecasts(spark, zips_only, results):
-    results.market_scores.overwrite(tiering.tiered_zips(spark, zips_only.folder))
+def test_the_report_makes_do_with_scores_and_forecasts(zips_only, results):
+    results.market_scores.overwrite(assign_tiers(score_listings(zips_only.zips)))
     assert report.publish_report(results).first().data_through is None
     forecast.forecast_hottest(zips_only.zips, results)
     headline = report.publish_report(results).first()

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from marketheat import Inputs, runtime
+from marketheat.operators import heat
 from marketheat.operators.series import monthly_series
 from marketheat.plans import comparisons, economy, feeds, fetching, forecasts, scores, trends
+from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.layouts import PRICE
 
 
@@ -24,6 +26,21 @@ def test_the_rollup_is_one_shuffle_over_a_pruned_scan(spark, tiny_folder, plan_o
     assert "partial_avg" in plan
 
 
+def test_scoring_reads_only_the_columns_that_it_needs(spark, tiny_folder, plan_of, monkeypatch):
+    stored = []
+
+    def record(rows):
+        stored.append(plan_of(rows))
+        return runtime.materialize(rows)
+
+    monkeypatch.setattr(heat, "materialize", record)
+    scores.scored_zips(spark, tiny_folder)
+    [plan] = stored
+    read = set(re.findall(r"(\w+):", plan.split("ReadSchema: ")[1]))
+    assert read == {"postal_code", "month_date_yyyymm", *LISTING_WEIGHTS}
+    assert not re.search("SortAggregate|ObjectHashAggregate", plan)
+
+
 def test_a_few_markets_are_picked_out_in_the_scan(spark, tiny_folder, plan_of):
     panel = Inputs(spark, tiny_folder).zips.of_markets(["00501"], [PRICE])
     plan = plan_of(monthly_series(panel))

@@ -8,6 +8,7 @@ from marketheat.operators import kmeans, tiers
 from marketheat.plans import comparisons, comparisons_sql, scores, scores_sql, tiering
 from marketheat.runtime import literal_table
 from marketheat.settings import TIER_FEATURES, TIER_LABELS
+from marketheat.sources.layouts import ZIP_MEASURES
 from marketheat.sources.tables import doubles
 from tests.support import assert_same_table, by_key, run_sql, tuples
 
@@ -44,7 +45,7 @@ def best_of_ten(points, count: int) -> float:
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_folder) -> pd.DataFrame:
-    table = tiering.tiered_zips(spark, sample_folder).toPandas().sort_values("zip")
+    table = tiering.tiered_zips(spark, sample_folder, *ZIP_MEASURES).toPandas().sort_values("zip")
     complete = table[list(TIER_FEATURES)].notna().all(axis=1)
     assert (table.cluster_id.notna() == complete).all()
     return table[complete].reset_index(drop=True)
