@@ -1,5 +1,6 @@
 """Result tables and scratch space."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -56,16 +57,23 @@ def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(runtime.checkpoint_folder(spark))
 
 
-def cluster_session(settings: dict):
+def session_on(master: str, settings: dict):
     folders = [None]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
+        master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared"})
+    named = session_on("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     assert runtime.checkpoint_folder(named) == "hdfs:///shared"
     with pytest.raises(MarketHeatError, match="spark.checkpoint.dir"):
-        runtime.checkpoint_folder(cluster_session({}))
+        runtime.checkpoint_folder(session_on("yarn", {}))
+
+
+def test_a_single_machine_gets_one_temporary_folder():
+    session = session_on("local[2]", {})
+    folder = runtime.checkpoint_folder(session)
+    assert Path(folder).is_dir()
+    assert runtime.checkpoint_folder(session) == folder

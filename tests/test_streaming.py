@@ -14,7 +14,7 @@ from marketheat import Inputs
 from marketheat.plans import economy_sql, fetching_sql, history_sql
 from marketheat.settings import DEFAULTS
 from marketheat.streaming import intake, macro, panel, releases
-from marketheat.streaming.batches import Pace
+from marketheat.streaming.batches import Pace, follow
 from tests.support import (
     assert_same_table,
     by_key,
@@ -46,7 +46,7 @@ def deliver(inputs: Inputs, name: str, rows) -> None:
 def interrupted_run(inputs, results, sample_folder, monkeypatch):
     """Deliver a table in shuffled parts, stop after the second batch's writes, and resume."""
 
-    def run(name: str, module, apply_name: str, follow):
+    def run(name: str, module, apply_name: str, job):
         table = pq.read_table(f"{sample_folder}/{name}.parquet")
         *early, late = np.array_split(np.random.default_rng(0).permutation(table.num_rows), 3)
         for part in early:
@@ -61,10 +61,10 @@ def interrupted_run(inputs, results, sample_folder, monkeypatch):
 
         monkeypatch.setattr(module, apply_name, stop_once)
         with pytest.raises(StreamingQueryException):
-            follow(inputs, results, pace=Pace(files_per_batch=1))
+            job(inputs, results, pace=Pace(files_per_batch=1))
         deliver(inputs, name, table.take(late))
-        follow(inputs, results)
-        final = follow(inputs, results)
+        job(inputs, results)
+        final = job(inputs, results)
         assert seen == [0, 1, 1, 2]
         return final
 
@@ -99,6 +99,21 @@ def test_macro(interrupted_run, inputs, sample_folder):
     assert_same_table(stored, run_sql(economy_sql.LATEST_READINGS, sample_folder))
 
 
+def test_a_polling_stream_takes_in_files_that_arrive_while_it_runs(inputs, results):
+    seen = []
+
+    def deliver_another_then_stop(batch, batch_id):
+        seen.extend(tuples(batch, "series_id"))
+        if batch_id:
+            raise OSError("enough")
+        deliver(inputs, "macro_files", [dict(series_id="later")])
+
+    deliver(inputs, "macro_files", [dict(series_id="first")])
+    with pytest.raises(StreamingQueryException, match="enough"):
+        follow(inputs, "macro_files", deliver_another_then_stop, results, "x", Pace(poll_seconds=1))
+    assert seen == [("first",), ("later",)]
+
+
 def test_a_release_gives_back_a_month_that_it_held_only_while_incomplete(inputs, results):
     def after(rows) -> list[tuple]:
         deliver(inputs, "listing_releases", rows)
