@@ -10,7 +10,7 @@ from marketheat.operators import profiles
 from marketheat.sources import layouts
 from marketheat.sources.feed_files import audit_headers, read_feed_files
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.landing import feed_folder, land_files
+from marketheat.sources.landing import feed_folder, land_files, require_landed
 from marketheat.sources.panels import CountyFeed, ListingFeed, SaleTracker, ZipFeed
 from marketheat.sources.results import Results
 from marketheat.sources.tables import Table
@@ -60,6 +60,7 @@ def _landed_records(spark: SparkSession, folder: str, layout: layouts.FeedLayout
     files = Inputs(spark, folder).read("source_files").where(F.col("feed") == layout.name)
     landing = Results.scratch(spark).landing_folder
     receipts = land_files(audit_headers(files), landing)
+    require_landed(receipts)
     return read_feed_files(spark, feed_folder(landing, layout), layout, receipts)
 
 

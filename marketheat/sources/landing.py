@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from marketheat import paths
+from marketheat.errors import MarketHeatError
 from marketheat.runtime import materialize, ship_with_tasks
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
@@ -49,6 +50,13 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
     return materialize(addressed.mapInArrow(partial(_land_batches, folder), receipt))
 
 
+def require_landed(receipts: DataFrame) -> None:
+    """Fail if a valid file could not be written; its records would be missing without a trace."""
+    failure = receipts.where(F.col("landing_error").isNotNull()).first()
+    if failure is not None:
+        raise MarketHeatError(f"could not land {failure.source_name}: {failure.landing_error}")
+
+
 def _of_feed(attribute: str) -> Column:
     known = [F.when(F.col("feed") == one.name, getattr(one, attribute)) for one in LAYOUTS]
     return F.coalesce(*known, F.lit(getattr(_OTHER_FEEDS, attribute)))

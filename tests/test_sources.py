@@ -8,12 +8,12 @@ from datetime import date
 import pytest
 
 from marketheat import Inputs
-from marketheat.errors import MissingColumnsError, MissingTableError
+from marketheat.errors import MarketHeatError, MissingColumnsError, MissingTableError
 from marketheat.sources import layouts
 from marketheat.sources.census import ZIP_FIELD, demographics
 from marketheat.sources.feed_files import audit_headers, read_feed_files
 from marketheat.sources.fetch_state import recorded_versions
-from marketheat.sources.landing import feed_folder, land_files
+from marketheat.sources.landing import feed_folder, land_files, require_landed
 from marketheat.sources.macro import macro_series
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.price_index import price_index, state_index
@@ -62,9 +62,12 @@ def test_files_land_byte_for_byte_under_safe_names(spark, tmp_path):
 def test_a_file_that_cannot_be_written_fails_alone(spark, tmp_path):
     (tmp_path / "other").write_text("a file where a folder should be")
     files = downloads(spark, {"fine": CURRENT_HEADER}).union(downloads(spark, {"stuck": ""}, "x"))
-    errors = by_key(land_files(files, str(tmp_path)), "source_name", "landing_error")
+    receipts = land_files(files, str(tmp_path))
+    errors = by_key(receipts, "source_name", "landing_error")
     assert errors["fine"] is None
     assert errors["stuck"]
+    with pytest.raises(MarketHeatError, match="stuck"):
+        require_landed(receipts)
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
