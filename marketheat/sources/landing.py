@@ -72,7 +72,7 @@ def _file_name() -> Column:
 
 
 def _land_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_folder(folder)
+    file_system, root = open_folder(folder)
     for batch in batches:
         targets = zip(batch["feed_folder"].to_pylist(), batch["file_name"].to_pylist())
         errors = [
@@ -85,7 +85,8 @@ def _land_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         yield receipts.append_column("landing_error", pa.array(errors, pa.string()))
 
 
-def _open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a folder named with its scheme."""
     if folder.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
