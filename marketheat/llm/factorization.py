@@ -7,6 +7,8 @@ import numpy as np
 from marketheat.llm.arrays import offsets_of, ranges, row_numbers, row_sums
 
 _STEPS, _BATCH_ROWS = 500, 512
+# Each step hides this share of the features, so that no verdict needs all its evidence at once.
+_DROPOUT = 0.25
 # Adam's step sizes for the bias, the weights and the factors, and the decay of its two averages.
 _STEP_SIZES = (0.1, 0.2, 0.02)
 _DECAYS = (0.9, 0.99)
@@ -23,6 +25,10 @@ class FeatureRows:
         lengths = self.offsets[rows + 1] - self.offsets[rows]
         return FeatureRows(self.features[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
 
+    def thinned(self, share: float, random: np.random.Generator) -> "FeatureRows":
+        stays = random.random(len(self.features)) >= share
+        return FeatureRows(self.features[stays], offsets_of(stays)[self.offsets])
+
 
 @dataclass
 class FactorizationMachine:
@@ -56,7 +62,8 @@ class FactorizationMachine:
         solvers = list(map(_ProximalAdam, parameters, _STEP_SIZES, shrinkage))
         for step in range(_STEPS):
             batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            for solver, gradient in zip(solvers, model._gradients(rows.take(batch), labels[batch])):
+            gradients = model._gradients(rows.take(batch).thinned(_DROPOUT, random), labels[batch])
+            for solver, gradient in zip(solvers, gradients):
                 solver.descend(gradient, pace=min(1.0, 2 * (1 - step / _STEPS)))
         return model
 

@@ -5,6 +5,7 @@ more than the two do apart.
 """
 
 import string
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,13 @@ from pyspark.sql import functions as F
 from marketheat.llm.arrays import from_lists, row_numbers, sorted_distinct, to_lists
 from marketheat.llm.columns import working_name
 from marketheat.llm.factorization import FactorizationMachine, FeatureRows
-from marketheat.llm.frames import with_text_results
+from marketheat.llm.frames import text_chunks, with_text_results
 from marketheat.llm.words import Words, hash_strings, split_words
 from marketheat.runtime import materialize, only_value
 
 THRESHOLD = 0.7
 
-_STEM_LENGTH = 4
+_STEM_LENGTHS = (4, 5, 6)
 _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 _LEAST_DOCUMENTS = 3
 # The value of the G statistic that chance exceeds once in a thousand terms.
@@ -99,7 +100,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
         .limit(max_documents)
     )
     texts = materialize(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+        docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.max("toxic").alias("toxic"))
@@ -111,19 +112,11 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
 
 def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the most telling and the most common terms, and the value of each."""
-
-    def hashed_terms(texts: pa.Array) -> list[pa.Array]:
-        words, hashes = _word_terms(texts)
-        terms = sorted_distinct(hashes.ravel())
-        rows = _rows_of(words, hashes, terms)
-        return [to_lists(terms[rows.features], rows.offsets)]
-
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = materialize(
-        with_text_results(sample, "terms array<long>", hashed_terms)
-        .select("toxic", F.explode_outer("terms").alias("term"))
+        sample.mapInArrow(_count_terms, "term long, documents long, toxic long")
         .groupBy("term")
-        .agg(F.count("term").alias("documents"), F.sum("toxic").alias("toxic"))
+        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
         .where(F.col("documents") >= _LEAST_DOCUMENTS)
         .withColumn("evidence", _g_statistic(F.col("documents"), F.col("toxic"), total, toxic))
     )
@@ -135,6 +128,17 @@ def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nda
     return np.array(terms, dtype=np.int64), np.array([values[term] for term in terms])
 
 
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk and term: how many of its documents hold the term, and how many toxic ones."""
+    for chunk in text_chunks(batches):
+        words, hashes = _word_terms(chunk["text"])
+        terms = sorted_distinct(hashes.ravel())
+        rows = _rows_of(words, hashes, terms)
+        toxic = rows.take(np.flatnonzero(chunk["toxic"].to_numpy()))
+        counts = (np.bincount(part.features, minlength=len(terms)) for part in (rows, toxic))
+        yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
+
+
 def _g_statistic(with_term: Column, toxic_with_term: Column, total: int, toxic: int) -> Column:
     """Twice the log-likelihood that knowing a term's presence adds to predicting the label."""
 
@@ -147,14 +151,14 @@ def _g_statistic(with_term: Column, toxic_with_term: Column, total: int, toxic:
 
 
 def _word_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words, and two hashed terms for each spelling: the bare word in lower case, and its stem.
+    """The words, and the hashed terms of each spelling: the bare word in lower case, and its stems.
 
-    The stem, a word's first letters, lets one inflected form speak for those not seen in training.
+    A stem, a word's first letters, lets one inflected form speak for those not seen in training.
     """
     words = split_words(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.spellings), _EDGE_MARKS)
-    stems = pc.utf8_slice_codeunits(bare, 0, _STEM_LENGTH)
-    return words, np.stack([hash_strings(bare), ~hash_strings(stems)]).view(np.int64)
+    stems = (~hash_strings(pc.utf8_slice_codeunits(bare, 0, length)) for length in _STEM_LENGTHS)
+    return words, np.stack([hash_strings(bare), *stems]).view(np.int64)
 
 
 def _rows_of(words: Words, hashes: np.ndarray, terms: np.ndarray) -> FeatureRows:
