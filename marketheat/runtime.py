@@ -82,6 +82,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def as_parquet(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but later passes read only the columns and row groups they need."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize one side of a join and mark it for broadcast if its measured size allows.
 
@@ -89,7 +96,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """
     rows = materialize(rows)
     size = only_value(rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))))) or 0
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows.coalesce(1)) if size <= BROADCAST_LIMIT_BYTES else rows
 
 
 def only_value(aggregate: DataFrame) -> Any:
