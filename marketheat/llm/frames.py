@@ -65,8 +65,17 @@ def with_text_results(
     )
 
 
-def end_phase(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` and have Spark release the shuffle files behind them at once.
+def end_phase(rows: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """Checkpoint ``rows``, free their shuffle files, and read them in tasks of a useful size.
+
+    What is left after a phase is often far smaller than what its partitions were chosen for.
+    """
+    stored = materialize(releasing_shuffles(rows))
+    return stored.coalesce(stored.count() // rows_per_task + 1)
+
+
+def releasing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, whose shuffle files Spark removes as soon as they have been checkpointed.
 
     A job of several phases then needs the scratch disk of its largest phase, not that of all.
     """
@@ -75,7 +84,6 @@ def end_phase(rows: DataFrame) -> DataFrame:
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         # A DataFrame notes the setting when it is made.
-        rows = rows.select("*")
+        return rows.select("*")
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
-    return materialize(rows)

@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.arrays import hash_order, hash_rows, offsets_of, ranges, run_offsets
-from marketheat.llm.frames import end_phase, text_chunks
+from marketheat.llm.frames import releasing_shuffles, text_chunks
 from marketheat.llm.hash_arrays import HashArrays
 from marketheat.llm.words import Words, hash_strings, split_words
-from marketheat.runtime import only_value
+from marketheat.runtime import materialize, only_value
 
 UNKNOWN, BEGIN, END, _FIRST_WORD = range(4)
 _BLOCKS = "shard long, block binary"
@@ -88,7 +88,8 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
         vocabulary.write(shard, hashes, np.stack([ids, rows[:, 1]], axis=1))
         return ()
 
-    end_phase(_by_shard(texts.mapInArrow(count, _BLOCKS), vocabulary.shards, 1, 1, store))
+    stored = _by_shard(texts.mapInArrow(count, _BLOCKS), vocabulary.shards, 1, 1, store)
+    materialize(releasing_shuffles(stored))
     vocabulary.distribute(texts.sparkSession)
 
 
@@ -116,7 +117,7 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, grams: tuple[HashArra
     blocks = texts.mapInArrow(count, _BLOCKS)
     for n in range(order, 0, -1):
         blocks = _by_shard(blocks, vocabulary.shards, n, grams[n - 1].width, storing(n))
-    end_phase(blocks)
+    materialize(releasing_shuffles(blocks))
     for table in grams:
         table.distribute(texts.sparkSession)
 

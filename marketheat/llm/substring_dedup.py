@@ -26,7 +26,12 @@ from marketheat.llm.arrays import (
     to_lists,
 )
 from marketheat.llm.columns import text_variant, working_name
-from marketheat.llm.frames import end_phase, identified_texts, text_chunks, with_text_results
+from marketheat.llm.frames import (
+    identified_texts,
+    releasing_shuffles,
+    text_chunks,
+    with_text_results,
+)
 from marketheat.llm.words import Words, as_bytes, split_words
 from marketheat.runtime import broadcast_if_small
 
@@ -81,7 +86,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     and a row without an id neither loses nor takes anything. Every row is kept, repeated ones too.
     """
     found = working_name("found")
-    spans = repeated_spans(docs, window).select(F.struct("*").alias(found))
+    spans = releasing_shuffles(repeated_spans(docs, window).select(F.struct("*").alias(found)))
     same = (F.col("doc_id") == F.col(found).doc_id) & (text_variant() == F.col(found).variant)
     removed = F.coalesce(F.col(found).spans, F.array())
     marked = docs.join(broadcast_if_small(spans), same, "left").withColumn("removed", removed)
@@ -97,12 +102,12 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
     anchors = _occurrences(texts, lambda chunk: _anchors(chunk, cover, window))
     recurs = F.count("*").over(same_hash) > 1
-    window_starts = end_phase(_spans(anchors, recurs, before=cover.period - 1))
+    window_starts = releasing_shuffles(_spans(anchors, recurs, before=cover.period - 1))
 
     suspects = texts.join(broadcast_if_small(window_starts), ["doc_id", "variant"])
     windows = _occurrences(suspects, lambda chunk: _windows(chunk, window))
     is_later = F.col("doc_id") > F.min("doc_id").over(same_hash)
-    return end_phase(_spans(windows, is_later, after=window - 1))
+    return _spans(windows, is_later, after=window - 1)
 
 
 def _occurrences(texts: DataFrame, find: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
