@@ -9,10 +9,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketheat.llm.frames import end_phase
 from marketheat.runtime import materialize
 
 # The host of an anchor's absolute or scheme-relative target. Other targets stay on their host.
 _LINKED_HOST = r"""(?i)<a\s[^<>]*?(?<=\s)href\s*=\s*["']?\s*(?:https?:)?//([^/?#\s"'<>]+)"""
+_KINDS = ["trust", "distrust"]
 _STEPS_PER_CHECKPOINT = 4
 
 
@@ -53,35 +55,43 @@ def propagate(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    flows = materialize(_flows(links, damping))
-    start = materialize(
-        seeds.unpivot("host", ["trust", "distrust"], "kind", "rank")
+    source, target = F.col("source"), F.col("target")
+    between_hosts = links.where((source != target) & (source != "") & (target != ""))
+    edges = end_phase(between_hosts.select(source, target).distinct())
+    start = end_phase(
+        seeds.unpivot("host", _KINDS, "kind", "rank")
         .withColumn("rank", F.col("rank").cast("double"))
         .where((F.col("rank") > 0) & (F.col("host") != ""))
     )
+    ranks = start if edges.isEmpty() else _settled(start, _flows(edges, damping), tolerance)
+    return ranks.groupBy("host").agg(
+        *(F.sum(F.when(F.col("kind") == kind, F.col("rank"))).alias(kind) for kind in _KINDS)
+    ).fillna(0)
+
+
+def _settled(start: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:
     ranks, totals = start, _totals(start)
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
             ranks = _step(ranks, flows, start)
-        ranks = materialize(ranks)
+        ranks = end_phase(ranks)
         earlier, totals = totals, _totals(ranks)
         if all(total - earlier[kind] <= tolerance * total for kind, total in totals.items()):
-            return ranks.groupBy("host").pivot("kind", ["trust", "distrust"]).sum("rank").fillna(0)
+            return ranks
 
 
-def _flows(links: DataFrame, damping: float) -> DataFrame:
+def _flows(edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` of each ``kind`` of rank that a ``host`` passes to a ``receiver``."""
     source, target = F.col("source"), F.col("target")
-    edges = links.select(source, target).where((source != target) & (source != "") & (target != ""))
     both_ways = F.stack(F.lit(2), F.lit("trust"), source, target, F.lit("distrust"), target, source)
-    flows = materialize(edges.distinct()).select(both_ways.alias("kind", "host", "receiver"))
+    flows = edges.select(both_ways.alias("kind", "host", "receiver"))
     shares = flows.groupBy("kind", "host").agg((damping / F.count("*")).alias("share"))
     # Stored, the shares reach the join by a shuffle of their own, so that a hub can be split.
-    return flows.join(materialize(shares), ["kind", "host"])
+    return end_phase(flows.join(materialize(shares), ["kind", "host"]))
 
 
 def _step(ranks: DataFrame, flows: DataFrame, start: DataFrame) -> DataFrame:
-    # The join key differs from the grouping before it for the same reason.
+    # Spark splits a hub's links only if the ranks are shuffled anew, so the key is a new one.
     held = ranks.select(F.concat_ws(" ", "kind", "host").alias("holder"), "rank")
     passed = flows.join(held, F.concat_ws(" ", "kind", "host") == F.col("holder")).select(
         F.col("receiver").alias("host"), "kind", (F.col("rank") * F.col("share")).alias("rank")
