@@ -1,6 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary, encoding each distinct word only once per worker."""
 
 import json
+import os
 from array import array
 from itertools import batched
 
@@ -48,10 +49,13 @@ class Encoder:
         known = self._fragment_ids(as_bytes(fragments.dictionary))
         sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
         codes = fragments.indices.to_numpy()
-        ids = np.frombuffer(b"".join(known), np.int32)[ranges(offsets_of(sizes)[codes], sizes[codes])]
-        return ids, offsets_of(sizes[codes])[np.searchsorted(cuts, text_offsets)]
+        starts, lengths = offsets_of(sizes).take(codes), sizes.take(codes)
+        ids = np.frombuffer(b"".join(known), np.int32).take(ranges(starts, lengths))
+        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
     def _fragment_ids(self, fragments: list[bytes]) -> list[bytes]:
+        # A task has one core; left alone, the tokenizer would take all those of its machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         worker = self._worker.value
         known = list(map(worker["remembered"].get, fragments))
         missing = [index for index, ids in enumerate(known) if ids is None]

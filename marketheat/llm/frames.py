@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketheat.functions.columns import computed_once
 from marketheat.llm.arrays import run_offsets
 from marketheat.llm.columns import text_variant, working_name
 from marketheat.runtime import materialize
@@ -59,7 +60,7 @@ def with_text_results(
     result = working_name("result")
     inputs = F.struct(F.make_valid_utf8("text").alias("text"), *more)
     return (
-        docs.withColumn(result, text_results(inputs))
+        docs.withColumn(result, computed_once(text_results(inputs)))
         .withColumns({name: F.col(result)[name] for name in struct.names})
         .drop(result)
     )

@@ -64,9 +64,8 @@ def propagate(
         .where((F.col("rank") > 0) & (F.col("host") != ""))
     )
     ranks = start if edges.isEmpty() else _settled(start, _flows(edges, damping), tolerance)
-    return ranks.groupBy("host").agg(
-        *(F.sum(F.when(F.col("kind") == kind, F.col("rank"))).alias(kind) for kind in _KINDS)
-    ).fillna(0)
+    of_kind = (F.sum(F.when(F.col("kind") == kind, F.col("rank"))).alias(kind) for kind in _KINDS)
+    return ranks.groupBy("host").agg(*of_kind).fillna(0)
 
 
 def _settled(start: DataFrame, flows: DataFrame, tolerance: float) -> DataFrame:

@@ -55,7 +55,8 @@ class Resemblance:
         words = split_words(texts, lower=True)
         lengths = np.minimum(words.counts, self.shingle_words)
         counts = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        hashes = words.sequence_hashes(ranges(words.offsets[:-1], counts), np.repeat(lengths, counts))
+        starts = ranges(words.offsets[:-1], counts)
+        hashes = words.sequence_hashes(starts, np.repeat(lengths, counts))
         sets = list(map(sorted_distinct, np.split(hashes, offsets_of(counts)[1:-1])))
         return np.concatenate(sets), offsets_of(list(map(len, sets)))
 

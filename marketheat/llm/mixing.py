@@ -97,7 +97,8 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
         .withColumn("mass", F.exp(F.sum(log_ratio).over(so_far)))
         .withColumn("share", F.sum("mass").over(so_far) / F.sum("mass").over(source))
         .groupBy("source")
-        .agg(F.min(count).alias("lowest"), F.sort_array(F.collect_list("share")).alias("cumulative"))
+        .agg(F.min(count), F.sort_array(F.collect_list("share")))
+        .toDF("source", "lowest", "cumulative")
     )
 
 

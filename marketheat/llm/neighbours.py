@@ -148,7 +148,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _visit(traversal: Iterator[int], sizes: np.ndarray, probes: int, least: int) -> np.ndarray:
-    """The filled cells among the first ``probes``, and more while they hold under ``least`` rows."""
+    """The filled cells among the first ``probes``, and more until they hold ``least`` rows."""
     cells = np.fromiter(islice(traversal, probes), np.int64)
     while sizes[cells].sum() < least and len(cells) < len(sizes):
         cells = np.append(cells, np.fromiter(islice(traversal, len(cells)), np.int64))

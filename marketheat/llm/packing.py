@@ -125,7 +125,7 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """Per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

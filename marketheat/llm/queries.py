@@ -86,9 +86,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
     docs, held_out = read_table(spark, folder, "documents"), id_fold(3) == 1
     model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
-    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ windows are compared.
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -175,7 +176,8 @@ def _report(
 def _spans(occurrences: DataFrame, holds: Column, before: int = 0, after: int = 0) -> DataFrame:
     """For each text, the positions that are settled or where ``holds``, widened and merged."""
     position, run = F.col("position"), F.col("run")
-    start, end = F.greatest(position - before, F.lit(0)), position + F.greatest(run, F.lit(1)) + after
+    start = F.greatest(position - before, F.lit(0))
+    end = position + F.greatest(run, F.lit(1)) + after
     return (
         occurrences.withColumn("holds", holds)
         .where((run > 0) | F.col("holds"))
@@ -217,5 +219,5 @@ def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
     data = np.frombuffer(b" " + text, np.uint8)
     blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     word_starts = np.append(np.flatnonzero(blank[:-1] & ~blank[1:]), len(text))
-    edges = [0, *(word_starts[span[edge]] for span in spans for edge in ("start", "end")), len(text)]
-    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+    cuts = (word_starts[span[edge]] for span in spans for edge in ("start", "end"))
+    return b"".join(text[start:end] for start, end in batched([0, *cuts, len(text)], 2))

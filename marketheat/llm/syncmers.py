@@ -38,9 +38,10 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
         return F.xxhash64(*(words[start + step] for step in range(length)))
 
     def anchored(words: Column, starts: Column, length: int) -> Column:
-        return F.transform(
-            starts, lambda at: F.struct(at.alias("position"), hash_at(words, at, length).alias("hash"))
-        )
+        def anchor(at: Column) -> Column:
+            return F.struct(at.alias("position"), hash_at(words, at, length).alias("hash"))
+
+        return F.transform(starts, anchor)
 
     def closed_starts(inner: Column) -> Column:
         def is_closed(at: Column) -> Column:
@@ -67,7 +68,7 @@ def fingerprint(anchors: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of two texts' distinct anchors that both hold, at any position; 1 if none has any."""
+    """The share of two texts' distinct anchors that both hold anywhere; 1 if neither has any."""
 
     def of_sets(sets: Column) -> Column:
         total = F.size(sets[0]) + F.size(sets[1])

@@ -92,11 +92,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    labels = labels.select("doc_id", "toxic").dropna()
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(labels.count() + 1))
     chosen = (
-        labels.dropna(subset=["doc_id", "toxic"])
+        labels.where(draw < max_documents)
         .groupBy("doc_id")
         .agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(draw, "doc_id")
         .limit(max_documents)
     )
     texts = materialize(

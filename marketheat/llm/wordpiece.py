@@ -92,6 +92,7 @@ def count_tokens(docs: DataFrame, automaton: PieceAutomaton) -> DataFrame:
     full, and a null or empty text has three zeros. Rows are independent of each other and of
     their ids, so repeated rows stay and no rows give no rows.
     """
+
     def counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
         words = split_words(texts)
         spellings = as_bytes(words.spellings)

@@ -22,7 +22,8 @@ def brute_force(vectors: np.ndarray, queries, k: int) -> list[tuple]:
     for query in queries:
         scores = (vectors * vectors[query]).sum(axis=1)
         nearest = [row for row in np.argsort(-scores, kind="stable") if row != query][:k]
-        found += [(query, at + 1, row, pytest.approx(scores[row])) for at, row in enumerate(nearest)]
+        for rank, row in enumerate(nearest, start=1):
+            found.append((query, rank, row, pytest.approx(scores[row])))
     return found
 
 

@@ -63,8 +63,8 @@ def test_all_but_the_last_stage_keep_the_columns(stages):
 
 
 def test_the_small_source_is_repeated_and_every_copy_is_packed(stages):
-    before, after = (Counter(r.source for r in stages[name]) for name in ("substring_dedup", "mixing"))
-    assert after[None] > 2 * before[None]
+    small = {name: sum(not r.source for r in stages[name]) for name in ("near_dedup", "mixing")}
+    assert small["mixing"] > 2 * small["near_dedup"]
     packed = Counter(piece.doc_id for piece in stages["packing"] if piece.piece == 0)
     assert packed == Counter(row.doc_id for row in stages["mixing"])
 

@@ -37,7 +37,9 @@ def test_query_matches_its_sql(spark, sample_folder, query, statement):
         assert_same_table(query(spark, sample_folder), connection.sql(statement).to_arrow_table())
 
 
-@pytest.mark.parametrize("query, rows", [(queries.source_mixture, 1000), (queries.url_verdicts, 250)])
+@pytest.mark.parametrize(
+    "query, rows", [(queries.source_mixture, 1000), (queries.url_verdicts, 250)]
+)
 def test_mixing_and_url_filtering_need_no_python(spark, sample_folder, query, rows):
     result = query(spark, sample_folder)
     assert len(result.collect()) == pytest.approx(rows, rel=0.1)

@@ -39,7 +39,8 @@ def test_a_passage_keeps_its_anchors_wherever_it_stands(spark):
     ]
     left, right = anchors(F.col("one")), anchors(F.col("other"))
     table = literal_table(spark, pairs, "one string, other string")
-    shared, shifted, *others = table.select(likeness(left, right), matching_positions(left, right)).collect()
+    compared = table.select(likeness(left, right), matching_positions(left, right))
+    shared, shifted, *others = compared.collect()
     assert shared[0] == pytest.approx(0.5, abs=0.1)
     assert {pair.left - pair.right for pair in shared[1]} == {63}
     assert shifted[0] > 0.95
@@ -48,7 +49,8 @@ def test_a_passage_keeps_its_anchors_wherever_it_stands(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(0, 50_000)
-    rows = [*enumerate(ODD_TEXTS), (None, "one"), (8, long), (8, long), (9, long[:-20]), (10, ["a"] * 9)]
+    rows = [*enumerate(ODD_TEXTS), (None, "one"), (8, long), (8, long)]
+    rows += [(9, long[:-20]), (10, ["a"] * 9)]
     found = fingerprint_documents(with_clashes(corpus(spark, rows))).collect()
     prints = {row.doc_id: row.fingerprint for row in found}
     assert len(found) == len(rows)

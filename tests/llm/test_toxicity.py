@@ -21,7 +21,8 @@ def label_table(spark, rows):
 def remark(key: int) -> tuple[list[str], int]:
     """Each slur offends one group only, so no word says anything about the label on its own."""
     slur, group = (random.Random(f"{key} {part}").randrange(2) for part in "ab")
-    return [["Grubly", "snork"][slur], *prose(key, 12), ["zeds!", "quorns"][group]], int(slur == group)
+    words = [["Grubly", "snork"][slur], *prose(key, 12), ["zeds!", "quorns"][group]]
+    return words, int(slur == group)
 
 
 def test_the_machine_sums_over_all_pairs():
