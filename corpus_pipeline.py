@@ -38,8 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses every word goes. Any that loses none stays as it is, null texts too.
     """
-    original = working_name("original")
-    cleaned = remove_repeated_passages(docs.withColumn(original, F.struct("*")))
+    original, without_text = working_name("original"), F.struct("*").withField("text", F.lit(""))
+    cleaned = remove_repeated_passages(docs.withColumn(original, without_text))
     untouched = F.col("n_removed") == 0
     row = F.col(original).withField("text", F.col("text"))
     if "n_chars" in docs.columns:
