@@ -1,14 +1,15 @@
 """k-means over points in the unit cube, with a result that ignores row order and partitioning.
 
 MLlib's KMeans cannot start from given centers, draws different starts when the partitioning
-changes, and would scan the data anew for each restart. Here Spark first aggregates the points into
-a bounded grid, the restarts compete on that summary, and the winner is refined by Lloyd passes
-over all the points.
+changes, and would scan the data anew for each restart. Here all starts are drawn by hashes of the
+points and move together: one pass over every point serves them all, and Spark adds up its totals.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
-from operator import add
+from contextlib import contextmanager
+from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,29 @@ from marketheat.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_PASSES = 300
-# The summary never has more cells than this, whatever the number of points.
-MAX_CELLS = 32**3
-# The grid is fine enough once the spread it hides is this small a share of the clustering's cost.
-_HIDDEN_COST_SHARE = 0.05
-# Refinement ends when at most this share of the points is nearer to another cluster's mean.
-_UNSETTLED_SHARE = 0.002
-_NEGLIGIBLE_GAIN = 1e-6
-_FINEST_GRID = 2**52
+# A start has converged once moving its centers to their means gains less than this share of cost.
+_TOLERANCE = 1e-7
+# Beside the plain step, a pass tries going on by these multiples of the last move.
+_LEAPS = (0.7, 2.0, 5.0)
+# Figures that differ by less are equal, so that the order of summation decides nothing.
+_ROUNDING = 1e-11
+
+
+class Clustering(NamedTuple):
+    """The points given to their nearest of ``centers``: each cluster's mean and size.
+
+    ``cost`` is the summed squared distance to the centers. A center without points is its own mean.
+    """
+
+    centers: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    cost: float
+
+    @property
+    def gain(self) -> float:
+        """By how much the cost falls when the centers move to their means."""
+        return self.sizes @ ((self.means - self.centers) ** 2).sum(axis=1)
 
 
 def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
@@ -45,152 +61,132 @@ def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
 def fit_centers(
     points: DataFrame, counts: Sequence[int], starts: int, seed: int
 ) -> list[np.ndarray]:
-    """The centers of the best of ``starts`` clusterings, for each cluster count in ``counts``.
+    """The centers of the cheapest of ``starts`` converged clusterings, for each of ``counts``.
 
     Every column of ``points`` is an axis scaled to [0, 1]. With fewer distinct points than
     clusters, fewer centers come back.
     """
-    per_axis = _finer_by(cells=1, axes=len(points.columns))
-    while True:
-        cells, weights, hidden_cost = _grid_summary(points, per_axis)
-        if not len(cells):
-            return [cells for _ in counts]
-        best = [_best_start(cells, weights, count, starts, seed) for count in counts]
-        least_cost = min(cost for cost, _ in best)
-        step = _finer_by(len(cells), len(points.columns))
-        # A few wild values can squeeze all ordinary points into one cell; then the grid is refined.
-        fine_enough = hidden_cost <= _HIDDEN_COST_SHARE * least_cost
-        if fine_enough or step == 1 or per_axis * step > _FINEST_GRID:
-            return refine_centers(points, [centers for _, centers in best], _UNSETTLED_SHARE)
-        per_axis *= step
-
-
-def refine_centers(
-    points: DataFrame,
-    center_sets: Sequence[np.ndarray],
-    unsettled_share: float = 0.0,
-    max_passes: int = MAX_PASSES,
-) -> list[np.ndarray]:
-    """Lloyd's algorithm on all the points, for several sets of centers in the same passes.
+    with _cached(points):
+        drawn = _draw_starts(points, max(counts), starts, seed)
+        if not len(drawn[0]):
+            return [drawn[0] for _ in counts]
+        converged = _converge(points, [centers[:count] for count in counts for centers in drawn])
+    return [_cheapest(runs).centers for runs in batched(converged, starts)]
 
-    A pass gives each point to its nearest center and moves the center to its points' mean; a center
-    without points stays. A set is finished when a pass reassigns at most ``unsettled_share`` of the
-    points. ``nearest_center`` of the returned centers gives the final assignment.
+
+def refine_centers(points: DataFrame, centers: np.ndarray) -> np.ndarray:
+    """Lloyd's algorithm from given centers, until a pass reassigns nothing.
+
+    ``nearest_center`` of the returned centers gives the final assignment.
     """
-    current = dict(enumerate(center_sets))
-    assigned_by = {}
-    points = points.persist()
-    try:
-        for _ in range(max_passes):
-            if not current:
+    with _cached(points):
+        for _ in range(MAX_PASSES):
+            [found] = _assign(points, [centers])
+            if np.allclose(found.means, centers, rtol=_ROUNDING, atol=0):
                 break
-            for index, (sums, sizes, moved) in _lloyd_pass(points, current, assigned_by).items():
-                if index in assigned_by and moved <= unsettled_share * sizes.sum():
-                    del current[index]
-                else:
-                    assigned_by[index] = current[index]
-                    current[index] = _means(sums, sizes, current[index])
+            centers = found.means
+    return found.centers
+
+
+@contextmanager
+def _cached(points: DataFrame) -> Iterator[None]:
+    points.persist()
+    try:
+        yield
     finally:
         points.unpersist()
-    return [assigned_by[index] for index in range(len(center_sets))]
-
-
-def _lloyd_pass(
-    points: DataFrame, current: dict[int, np.ndarray], previous: dict[int, np.ndarray]
-) -> dict[int, tuple[np.ndarray, np.ndarray, float]]:
-    """Per set of centers: each cluster's coordinate sums and size, and how many points moved."""
-    pairs = [(centers, previous.get(index, centers)) for index, centers in current.items()]
-    partials = points.mapInArrow(partial(_partition_totals, pairs), "totals array<double>")
-    totals = np.sum([row.totals for row in partials.collect()], axis=0)
-    by_cluster = totals.reshape(-1, len(points.columns) + 2)
-    by_set = np.split(by_cluster, np.cumsum([len(centers) for centers, _ in pairs])[:-1])
-    return {
-        index: (rows[:, :-2], rows[:, -2], rows[:, -1].sum())
-        for index, rows in zip(current, by_set)
-    }
-
-
-def _partition_totals(
-    pairs: Sequence[tuple[np.ndarray, np.ndarray]], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to one row: per cluster, its coordinate sums, size and newcomers."""
-    totals = [np.zeros((len(centers), centers.shape[1] + 2)) for centers, _ in pairs]
+
+
+def _draw_starts(points: DataFrame, count: int, starts: int, seed: int) -> list[np.ndarray]:
+    """k-means++ (Arthur and Vassilvitskii, 2007): a pass adds one center to every start."""
+    # In single precision, a point keeps its hash when its means were summed in another order.
+    draw = F.xxhash64(F.lit(seed), *(F.col(axis).cast("float") for axis in points.columns))
+    hashed = points.select("*", draw.alias("draw"))
+    chosen = [np.empty((0, len(points.columns)))] * starts
+    for _ in range(count):
+        entries = hashed.mapInArrow(
+            partial(_race, chosen), "start long, time double, point array<double>"
+        )
+        quickest = F.min(F.struct("time", "point")).point
+        winners = dict(entries.groupBy("start").agg(quickest).collect())
+        if not winners:
+            break
+        chosen = [np.vstack([centers, winners[start]]) for start, centers in enumerate(chosen)]
+    return chosen
+
+
+def _race(chosen: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each start's quickest point, where a point waits an exponential time divided by its cost.
+
+    The quickest of all is then a draw in proportion to cost, however the points are partitioned.
+    """
+    random = np.random.default_rng(len(chosen[0]))
+    multipliers = random.integers(2**63, size=len(chosen), dtype=np.uint64) * 2 + 1
     for batch in batches:
-        points = np.array([np.asarray(column) for column in batch.columns]).T
-        for total, (centers, earlier) in zip(totals, pairs):
-            labels = _squared_distances(points, centers).argmin(axis=0)
-            moved = labels != _squared_distances(points, earlier).argmin(axis=0)
-            total += _sums_by_label(labels, [*points.T, np.ones(len(points)), moved], len(centers))
-    yield pa.record_batch({"totals": [np.concatenate(totals).ravel().tolist()]})
-
-
-def _finer_by(cells: int, axes: int) -> int:
-    """Into how many parts each axis of ``cells`` cells can be cut without passing the bound."""
-    return max(1, int((MAX_CELLS / cells) ** (1 / axes) + 1e-9))
-
-
-def _grid_summary(points: DataFrame, per_axis: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The occupied cells' means and sizes in grid order, and the squared spread inside them."""
-    axes = points.columns
-    cell = [F.least(F.floor(F.col(axis) * per_axis), F.lit(per_axis - 1)) for axis in axes]
-    spread = reduce(add, map(F.var_pop, axes)) * F.count("*")
-    summary = points.groupBy(*cell).agg(*map(F.avg, axes), F.count("*"), spread)
-    table = np.array(sorted(summary.collect()), dtype=float).reshape(-1, 2 * len(axes) + 2)
-    return table[:, len(axes) : -2], table[:, -2], table[:, -1].sum()
-
-
-def _best_start(
-    cells: np.ndarray, weights: np.ndarray, count: int, starts: int, seed: int
-) -> tuple[float, np.ndarray]:
-    """The cost and centers of the cheapest of several weighted k-means runs on the summary."""
-    random = np.random.default_rng(seed)
-    runs = [
-        _settle(cells, weights, _spread_out_centers(cells, weights, count, random))
-        for _ in range(starts)
-    ]
-    # Costs that differ only by rounding are equal, so the order of summation picks no winner.
-    cheapest = min(cost for cost, _ in runs)
-    return next(run for run in runs if run[0] <= cheapest * (1 + 1e-9))
-
-
-def _spread_out_centers(
-    cells: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of a few far-away draws."""
-    chosen = [random.choice(len(cells), p=weights / weights.sum())]
-    costs = weights * _squared_distances(cells, cells[chosen])[0]
-    while len(chosen) < count and costs.sum() > 0:
-        draws = random.choice(len(cells), size=2 + int(np.log(count)), p=costs / costs.sum())
-        with_draw = np.minimum(costs, weights * _squared_distances(cells, cells[draws]))
-        best = with_draw.sum(axis=1).astype(np.float32).argmin()
-        chosen.append(draws[best])
-        costs = with_draw[best]
-    return cells[chosen]
-
-
-def _settle(
-    cells: np.ndarray, weights: np.ndarray, centers: np.ndarray
-) -> tuple[float, np.ndarray]:
-    weighted = [*(cells.T * weights), weights]
-    cost = np.inf
+        *axes, draws = map(np.asarray, batch.columns)
+        for start, (centers, multiplier) in enumerate(zip(chosen, multipliers)):
+            costs = _nearest(axes, centers)[1] if len(centers) else np.ones(len(draws))
+            if costs.any():
+                waits = -np.log(((draws.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52)
+                first = (costs / waits).argmax()
+                entry = [[start], [waits[first] / costs[first]], [[along[first] for along in axes]]]
+                yield pa.record_batch(entry, ["start", "time", "point"])
+
+
+def _converge(points: DataFrame, center_sets: list[np.ndarray]) -> list[Clustering]:
+    """Lloyd's algorithm for all sets in the same passes, going on from the cheapest step tried."""
+    runs = _assign(points, center_sets)
+    moves = [run.means - run.centers for run in runs]
     for _ in range(MAX_PASSES):
-        distances = _squared_distances(cells, centers)
-        earlier_cost, cost = cost, weights @ distances.min(axis=0)
-        if cost >= earlier_cost * (1 - _NEGLIGIBLE_GAIN):
+        moving = [index for index, run in enumerate(runs) if not _has_converged(run)]
+        if not moving:
             break
-        sums = _sums_by_label(distances.argmin(axis=0), weighted, len(centers))
-        centers = _means(sums[:, :-1], sums[:, -1], centers)
-    return cost, centers
+        steps = [runs[at].means + leap * moves[at] for at in moving for leap in (0, *_LEAPS)]
+        for index, (plain, *leaps) in zip(moving, batched(_assign(points, steps), len(_LEAPS) + 1)):
+            best = _cheapest([plain, *(leap for leap in leaps if leap.sizes.all())])
+            moves[index], runs[index] = best.means - runs[index].means, best
+    return runs
+
 
+def _has_converged(run: Clustering) -> bool:
+    return run.gain <= _TOLERANCE * run.cost or np.allclose(run.means, run.centers, _ROUNDING, 0)
 
-def _squared_distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """A row per center and a column per point, summed in the same order as ``nearest_center``."""
-    return sum((along - at[:, None]) ** 2 for along, at in zip(points.T, centers.T))
 
+def _cheapest(runs: Sequence[Clustering]) -> Clustering:
+    """The first of the runs whose clusters lie closest around their means."""
+    least = min(run.cost - run.gain for run in runs)
+    return next(run for run in runs if run.cost - run.gain <= least + _ROUNDING * run.cost)
 
-def _sums_by_label(labels: np.ndarray, columns: Sequence[np.ndarray], count: int) -> np.ndarray:
-    return np.column_stack([np.bincount(labels, column, count) for column in columns])
 
+def _assign(points: DataFrame, center_sets: list[np.ndarray]) -> list[Clustering]:
+    """One pass over all the points, for every set of centers."""
+    centers = np.concatenate(center_sets)
+    partials = points.mapInArrow(partial(_totals, center_sets), "place long, total double")
+    summed = partials.groupBy("place").sum("total").toArrow().sort_by("place")
+    totals = summed[1].to_numpy().reshape(len(centers), -1)
+    sums, sizes, costs = totals[:, :-2], totals[:, -2], totals[:, -1]
+    means = np.divide(sums, sizes[:, None], out=centers.astype(float), where=sizes[:, None] > 0)
+    ends = np.cumsum([len(one) for one in center_sets])[:-1]
+    parts = (np.split(figures, ends) for figures in (centers, means, sizes, costs))
+    return [Clustering(*figures, cost.sum()) for *figures, cost in zip(*parts)]
 
-def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(sums, sizes[:, None], out=if_empty.astype(float), where=sizes[:, None] > 0)
+
+def _totals(
+    center_sets: list[np.ndarray], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition to each cluster's coordinate sums, size and cost."""
+    totals = [np.zeros((len(centers), centers.shape[1] + 2)) for centers in center_sets]
+    for batch in batches:
+        axes = list(map(np.asarray, batch.columns))
+        for total, centers in zip(totals, center_sets):
+            labels, costs = _nearest(axes, centers)
+            for column, weights in enumerate([*axes, None, costs]):
+                total[:, column] += np.bincount(labels, weights, len(centers))
+    flat = np.concatenate(totals).ravel()
+    yield pa.record_batch({"place": np.arange(len(flat)), "total": flat})
+
+
+def _nearest(axes: Sequence[np.ndarray], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's center and squared distance, summed in the same order as ``nearest_center``."""
+    distances = sum((along - at[:, None]) ** 2 for along, at in zip(axes, centers.T))
+    return distances.argmin(axis=0), distances.min(axis=0)

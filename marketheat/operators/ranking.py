@@ -34,6 +34,14 @@ def hottest_codes(scores: DataFrame, count: int, key: str = "zip") -> list[str]:
     return [row[key] for row in hottest(scores.select(key, "heat_score"), count, key).collect()]
 
 
+def heat_positions(scores: DataFrame, key: str = "zip", by: Sequence[str] = ()) -> DataFrame:
+    """Every market with its ``position`` by heat within its group; null for an unscored one."""
+    standing = scores.withColumn("_standing", settled(F.col("heat_score")))
+    ranked = rank_all(standing, [F.desc_nulls_last("_standing"), key], by)
+    position = F.when(F.col("heat_score").isNotNull(), F.col("position"))
+    return ranked.select(*scores.columns, position.alias("position"))
+
+
 def rank_all(rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
     """Every row with its ``position`` in its group, however large the group is.
 

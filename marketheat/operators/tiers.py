@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import all_present
-from marketheat.functions.formatting import settled
 from marketheat.operators import kmeans, population
 from marketheat.operators.population import Quantile
-from marketheat.operators.ranking import rank_all
+from marketheat.operators.ranking import heat_positions
 from marketheat.runtime import literal_table, materialize
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.tables import doubles
@@ -47,19 +46,17 @@ def refine_heat_bands(
     """
     markets, axes = _scaled(scores, settings.tier_features)
     markets = markets.where("is_point")
-    scored = markets.where(F.col("heat_score").isNotNull()).select(
-        key, *axes, settled(F.col("heat_score")).alias("standing")
-    )
+    scored = markets.where(F.col("heat_score").isNotNull()).select(key, *axes, "heat_score")
     tiers, total = len(settings.tier_labels), scored.count()
     if total < tiers:
         return without_tiers(scores).limit(0)
     bands = (
-        rank_all(scored, [F.desc("standing"), key])
+        heat_positions(scored, key)
         .groupBy(F.expr(f"(position - 1) * {tiers} div {total}"))
         .avg(*axes)
     )
     band_means = np.array(sorted(bands.collect()))[:, 1:]
-    [centers] = kmeans.refine_centers(markets.select(axes), [band_means])
+    centers = kmeans.refine_centers(markets.select(axes), band_means)
     return _named_tiers(markets, axes, centers, settings).select(*scores.columns, *TIER_KEY)
 
 

@@ -86,7 +86,7 @@ def test_few_distinct_points_fill_only_the_first_tiers(spark):
 
 
 def test_a_large_cloud_is_clustered_as_well_as_in_memory(spark):
-    points = np.random.default_rng(5).beta(2, 3, (3 * kmeans.MAX_CELLS // 2, 3))
+    points = np.random.default_rng(5).beta(2, 3, (49_152, 3))
     cloud = spark.createDataFrame(pd.DataFrame(points, columns=list("xyz")))
     [centers] = kmeans.fit_centers(cloud, [5], starts=10, seed=42)
     assert distances(points, centers).min(axis=1).sum() <= 1.01 * lloyd(points, points[:5])[1]
