@@ -26,7 +26,9 @@ MAX_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 
 _OBSERVATIONS_PER_CHANGEPOINT = 4
-_REWEIGHTINGS = 3
+# A fit has converged when a reweighting moves no fitted value by more than this share of the
+# series' largest. The limit is only for the rare series whose outlier weights go round in a cycle.
+_TOLERANCE, _MOST_REWEIGHTINGS = 1e-5, 300
 _OUTLIER_DEVIATIONS = 4.0
 _LEAST_NOISE_VARIANCE = 1e-8
 
@@ -87,6 +89,9 @@ def drift(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Predic
     return last + (targets - months[..., [-1]]) * (last - values[..., [-2]])
 
 
+BASELINES = {"flat": flat, "drift": drift}
+
+
 def trend_and_season(
     months: np.ndarray,
     values: np.ndarray,
@@ -143,24 +148,8 @@ def _most_probable_fit(
     change_priors = np.full(changes.stop - changes.start, np.sqrt(2) * prior_scale)
     priors = np.concatenate([_LINE_PRIORS, change_priors, _SEASON_PRIORS])
     diagonal = (..., np.arange(len(priors)), np.arange(len(priors)))
-
-    def normal_equations(weights: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, ...]:
-        weighted = (terms * weights[..., None]).mT
-        matrix = weighted @ terms
-        matrix[diagonal] += penalties
-        return matrix, weighted @ values[..., None]
-
-    weights = np.ones_like(values)
-    penalties = _robust_variance(np.diff(values)) / 2 / priors**2
-    for _ in range(_REWEIGHTINGS):
-        coefficients = np.linalg.solve(*normal_equations(weights, penalties))[..., 0]
-        residuals = values - np.matvec(terms, coefficients)
-        noise = _robust_variance(residuals)
-        weights = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
-        penalties = noise / priors**2
-        penalties[..., changes] = noise / prior_scale / (np.abs(coefficients[..., changes]) + 1e-6)
-
-    matrix, right_side = normal_equations(weights, penalties)
+    weights, penalties = _converged_weights(terms, values, priors, changes, prior_scale)
+    matrix, right_side = _normal_equations(terms, values, weights, penalties)
     inverse = np.linalg.inv(matrix)
     coefficients = (inverse @ right_side)[..., 0]
     residuals = np.sqrt(weights) * (values - np.matvec(terms, coefficients))
@@ -171,6 +160,40 @@ def _most_probable_fit(
     return _Fit(coefficients, noise[..., None] * inverse, noise, np.maximum(lagged, 0))
 
 
+def _converged_weights(
+    terms: np.ndarray, values: np.ndarray, priors: np.ndarray, changes: slice, prior_scale: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The observation weights and the penalties at which each series' own fit stops moving."""
+    shape = values.shape
+    terms, values = terms.reshape(-1, *terms.shape[-2:]), values.reshape(-1, shape[-1])
+    weights, residuals = np.ones_like(values), np.full_like(values, np.inf)
+    penalties = _robust_variance(np.diff(values)) / 2 / priors**2
+    rows = np.arange(len(values))
+    for _ in range(_MOST_REWEIGHTINGS):
+        equations = _normal_equations(terms, values, weights[rows], penalties[rows])
+        coefficients = np.linalg.solve(*equations)[..., 0]
+        earlier, residuals = residuals, values - np.matvec(terms, coefficients)
+        noise = _robust_variance(residuals)
+        weights[rows] = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
+        penalties[rows] = noise / priors**2
+        penalties[rows, changes] = noise / prior_scale / (np.abs(coefficients[:, changes]) + 1e-6)
+        moving = np.abs(residuals - earlier).max(axis=-1) > _TOLERANCE
+        if not moving.any():
+            break
+        if not moving.all():
+            rows, terms, values, residuals = (x[moving] for x in (rows, terms, values, residuals))
+    return weights.reshape(shape), penalties.reshape(*shape[:-1], -1)
+
+
+def _normal_equations(
+    terms: np.ndarray, values: np.ndarray, weights: np.ndarray, penalties: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    weighted = (terms * weights[..., None]).mT
+    matrix, diagonal = weighted @ terms, np.arange(penalties.shape[-1])
+    matrix[..., diagonal, diagonal] += penalties
+    return matrix, weighted @ values[..., None]
+
+
 def _robust_variance(errors: np.ndarray) -> np.ndarray:
     """The variance of normal errors that have this median absolute size."""
     median = np.median(np.abs(errors), axis=-1, keepdims=True)

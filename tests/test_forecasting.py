@@ -64,6 +64,16 @@ def test_a_constant_series_stays_constant(level):
         assert path == pytest.approx(np.full(12, level), rel=1e-4)
 
 
+def test_the_fit_is_carried_on_until_it_stops_moving(monkeypatch):
+    random = np.random.default_rng(6)
+    values = line_and_wave(MONTHS) + random.normal(0, 2500, (40, len(MONTHS))).cumsum(axis=1)
+    arguments = np.tile(MONTHS, (40, 1)), values, np.tile(FUTURE, (40, 1))
+    center, _, _ = forecasting.trend_model()(*arguments)
+    monkeypatch.setattr(models, "_TOLERANCE", 1e-9)
+    settled, _, _ = forecasting.trend_model()(*arguments)
+    assert np.median(np.abs(center / settled - 1)) < 1e-4
+
+
 def test_the_band_widens_ahead_and_with_the_requested_width():
     values = line_and_wave(MONTHS) + np.random.default_rng(2).normal(0, 3000, len(MONTHS))
     _, low, high = forecasting.trend_model()(MONTHS, values, FUTURE)
