@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,65 +19,93 @@ def months_required(lookback: int) -> int:
     return max(1, lookback - 1)
 
 
-def listing_rollup(feed: ListingFeed, lookback: int) -> DataFrame:
+def listing_rollup(feed: ListingFeed, lookback: int, named: bool = True) -> DataFrame:
     """Each sufficiently covered ZIP or county over the feed's newest ``lookback`` months."""
-    return covered_markets(feed.trailing(lookback), [feed.key], feed.measures, feed.name, lookback)
+    rollup = Rollup(feed.measures, feed.name if named else None, lookback)
+    return rollup.covered_markets(feed.trailing(lookback), [feed.key])
 
 
 def sale_rollup(tracker: SaleTracker, lookback: int) -> DataFrame:
     """Each ZIP's closed sales. One period is enough, since a period itself spans months."""
-    periods = _count_distinct_within("_day", _LONGEST_MONTH_DAYS * lookback)
+    days = _bit_words("_day", _LONGEST_MONTH_DAYS * lookback)
     return (
         tracker.trailing(lookback)
         .withColumn("_day", F.unix_date("period"))
         .groupBy("zip")
-        .agg(*_means(SALE_MEASURES), periods.alias("data_periods"))
+        .agg(
+            *(F.avg(measure).alias(measure) for measure in SALE_MEASURES),
+            _count_bits(days).alias("data_periods"),
+        )
     )
 
 
-def covered_markets(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str, lookback: int
-) -> DataFrame:
-    """``roll_up``, keeping the markets seen in enough months of their window."""
-    markets = roll_up(rows, keys, measures, name, lookback)
-    return markets.where(F.col("data_months") >= months_required(lookback))
-
+@dataclass(frozen=True)
+class Rollup:
+    """A market's latest ``name``, if wanted, the means of its ``measures``, and its months.
 
-def roll_up(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], name: str, lookback: int
-) -> DataFrame:
-    """Per key: the latest ``name``, each measure's mean, and its number of ``data_months``.
-
-    A key's rows must lie within ``lookback`` consecutive months. This is one shuffle of partial
-    aggregates, so a key with very many rows costs no more than any other.
+    Spark must sort to find the greatest of some texts. Raw rows are therefore first added up by
+    hashing, with the name as a part of the key, and only these few subtotals are ever sorted or
+    handed to several windows. A key with very many rows costs no more than any other.
     """
-    named = F.when(F.col(name).isNotNull(), F.struct("period", name))
-    return (
-        rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-        .withColumn("_month", month_index(F.col("period")))
-        .groupBy(*keys)
-        .agg(
-            F.max(named)[name].alias(name),
-            *_means(measures),
-            _count_distinct_within("_month", lookback).alias("data_months"),
+
+    measures: Sequence[str]
+    name: str | None
+    lookback: int
+
+    def covered_markets(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rollup of each key that was seen in enough months of its window."""
+        return self.covered(self.combine(self.subtotals(rows, keys), keys))
+
+    def covered(self, markets: DataFrame) -> DataFrame:
+        return markets.where(F.col("data_months") >= months_required(self.lookback))
+
+    def subtotals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Sums, counts and the months seen, for each value of ``keys`` and each name."""
+        months = zip(_bit_words("_month", self.lookback), self._month_words)
+        totals = [
+            *(f"sum({name}) AS {name}_sum" for name in self.measures),
+            *(f"count({name}) AS {name}_n" for name in self.measures),
+            *(f"bit_or({bit}) AS {word}" for bit, word in months),
+        ]
+        return (
+            rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+            .withColumn("_month", month_index(F.col("period")))
+            .groupBy(*keys, *self._names)
+            .agg(F.max("_month").alias("last_month"), *map(F.expr, totals))
         )
-    )
 
+    def combine(self, subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """One row for each value of ``keys``, whose subtotals lie within ``lookback`` months."""
+        figures = [
+            *(
+                f"max(if({name} IS NULL, NULL, struct(last_month, {name}))).{name} AS {name}"
+                for name in self._names
+            ),
+            *(f"try_divide(sum({name}_sum), sum({name}_n)) AS {name}" for name in self.measures),
+        ]
+        months = _count_bits(self._month_words).alias("data_months")
+        return subtotals.groupBy(*keys).agg(*map(F.expr, figures), months)
+
+    @property
+    def _names(self) -> list[str]:
+        return [self.name] if self.name else []
 
-def _means(measures: Sequence[str]) -> list[Column]:
-    return [F.avg(measure).alias(measure) for measure in measures]
+    @property
+    def _month_words(self) -> list[str]:
+        return [f"months_{word}" for word in range(math.ceil(self.lookback / 64))]
 
 
-def _count_distinct_within(column: str, span: int) -> Column:
-    """Aggregate: how many distinct integers a group has, given that they lie within ``span``.
+def _bit_words(column: str, span: int) -> list[str]:
+    """SQL for the words of a bit set in which integers within ``span`` each have their own bit.
 
-    Each value sets one bit. ``count_distinct`` would need a second shuffle, and ``collect_set``
-    would take the whole aggregation out of generated code.
+    ``count_distinct`` would need a second shuffle, and ``collect_set`` would take the whole
+    aggregation out of generated code.
     """
     words = math.ceil(span / 64)
     bit = f"shiftleft(1L, pmod({column}, 64))"
-    counts = (
-        f"bit_count(bit_or(if(pmod({column}, {64 * words}) div 64 = {word}, {bit}, 0L)))"
-        for word in range(words)
-    )
-    return F.expr(" + ".join(counts)).cast("bigint")
+    return [f"if(pmod({column}, {64 * words}) div 64 = {word}, {bit}, 0L)" for word in range(words)]
+
+
+def _count_bits(words: Sequence[str]) -> Column:
+    """Aggregate: how many bits are set in any row of the group."""
+    return F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words)).cast("bigint")

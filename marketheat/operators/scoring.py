@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import date_literal, month_index
-from marketheat.functions.formatting import settled
 from marketheat.operators.heat import Weights, heat_scores
-from marketheat.operators.ranking import rank_all
-from marketheat.operators.rollup import listing_rollup, months_required, roll_up, sale_rollup
+from marketheat.operators.ranking import heat_positions
+from marketheat.operators.rollup import Rollup, listing_rollup, months_required, sale_rollup
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.panels import ListingFeed, SaleTracker
 
@@ -22,7 +21,8 @@ def score_listings(
     Scoring stores the rollup, so a later ``select`` no longer narrows the scan. Name the
     ``columns`` wanted beside the key and the weighted features, and no others are read.
     """
-    markets = listing_rollup(feed, settings.lookback_months)
+    named = columns is None or feed.name in columns
+    markets = listing_rollup(feed, settings.lookback_months, named)
     return _scored(markets, feed.key, settings.listing_weights, columns)
 
 
@@ -53,25 +53,19 @@ def score_by_lookback(
         )
     )
     age = month_index(date_literal(feed.newest_period)) - month_index(F.col("period"))
-    rows = (
-        feed.trailing(max(lookbacks))
+    weights = settings.listing_weights
+    rollup = Rollup(list(weights), None, max(lookbacks))
+    monthly = (
+        rollup.subtotals(feed.trailing(max(lookbacks)), [feed.key, "period"])
         .withColumn("age", age)
         .select("*", F.inline(windows))
         .where(F.col("age") < F.col("lookback"))
     )
-    weights = settings.listing_weights
     markets = (
-        roll_up(rows, [feed.key, "lookback", "need"], list(weights), feed.name, max(lookbacks))
+        rollup.combine(monthly, [feed.key, "lookback", "need"])
         .where(F.col("data_months") >= F.col("need"))
-        .drop("need", feed.name)
-    )
-    scores = heat_scores(markets, weights, by=["lookback"]).select(
-        "lookback", feed.key, "data_months", "heat_score"
-    )
-    ranked = rank_all(
-        scores.withColumn("standing", settled(F.col("heat_score"))),
-        [F.desc_nulls_last("standing"), feed.key],
-        by=["lookback"],
+        .drop("need")
     )
-    position = F.when(F.col("heat_score").isNotNull(), F.col("position"))
-    return ranked.select(*scores.columns, position.alias("position"))
+    scores = heat_scores(markets, weights, by=["lookback"])
+    shown = scores.select("lookback", feed.key, "data_months", "heat_score")
+    return heat_positions(shown, feed.key, by=["lookback"])

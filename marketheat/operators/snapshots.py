@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import months_before
-from marketheat.operators.rollup import covered_markets, months_required
+from marketheat.operators.rollup import Rollup, months_required
 from marketheat.runtime import literal_table
 from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
@@ -73,8 +73,8 @@ def release_snapshots(releases: DataFrame, standing: DataFrame, lookback: int) -
     rows = releases.join(standing, F.col("published_at") == F.col("snapshot_at")).where(
         F.col("period") >= F.add_months("data_through", 1 - lookback)
     )
-    keys = ["zip", "data_through", "snapshot_at"]
-    return covered_markets(rows, keys, LISTING_MEASURES, "zip_name", lookback)
+    rollup = Rollup(LISTING_MEASURES, "zip_name", lookback)
+    return rollup.covered_markets(rows, ["zip", "data_through", "snapshot_at"])
 
 
 def backfilled_snapshots(feed: ZipFeed, months: Sequence[date], lookback: int) -> DataFrame:
@@ -82,9 +82,11 @@ def backfilled_snapshots(feed: ZipFeed, months: Sequence[date], lookback: int) -
     # Each period feeds at most ``lookback`` of the wanted snapshots.
     feeds = sorted({(months_before(end, age), end) for end in months for age in range(lookback)})
     windows = literal_table(feed.raw.sparkSession, feeds, "period date, data_through date")
-    rows = feed.since(feeds[0][0] if feeds else None).join(F.broadcast(windows), "period")
-    keys = ["zip", "data_through"]
-    return covered_markets(rows, keys, LISTING_MEASURES, "zip_name", lookback)
+    rollup = Rollup(LISTING_MEASURES, "zip_name", lookback)
+    monthly = rollup.subtotals(feed.since(feeds[0][0] if feeds else None), ["zip", "period"])
+    # With a market's months in one task, handing them to their snapshots needs no further shuffle.
+    shared = monthly.repartition("zip").join(F.broadcast(windows), "period")
+    return rollup.covered(rollup.combine(shared, ["zip", "data_through"]))
 
 
 def newest_snapshot_months(history: DataFrame, count: int) -> list[date]:

@@ -7,7 +7,16 @@ import pytest
 from marketheat import Inputs, runtime
 from marketheat.operators import heat
 from marketheat.operators.series import monthly_series
-from marketheat.plans import comparisons, economy, feeds, fetching, forecasts, scores, trends
+from marketheat.plans import (
+    comparisons,
+    economy,
+    feeds,
+    fetching,
+    forecasts,
+    history,
+    scores,
+    trends,
+)
 from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.layouts import PRICE
 
@@ -18,24 +27,42 @@ def plan_of(session_settings):
     return lambda rows: rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_rollup_is_one_shuffle_over_a_pruned_scan(spark, tiny_folder, plan_of):
-    plan = plan_of(scores.zip_rollup(spark, tiny_folder))
-    assert "GreaterThanOrEqual(month_date_yyyymm,202603)" in plan
-    assert "median_square_feet" not in plan
-    assert plan.count("Exchange") == 1
-    assert "partial_avg" in plan
-
-
-def test_scoring_reads_only_the_columns_that_it_needs(spark, tiny_folder, plan_of, monkeypatch):
+@pytest.fixture
+def rollup_plan_of(spark, tiny_folder, plan_of, monkeypatch):
+    """The plan of the rollup that a query scores or, if it scores nothing, of the query itself."""
     stored = []
 
     def record(rows):
         stored.append(plan_of(rows))
         return runtime.materialize(rows)
 
+    def first_plan(query) -> str:
+        final = plan_of(query(spark, tiny_folder))
+        return stored[0] if stored else final
+
     monkeypatch.setattr(heat, "materialize", record)
-    scores.scored_zips(spark, tiny_folder)
-    [plan] = stored
+    return first_plan
+
+
+def test_the_rollup_is_one_pruned_scan(rollup_plan_of):
+    plan = rollup_plan_of(scores.zip_rollup)
+    assert "GreaterThanOrEqual(month_date_yyyymm,202603)" in plan
+    assert "median_square_feet" not in plan
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    "query", [scores.zip_rollup, scores.zip_heat_scores, history.snapshot_backfill]
+)
+def test_raw_rows_are_added_up_by_hash_before_any_sort_or_fan_out(rollup_plan_of, query):
+    above_scan = rollup_plan_of(query).split("FileScan")[0]
+    steps = re.findall(r"- (\w*(?:Aggregate|Exchange|Sort|Join|Generate))", above_scan)
+    assert steps[-3:] == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
+def test_scoring_reads_only_the_columns_that_it_needs(rollup_plan_of):
+    plan = rollup_plan_of(scores.scored_zips)
+    assert plan.count("Exchange") == 1
     read = set(re.findall(r"(\w+):", plan.split("ReadSchema: ")[1]))
     assert read == {"postal_code", "month_date_yyyymm", *LISTING_WEIGHTS}
     assert not re.search("SortAggregate|ObjectHashAggregate", plan)
