@@ -24,3 +24,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute and given its scheme, so it means the same on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
+
+
+def first_file(spark: SparkSession, path: str) -> str:
+    """The name of the file at ``path``, or of one below it that Spark reads; empty without any."""
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        return location.getName()
+    for entry in file_system.listStatus(location):
+        if not entry.getPath().getName().startswith(("_", ".")):
+            if name := first_file(spark, entry.getPath().toString()):
+                return name
+    return ""

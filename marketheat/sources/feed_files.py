@@ -1,6 +1,7 @@
 """Checking and reading delimited feed files, each of which orders its columns in its own way."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -16,7 +17,7 @@ from marketheat.functions.text import (
     record_fields,
     without_carriage_return,
 )
-from marketheat.runtime import broadcast_if_small, literal_table, only_value
+from marketheat.runtime import broadcast_if_small, literal_table
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
 log = logging.getLogger(__name__)
@@ -47,33 +48,62 @@ def read_feed_files(
 ) -> DataFrame:
     """The required columns of every record in ``folder``, as text, with its ``source_name``.
 
-    Spark's CSV source applies one header to all files. Here the files are read as lines, so large
-    ones still split across tasks, and each line is bound to the header of its own file. Files that
-    lack required columns are refused with a warning, or with an error if that leaves none.
-
-    ``sources`` maps ``file_name`` to ``source_name``; without it a file goes by its own name.
+    Files that lack required columns are refused with a warning, or with an error if that leaves
+    none. ``sources`` maps ``file_name`` to ``source_name``; without it a file goes by its own name.
     """
     if not paths.exists(spark, folder):
         schema = ", ".join(f"{name} string" for name in ("source_name", *layout.required))
         return literal_table(spark, [], schema)
+    lines = _lines(spark, folder)
+    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, sources))
+    _check_headers(headers, folder, strict=False)
+    return _records(lines, headers.where(F.size("missing") == 0), layout, layout.required)
+
 
-    lines = spark.read.text(folder, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
+def read_feed_folder(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFrame:
+    """All files in and below ``folder`` as one feed of text, with every column that any has.
+
+    Fails if a single file lacks a required column, since a lost region would shift every score.
+    """
+    lines = _lines(spark, folder)
+    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, None))
+    _check_headers(headers, folder, strict=True)
+    found = sorted(name for [name] in headers.select(F.explode("names")).distinct().collect())
+    # Spark does not tell column names apart by case.
+    names = {}
+    for name in filter(None, [*layout.required, *found]):
+        names.setdefault(name.lower(), name)
+    return _records(lines, headers, layout, list(names.values())).drop("source_name")
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's CSV source applies one header to all files; as lines, each can keep its own."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         without_carriage_return(F.col("value")).alias("line"),
     )
-    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, sources))
-    _report_refused(headers, folder)
-    width = only_value(headers.agg(F.max(F.array_max("positions")))) or 1
 
-    records = _record_lines(lines, headers.where(F.size("missing") == 0))
-    if layout.compressed:
+
+def _records(
+    lines: DataFrame, headers: DataFrame, layout: FeedLayout, names: Sequence[str]
+) -> DataFrame:
+    """Each record's source and its fields of the given ``names``; null where its file has none."""
+    found = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name))
+    positions = F.transform(found, lambda at: F.when(at > 0, at.cast("int")))
+    headers = headers.withColumn("positions", positions)
+    width, is_compressed = headers.agg(
+        F.max(F.array_max("positions")), F.bool_or(F.col("file").endswith(".gz"))
+    ).first()
+    records = _record_lines(lines, headers)
+    if is_compressed:
         # One task must inflate a whole gzip file, but it need not parse it too.
         records = records.hint("rebalance")
-    record = record_fields(F.col("line"), (f"field_{at}" for at in range(width)), layout.separator)
+    fields = (f"field_{at}" for at in range(width or 1))
+    record = record_fields(F.col("line"), fields, layout.separator)
     values = [
         F.try_element_at("fields", F.col("positions")[index]).alias(name)
-        for index, name in enumerate(layout.required)
+        for index, name in enumerate(names)
     ]
     return (
         records.withColumn("record", computed_once(record))
@@ -91,28 +121,26 @@ def _first_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     has_name = reduce(or_, map(F.col("line").contains, layout.required))
     return (
         lines.withColumn("order", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
-        .groupBy("file_name", F.when(has_name, F.col("line")).otherwise("").alias("header"))
+        .groupBy("file", F.when(has_name, F.col("line")).otherwise("").alias("header"))
         .agg(F.min("order").alias("order"), F.count("*").alias("copies"))
-        .groupBy("file_name")
+        .groupBy("file")
         .agg(*(F.min_by(name, "order").alias(name) for name in ("header", "copies")))
     )
 
 
 def _bound_headers(headers: DataFrame, layout: FeedLayout, sources: DataFrame | None) -> DataFrame:
-    """Add each file's source, where its required columns stand, and which of them it lacks."""
+    """Add each file's source, the ``names`` of its columns, and the required ones that it lacks."""
+    headers = headers.withColumn("file_name", F.substring_index("file", "/", -1))
     if sources is None:
         headers = headers.withColumn("source_name", F.col("file_name"))
     else:
         headers = headers.join(sources.select("file_name", "source_name"), "file_name", "left")
-    positions = F.transform(
-        F.lit(list(layout.required)), lambda name: F.array_position("names", name).cast("int")
-    )
     return headers.withColumn("names", header_names(F.col("header"), layout.separator)).select(
-        "file_name",
+        "file",
         F.coalesce("source_name", "file_name").alias("source_name"),
         "header",
         "copies",
-        positions.alias("positions"),
+        "names",
         _missing(F.col("names"), layout).alias("missing"),
     )
 
@@ -124,7 +152,7 @@ def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     how the files are split. Further copies of it are records like any other, and are put back.
     """
     line = F.col("line")
-    others = lines.join(headers, "file_name").where((line != F.col("header")) & (line != ""))
+    others = lines.join(headers, "file").where((line != F.col("header")) & (line != ""))
     copies = (
         headers.where("copies > 1")
         .withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
@@ -134,14 +162,14 @@ def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return others.select(kept).unionByName(copies.select(kept))
 
 
-def _report_refused(headers: DataFrame, folder: str) -> None:
+def _check_headers(headers: DataFrame, folder: str, strict: bool) -> None:
     is_refused = F.size("missing") > 0
     files, refused, example = headers.agg(
         F.count("*"),
         F.count_if(is_refused),
         F.min(F.when(is_refused, F.struct("source_name", "missing"))),
     ).first()
-    if refused and refused == files:
+    if refused and (strict or refused == files):
         raise MissingColumnsError(f"{example.source_name} in {folder}", example.missing)
     if refused:
         log.warning(

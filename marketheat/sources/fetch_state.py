@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marketheat.functions.cleaning import parse_instant
 from marketheat.functions.columns import computed_once
 from marketheat.functions.text import whole_json
+from marketheat.sources.spreading import spread_records
 
 # The marks by which an origin identifies a file's version, strongest first.
 VALIDATORS = ("etag", "last_modified", "content_length")
@@ -23,11 +24,15 @@ def recorded_versions(state_files: DataFrame) -> DataFrame:
     on the word of a run that never finished.
     """
     state = F.map_entries(whole_json(F.col("file_text"), _STATE_TYPE))
-    entries = (
+    numbered = F.transform(
+        "entries", lambda entry, place: F.struct(place.alias("place"), entry.alias("entry"))
+    )
+    sound = (
         state_files.select("state_id", computed_once(state).alias("entries"))
         .where(F.forall("entries", lambda entry: entry.value.isNotNull()))
-        .select("state_id", F.posexplode("entries").alias("place", "entry"))
+        .withColumn("entries", numbered)
     )
+    entries = spread_records(sound, "state_id", "entries", headers=0).select("state_id", "record.*")
     newest = entries.groupBy(F.col("entry.key").alias("source_name")).agg(
         F.max(F.struct("state_id", "place", "entry.value")).alias("newest")
     )

@@ -10,9 +10,12 @@ from marketheat import paths
 from marketheat.errors import MissingTableError
 from marketheat.functions.cleaning import parse_number
 from marketheat.functions.columns import column_named
+from marketheat.functions.text import record_fields
+from marketheat.operators.ranking import rank_all
 from marketheat.runtime import literal_table
 from marketheat.sources import layouts
-from marketheat.sources.feed_files import read_feed_files
+from marketheat.sources.feed_files import read_feed_folder
+from marketheat.sources.landing import feed_folder
 from marketheat.sources.layouts import FeedLayout
 from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed, require_columns
 from marketheat.sources.tables import doubles
@@ -79,8 +82,8 @@ class Inputs:
             raise MissingTableError(f"input {name} not found in {self.folder}")
         if name in _FEED_LAYOUTS:
             return self._read_feed(path, _FEED_LAYOUTS[name])
-        if path.endswith(".parquet"):
-            return _as_declared(self.spark.read.parquet(path), name)
+        if self._holds(path, ".parquet"):
+            return _as_declared(self._read_parquet(path), name)
         return self._read_text_input(name, path)
 
     def read_or_empty(self, name: str) -> DataFrame:
@@ -107,35 +110,59 @@ class Inputs:
     @cached_property
     def zips(self) -> ZipFeed:
         """The ZIP listing feed, which nothing can do without."""
-        return ZipFeed(self.read("zip_listings"))
+        return ZipFeed(self.read("zip_listings"), self._is_text("zip_listings"))
 
     @cached_property
     def counties(self) -> CountyFeed:
         """The county listing feed; empty if it is absent."""
-        return CountyFeed(self.read_or_empty("county_listings"))
+        return CountyFeed(self.read_or_empty("county_listings"), self._is_text("county_listings"))
 
     @cached_property
     def sales(self) -> SaleTracker:
         """The closed-sales tracker; empty if it is absent."""
-        return SaleTracker(self.read_or_empty("sale_tracker"))
+        return SaleTracker(self.read_or_empty("sale_tracker"), self._is_text("sale_tracker"))
 
     @cached_property
     def releases(self) -> ZipFeed:
         """Successive publications of the ZIP feed, told apart by ``published_at``."""
-        return ZipFeed(self.read("listing_releases"))
+        return ZipFeed(self.read("listing_releases"), self._is_text("listing_releases"))
+
+    def _holds(self, path: str, suffix: str) -> bool:
+        """Whether ``path`` is of a kind, by its own name or by those of the files in it."""
+        return path.endswith(suffix) or paths.first_file(self.spark, path).endswith(suffix)
+
+    def _is_text(self, name: str) -> bool:
+        path = self.locate(name)
+        return path is not None and not self._holds(path, ".parquet")
+
+    def _read_parquet(self, path: str) -> DataFrame:
+        """Unlike the parts of one table, the files in a plain folder may differ in columns."""
+        return self.spark.read.parquet(path, mergeSchema=not path.endswith(".parquet"))
 
     def _read_feed(self, path: str, layout: FeedLayout) -> DataFrame:
         """A housing feed under its own column names, so that missing and extra ones show."""
-        if path.endswith(".parquet"):
-            return self.spark.read.parquet(path)
-        if not paths.is_file(self.spark, path):
-            return read_feed_files(self.spark, path, layout)
-        separator = "\t" if path.removesuffix(".gz").endswith(".tsv") else ","
-        text = self.spark.read.csv(path, header=True, sep=separator, escape='"')
+        if self._holds(path, ".parquet"):
+            return self._read_parquet(path)
+        if paths.is_file(self.spark, path):
+            text = self._read_delimited_file(path)
+        else:
+            text = read_feed_folder(self.spark, path, layout)
         required = {name.lower() for name in layout.required}
         extras = [name for name in text.columns if name.lower() not in required]
         return text.withColumns({name: parse_number(column_named(name)) for name in extras})
 
+    def _read_delimited_file(self, path: str) -> DataFrame:
+        separator = "\t" if path.removesuffix(".gz").endswith(".tsv") else ","
+        text = self.spark.read.csv(path, header=True, sep=separator, escape='"')
+        if not path.endswith(".gz"):
+            return text
+        # One task must inflate the whole file, so its lines are spread before they are parsed.
+        lines = self.spark.read.text(path).where("trim(value) != ''")
+        records = lines.where(F.monotonically_increasing_id() > 0).hint("rebalance")
+        fields = (f"field_{at}" for at in range(len(text.columns)))
+        parsed = records.select(F.inline(F.array(record_fields(F.col("value"), fields, separator))))
+        return parsed.toDF(*text.columns)
+
     def _read_text_input(self, name: str, path: str) -> DataFrame:
         if name in ("hpi_state_lines", "hpi_metro_lines"):
             return self.spark.read.text(path).toDF("csv_line")
@@ -146,7 +173,7 @@ class Inputs:
             return self._files_by_age(path).toDF("batch_id", "payload")
         if name == "fetch_states":
             return self._files_by_age(path).toDF("state_id", "file_text")
-        if path.endswith(".json"):
+        if self._holds(path, ".json"):
             return self.spark.read.schema(SCHEMAS[name]).json(path)
         text = self.spark.read.csv(path, header=True, enforceSchema=False, escape='"')
         return _as_declared(text, name)
@@ -155,9 +182,24 @@ class Inputs:
         return self.spark.read.text(path, wholetext=True)
 
     def _files_by_age(self, path: str) -> DataFrame:
-        """Whole files, numbered so that a later one has the greater number."""
-        written = F.unix_millis(F.col("_metadata.file_modification_time"))
-        return self._whole_files(path).select(written, "value")
+        """Whole files, each with a number of its own: by time of writing, and then by path."""
+        order = ["file_modification_time", "file_path"]
+        files = self._whole_files(path).select(*(f"_metadata.{name}" for name in order), "value")
+        return rank_all(files, order).select("position", "value")
+
+
+class LandedInputs(Inputs):
+    """The inputs of a folder, but with the housing feeds as the fetch job has landed them."""
+
+    def __init__(self, inputs: Inputs, landing_folder: str):
+        super().__init__(inputs.spark, inputs.folder)
+        self.landing_folder = landing_folder
+
+    def locate(self, name: str) -> str | None:
+        if name not in _FEED_LAYOUTS:
+            return super().locate(name)
+        folder = feed_folder(self.landing_folder, _FEED_LAYOUTS[name])
+        return folder if paths.exists(self.spark, folder) else None
 
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:

@@ -47,7 +47,11 @@ def land_files(files: DataFrame, folder: str) -> DataFrame:
     )
     kept = addressed.drop("feed_folder", "file_text").schema
     receipt = StructType([*kept, StructField("landing_error", StringType())])
-    return materialize(addressed.mapInArrow(partial(_land_batches, folder), receipt))
+    receipts = materialize(addressed.mapInArrow(partial(_land_batches, folder), receipt))
+    if not paths.exists(files.sparkSession, folder):
+        if not receipts.where("is_valid AND landing_error IS NULL").isEmpty():
+            raise MarketHeatError(f"{folder} is not shared between the machines of the cluster")
+    return receipts
 
 
 def require_landed(receipts: DataFrame) -> None:
@@ -57,6 +61,16 @@ def require_landed(receipts: DataFrame) -> None:
         raise MarketHeatError(f"could not land {failure.source_name}: {failure.landing_error}")
 
 
+def not_yet_landed(sources: DataFrame, folder: str) -> DataFrame:
+    """Those rows of ``source_name`` and ``feed`` that have no file in the folder."""
+    spark = sources.sparkSession
+    if not paths.exists(spark, folder):
+        return sources
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    names = listing.select(F.substring_index("path", "/", -1).alias("landed"))
+    return sources.join(names, _file_name() == F.col("landed"), "left_anti")
+
+
 def _of_feed(attribute: str) -> Column:
     known = [F.when(F.col("feed") == one.name, getattr(one, attribute)) for one in LAYOUTS]
     return F.coalesce(*known, F.lit(getattr(_OTHER_FEEDS, attribute)))

@@ -2,6 +2,7 @@
 
 A feed keeps hold of its raw rows, because only a condition on a stored column lets the scan skip
 files and row groups. Asking it for a stretch of time or a few markets adds such a condition.
+A feed that comes as text is parsed once, into a Parquet copy of its standard columns.
 """
 
 from abc import ABC, abstractmethod
@@ -17,7 +18,7 @@ from marketheat.errors import MissingColumnsError
 from marketheat.functions import cleaning
 from marketheat.functions.columns import column_named, computed_once
 from marketheat.functions.dates import date_literal, months_before
-from marketheat.runtime import only_value
+from marketheat.runtime import as_parquet, only_value
 from marketheat.sources import layouts
 from marketheat.sources.layouts import MONTH_COLUMN
 
@@ -69,9 +70,17 @@ class ListingFeed(ABC):
     name: str
     measures: tuple[str, ...]
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, is_text: bool = False):
         require_columns(raw, self.layout.required, self.layout.name)
-        self.raw = raw
+        self.raw, self._is_text = raw, is_text
+
+    @cached_property
+    def _standard(self) -> DataFrame:
+        columns = [*_provenance(self.raw), *self.layout.required]
+        return as_parquet(self.raw.select(columns), self.layout.name) if self._is_text else self.raw
+
+    def _holding(self, measures: Sequence[str] | None) -> DataFrame:
+        return self._standard if set(measures or ()) <= set(self.measures) else self.raw
 
     @abstractmethod
     def _code(self) -> Column:
@@ -100,12 +109,12 @@ class ListingFeed(ABC):
 
     def panel(self, measures: Sequence[str] | None = None) -> DataFrame:
         """One typed row per feed row; faulty values are null and repeated rows stay."""
-        return self._typed(self.raw, measures)
+        return self._typed(self._holding(measures), measures)
 
     @cached_property
     def periods(self) -> list[date]:
         """The calendar months that occur, newest first."""
-        months = _distinct_periods(self.raw, MONTH_COLUMN, cleaning.parse_month)
+        months = _distinct_periods(self._standard, MONTH_COLUMN, cleaning.parse_month)
         return sorted({row.period for row in months.collect()}, reverse=True)
 
     @property
@@ -116,7 +125,7 @@ class ListingFeed(ABC):
         """The panel's rows from month ``first`` on; none if there is no such month."""
         if first is None:
             return self.panel().limit(0)
-        raw = self.raw.where(F.col(MONTH_COLUMN) >= f"{first.year:04}{first.month:02}")
+        raw = self._standard.where(F.col(MONTH_COLUMN) >= f"{first.year:04}{first.month:02}")
         return self._typed(raw, None).where(F.col("period").isNotNull())
 
     def trailing(self, months: int) -> DataFrame:
@@ -139,7 +148,8 @@ class ZipFeed(ListingFeed):
     def of_markets(self, zips: Iterable[str], measures: Sequence[str] | None = None) -> DataFrame:
         """The panel's rows for a short list of ZIPs, however the feed spells them."""
         spellings = sorted({spelling for code in zips for spelling in _spellings(code)})
-        return self._typed(self.raw.where(_text("postal_code").isin(spellings)), measures)
+        raw = self._holding(measures).where(_text("postal_code").isin(spellings))
+        return self._typed(raw, measures)
 
 
 def _spellings(code: str) -> list[str]:
@@ -164,13 +174,15 @@ class CountyFeed(ListingFeed):
 class SaleTracker:
     """A second provider's closed sales per region, property type and period."""
 
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, is_text: bool = False):
         raw = raw.toDF(*(name.lower() for name in raw.columns))
         require_columns(raw, layouts.SALE_COLUMNS, layouts.SALE_TRACKER.name)
         self.raw = raw.where(
             (F.col("region_type") == ZIP_REGION_TYPE)
             & (F.col("property_type") == ALL_PROPERTY_TYPES)
         )
+        if is_text:
+            self.raw = as_parquet(self.raw.select(*layouts.SALE_COLUMNS), layouts.SALE_TRACKER.name)
 
     def _typed(self, raw: DataFrame) -> DataFrame:
         return raw.select(

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 RECORDS_PER_BLOCK = 2048
 
 
-def spread_records(documents: DataFrame, key: str, parts: str) -> DataFrame:
-    """One row per ``record``: each element of the array column ``parts`` after its header.
+def spread_records(documents: DataFrame, key: str, parts: str, headers: int = 1) -> DataFrame:
+    """One row per ``record``: each element of the array column ``parts`` after its ``headers``.
 
     Records are dealt out in blocks, which costs far less than shuffling them one by one.
     """
-    starts = F.sequence(F.lit(2), F.greatest(F.size(parts), F.lit(2)), F.lit(RECORDS_PER_BLOCK))
+    first = F.lit(headers + 1)
+    starts = F.sequence(first, F.greatest(F.size(parts), first), F.lit(RECORDS_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice(parts, start, RECORDS_PER_BLOCK))
     return (
         documents.select("*", F.posexplode(blocks).alias("_block_number", "_block"))

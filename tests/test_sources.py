@@ -127,6 +127,60 @@ def test_feeds_are_read_from_the_providers_own_files(spark, tmp_path):
     assert tuples(inputs.counties.trailing(3), "county_fips", layouts.PRICE) == [("0123", 9.0)]
 
 
+def write_files(folder, texts: dict[str, str]) -> None:
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+        os.utime(folder / name, (1, 1))
+
+
+def test_files_of_the_same_name_keep_their_own_order_and_extra_columns(spark, tmp_path):
+    names = [*layouts.ZIP_HISTORY.required, "sq.ft"]
+    cells = ["town", "202605", "400000", *"12345", "0.7", "8", "9", "1200"]
+    north = f"{','.join(names[:-1])}\n{','.join(['north', *cells[:-1]])}"
+    south = f"{','.join(names[::-1])}\n{','.join(['south', *cells][::-1])}"
+    write_files(tmp_path / "zip_listings", {"region=n/data.csv": north, "s/deep/data.csv": south})
+    feed = Inputs(spark, tmp_path).zips
+    assert feed.metrics == (*layouts.ZIP_MEASURES, "sq.ft")
+    assert tuples(feed.panel(feed.metrics), "zip", layouts.PRICE, "pending_ratio", "`sq.ft`") == [
+        ("north", 400_000, 0.7, None),
+        ("south", 400_000, 0.7, 1200),
+    ]
+
+
+def test_one_bad_file_fails_the_whole_feed(spark, tmp_path):
+    lacking = HISTORY_HEADER.replace("pending_ratio", "other")
+    write_files(tmp_path / "zip_listings", {"good.csv": HISTORY_HEADER, "bad.csv": lacking})
+    with pytest.raises(MissingColumnsError, match="bad.csv.*pending_ratio"):
+        Inputs(spark, tmp_path).zips.panel()
+
+
+def test_a_plain_folder_may_hold_parquet_files(spark, tmp_path):
+    records = {"zip_listings": listing("1", "202605"), "hpi_metro_lines": {"csv_line": "a"}}
+    for name, record in records.items():
+        input_frame(spark, name, [record]).write.parquet(str(tmp_path / name))
+    inputs = Inputs(spark, tmp_path)
+    assert tuples(inputs.zips.panel(), "zip") == [("00001",)]
+    assert tuples(inputs.read("hpi_metro_lines")) == [("a",)]
+
+
+def test_a_text_feed_is_parsed_once_and_a_gzip_file_by_several_tasks(spark, tmp_path):
+    with gzip.open(tmp_path / "zip_listings.csv.gz", "wt") as file:
+        file.write(f"{HISTORY_HEADER}\r\n501,town,202605,7\r\n\r\n{HISTORY_HEADER}")
+    feed = Inputs(spark, tmp_path).zips
+    plan = feed.raw._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("from_csv") < plan.index("Exchange")
+    assert tuples(feed.panel(), "zip", layouts.PRICE) == [("00501", 7), ("postal_code", None)]
+    views = (feed.panel(), feed.trailing(3), feed.of_markets(["00501"], [layouts.PRICE]))
+    [copy] = {file for rows in views for file in rows.inputFiles()}
+    assert copy.endswith(".parquet")
+
+
+def test_files_written_at_the_same_time_are_numbered_by_path(spark, tmp_path):
+    write_files(tmp_path / "acs_payloads", {"b.json": "second", "a.json": "first"})
+    assert tuples(Inputs(spark, tmp_path).read("acs_payloads")) == [(1, "first"), (2, "second")]
+
+
 def test_side_feeds_are_read_from_the_providers_own_files(spark, tmp_path):
     texts = {
         "macro_files/RATE.csv": "DATE,RATE\n2026-05-01,4.25\n",
