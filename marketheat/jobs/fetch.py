@@ -5,17 +5,21 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.operators.manifest import STATE_COLUMNS, plan_fetch, settle_fetch, totals_by_feed
+from marketheat.operators.manifest import STATE_COLUMNS, plan_fetch, settle_fetch
 from marketheat.runtime import broadcast_if_small, materialize
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.feed_files import audit_headers
 from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.landing import land_files
+from marketheat.sources.landing import land_files, not_yet_landed, require_landed
+from marketheat.sources.layouts import COUNTY_HISTORY, SALE_TRACKER, ZIP_HISTORY
 from marketheat.sources.results import Results
 
 log = logging.getLogger(__name__)
 
+# Only a change in one of these feeds can change a score.
+SCORED_FEEDS = (ZIP_HISTORY.name, COUNTY_HISTORY.name, SALE_TRACKER.name)
+
 
 def sync_sources(
     inputs: Inputs, results: Results, settings: Settings = DEFAULTS, force: bool = False
@@ -50,30 +54,46 @@ def land_changed_sources(
             settings.fetch_when_unverifiable,
         )
     )
-    changed = broadcast_if_small(plan.where(F.col("decision") == "changed").select("source_name"))
-    downloads = (
-        inputs.read_or_empty("source_files")
-        .join(changed, "source_name", "left_semi")
-        .withColumn("bytes", F.octet_length("file_text"))
-    )
-    receipts = land_files(audit_headers(downloads), results.landing_folder)
+    changed = plan.where(F.col("decision") == "changed")
+    receipts = land_files(_downloads(inputs, changed), results.landing_folder)
     manifest = results.fetch_outcomes.overwrite(settle_fetch(plan, receipts))
     _report(manifest, results.fetch_outcomes.path)
     return manifest
 
 
+def land_earlier_copies(inputs: Inputs, results: Results, manifest: DataFrame) -> None:
+    """Land the valid files of those unchanged sources that the landing folder does not hold yet.
+
+    They were fetched before it existed; without them it would hold only the regions changed since.
+    """
+    unchanged = manifest.where(F.col("outcome") == "unchanged")
+    adopted = not_yet_landed(unchanged, results.landing_folder)
+    require_landed(land_files(_downloads(inputs, adopted), results.landing_folder))
+
+
+def changes_scores(manifest: DataFrame) -> bool:
+    """Whether any source of a feed that is scored has been fetched."""
+    fetched = manifest.where((F.col("outcome") == "fetched") & F.col("feed").isin(*SCORED_FEEDS))
+    return not fetched.isEmpty()
+
+
+def _downloads(inputs: Inputs, sources: DataFrame) -> DataFrame:
+    """The audited files of some sources, with their size."""
+    wanted = broadcast_if_small(sources.select("source_name"))
+    files = inputs.read_or_empty("source_files").join(wanted, "source_name", "left_semi")
+    return audit_headers(files.withColumn("bytes", F.octet_length("file_text")))
+
+
 def commit_fetch(results: Results, manifest: DataFrame) -> None:
     """Record the manifest's versions, so that the next run leaves those sources alone."""
-    results.fetch_state.upsert(manifest.dropna("all", subset=STATE_COLUMNS), ["source_name"])
+    results.fetch_state.upsert(manifest.dropna("all", subset=STATE_COLUMNS))
 
 
 def _report(manifest: DataFrame, stored_at: str) -> None:
-    totals = totals_by_feed(manifest).agg(*map(F.sum, ("fetched", "sources", "bytes_fetched")))
-    log.info("Fetched %d of %d sources, %d bytes", *(total or 0 for total in totals.first()))
-    troubles = (
-        manifest.where(F.col("outcome").isin("failed", "rejected"))
-        .groupBy("outcome")
-        .agg(F.count("*"), F.min(F.concat_ws(": ", "source_name", "reason")))
-    )
-    for outcome, count, example in troubles.collect():
-        log.warning("%d sources %s, such as %s; all are in %s", count, outcome, example, stored_at)
+    first = F.min(F.concat_ws(": ", "source_name", "reason"))
+    outcomes = manifest.groupBy("outcome").agg(F.count("*"), F.sum("bytes_fetched"), first)
+    for outcome, count, size, example in outcomes.collect():
+        if outcome in ("failed", "rejected"):
+            log.warning("%d sources %s, such as %s; see %s", count, outcome, example, stored_at)
+        else:
+            log.info("%d sources %s, %d bytes", count, outcome, size)

@@ -1,14 +1,17 @@
 """The score history: one replaceable snapshot per data month, and the movers read from it."""
 
 import logging
+from collections.abc import Collection
+from datetime import date
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.functions.dates import date_literal
 from marketheat.operators import snapshots
 from marketheat.operators.heat import heat_scores
 from marketheat.operators.momentum import gainers_and_losers, latest_momentum
+from marketheat.runtime import literal_table
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
@@ -18,27 +21,48 @@ log = logging.getLogger(__name__)
 
 
 def store_snapshots(history: Table, scored: DataFrame, keep: int) -> None:
-    """Replace the data months that occur in ``scored``, then evict all but the newest ``keep``.
+    """Replace the data months of ``scored``, retaining only the newest ``keep`` of all months.
 
     Snapshots go by data month and not by run, so a rerun adds no rows.
     """
-    replace_months(history, scored)
-    trim_history(history, keep)
-
-
-def replace_months(history: Table, scored: DataFrame) -> None:
-    """Replace the data months that occur in ``scored``, each one whole."""
-    # Rebalancing gives each month files of a good size, and splits a month that is very large.
-    history.replace_partitions(scored.hint("rebalance", "data_through"))
-
-
-def trim_history(history: Table, keep: int) -> None:
-    """If there are more than ``keep`` data months, rewrite the table with the newest ones only."""
-    months = snapshots.newest_snapshot_months(history.read_or_empty(), keep + 1)
-    if len(months) > keep:
-        oldest_kept = months[keep - 1]
-        history.rewrite(lambda rows: rows.where(F.col("data_through") >= date_literal(oldest_kept)))
-        log.info("Evicted the snapshots before %s", oldest_kept)
+    arriving = snapshots.newest_snapshot_months(scored, keep)
+    slots = stored_slots(history)
+    kept = sorted({*slots, *arriving})[-keep:]
+    replace_months(history, slots, scored, arriving, kept)
+
+
+def stored_slots(history: Table) -> dict[date, int]:
+    """The slot of each stored data month; there are no more than the history retains."""
+    if not history.exists():
+        return {}
+    return dict(history.read("slot").select("data_through", "slot").distinct().collect())
+
+
+def replace_months(
+    history: Table,
+    slots: dict[date, int],
+    scored: DataFrame | None,
+    arriving: Collection[date],
+    kept: Collection[date],
+) -> None:
+    """Write the ``arriving`` months of ``scored``, so that only the ``kept`` months are stored.
+
+    A new month replaces the slot of an expired one, so eviction costs no write of its own and
+    leaves every other month's files alone. An expired slot that nothing takes over is emptied.
+    """
+    expired = [slot for month, slot in sorted(slots.items()) if month not in kept]
+    free = chain(expired, (slot for slot in count() if slot not in slots.values()))
+    places = {
+        month: slots[month] if month in slots else next(free)
+        for month in sorted(set(arriving) & set(kept))
+    }
+    if places:
+        table = literal_table(history.spark, list(places.items()), "data_through date, slot long")
+        history.replace_partitions(scored.join(F.broadcast(table), "data_through"))
+    for slot in set(expired) - set(places.values()):
+        history.empty_partition(slot)
+    if expired:
+        log.info("Evicted %d snapshots", len(expired))
 
 
 def score_releases(panel: DataFrame, standing: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """The report job: every section of the market report, as a table, from the stored results."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,48 +12,90 @@ from marketheat.operators.backtesting import accuracy_by_market
 from marketheat.operators.indicators import fastest_metros, headline_readings
 from marketheat.operators.momentum import latest_momentum, movers_table
 from marketheat.operators.outlook import chart_paths
+from marketheat.operators.population import Quantile, exact_quantiles
+from marketheat.operators.snapshots import newest_snapshot_months
 from marketheat.operators.tiers import heat_by_tier
-from marketheat.runtime import run_together
+from marketheat.runtime import literal_table, materialize, only_value, run_together
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.results import Results
 from marketheat.sources.tables import Table
 
 REPORTED_COUNTIES = 15
 
+_CAPTION = ("prev_date", "latest_date", "holdout_months", "median_mape_pct")
+_CONTENTS = (
+    "section string, position int, row_count bigint, prev_date date, latest_date date, "
+    "holdout_months int, median_mape_pct double, generated_at timestamp"
+)
+
 View = Callable[[DataFrame], DataFrame]
 
 
-def publish_report(results: Results, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write the sections under ``report/`` and return the one-row headline.
+def publish_report(
+    results: Results, settings: Settings = DEFAULTS, now: datetime | None = None
+) -> DataFrame:
+    """Replace the whole report in one write, and return its one-row ``headline``.
 
-    The market scores are required. A section whose own table is absent is left out.
+    The market scores are required. A section whose own table is absent, or that has no rows, is
+    left out. The ``contents`` list the others with their size, their caption figures and ``now``.
     """
-    scores = results.market_scores.read()
-    sections: dict[str, tuple[Table, View]] = {
-        "headline": (results.market_scores, partial(_headline, results)),
-        "top_markets": (results.market_scores, views.market_leaders),
+    scores, now = results.market_scores.read(), now or datetime.now(UTC)
+    wanted = _sections(results, settings)
+    present = [name for name, (source, _) in wanted.items() if source.exists()]
+
+    def prepare(name: str) -> tuple[DataFrame, list[tuple]]:
+        source, view = wanted[name]
+        rows = materialize(view(source.read()))
+        if not (size := rows.count()):
+            return rows, []
+        caption = _caption(name, rows, results, settings)
+        return rows, [(name, list(wanted).index(name) + 1, size, *map(caption.get, _CAPTION), now)]
+
+    headline, *prepared = run_together(
+        results.spark,
+        lambda: materialize(_headline(results, scores)),
+        *(partial(prepare, name) for name in present),
+    )
+    entries = [entry for _, listed in prepared for entry in listed]
+    sections = {name: rows for name, (rows, _) in zip(present, prepared)}
+    sections |= {"headline": headline, "contents": literal_table(results.spark, entries, _CONTENTS)}
+    results.report.publish(sections)
+    return results.report.section("headline")
+
+
+def _sections(results: Results, settings: Settings) -> dict[str, tuple[Table, View]]:
+    """Each section's table and view, in the order of the report."""
+    scores = results.market_scores
+    return {
         "macro_headlines": (results.macro_series, headline_readings),
+        "top_markets": (scores, views.market_leaders),
         "biggest_movers": (
             results.score_history,
             lambda history: movers_table(latest_momentum(history, settings.listing_weights)),
         ),
-        "tier_heat": (results.market_scores, heat_by_tier),
-        "forecast_comparison": (results.forecasts, partial(chart_paths, scores=scores)),
+        "tier_heat": (scores, heat_by_tier),
+        "forecast_comparison": (results.forecasts, partial(chart_paths, scores=scores.read())),
         "backtest_accuracy": (results.backtest, accuracy_by_market),
         "metro_movers": (results.price_index, fastest_metros),
         "top_counties": (
             results.county_scores,
             partial(views.county_leaders, count=REPORTED_COUNTIES),
         ),
-        "market_table_export": (results.market_scores, views.market_table),
+        "market_table_export": (scores, views.market_table),
     }
 
-    def publish(name: str, source: Table, view: View) -> None:
-        if source.exists():
-            results.report_section(name).overwrite(view(source.read()))
 
-    run_together(results.spark, *(partial(publish, name, *how) for name, how in sections.items()))
-    return results.report_section("headline").read()
+def _caption(name: str, rows: DataFrame, results: Results, settings: Settings) -> dict:
+    match name:
+        case "biggest_movers":
+            latest, previous = newest_snapshot_months(results.score_history.read(), 2)
+            return {"prev_date": previous, "latest_date": latest}
+        case "metro_movers":
+            return {"latest_date": rows.first().period}
+        case "backtest_accuracy":
+            median = only_value(exact_quantiles(rows, {"median": Quantile("mape_pct", 0.5)}))
+            return {"holdout_months": settings.backtest_horizon, "median_mape_pct": median}
+    return {}
 
 
 def _headline(results: Results, scores: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def latest_readings(macro: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     year_ago = F.max_by("value", F.when(day <= F.add_months(latest, -12), day))
     return (
         _observations(macro, *by)
-        .withColumn("latest", F.max(day).over(Window.partitionBy("series_id")))
+        .withColumn("latest", F.max(day).over(Window.partitionBy("series_id", *by)))
         .groupBy("series_id", *by)
         .agg(
             F.max(day).alias("date"),

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 from marketheat.runtime import scratch_folder
 from marketheat.sources.census import VARIABLES
 from marketheat.sources.layouts import LISTING_MEASURES, SALE_MEASURES, ZIP_MEASURES
-from marketheat.sources.tables import Table, doubles
+from marketheat.sources.report import Report
+from marketheat.sources.tables import KeyedTable, Table, doubles
 
 _VERSION = "etag string, last_modified string, content_length string, fetched_at timestamp"
 _BAND = doubles(["yhat", "yhat_lower", "yhat_upper"])
@@ -33,10 +34,17 @@ class _Stored:
         return results.table(self.name, self.schema, *self.partition_by)
 
 
+class _Keyed(_Stored):
+    """Declares a table that is updated by the key in its first column."""
+
+    def __get__(self, results: "Results | None", owner: type) -> KeyedTable | Self:
+        return self if results is None else results.keyed_table(self.name, self.schema)
+
+
 class Results:
     """The stored tables under one folder. Naming a table neither reads nor creates it."""
 
-    fetch_state = _Stored(f"source_name string, {_VERSION}")
+    fetch_state = _Keyed(f"source_name string, {_VERSION}")
     fetch_outcomes = _Stored(
         f"source_name string, feed string, outcome string, reason string, {_VERSION}, "
         "bytes_fetched bigint"
@@ -66,27 +74,53 @@ class Results:
         f"zip string, {doubles(SALE_MEASURES)}, data_periods bigint, heat_score double"
     )
     run_metadata = _Stored("data_through date, lookback_months int, generated_at timestamp")
-    score_history = _Stored(_SNAPSHOT, "data_through")
+    # Each data month fills one numbered slot, which a new month takes over when it expires.
+    score_history = _Stored(_SNAPSHOT, "slot")
     forecasts = _Stored(f"zip string, ds date, {_BAND}, is_forecast boolean")
     backtest = _Stored(f"zip string, ds date, actual double, {_BAND}, abs_pct_error double")
+    model_comparison = _Stored(
+        "zip string, months_tested bigint, flat_mape_pct double, drift_mape_pct double, "
+        "trend_mape_pct double, best_model string"
+    )
+    band_coverage = _Stored()
+    rolling_backtest = _Stored()
+    forecast_tuning = _Stored()
+    heat_forward_growth = _Stored()
     run_summary = _Stored(
         "stage string, status string, row_count bigint, error string, finished_at timestamp"
     )
 
+    scorecard = _Stored(
+        "zip string, zip_name string, heat_score double, position bigint, cluster_label string, "
+        "sale_score double, score_diff double, correlation double, forecast_through date, "
+        "change_pct double, months_tested bigint, mape_pct double"
+    )
+    provider_pairs = _Stored()
+    provider_correlation = _Stored()
+    provider_disagreement = _Stored()
+    watchlist_paths = _Stored(
+        f"zip string, ds date, market string, is_forecast boolean, actual double, {_BAND}, "
+        "change_pct double, position int"
+    )
+    watchlist_matrix = _Stored()
+    watchlist_changes = _Stored()
+    seasonal_overlay = _Stored()
+    seasonal_patterns = _Stored()
+
     current_scores = _Stored(_SNAPSHOT)
     merged_panel = _Stored(
         f"zip string, period date, {doubles(ZIP_MEASURES)}, first_published_at timestamp, "
         "published_at timestamp",
         "period",
     )
-    intake_files = _Stored(
+    intake_files = _Keyed(
         "source_name string, feed string, accepted boolean, missing_columns string, "
         "records bigint, bytes_accepted bigint"
     )
     intake_totals = _Stored(
         "feed string, accepted bigint, rejected bigint, records bigint, bytes_accepted bigint"
     )
-    macro_latest = _Stored(
+    macro_latest = _Keyed(
         "series_id string, label string, freq string, units string, date date, value double, "
         "change double, change_1y double"
     )
@@ -95,6 +129,7 @@ class Results:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.landing_folder = f"{self.folder}/landing"
+        self.report = Report(self.table("report", None, "section"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:
@@ -105,6 +140,6 @@ class Results:
         """Any table under this folder."""
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
-    def report_section(self, name: str) -> Table:
-        """One published section of the market report."""
-        return self.table(f"report/{name}")
+    def keyed_table(self, name: str, schema: str) -> KeyedTable:
+        """Any table under this folder whose first column is its key."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key=schema.split()[0])

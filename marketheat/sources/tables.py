@@ -1,14 +1,15 @@
-"""A result table: a Parquet folder whose every kind of write can safely be repeated."""
+"""A result table: a Parquet folder whose every kind of write can safely fail and be repeated."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketheat import paths
 from marketheat.errors import MissingTableError
-from marketheat.runtime import literal_table
+from marketheat.runtime import literal_table, materialize
 
 
 def doubles(names: Iterable[str]) -> str:
@@ -18,7 +19,10 @@ def doubles(names: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """Rows are only ever replaced through Spark's writer. One job at a time may write a table."""
+    """Rows are only ever replaced through Spark's writer. One job at a time may write a table.
+
+    A partition column that the schema does not declare is an integer that only places rows.
+    """
 
     spark: SparkSession
     path: str
@@ -32,78 +36,133 @@ class Table:
             return paths.exists(self.spark, location)
         return self._is_committed(location)
 
-    def read(self) -> DataFrame:
-        """The stored rows. Fails if the table has never been written."""
+    def read(self, *placement: str) -> DataFrame:
+        """The stored rows, and any ``placement`` columns named. Fails if there is no such table."""
         if not self.exists():
             raise MissingTableError(f"{self.path} not found; run the job that writes it first")
-        return self._read(self._readable_path())
+        hidden = (field.name for field in self._placement if field.name not in placement)
+        return self._read(self._readable_path()).drop(*hidden)
 
     def read_or_empty(self) -> DataFrame:
         """The stored rows, or none, with the declared columns, if the table is absent."""
         return self.read() if self.exists() else literal_table(self.spark, [], self.schema)
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table and return it as stored."""
-        self._write(rows, self.path, "STATIC")
-        return self._read(self.path)
+    def has_partition(self, value: int | str) -> bool:
+        """Whether rows were stored under this value of the first partition column."""
+        return paths.exists(self.spark, self._partition_path(self._readable_path(), value))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace, each one whole, the partitions that occur in ``rows``; the others stay."""
-        self._finish_interrupted_rewrite()
-        self._write(rows, self.path, "DYNAMIC")
+    def read_partitions(self, values: Iterable[int | str]) -> DataFrame:
+        """The rows under some values of the first partition column; no other folder is listed."""
+        location = self._readable_path()
+        wanted = (self._partition_path(location, value) for value in values)
+        folders = [folder for folder in wanted if paths.exists(self.spark, folder)]
+        if not folders:
+            return literal_table(self.spark, [], self._stored_schema.toDDL())
+        return self._read(location, *folders)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the table by a function of its own rows and return it as stored.
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole table, which ``rows`` may be derived from, and return it as stored.
 
-        The new rows are first committed to a staged copy beside the table. If the run stops while
-        the table is being overwritten, readers use that copy and the next writer finishes the job.
+        Old rows go only after the new ones are committed to a staged copy beside the table. If the
+        run stops after that, readers use the copy and the next writer finishes the job.
         """
-        self._finish_interrupted_rewrite()
-        self._write(change(self.read_or_empty()), self._staged_path, "STATIC")
-        return self.overwrite(self._read(self._staged_path))
+        self._finish_interrupted_overwrite()
+        if self.exists():
+            self._write(rows, self._staged_path)
+            self._publish_staged()
+        else:
+            self._write(rows, self.path)
+        return self.read()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Replace the stored rows whose key occurs in ``rows`` and add the other ``rows``."""
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace, each one whole, the partitions that occur in ``rows``; the others stay.
 
-        def merged(stored: DataFrame) -> DataFrame:
-            untouched = stored.join(rows.select(*key), list(key), "left_anti")
-            return rows.select(stored.columns).unionByName(untouched)
+        Spark swaps them in only when every task has succeeded.
+        """
+        self._finish_interrupted_overwrite()
+        # Rebalancing gives each partition files of a good size, and splits one that is very large.
+        self._write(rows.hint("rebalance", self.partition_by[0]), self.path, "DYNAMIC")
 
-        return self.rewrite(merged) if self.exists() else self.overwrite(rows)
+    def empty_partition(self, value: int | str) -> None:
+        """Replace the rows of one partition by none."""
+        nothing = literal_table(self.spark, [], self.schema).drop(*self.partition_by)
+        nothing.write.mode("overwrite").parquet(self._partition_path(self.path, value))
 
     @property
     def _staged_path(self) -> str:
         return f"{self.path}.staged"
 
+    @property
+    def _placement(self) -> list[StructField]:
+        if self.schema is None or not self.partition_by:
+            return []
+        declared = StructType.fromDDL(self.schema).names
+        return [StructField(name, LongType()) for name in self.partition_by if name not in declared]
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*StructType.fromDDL(self.schema), *self._placement])
+
+    def _partition_path(self, location: str, value: int | str) -> str:
+        return f"{location}/{self.partition_by[0]}={value}"
+
     def _is_committed(self, location: str) -> bool:
         return paths.exists(self.spark, f"{location}/_SUCCESS")
 
-    def _rewrite_was_interrupted(self) -> bool:
+    def _overwrite_was_interrupted(self) -> bool:
         return not self._is_committed(self.path) and self._is_committed(self._staged_path)
 
     def _readable_path(self) -> str:
-        return self._staged_path if self._rewrite_was_interrupted() else self.path
+        return self._staged_path if self._overwrite_was_interrupted() else self.path
 
-    def _finish_interrupted_rewrite(self) -> None:
-        if self._rewrite_was_interrupted():
-            self.overwrite(self._read(self._staged_path))
+    def _finish_interrupted_overwrite(self) -> None:
+        if self._overwrite_was_interrupted():
+            self._publish_staged()
 
-    def _read(self, location: str) -> DataFrame:
-        if self.schema is None:
-            return self.spark.read.parquet(location)
-        return self._declared_columns(self.spark.read.schema(self.schema).parquet(location))
+    def _publish_staged(self) -> None:
+        """Copy the staged rows over the table, and leave the copy without rows or success mark."""
+        self._write(self._read(self._staged_path), self.path)
+        self._write(self._read(self.path).limit(0), self._staged_path, marked=False)
+
+    def _read(self, location: str, *folders: str) -> DataFrame:
+        reader = self.spark.read.option("basePath", location)
+        if self.schema is not None:
+            reader = reader.schema(self._stored_schema)
+        return self._stored_columns(reader.parquet(*folders or [location]))
 
-    def _declared_columns(self, rows: DataFrame) -> DataFrame:
+    def _stored_columns(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             return rows
-        names = StructType.fromDDL(self.schema).names
+        names = self._stored_schema.names
         return rows if rows.columns == names else rows.select(names)
 
-    def _write(self, rows: DataFrame, location: str, overwrite_mode: str) -> None:
+    def _write(
+        self, rows: DataFrame, location: str, overwrite_mode: str = "STATIC", marked: bool = True
+    ) -> None:
         (
-            self._declared_columns(rows)
+            self._stored_columns(rows)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
             .parquet(location, partitionBy=list(self.partition_by) or None)
         )
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(Table):
+    """A table with one row for each ``key``, hashed into a fixed number of ``buckets``."""
+
+    key: str
+    buckets: int = 16
+    partition_by: tuple[str, ...] = ("bucket",)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Replace or add the given keys' rows, touching only their buckets; return the table."""
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
+        placed = materialize(self._stored_columns(rows.withColumn("bucket", bucket)))
+        if self.exists():
+            touched = [row.bucket for row in placed.select("bucket").distinct().collect()]
+            stored = self.read_partitions(touched)
+            placed = placed.unionByName(stored.join(placed, self.key, "left_anti"))
+        self.replace_partitions(placed)
+        return self.read_or_empty()

@@ -42,7 +42,7 @@ def apply_intake_batch(results: Results, batch: DataFrame, batch_id: int) -> Non
         )
     )
     standing = last_delivered(verdicts.drop("file_text"), "source_name")
-    ledger = results.intake_files.upsert(standing, ["source_name"])
+    ledger = results.intake_files.upsert(standing)
     results.intake_totals.overwrite(
         ledger.groupBy("feed").agg(
             F.count_if(accepted).alias("accepted"),

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from marketheat.operators.indicators import latest_readings
-from marketheat.runtime import materialize
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.macro import macro_values, with_labels
 from marketheat.sources.results import Results
@@ -29,4 +28,4 @@ def apply_macro_batch(
     """Upsert the readings of one batch of series files."""
     readings = latest_readings(macro_values(batch, catalog), by=["delivered_at"])
     current = with_labels(last_delivered(readings, "series_id"), catalog)
-    results.macro_latest.upsert(materialize(current), ["series_id"])
+    results.macro_latest.upsert(current)

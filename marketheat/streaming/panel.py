@@ -1,19 +1,17 @@
 """Merges overlapping, revised releases into one panel with each ZIP and month's latest figures.
 
-The state is one row of sums and counts per ZIP and month. A batch merges its rows into the state of
-the months that it touches and stores the result under its own id. A replay therefore starts from
-the same earlier state, and the work of a batch does not grow with the batches before it.
+The state is one row of sums and counts per ZIP and month. Each month has two places for it: a batch
+merges its rows with the current one into the other, and then records the change in a table with one
+row per month. A batch therefore reads and writes only the months that it touches, however many
+batches came before, and a replay merges nothing twice.
 """
 
-from collections.abc import Sequence
-from datetime import date
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from marketheat.functions.dates import is_among
+from marketheat.runtime import literal_table
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import ZIP_MEASURES
 from marketheat.sources.panels import ZipFeed
@@ -37,15 +35,22 @@ def apply_panel_batch(results: Results, batch: DataFrame, batch_id: int) -> None
     feed = ZipFeed(batch)
     if not feed.periods:
         return
-    state = _state(results)
-    subtotals = _subtotals(feed.panel())
-    if state.exists():
-        subtotals = subtotals.unionByName(_state_before(state.read(), batch_id, feed.periods))
-    state.replace_partitions(_merged(subtotals).withColumn("batch", F.lit(batch_id)))
+    state, versions = _state(results), _versions(results)
+    current = {row.period: row for row in versions.read_or_empty().collect()}
+    earlier = [current[period] for period in feed.periods if period in current]
+    if all(version.batch != batch_id for version in earlier):
+        before = state.read_partitions(version.place for version in earlier).drop("place")
+        for period in feed.periods:
+            place = current[period].place ^ 1 if period in current else 2 * len(current)
+            current[period] = Row(period=period, batch=batch_id, place=place)
+        updated = literal_table(results.spark, list(current.values()), versions.schema)
+        merged = _merged(_subtotals(feed.panel()).unionByName(before))
+        state.replace_partitions(merged.join(F.broadcast(updated), "period"))
+        versions.overwrite(updated.coalesce(1))
 
     means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in ZIP_MEASURES}
-    updated = state.read_or_empty().where(F.col("batch") == batch_id)
-    results.merged_panel.replace_partitions(updated.withColumns(means))
+    touched = state.read_partitions(current[period].place for period in feed.periods)
+    results.merged_panel.replace_partitions(touched.withColumns(means))
 
 
 def _subtotals(panel: DataFrame) -> DataFrame:
@@ -61,20 +66,6 @@ def _subtotals(panel: DataFrame) -> DataFrame:
     )
 
 
-def _state_before(versions: DataFrame, batch_id: int, periods: Sequence[date]) -> DataFrame:
-    """Each of ``periods`` as the last earlier batch left it; only those partitions are read."""
-    batch, period = F.col("batch"), F.col("period")
-    periods_by_batch = (
-        versions.where((batch < batch_id) & is_among(period, periods))
-        .groupBy(period)
-        .agg(F.max(batch).alias("batch"))
-        .groupBy(batch)
-        .agg(F.collect_list(period))
-    )
-    wanted = [(batch == last) & is_among(period, its) for last, its in periods_by_batch.collect()]
-    return versions.where(reduce(or_, wanted, F.lit(False))).drop("batch")
-
-
 def _merged(subtotals: DataFrame) -> DataFrame:
     """One row per key, with the totals of its latest release alone."""
     latest = F.max("published_at").over(Window.partitionBy(_KEY))
@@ -94,8 +85,11 @@ def _state(results: Results) -> Table:
     totals = ", ".join(f"{name}_sum double, {name}_count bigint" for name in ZIP_MEASURES)
     return results.table(
         f"streams/{_JOB}/state",
-        f"zip string, first_published_at timestamp, published_at timestamp, {totals}, "
-        "period date, batch bigint",
-        "period",
-        "batch",
+        f"zip string, period date, first_published_at timestamp, published_at timestamp, {totals}",
+        "place",
     )
+
+
+def _versions(results: Results) -> Table:
+    """For each month, the last batch that touched it and the place of its current state."""
+    return results.table(f"streams/{_JOB}/versions", "period date, batch bigint, place bigint")

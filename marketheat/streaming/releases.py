@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.functions.dates import date_literal, is_among
-from marketheat.jobs.history import replace_months, score_releases
+from marketheat.functions.dates import date_literal
+from marketheat.jobs.history import replace_months, score_releases, stored_slots
 from marketheat.operators.snapshots import release_outcomes, standing_releases
 from marketheat.runtime import literal_table
 from marketheat.settings import DEFAULTS, Settings
@@ -20,7 +20,7 @@ from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
-from marketheat.sources.tables import Table, doubles
+from marketheat.sources.tables import KeyedTable, Table, doubles
 from marketheat.streaming.batches import CATCH_UP, Pace, follow
 
 _JOB = "releases"
@@ -53,21 +53,18 @@ def apply_release_batch(
         for data_month, release in standing.items()
         if release in touched or stored.get(data_month) != release
     }
-    if stale:
-        _rescore(results, settings, stale)
-
     # A month loses its snapshot when late rows show that its release runs through a later month.
     undisturbed = {data_month for data_month, release in stored.items() if release not in touched}
     kept = sorted(undisturbed | standing.keys())[-settings.max_snapshots :]
-    if len(kept) < len(stored | standing):
-        history.rewrite(lambda rows: rows.where(is_among(month, kept)))
+    rescored = _rescore(results, settings, stale) if stale else None
+    replace_months(history, stored_slots(history), rescored, stale, kept)
 
     current = max(standing, key=standing.get, default=None)
     results.current_scores.overwrite(history.read_or_empty().where(month == date_literal(current)))
 
 
 def _keep_arrivals(results: Results, batch: DataFrame, batch_id: int) -> set[int]:
-    """Store the batch's typed rows and return the releases that they belong to."""
+    """Store the batch's typed rows and return their releases, one for each folder written."""
     rows = ZipFeed(batch).panel(LISTING_MEASURES)
     rows = rows.withColumns({"release": F.unix_micros("published_at"), "batch": F.lit(batch_id)})
     _arrivals(results).replace_partitions(rows)
@@ -76,18 +73,18 @@ def _keep_arrivals(results: Results, batch: DataFrame, batch_id: int) -> set[int
 
 def _update_standing(results: Results, settings: Settings, touched: set[int]) -> DataFrame:
     """Assess the touched releases on all their rows so far, and see which releases now stand."""
-    rows = _of_releases(_arrivals(results), touched)
+    rows = _arrivals(results).read_partitions(touched)
     assessed = release_outcomes(rows, settings.lookback_months)
-    outcomes = _outcomes(results).upsert(assessed, ["published_at"])
+    outcomes = _outcomes(results).upsert(assessed)
     return standing_releases(outcomes, settings.max_snapshots)
 
 
-def _rescore(results: Results, settings: Settings, release_by_month: dict[date, int]) -> None:
+def _rescore(results: Results, settings: Settings, release_by_month: dict[date, int]) -> DataFrame:
     standing = literal_table(
         results.spark, list(release_by_month.items()), "data_through date, snapshot_at timestamp"
     )
-    panel = _of_releases(_arrivals(results), set(release_by_month.values()))
-    replace_months(results.score_history, score_releases(panel, F.broadcast(standing), settings))
+    panel = _arrivals(results).read_partitions(release_by_month.values())
+    return score_releases(panel, F.broadcast(standing), settings)
 
 
 def _release_by_month(snapshots: DataFrame) -> dict[date, int]:
@@ -96,10 +93,6 @@ def _release_by_month(snapshots: DataFrame) -> dict[date, int]:
     return dict(releases.collect())
 
 
-def _of_releases(arrivals: Table, releases: set[int]) -> DataFrame:
-    return arrivals.read().where(F.col("release").isin(sorted(releases)))
-
-
 def _arrivals(results: Results) -> Table:
     """Every typed row so far. A release is named by its publication time in microseconds."""
     return results.table(
@@ -111,7 +104,7 @@ def _arrivals(results: Results) -> Table:
     )
 
 
-def _outcomes(results: Results) -> Table:
-    return results.table(
+def _outcomes(results: Results) -> KeyedTable:
+    return results.keyed_table(
         f"streams/{_JOB}/outcomes", "published_at timestamp, data_through date, has_markets boolean"
     )

@@ -100,6 +100,12 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(cell is None, cell) for cell in row])
 
 
+def data_files(folder) -> set[Path]:
+    """The Parquet files in and below a folder that hold any rows."""
+    files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {path for path in files if pq.read_metadata(path).num_rows}
+
+
 def by_key(rows: DataFrame, key: str, value: str) -> dict:
     pairs = rows.select(key, value).collect()
     assert len(dict(pairs)) == len(pairs), f"{key} repeats"

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from marketheat.jobs import history
@@ -11,7 +12,7 @@ from marketheat.operators.momentum import latest_momentum, movers_table
 from marketheat.runtime import literal_table
 from marketheat.settings import DEFAULTS
 from marketheat.sources.panels import ZipFeed
-from tests.support import input_frame, listing, month, release, tuples
+from tests.support import data_files, input_frame, listing, month, release, tuples
 
 MARCH, APRIL, MAY = (date(2026, number, 1) for number in (3, 4, 5))
 
@@ -22,8 +23,10 @@ def apply(results, rows, keep=120):
     return tuples(stored, "data_through", "zip")
 
 
-def stored_months(results) -> list[str]:
-    return sorted(path.name for path in Path(results.score_history.path).glob("data_through=*"))
+def stored_months(results) -> list[date]:
+    """The data month of every file with rows, wherever in the results it lies."""
+    tables = map(pq.read_table, data_files(results.folder))
+    return sorted(table["data_through"][0].as_py() for table in tables)
 
 
 def test_a_correction_replaces_its_whole_month_and_no_other(results):
@@ -39,11 +42,27 @@ def test_retention_goes_by_data_month_and_frees_storage(results):
     recent = release(1, ["202603", "202604"], aaaaa=1) + release(2, ["202604", "202605"], aaaaa=1)
     kept = apply(results, recent, keep=2)
     assert apply(results, release(3, ["202602", "202603"], aaaaa=1), keep=2) == kept
-    assert stored_months(results) == ["data_through=2026-04-01", "data_through=2026-05-01"]
+    assert stored_months(results) == [APRIL, MAY]
     corrected = apply(results, release(4, ["202604", "202605"], bbbbb=1), keep=2)
     assert corrected == [(APRIL, "aaaaa"), (MAY, "bbbbb")]
 
 
+def test_a_new_month_evicts_the_oldest_and_touches_no_other(spark, results):
+    table = results.score_history
+
+    def store(indexes, keep=120):
+        keys = literal_table(spark, [[month(at)] for at in indexes], "data_through date")
+        blank = literal_table(spark, [], table.schema)
+        history.store_snapshots(table, blank.unionByName(keys, allowMissingColumns=True), keep)
+        return data_files(results.folder)
+
+    full, after = store(range(120)), store([125])
+    assert len(full & after) == 119
+    assert stored_months(results) == [*map(month, range(1, 120)), month(125)]
+    assert store([], keep=118) < after
+    assert stored_months(results)[0] == month(3)
+
+
 def test_backfill_ignores_later_rows_and_adds_none_when_rerun(spark, results):
     def backfill(months: int):
         rows = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketheat import runtime
 from marketheat.errors import MarketHeatError, MissingTableError
 from marketheat.sources.tables import Table
-from tests.support import tuples
+from tests.support import data_files, tuples
 
 SCHEMA = "part int, name string"
 
@@ -27,24 +27,47 @@ def test_an_absent_table_is_an_error_or_empty_as_asked(results):
 
 
 def test_upsert_replaces_by_key_and_can_be_repeated(spark, results):
-    table = results.table("keyed", SCHEMA)
-    table.upsert(rows(spark, (1, "old"), (2, "kept")), ["part"])
+    table = results.keyed_table("keyed", SCHEMA)
+    assert table.upsert(rows(spark)).isEmpty()
+    table.upsert(rows(spark, (1, "old"), (2, "kept")))
     for _ in range(2):
-        stored = table.upsert(rows(spark, (1, "new"), (3, "added")), ["part"])
+        stored = table.upsert(rows(spark, (1, "new"), (3, "added")))
         assert tuples(stored) == [(1, "new"), (2, "kept"), (3, "added")]
 
 
-def test_a_rewrite_that_stops_halfway_loses_nothing(spark, results, monkeypatch):
+def test_upsert_rewrites_only_the_bucket_of_its_key(spark, results):
+    table = results.keyed_table("keyed", SCHEMA)
+    table.upsert(rows(spark, *((key, "old") for key in range(200))))
+    before = data_files(results.folder)
+    assert table.upsert(rows(spark, (7, "new"))).count() == 200
+    assert len(before) == table.buckets
+    assert len(before ^ data_files(results.folder)) == 2
+
+
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_a_write_that_fails_in_a_task_leaves_the_old_rows(spark, results, partition_by):
+    table = results.table("kept", SCHEMA, *partition_by)
+    table.overwrite(rows(spark, (1, "old")))
+    failing = spark.range(2).selectExpr("int(id) AS part", "string(raise_error('stop')) AS name")
+    with pytest.raises(SparkRuntimeException):
+        table.overwrite(failing)
+    assert tuples(table.read()) == [(1, "old")]
+    assert tuples(table.overwrite(table.read().withColumn("name", F.lit("new")))) == [(1, "new")]
+    assert len(data_files(results.folder)) == 1
+
+
+def test_an_overwrite_that_stops_while_copying_loses_nothing(spark, results, monkeypatch):
     table = results.table("parted", SCHEMA, "part")
     table.replace_partitions(rows(spark, (1, "expired"), (2, "kept")))
-    overwrite = Table.overwrite
+    write = Table._write
 
-    def fail_while_writing(self, new_rows):
-        return overwrite(self, new_rows.withColumn("name", F.raise_error("stop").cast("string")))
+    def fail_on_the_table(self, new_rows, location):
+        failing = new_rows.withColumn("name", F.raise_error("stop").cast("string"))
+        write(self, failing if location == table.path else new_rows, location)
 
     with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
-        patch.setattr(Table, "overwrite", fail_while_writing)
-        table.rewrite(lambda stored: stored.where("part > 1"))
+        patch.setattr(Table, "_write", fail_on_the_table)
+        table.overwrite(table.read().where("part > 1"))
     assert tuples(table.read()) == [(2, "kept")]
     table.replace_partitions(rows(spark, (3, "next")))
     assert tuples(spark.read.parquet(table.path), "part", "name") == [(2, "kept"), (3, "next")]

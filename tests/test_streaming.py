@@ -13,11 +13,14 @@ from pyspark.errors import StreamingQueryException
 from marketheat import Inputs
 from marketheat.plans import economy_sql, fetching_sql, history_sql
 from marketheat.settings import DEFAULTS
+from marketheat.sources.tables import Table
 from marketheat.streaming import intake, macro, panel, releases
 from marketheat.streaming.batches import Pace, follow
 from tests.support import (
     assert_same_table,
     by_key,
+    data_files,
+    input_frame,
     input_table,
     release,
     run_sql,
@@ -146,6 +149,16 @@ def test_a_new_series_file_replaces_the_reading_and_a_failed_one_does_not(inputs
     assert by_key(stored, "series_id", "value") == {"A": 1.0, "B": 5.0}
 
 
+@pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
+def test_a_shorter_redelivery_is_compared_within_itself(inputs, results, pace):
+    write_inputs(Path(inputs.folder), macro_catalog=[dict(series_id="A")])
+    shorter = "DATE,A\n2025-04-01,4\n2025-05-01,5\n2026-03-01,8\n2026-04-01,10"
+    for text in (f"{shorter}\n2026-05-01,11", shorter):
+        deliver(inputs, "macro_files", [dict(series_id="A", file_text=text)])
+    stored = macro.follow_macro(inputs, results, pace)
+    assert tuples(stored, "date", "change", "change_1y") == [(APRIL, 2.0, 6.0)]
+
+
 @pytest.mark.parametrize("pace", [Pace(), Pace(files_per_batch=1)])
 def test_a_corrected_file_replaces_the_verdict_on_the_one_before(inputs, results, pace):
     for text in ("postal_code\n1", "postal_code,zip_name,median_listing_price\n1\n\n2"):
@@ -166,3 +179,21 @@ def test_the_panel_takes_nothing_from_an_older_release(inputs, results):
         ("blank", MAY, None, 1),
         ("split", MAY, 3.0, 2),
     ]
+
+
+def test_the_files_of_a_panel_batch_do_not_grow_with_earlier_batches(spark, results, monkeypatch):
+    read, opened, work = Table._read, [], []
+
+    def record(*arguments):
+        rows = read(*arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_read", record)
+    for batch in range(6):
+        before, opened[:] = data_files(results.folder), []
+        rows = release(batch + 1, ["202601", f"20250{batch + 1}"], aaaaa=batch)
+        panel.apply_panel_batch(results, input_frame(spark, "listing_releases", rows), batch)
+        work.append((len(opened), len(data_files(results.folder) - before)))
+    assert len(set(work[1:])) == 1
+    assert results.merged_panel.read().count() == 7
