@@ -4,11 +4,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.errors import MarketHeatError
-from marketheat.jobs import daily, fetch, forecast, history, ingest, mine, report
+from marketheat.jobs import daily, explore, fetch, forecast, history, ingest, mine, report, validate
 from marketheat.operators.manifest import totals_by_feed
 from marketheat.operators.tiers import describe_tiers
 from marketheat.runtime import build_session
@@ -32,6 +33,14 @@ def _switch(flag: str, text: str) -> tuple[str, dict]:
     return flag, {"action": "store_true", "help": text}
 
 
+def _list(flag: str, kind: type, metavar: str, text: str) -> tuple[str, dict]:
+    return flag, {"type": kind, "nargs": "+", "metavar": metavar, "help": text}
+
+
+def _day(flag: str, text: str) -> tuple[str, dict]:
+    return flag, {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": text}
+
+
 _FORCE = _switch("--force", "take every source, changed or not")
 _LOOKBACK = _number("--lookback", "lookback_months", "months to average over")
 _KEEP = _number("--keep", "max_snapshots", "data months to retain")
@@ -39,6 +48,14 @@ _TOP = _number("--top", "forecast_top", "hottest markets to forecast")
 _PERIODS = _number("--periods", "forecast_periods", "months to forecast")
 _EVERY_MARKET = _switch("--every-market", "forecast every ZIP with enough history")
 _TOP_TESTED = _number("--top", "backtest_top", "hottest markets to test")
+_LANDED = _switch("--landed", "score the fetched files instead of the feeds in the inputs folder")
+_ZIPS = _list("--zips", str, "ZIP", "the markets to show")
+_SCALES = _list("--scales", float, "SCALE", "the changepoint prior scales to try")
+_SEASONS = (
+    _list("--metrics", str, "COLUMN", "the numeric columns to show"),
+    _day("--first", "the first month to take"),
+    _day("--last", "the last month to take"),
+)
 _PACE = (
     _number("--files-per-batch", "files_per_batch", "most files to take in at once"),
     _number("--poll-seconds", "poll_seconds", "keep running and look for files this often"),
@@ -52,13 +69,22 @@ _JOBS = {
     "hpi": ("store the house price index",),
     "census": ("store demographics for the scored ZIPs",),
     "mine": ("score and tier ZIPs; score counties and closed sales", _LOOKBACK),
+    "mine-fetched": ("fetch, and score the landed files if they changed", _FORCE, _LOOKBACK),
     "releases": ("apply listing releases to the score history", _LOOKBACK, _KEEP),
     "backfill": ("rebuild the score history from the full panel", _LOOKBACK, _KEEP),
     "history": ("show the biggest gainers and losers in heat",),
     "forecast": ("forecast listing prices", _TOP, _PERIODS, _EVERY_MARKET),
     "backtest": ("measure the forecast on held-out months", _TOP_TESTED),
+    "compare-models": ("measure the forecast against the baselines on every ZIP",),
+    "band-coverage": ("measure how often held-out prices fall inside the band",),
+    "replay": ("measure the full forecast from every past year", _PERIODS),
+    "tune": ("find each market's best trend flexibility", _SCALES),
+    "heat-growth": ("measure the price growth that followed each heat band",),
+    "scorecard": ("join the stored results into one row per market",),
+    "watchlist": ("set chosen markets' stored prices beside their forecasts", _ZIPS),
+    "seasons": ("sum up each calendar month of the stored panel", _ZIPS, *_SEASONS),
     "report": ("publish the market report's tables",),
-    "daily": ("fetch, recompute what changed, and report", _FORCE, _LOOKBACK, _TOP, _PERIODS),
+    "daily": ("fetch, recompute what changed, report", _FORCE, _LANDED, _LOOKBACK, _TOP, _PERIODS),
     "stream-releases": ("keep scores current as releases arrive", _LOOKBACK, _KEEP, *_PACE),
     "stream-panel": ("merge arriving releases into one panel", *_PACE),
     "stream-intake": ("check source files as they arrive", *_PACE),
@@ -106,6 +132,8 @@ def _run(
             ingest.ingest_demographics(inputs, results)
         case "mine":
             return describe_tiers(mine.mine(inputs, results, settings)).orderBy("cluster_id")
+        case "mine-fetched":
+            mine.fetch_and_mine(inputs, results, settings, args.force)
         case "releases":
             history.apply_releases(inputs.releases, results, settings)
         case "backfill":
@@ -118,10 +146,30 @@ def _run(
             forecast.forecast_hottest(inputs.zips, results, settings)
         case "backtest":
             forecast.backtest_hottest(inputs.zips, results, settings)
+        case "compare-models":
+            compared = validate.compare_with_baselines(inputs.zips, results, settings)
+            return compared.groupBy("best_model").count()
+        case "band-coverage":
+            return validate.validate_band(inputs.zips, results, settings).orderBy("months_ahead")
+        case "replay":
+            validate.replay_forecasts(inputs.zips, results, settings)
+        case "tune":
+            scales = args.scales or validate.PRIOR_SCALES
+            validate.tune_forecasts(inputs.zips, results, settings, scales)
+        case "heat-growth":
+            validate.validate_heat(inputs.zips, results, settings)
+        case "scorecard":
+            explore.publish_scorecard(results)
+        case "watchlist":
+            explore.publish_watchlist(results, args.zips)
+            return results.watchlist_changes.read().orderBy("position")
+        case "seasons":
+            explore.publish_seasons(results, args.zips, args.metrics, args.first, args.last)
         case "report":
             return report.publish_report(results, settings)
         case "daily":
-            return daily.refresh(inputs, results, settings, args.force).orderBy("finished_at")
+            summary = daily.refresh(inputs, results, settings, args.force, args.landed)
+            return summary.orderBy("finished_at")
         case "stream-releases":
             follow_releases(inputs, results, settings, _pace(args))
         case "stream-panel":

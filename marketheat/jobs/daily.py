@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.errors import StageFailedError
-from marketheat.jobs.fetch import commit_fetch, land_changed_sources
+from marketheat.jobs.fetch import (
+    changes_scores,
+    commit_fetch,
+    land_changed_sources,
+    land_earlier_copies,
+)
 from marketheat.jobs.forecast import backtest_hottest, forecast_hottest
 from marketheat.jobs.ingest import ingest_macro, ingest_price_index
 from marketheat.jobs.mine import mine_counties, mine_sales, mine_zips
 from marketheat.jobs.report import publish_report
 from marketheat.runtime import literal_table, run_together
 from marketheat.settings import DEFAULTS, Settings
-from marketheat.sources.inputs import Inputs
-from marketheat.sources.layouts import COUNTY_HISTORY, SALE_TRACKER, ZIP_HISTORY
+from marketheat.sources.inputs import Inputs, LandedInputs
 from marketheat.sources.results import Results
 
 log = logging.getLogger(__name__)
@@ -36,8 +40,6 @@ STAGES = (
 )
 # Nothing depends on these, so their failure must not hold up the scores and the report.
 OPTIONAL_STAGES = ("macro", "hpi", "backtest")
-# Only a change in one of these feeds can change a score.
-SCORED_FEEDS = (ZIP_HISTORY.name, COUNTY_HISTORY.name, SALE_TRACKER.name)
 
 # A stage returns the rows it produced, or None if it had nothing to run on.
 Stage = Callable[[], DataFrame | None]
@@ -87,17 +89,27 @@ def _attempt(name: str, stage: Stage) -> _Outcome:
 
 
 def refresh(
-    inputs: Inputs, results: Results, settings: Settings = DEFAULTS, force: bool = False
+    inputs: Inputs,
+    results: Results,
+    settings: Settings = DEFAULTS,
+    force: bool = False,
+    landed: bool = False,
 ) -> DataFrame:
     """Run the day's stages and return the stored summary, which a failed run writes too.
 
     The fetch state is committed only after the results. A run that stops halfway therefore finds
     the same sources changed when it is restarted, and every write replaces instead of adding.
+    With ``landed``, the housing feeds are the fetched files instead of those in the inputs folder.
     """
     run = _Run(results)
+    if landed:
+        inputs = LandedInputs(inputs, results.landing_folder)
 
     def fetch() -> DataFrame:
-        return _fetched(land_changed_sources(inputs, results, settings, force))
+        manifest = land_changed_sources(inputs, results, settings, force)
+        if landed:
+            land_earlier_copies(inputs, results, manifest)
+        return manifest.where(F.col("outcome") == "fetched")
 
     try:
         run.attempt(
@@ -106,7 +118,7 @@ def refresh(
             hpi=lambda: ingest_price_index(inputs, results),
         )
         manifest = results.fetch_outcomes.read()
-        if force or not _fetched(manifest).where(F.col("feed").isin(*SCORED_FEEDS)).isEmpty():
+        if force or changes_scores(manifest):
             run.attempt(
                 markets=lambda: mine_zips(inputs.zips, results, settings),
                 counties=lambda: mine_counties(inputs, results, settings),
@@ -124,7 +136,3 @@ def refresh(
     finally:
         summary = run.store_summary()
     return summary
-
-
-def _fetched(manifest: DataFrame) -> DataFrame:
-    return manifest.where(F.col("outcome") == "fetched")

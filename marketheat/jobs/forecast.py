@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketheat.operators.backtesting import accuracy_headline, backtest
 from marketheat.operators.forecasting import fit_trends, forecast_rows, trend_model
-from marketheat.operators.ranking import hottest_codes
+from marketheat.operators.ranking import heat_positions, hottest_codes
 from marketheat.operators.series import monthly_series
 from marketheat.runtime import materialize
 from marketheat.settings import DEFAULTS, Settings
@@ -17,11 +17,24 @@ from marketheat.sources.results import Results
 
 log = logging.getLogger(__name__)
 
+# A list this short is pushed into the scan; a longer one stays in Spark and is joined.
+_MOST_MARKETS_IN_A_FILTER = 1000
+
 
 def forecast_hottest(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
     """Store price forecasts for the hottest stored markets. A skipped market is not replaced."""
-    zips = hottest_codes(results.market_scores.read(), settings.forecast_top)
-    return _store_forecasts(feed.of_markets(zips, [PRICE]), results, settings, len(zips))
+    panel, requested = _hottest_prices(feed, results, settings.forecast_top)
+    return _store_forecasts(panel, results, settings, requested)
+
+
+def _hottest_prices(feed: ZipFeed, results: Results, count: int) -> tuple[DataFrame, int]:
+    """The price panel of the ``count`` hottest stored markets, and how many there are."""
+    scores = results.market_scores.read().select("zip", "heat_score")
+    if count <= _MOST_MARKETS_IN_A_FILTER:
+        zips = hottest_codes(scores, count)
+        return feed.of_markets(zips, [PRICE]), len(zips)
+    chosen = heat_positions(scores).where(F.col("position") <= count)
+    return feed.panel([PRICE]).join(chosen, "zip", "left_semi"), chosen.count()
 
 
 def forecast_every_market(
@@ -34,7 +47,13 @@ def forecast_every_market(
 def _store_forecasts(
     panel: DataFrame, results: Results, settings: Settings, requested: int = 0
 ) -> DataFrame:
-    fits = materialize(fit_trends(monthly_series(panel), settings))
+    fits = counted_fits(fit_trends(monthly_series(panel), settings), requested)
+    return results.forecasts.overwrite(forecast_rows(fits))
+
+
+def counted_fits(fits: DataFrame, requested: int = 0) -> DataFrame:
+    """Run the fits once, and log how many series were too short or made the model fail."""
+    fits = materialize(fits)
     is_failed = F.col("status") == "failed"
     series, forecast, failed, error = fits.agg(
         F.count("*"),
@@ -44,21 +63,20 @@ def _store_forecasts(
     ).first()
     # A requested market without a single price has no series, and is too short like any other.
     short = max(series, requested) - forecast - failed
-    log.info("Forecast %d markets; skipped %d with too short a history", forecast, short)
+    log.info("Forecast %d series; skipped %d with too short a history", forecast, short)
     if failed:
-        log.warning("Skipped %d markets on which the model failed, such as with %s", failed, error)
-    return results.forecasts.overwrite(forecast_rows(fits))
+        log.warning("Skipped %d series on which the model failed, such as with %s", failed, error)
+    return fits
 
 
 def backtest_hottest(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the forecast model's held-out errors on the hottest stored markets."""
-    zips = hottest_codes(results.market_scores.read(), settings.backtest_top)
-    series = monthly_series(feed.of_markets(zips, [PRICE]))
-    measured = backtest(series, {"trend": trend_model(settings)}, settings)
+    panel, requested = _hottest_prices(feed, results, settings.backtest_top)
+    measured = backtest(monthly_series(panel), {"trend": trend_model(settings)}, settings)
     stored = results.backtest.overwrite(measured)
-    headline = accuracy_headline(stored, len(zips)).first()
+    headline = accuracy_headline(stored, requested).first()
     if headline.tested:
         log.info("Tested %d markets, skipped %d; median error %.1f%%, worst %s (%.1f%%)", *headline)
     else:
-        log.warning("None of the %d requested markets could be backtested", len(zips))
+        log.warning("None of the %d requested markets could be backtested", requested)
     return stored

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import date_literal
+from marketheat.jobs import fetch
 from marketheat.jobs.history import store_snapshots
 from marketheat.operators.scoring import score_listings, score_sales
 from marketheat.operators.tiers import assign_tiers
 from marketheat.runtime import literal_table, run_together
 from marketheat.settings import DEFAULTS, Settings
-from marketheat.sources.inputs import Inputs
+from marketheat.sources.inputs import Inputs, LandedInputs
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
 
@@ -31,6 +32,24 @@ def mine(inputs: Inputs, results: Results, settings: Settings = DEFAULTS) -> Dat
     return scores
 
 
+def fetch_and_mine(
+    inputs: Inputs, results: Results, settings: Settings = DEFAULTS, force: bool = False
+) -> LandedInputs | None:
+    """Fetch, and score the landed files if housing data changed or ``force`` is set.
+
+    Returns the feeds that were scored, or None. The fetch state is committed after the results,
+    so a run that stops halfway is finished by the next.
+    """
+    manifest = fetch.land_changed_sources(inputs, results, settings, force)
+    landed = None
+    if force or fetch.changes_scores(manifest):
+        fetch.land_earlier_copies(inputs, results, manifest)
+        landed = LandedInputs(inputs, results.landing_folder)
+        mine(landed, results, settings)
+    fetch.commit_fetch(results, manifest)
+    return landed
+
+
 def mine_zips(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the market scores, and keep them in the history as their data month's snapshot."""
     now = datetime.now(UTC)

@@ -6,6 +6,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketheat.functions.dates import month_index
 from marketheat.operators.forecasting import fit_series, forecast_rows
 from marketheat.operators.models import BAND, Model
 from marketheat.operators.population import Quantile, exact_quantiles
@@ -47,19 +48,25 @@ def backtest(
     observations. Implausibly low actuals are placeholders and would swamp every real error.
     """
     split = split_holdout(series, settings)
+    ahead = month_index(F.col("ds")) - month_index(F.col("cutoff"))
     actuals = split.where(
         F.col("is_held_out") & (F.col("y") >= settings.min_plausible_price)
-    ).select("zip", "ds", F.col("y").alias("actual"))
+    ).select("zip", "ds", ahead.alias("months_ahead"), F.col("y").alias("actual"))
     training = split.where(~F.col("is_held_out"))
     fits = fit_series(training, named_models, settings.backtest_horizon, with_history=False)
-    error = F.try_divide(F.abs(F.col("actual") - F.col("yhat")), "actual")
+    error = relative_error(F.col("actual"), F.col("yhat"))
     return (
         forecast_rows(fits, ["model", "zip"])
         .join(actuals, ["zip", "ds"])
-        .select("model", "zip", "ds", "actual", *BAND, error.alias("abs_pct_error"))
+        .select("model", "zip", "ds", "months_ahead", "actual", *BAND, error.alias("abs_pct_error"))
     )
 
 
+def relative_error(actual: Column, predicted: Column) -> Column:
+    """How far a prediction is off, as a fraction of the actual value; null if that is 0."""
+    return F.try_divide(F.abs(actual - predicted), actual)
+
+
 def untestable_markets(
     requested: DataFrame, series: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -89,8 +96,8 @@ def untestable_markets(
     )
 
 
-def _mean_error(error: Column) -> Column:
-    """Aggregate over one market's few held-out months, summed in order so that equals tie."""
+def mean_error(error: Column) -> Column:
+    """Aggregate over one market's months, summed in order so that equals tie."""
     total = F.aggregate(F.sort_array(F.collect_list(error)), F.lit(0.0), add)
     return F.try_divide(total, F.count(error))
 
@@ -98,7 +105,7 @@ def _mean_error(error: Column) -> Column:
 def _errors_by_market(results: DataFrame) -> DataFrame:
     error = F.col("abs_pct_error")
     means = results.groupBy("zip").agg(
-        F.count(error).alias("months_tested"), _mean_error(error).alias("mape")
+        F.count(error).alias("months_tested"), mean_error(error).alias("mape")
     )
     return materialize(means.withColumn("mape_pct", F.col("mape") * 100))
 
@@ -128,7 +135,7 @@ def compare_models(results: DataFrame, names: Sequence[str]) -> DataFrame:
     errors = {name: F.when(F.col("model") == name, F.col("abs_pct_error")) for name in names}
     compared = results.groupBy("zip").agg(
         F.array_max(F.array(*map(F.count, errors.values()))).alias("months_tested"),
-        *((_mean_error(error) * 100).alias(f"{name}_mape_pct") for name, error in errors.items()),
+        *((mean_error(error) * 100).alias(f"{name}_mape_pct") for name, error in errors.items()),
     )
     figures = F.array(*(f"{name}_mape_pct" for name in names))
     best = F.array_position(figures, F.array_min(figures)).cast("int")

@@ -1,12 +1,14 @@
 """Views of finished forecasts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import month_text
 from marketheat.functions.formatting import market_label
 from marketheat.operators.models import BAND
-from marketheat.operators.ranking import hottest, rank_all
+from marketheat.operators.ranking import hottest, hottest_codes, rank_all
 from marketheat.runtime import materialize
 
 CHART_MARKETS = 5
@@ -47,26 +49,28 @@ def month_by_market(
 
     ``forecasts`` is read twice, so it should be stored.
     """
-    future = forecasts.where("is_forecast")
-    chosen = hottest(scores.join(future, "zip", "left_semi"), count)
-    zip_at = dict(chosen.select("position", "zip").collect())
+    zips = hottest_codes(scores.join(forecasts.where("is_forecast"), "zip", "left_semi"), count)
+    return price_matrix(forecasts, zips + [None] * (count - len(zips)))
+
+
+def price_matrix(forecasts: DataFrame, zips: Sequence[str | None]) -> DataFrame:
+    """Future prices with a row per month, and a ZIP and a price column for each of ``zips``."""
     columns = []
-    for position in range(1, count + 1):
-        code = F.lit(zip_at.get(position)).cast("string")
-        price = F.max(F.when(F.col("zip") == code, F.col("yhat")))
-        columns += [code.alias(f"zip_{position}"), price.alias(f"yhat_{position}")]
-    return (
-        future.where(F.col("zip").isin(list(zip_at.values())))
-        .groupBy(month_text(F.col("ds")).alias("month"))
-        .agg(*columns)
-    )
+    for position, code in enumerate(zips, start=1):
+        market = F.lit(code).cast("string")
+        price = F.max(F.when(F.col("zip") == market, F.col("yhat")))
+        columns += [market.alias(f"zip_{position}"), price.alias(f"yhat_{position}")]
+    future = forecasts.where(F.col("is_forecast") & F.col("zip").isin(list(zips)))
+    months = future.withColumn("month", month_text(F.col("ds")))
+    return months.groupBy("month").agg(*columns) if columns else months.select("month")
 
 
-def projected_changes(forecasts: DataFrame, scores: DataFrame) -> DataFrame:
-    """Markets ranked by the change from their last fitted value to their last forecast one."""
+def forecast_changes(forecasts: DataFrame) -> DataFrame:
+    """Each market's change from its last fitted value to its last forecast one."""
     fitted_month = F.when(~F.col("is_forecast"), F.col("ds"))
     future_month = F.when(F.col("is_forecast"), F.col("ds"))
-    ends = (
+    change = F.col("end_yhat") - F.col("base_yhat")
+    return (
         forecasts.groupBy("zip")
         .agg(
             F.max(fitted_month).alias("base_ds"),
@@ -75,18 +79,16 @@ def projected_changes(forecasts: DataFrame, scores: DataFrame) -> DataFrame:
             F.max_by("yhat", future_month).alias("end_yhat"),
         )
         .dropna(subset=["base_ds", "end_ds"])
+        .withColumns({"change": change, "change_pct": F.try_divide(change, "base_yhat")})
     )
-    change = F.col("end_yhat") - F.col("base_yhat")
-    changes = ends.join(scores.select("zip", "zip_name"), "zip", "left").select(
-        "zip",
-        market_label(F.col("zip"), F.col("zip_name")).alias("market"),
-        "base_ds",
-        "end_ds",
-        "base_yhat",
-        "end_yhat",
-        change.alias("change"),
-        F.try_divide(change, "base_yhat").alias("change_pct"),
+
+
+def projected_changes(forecasts: DataFrame, scores: DataFrame) -> DataFrame:
+    """``forecast_changes``, labelled and ranked from the largest relative change."""
+    changes = forecast_changes(forecasts)
+    labelled = changes.join(scores.select("zip", "zip_name"), "zip", "left").select(
+        "zip", market_label(F.col("zip"), F.col("zip_name")).alias("market"), *changes.columns[1:]
     )
-    return rank_all(materialize(changes), [F.desc_nulls_last("change_pct"), "zip"]).withColumn(
+    return rank_all(materialize(labelled), [F.desc_nulls_last("change_pct"), "zip"]).withColumn(
         "position", F.col("position").cast("int")
     )

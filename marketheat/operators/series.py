@@ -107,10 +107,10 @@ def _with_change(compared: DataFrame) -> DataFrame:
     return compared.withColumns({"yoy_delta": delta, "yoy_pct": F.try_divide(delta, "prev_year")})
 
 
-def by_calendar_month(series: DataFrame, key: str = "zip") -> DataFrame:
+def by_calendar_month(series: DataFrame, *keys: str) -> DataFrame:
     """Tag observations with year and month, so that the years can be laid over each other."""
     return series.select(
-        key,
+        *keys,
         F.year("ds").alias("year"),
         F.month("ds").alias("month_num"),
         F.monthname("ds").alias("month_label"),

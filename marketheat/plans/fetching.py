@@ -1,21 +1,25 @@
 """Queries about keeping the sources and the results up to date."""
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketheat.functions.dates import date_literal
 from marketheat.jobs.daily import refresh
-from marketheat.jobs.fetch import sync_sources
+from marketheat.jobs.fetch import SCORED_FEEDS, sync_sources
+from marketheat.jobs.mine import fetch_and_mine
 from marketheat.operators import manifest
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.inputs import Inputs
+from marketheat.sources.layouts import PRICE
 from marketheat.sources.results import Results
 from marketheat.streaming.intake import follow_intake, rejected_files
 
-# A fixed clock makes the freshness query repeatable; pass the real time for a live view.
-FRESHNESS_CLOCK = datetime(2026, 6, 20, 6, tzinfo=UTC)
+# A fixed clock makes a query repeatable; pass the real time for a live view.
+FIXED_CLOCK = datetime(2026, 6, 20, 6, tzinfo=UTC)
 
 
 def fetch_state_read(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +50,37 @@ def fetch_totals(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.totals_by_feed(sync_sources(Inputs(spark, folder), Results.scratch(spark)))
 
 
-def data_freshness(spark: SparkSession, folder: str, now: datetime = FRESHNESS_CLOCK) -> DataFrame:
+def data_freshness(spark: SparkSession, folder: str, now: datetime = FIXED_CLOCK) -> DataFrame:
     """How stale each source is, beside the newest fetch and the month the data runs through."""
     data_through = Inputs(spark, folder).zips.newest_period
     return manifest.freshness(fetch_state_read(spark, folder), now, data_through)
 
 
+def mine_fetched_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, force: bool = False
+) -> DataFrame:
+    """The fetch-and-mine job: the scores of the three feeds, from the landed files themselves."""
+    results = Results.scratch(spark)
+    landed = fetch_and_mine(Inputs(spark, folder), results, settings, force)
+    newest = (
+        [feed.newest_period for feed in (landed.zips, landed.counties, landed.sales)]
+        if landed
+        else [None] * len(SCORED_FEEDS)
+    )
+    listed, sold = ["data_months", PRICE], ["data_periods", "median_sale_price"]
+    tables = [
+        (results.market_scores, ["zip", "zip_name", *listed]),
+        (results.county_scores, ["county_fips", "county_name", *listed]),
+        (results.sale_scores, ["zip", F.lit(None).cast("string"), *sold]),
+    ]
+    scores = (
+        table.read_or_empty().select(F.lit(feed), *columns, "heat_score", date_literal(month))
+        for feed, (table, columns), month in zip(SCORED_FEEDS, tables, newest)
+    )
+    names = ("feed", "code", "name", "periods", "price", "heat_score", "data_through")
+    return reduce(DataFrame.union, scores).toDF(*names)
+
+
 def daily_refresh(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS, force: bool = False
 ) -> DataFrame:

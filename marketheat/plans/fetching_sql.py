@@ -1,10 +1,12 @@
 """DuckDB statements of the fetch, freshness and daily refresh queries."""
 
+from marketheat.plans import feeds_sql, scores_sql
 from marketheat.plans import fragments_sql as sql
 from marketheat.plans.economy_sql import MACRO_SERIES, PRICE_INDEX
 from marketheat.plans.feeds_sql import HEADER_AUDIT
 from marketheat.plans.forecasts_sql import BASELINE_BACKTEST, FORECAST_MARKETS
 from marketheat.plans.scores_sql import COUNTY_SCORES, SALE_SCORES, ZIP_ROLLUP
+from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.fetch_state import VALIDATORS
 
 RECORDED_VERSIONS = f"""
@@ -104,3 +106,26 @@ FROM (SELECT *, CASE
               THEN 'ok'
           ELSE 'skipped' END AS status
       FROM stages)"""
+
+LANDED_FILE_SCORES = f"""
+WITH landed AS MATERIALIZED (
+    SELECT source_name, feed, outcome FROM ({MANIFEST_AFTER_SYNC}) JOIN source_probes
+    USING (source_name) WHERE outcome IN ('fetched', 'unchanged')),
+zips AS MATERIALIZED (FROM ({feeds_sql.ZIP_FILE_PANEL}) SEMI JOIN landed USING (source_name)),
+counties AS MATERIALIZED (
+    FROM ({feeds_sql.COUNTY_FILE_PANEL}) SEMI JOIN landed USING (source_name)),
+sales AS MATERIALIZED (FROM ({feeds_sql.SALE_FILE_PANEL}) SEMI JOIN landed USING (source_name))
+FROM (
+    SELECT 'zip_history' AS feed, zip AS code, zip_name AS name, data_months AS periods,
+           median_listing_price AS price, heat_score, (SELECT max(period) FROM zips) AS data_through
+    FROM ({sql.with_heat(scores_sql.zip_rollup_of("FROM zips"), LISTING_WEIGHTS)})
+    UNION ALL
+    SELECT 'county_history', county_fips, county_name, data_months, median_listing_price,
+           heat_score, (SELECT max(period) FROM counties)
+    FROM ({scores_sql.county_scores_of("FROM counties")})
+    UNION ALL
+    SELECT 'sale_tracker', zip, NULL, data_periods, median_sale_price, heat_score,
+           (SELECT max(period) FROM sales)
+    FROM ({scores_sql.sale_scores_of("FROM sales")}))
+WHERE EXISTS (FROM landed WHERE outcome = 'fetched'
+                            AND feed IN ('zip_history', 'county_history', 'sale_tracker'))"""

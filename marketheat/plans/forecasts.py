@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketheat.jobs import validate
 from marketheat.jobs.forecast import backtest_hottest, forecast_every_market, forecast_hottest
-from marketheat.operators import backtesting, forecasting, models, outlook
-from marketheat.operators.models import Model
+from marketheat.operators import backtesting, forecasting, outlook
+from marketheat.operators.models import BASELINES, Model
 from marketheat.operators.ranking import hottest_codes
 from marketheat.operators.scoring import score_listings
 from marketheat.operators.seasonal_trend import seasonal_trend_forecast
@@ -21,7 +22,6 @@ from marketheat.sources.layouts import PRICE
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
 
-BASELINES = {"flat": models.flat, "drift": models.drift}
 SUPPLY_AND_DEMAND = ("active_listing_count", "median_days_on_market", "pending_ratio")
 
 
@@ -124,7 +124,7 @@ def backtest_custom_models(
 ) -> DataFrame:
     """The caller's own models, backtested on every ZIP."""
     measured = backtesting.backtest(zip_prices(spark, folder), named_models)
-    return measured.drop("yhat_lower", "yhat_upper")
+    return measured.drop("months_ahead", "yhat_lower", "yhat_upper")
 
 
 def backtest_skipped(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,6 +136,22 @@ def backtest_skipped(spark: SparkSession, folder: str) -> DataFrame:
 
 def backtest_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast model against the flat and drift baselines, on every ZIP."""
-    contenders = BASELINES | {"trend": forecasting.trend_model()}
-    measured = backtesting.backtest(zip_prices(spark, folder), contenders)
-    return backtesting.compare_models(measured, list(contenders))
+    return validate.compare_with_baselines(Inputs(spark, folder).zips, Results.scratch(spark))
+
+
+def backtest_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of all ZIPs' held-out prices inside the 90% band, for each month ahead."""
+    return validate.validate_band(Inputs(spark, folder).zips, Results.scratch(spark))
+
+
+def backtest_rolling_origin(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve-month forecast from every past year of every ZIP, against what then happened."""
+    return validate.replay_forecasts(Inputs(spark, folder).zips, Results.scratch(spark))
+
+
+def forecast_tuning(
+    spark: SparkSession, folder: str, scales: Sequence[float] = validate.PRIOR_SCALES
+) -> DataFrame:
+    """Every ZIP's backtest under several settings of trend flexibility, and its best one."""
+    feed = Inputs(spark, folder).zips
+    return validate.tune_forecasts(feed, Results.scratch(spark), scales=scales)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.jobs import history
+from marketheat.jobs.validate import validate_heat
 from marketheat.operators import momentum, snapshots
 from marketheat.operators.heat import Scorer, Weights, heat_scores, standard_scores
 from marketheat.runtime import materialize
@@ -30,8 +31,7 @@ def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_retention(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
     """Which data months of the releases remain stored when only ``keep`` are retained."""
     releases, results = Inputs(spark, folder).releases, Results.scratch(spark)
-    history.apply_releases(releases, results)
-    history.trim_history(results.score_history, keep)
+    history.apply_releases(releases, results, replace(DEFAULTS, max_snapshots=keep))
     outcomes = snapshots.release_outcomes(releases.panel([]), DEFAULTS.lookback_months)
     return snapshots.retention_by_month(outcomes, results.score_history.read_or_empty())
 
@@ -73,8 +73,8 @@ def momentum_custom_scorer(
 
 def momentum_report(spark: SparkSession, folder: str) -> DataFrame:
     """The history job: the ten biggest gainers and losers, read from the stored history."""
-    results, settings = Results.scratch(spark), replace(DEFAULTS, max_snapshots=2)
-    history.apply_releases(Inputs(spark, folder).releases, results, settings)
+    results = Results.scratch(spark)
+    history.apply_releases(Inputs(spark, folder).releases, results)
     return history.report_momentum(results)
 
 
@@ -91,6 +91,13 @@ def momentum_history(spark: SparkSession, folder: str) -> DataFrame:
     return momentum.momentum_by_month(markets, DEFAULTS.listing_weights, DEFAULTS.max_snapshots)
 
 
+def heat_forward_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """For each past month: whether its hotter markets saw more price growth in the next year."""
+    feed, results = Inputs(spark, folder).zips, Results.scratch(spark)
+    history.backfill_history(feed, results)
+    return validate_heat(feed, results)
+
+
 def stream_release_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The score history and current scores, with the releases read as a stream."""
     refreshed = follow_releases(Inputs(spark, folder), Results.scratch(spark))

@@ -2,6 +2,7 @@
 
 from marketheat.plans import fragments_sql as sql
 from marketheat.plans.feeds_sql import RELEASE_PANEL, ZIP_PANEL
+from marketheat.plans.trends_sql import ZIP_PRICES
 from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.layouts import LISTING_MEASURES, ZIP_MEASURES
 
@@ -115,3 +116,20 @@ SELECT zip, period, {sql.each("avg({}) FILTER (is_latest) AS {}", ZIP_MEASURES)}
 FROM (SELECT *, published_at = max(published_at) OVER (PARTITION BY zip, period) AS is_latest
       FROM ({RELEASE_PANEL}) WHERE zip IS NOT NULL AND period IS NOT NULL)
 GROUP BY zip, period"""
+
+GROWTH_BY_HEAT_BAND = f"""
+WITH prices AS MATERIALIZED (FROM ({ZIP_PRICES}) WHERE y >= 10000),
+growths AS (
+    SELECT zip, base.ds AS data_through, later.y / base.y - 1 AS growth
+    FROM prices base JOIN prices later USING (zip) WHERE later.ds = base.ds + INTERVAL 1 YEAR),
+members AS (
+    SELECT *, median(growth) OVER (PARTITION BY data_through) AS overall,
+           5 * (row_number() OVER (PARTITION BY data_through
+                                   ORDER BY round(heat_score, 6) DESC, zip) - 1)
+               // count(*) OVER (PARTITION BY data_through) AS fifth
+    FROM ({BACKFILLED_HISTORY}) LEFT JOIN growths USING (zip, data_through)
+    WHERE heat_score IS NOT NULL)
+SELECT data_through, CAST(fifth AS INT) AS band, count(*) AS markets, avg(heat_score) AS avg_heat,
+       count(growth) AS measured, median(growth) AS median_growth,
+       median(growth) - any_value(overall) AS excess_growth
+FROM members GROUP BY data_through, fifth"""

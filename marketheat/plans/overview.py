@@ -1,33 +1,48 @@
 """Queries that draw on nearly everything: the market report and the lists to explore it by."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.functions.cleaning import state_of
+from marketheat.jobs.fetch import last_seen_versions
 from marketheat.jobs.forecast import backtest_hottest, forecast_hottest
 from marketheat.jobs.history import apply_releases
+from marketheat.jobs.ingest import ingest_price_index
 from marketheat.jobs.mine import mine_counties, publish_market_scores
 from marketheat.jobs.report import publish_report
-from marketheat.operators.indicators import HEADLINE_SERIES
 from marketheat.operators.profiles import choice_lists
 from marketheat.operators.ranking import hottest_codes
 from marketheat.operators.rollup import listing_rollup
 from marketheat.operators.scoring import score_listings
 from marketheat.operators.series import monthly_series, with_readiness
+from marketheat.plans.fetching import FIXED_CLOCK
 from marketheat.runtime import run_together
 from marketheat.settings import DEFAULTS
-from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import PRICE
 from marketheat.sources.macro import macro_series
-from marketheat.sources.price_index import metro_index
 from marketheat.sources.results import Results
 
 
 def market_report(spark: SparkSession, folder: str, results: Results | None = None) -> DataFrame:
     """The report job's headline figures, after storing every result that the report reads."""
-    inputs, results = Inputs(spark, folder), results or Results.scratch(spark)
-    feed = inputs.zips
+    results = results or Results.scratch(spark)
+    _store_reported_results(Inputs(spark, folder), results)
+    return publish_report(results)
+
+
+def report_contents(spark: SparkSession, folder: str, now: datetime = FIXED_CLOCK) -> DataFrame:
+    """That report's table of contents: each section's size and caption figures, and the time."""
+    results = Results.scratch(spark)
+    _store_reported_results(Inputs(spark, folder), results)
+    publish_report(results, now=now)
+    return results.report.section("contents")
+
+
+def _store_reported_results(inputs: Inputs, results: Results) -> None:
+    spark, feed = inputs.spark, inputs.zips
 
     def markets() -> None:
         publish_market_scores(feed, results)
@@ -35,21 +50,19 @@ def market_report(spark: SparkSession, folder: str, results: Results | None = No
             spark, lambda: forecast_hottest(feed, results), lambda: backtest_hottest(feed, results)
         )
 
-    def context() -> None:
-        headlines = inputs.read("macro_catalog").where(F.col("series_id").isin(*HEADLINE_SERIES))
-        macro = macro_series(inputs.read("macro_files"), headlines)
-        results.macro_series.overwrite(macro.withColumn("fetched_at", F.current_timestamp()))
-        results.price_index.overwrite(metro_index(inputs.read("hpi_metro_lines")))
-        results.fetch_state.overwrite(recorded_versions(inputs.read("fetch_states")))
+    def macro() -> None:
+        series = macro_series(inputs.read("macro_files"), inputs.read("macro_catalog"))
+        results.macro_series.overwrite(series.withColumn("fetched_at", F.current_timestamp()))
 
     run_together(
         spark,
         markets,
-        context,
+        macro,
+        lambda: ingest_price_index(inputs, results),
+        lambda: results.fetch_state.upsert(last_seen_versions(inputs, results)),
         lambda: mine_counties(inputs, results),
         lambda: apply_releases(inputs.releases, results),
     )
-    return publish_report(results)
 
 
 def distinct_domains(spark: SparkSession, folder: str) -> DataFrame:

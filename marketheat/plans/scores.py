@@ -13,6 +13,8 @@ from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.results import Results
 
+HOME_STATES = ("bo", "el")
+
 _SHORT_FEATURE_NAMES = {
     "median_listing_price_yy": "price",
     "median_days_on_market_yy": "days",
@@ -95,7 +97,7 @@ def top_markets(spark: SparkSession, folder: str, count: int = 25) -> DataFrame:
 
 
 def top_markets_in_states(
-    spark: SparkSession, folder: str, states: Sequence[str] = ("bo", "el"), count: int = 25
+    spark: SparkSession, folder: str, states: Sequence[str] = HOME_STATES, count: int = 25
 ) -> DataFrame:
     """The hottest markets within the chosen states, on the national scale."""
     leaders = hottest(views.in_states(scored_zips(spark, folder, "zip_name"), states), count)

@@ -11,21 +11,28 @@ def _last_three_months(panel: str, key: str) -> str:
                QUALIFY period >= max(period) OVER () - INTERVAL 2 MONTH AND {key} IS NOT NULL"""
 
 
-ZIP_ROLLUP = sql.rolled_up(_last_three_months(ZIP_PANEL, "zip"), "zip", "zip_name", ZIP_MEASURES)
-SCORED_ZIPS = sql.with_heat(ZIP_ROLLUP, LISTING_WEIGHTS)
-ZIP_HEAT_SCORES = f"SELECT zip, zip_name, heat_score FROM ({SCORED_ZIPS})"
+def zip_rollup_of(panel: str) -> str:
+    return sql.rolled_up(_last_three_months(panel, "zip"), "zip", "zip_name", ZIP_MEASURES)
 
-_RECENT_COUNTIES = _last_three_months(COUNTY_PANEL, "county_fips")
-COUNTY_SCORES = sql.with_heat(
-    sql.rolled_up(_RECENT_COUNTIES, "county_fips", "county_name", LISTING_MEASURES), LISTING_WEIGHTS
-)
 
-SALE_SCORES = sql.with_heat(
-    f"""SELECT zip, {sql.each("avg({}) AS {}", SALE_MEASURES)},
-               count(DISTINCT period) AS data_periods
-        FROM ({_last_three_months(SALE_PANEL, "zip")}) GROUP BY zip""",
-    SALE_WEIGHTS,
-)
+def county_scores_of(panel: str) -> str:
+    recent = _last_three_months(panel, "county_fips")
+    counties = sql.rolled_up(recent, "county_fips", "county_name", LISTING_MEASURES)
+    return sql.with_heat(counties, LISTING_WEIGHTS)
+
+
+def sale_scores_of(panel: str) -> str:
+    markets = f"""SELECT zip, {sql.each("avg({}) AS {}", SALE_MEASURES)},
+                         count(DISTINCT period) AS data_periods
+                  FROM ({_last_three_months(panel, "zip")}) GROUP BY zip"""
+    return sql.with_heat(markets, SALE_WEIGHTS)
+
+
+ZIP_ROLLUP = zip_rollup_of(ZIP_PANEL)
+SCORED_ZIPS = sql.with_heat(ZIP_ROLLUP, LISTING_WEIGHTS)
+ZIP_HEAT_SCORES = f"SELECT zip, zip_name, heat_score FROM ({SCORED_ZIPS})"
+COUNTY_SCORES = county_scores_of(COUNTY_PANEL)
+SALE_SCORES = sale_scores_of(SALE_PANEL)
 
 _FEATURE_ROWS = " UNION ALL ".join(
     f"""SELECT zip, '{name}' AS feature, CAST({weight} AS DOUBLE) AS weight, {name} AS value

@@ -77,7 +77,7 @@ def yoy_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_overlay(spark: SparkSession, folder: str) -> DataFrame:
     """Every ZIP's prices tagged with year and month, to lay the years over each other."""
-    return series.by_calendar_month(zip_prices(spark, folder))
+    return series.by_calendar_month(zip_prices(spark, folder), "zip")
 
 
 def county_price_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,14 @@ from marketheat.cli import main
 from marketheat.errors import MissingTableError, NoDataError, StageFailedError
 from marketheat.jobs import daily, forecast, ingest, mine, report
 from marketheat.operators.scoring import score_listings
-from marketheat.operators.tiers import assign_tiers
+from marketheat.operators.tiers import assign_tiers, without_tiers
 from marketheat.plans import economy_sql, forecasts, history_sql, overview, scores_sql, tiering
 from marketheat.sources import layouts
 from tests.support import assert_same_table, by_key, run_sql, tuples, write_inputs
 
+PROBE = dict(probed_at=datetime(2026, 6, 20, tzinfo=UTC), probe_ok=True, has_local=True)
+ALWAYS_PUBLISHED = {"headline", "contents", "top_markets", "tier_heat", "market_table_export"}
+
 
 def copy_of(source: str, target: Path, *names: str) -> str:
     target.mkdir()
@@ -31,10 +34,9 @@ def zips_only(spark, tiny_folder, tmp_path) -> Inputs:
 
 def with_one_source(inputs: Inputs, layout: layouts.FeedLayout) -> Inputs:
     source = dict(source_name="only", feed=layout.name)
-    probe = dict(probed_at=datetime(2026, 6, 20, tzinfo=UTC), probe_ok=True, has_local=True)
     write_inputs(
         Path(inputs.folder),
-        source_probes=[source | probe | {"etag": "v1"}],
+        source_probes=[source | PROBE | {"etag": "v1"}],
         source_files=[source | {"file_text": layout.separator.join(layout.required)}],
     )
     return inputs
@@ -49,6 +51,11 @@ def stages_with(status: str, results) -> set[str]:
     return {stage for stage in statuses if statuses[stage] == status}
 
 
+def published(results) -> set[str]:
+    folders = Path(results.folder).glob("report*/section=*")
+    return {folder.name.removeprefix("section=") for folder in folders}
+
+
 def test_options_reach_the_jobs_and_a_rerun_adds_no_history(zips_only, results, tmp_path, capsys):
     assert run("mine", zips_only, results) == 0
     assert not results.county_scores.exists()
@@ -80,6 +87,10 @@ def test_options_reach_the_jobs_and_a_rerun_adds_no_history(zips_only, results,
         ("releases --keep 2", "score_history"),
         ("backfill --keep 2", "score_history"),
         ("forecast --every-market", "forecasts"),
+        ("compare-models", "model_comparison"),
+        ("band-coverage", "band_coverage"),
+        ("replay --periods 24", "rolling_backtest"),
+        ("tune --scales 0.1 1", "forecast_tuning"),
         ("stream-releases", "current_scores"),
         ("stream-panel --files-per-batch 1", "merged_panel"),
         ("stream-intake", "intake_totals"),
@@ -124,10 +135,11 @@ def test_a_day_without_macro_data_keeps_the_old_table(spark, tiny_folder, empty_
 
 def test_the_report_publishes_every_section(spark, sample_folder, results):
     overview.market_report(spark, sample_folder, results)
+    macro = results.macro_series.read().drop("fetched_at")
+    assert_same_table(macro, run_sql(economy_sql.MACRO_SERIES, sample_folder))
+    assert_same_table(results.price_index.read(), run_sql(economy_sql.PRICE_INDEX, sample_folder))
 
-    def section(name: str):
-        return results.report_section(name).read()
-
+    section = results.report.section
     for name, statement in {
         "top_markets": scores_sql.TOP_MARKETS,
         "macro_headlines": economy_sql.HEADLINE_READINGS,
@@ -148,13 +160,59 @@ def test_the_report_makes_do_with_scores_and_forecasts(zips_only, results):
     forecast.forecast_hottest(zips_only.zips, results)
     headline = report.publish_report(results).first()
     assert (headline.data_through, headline.last_fetched_at) == (date(2026, 5, 1), None)
-    assert {path.name for path in Path(results.folder, "report").iterdir()} == {
-        "headline",
-        "top_markets",
-        "tier_heat",
-        "market_table_export",
-        "forecast_comparison",
-    }
+    assert published(results) == {*ALWAYS_PUBLISHED, "forecast_comparison"}
+
+    # Without its success mark a table counts as absent.
+    Path(results.forecasts.path, "_SUCCESS").unlink()
+    report.publish_report(results)
+    assert published(results) == ALWAYS_PUBLISHED
+    assert tuples(results.report.section("contents"), "position") == [(2,), (4,), (9,)]
+    with pytest.raises(MissingTableError):
+        results.report.section("forecast_comparison")
+
+
+def test_the_contents_give_each_sections_size_and_caption(spark, sample_folder):
+    rows = {row.section: row for row in overview.report_contents(spark, sample_folder).collect()}
+    assert sorted(row.position for row in rows.values()) == list(range(1, 10))
+    assert {row.generated_at.astimezone(UTC) for row in rows.values()} == {overview.FIXED_CLOCK}
+    assert rows["top_counties"][1:7] == (8, 15, None, None, None, None)
+    months = run_sql(history_sql.LATEST_MOMENTUM, sample_folder).to_pylist()[0]
+    assert rows["biggest_movers"][2:5] == (30, months["prev_date"], months["latest_date"])
+    quarter = run_sql(economy_sql.FASTEST_METROS, sample_folder)["period"][0].as_py()
+    assert rows["metro_movers"][3:5] == (None, quarter)
+    median = forecasts.backtest_headline(spark, sample_folder).first().median_mape_pct
+    assert rows["backtest_accuracy"][5:7] == (6, pytest.approx(median))
+
+
+@pytest.mark.parametrize("command", ["mine-fetched", "daily --landed"])
+def test_a_fetched_month_is_scored_together_with_the_unchanged_regions(
+    spark, tmp_path, results, command
+):
+    def day(**months_by_region: int) -> list[tuple]:
+        layout, probes, files = layouts.ZIP_HISTORY, [], []
+        for region, last in months_by_region.items():
+            source = dict(source_name=region, feed=layout.name)
+            lines = [f"{region},town,20260{at},{','.join('1' * 9)}" for at in range(1, last + 1)]
+            files.append(source | {"file_text": "\n".join([",".join(layout.required), *lines])})
+            probes.append(source | PROBE | {"etag": str(last)})
+        states = [dict(state_id=0, file_text='{"south": {"etag": "4"}}')]
+        write_inputs(tmp_path, source_probes=probes, source_files=files, fetch_states=states)
+        job, *options = command.split()
+        assert run(job, Inputs(spark, tmp_path), results, *options) == 0
+        return tuples(results.score_history.read(), "data_through", "zip")
+
+    april, may = ([(date(2026, at, 1), code) for code in ("north", "south")] for at in (4, 5))
+    assert day(north=4, south=4) == april
+    assert day(north=5, south=4) == april + may
+    assert tuples(results.run_metadata.read(), "data_through") == [(date(2026, 5, 1),)]
+
+
+def test_a_long_list_of_hot_markets_is_joined_instead_of_collected(zips_only, results, monkeypatch):
+    results.market_scores.overwrite(without_tiers(score_listings(zips_only.zips)))
+    settings = Settings(forecast_top=7)
+    filtered = forecast.forecast_hottest(zips_only.zips, results, settings).toArrow()
+    monkeypatch.setattr(forecast, "_MOST_MARKETS_IN_A_FILTER", 6)
+    assert_same_table(forecast.forecast_hottest(zips_only.zips, results, settings), filtered)
 
 
 def test_a_failed_day_is_finished_by_the_next_run(zips_only, results, monkeypatch):

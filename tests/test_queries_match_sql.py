@@ -10,6 +10,8 @@ from marketheat.plans import (
     comparisons_sql,
     economy,
     economy_sql,
+    exploring,
+    exploring_sql,
     feeds,
     feeds_sql,
     fetching,
@@ -43,6 +45,7 @@ STATED_IN_SQL = {
     fetching.source_sync_forced: fetching_sql.MANIFEST_AFTER_FORCED_SYNC,
     fetching.fetch_totals: fetching_sql.FETCH_TOTALS,
     fetching.data_freshness: fetching_sql.FRESHNESS,
+    fetching.mine_fetched_files: fetching_sql.LANDED_FILE_SCORES,
     fetching.daily_refresh: fetching_sql.DAILY_SUMMARY,
     fetching.stream_file_intake: fetching_sql.INTAKE_TOTALS,
     fetching.stream_rejected_files: fetching_sql.REJECTED_FILES,
@@ -67,6 +70,7 @@ STATED_IN_SQL = {
     history.momentum_report: history_sql.GAINERS_AND_LOSERS,
     history.biggest_movers: history_sql.BIGGEST_MOVERS,
     history.momentum_history: history_sql.MOMENTUM_BY_MONTH,
+    history.heat_forward_growth: history_sql.GROWTH_BY_HEAT_BAND,
     history.stream_release_refresh: history_sql.HISTORY_WITH_CURRENT,
     history.stream_panel_upsert: history_sql.MERGED_PANEL,
     trends.price_series: trends_sql.PRICE_SERIES,
@@ -99,6 +103,7 @@ STATED_IN_SQL = {
     comparisons.market_demographics: comparisons_sql.MARKET_DEMOGRAPHICS,
     overview.market_report: overview_sql.REPORT_HEADLINE,
     overview.distinct_domains: overview_sql.CHOICE_LISTS,
+    exploring.seasonal_patterns: exploring_sql.SEASONAL_PATTERNS,
 }
 
 FOLDERS = ("sample_folder", "roughened_folder", "empty_folder")
