@@ -2,13 +2,22 @@
 
 After Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, *Connected Components in MapReduce and
 Beyond* (2014). A step is a partial aggregate and a join, so no node's neighbours meet in one task.
+Before each step, every task contracts the edges that it happens to hold, which saves most steps.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.frames import end_phase
-from marketheat.runtime import broadcast_if_small
+from marketheat.runtime import broadcast_if_small, materialize
+
+_EDGES_PER_TASK = 500_000
+_BATCHES_PER_LOT = 100
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -18,10 +27,25 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = end_phase(edges.where(F.col("node") > F.col("root")).distinct())
-    while not _are_stars(edges):
+    edges = edges.where(F.col("node") > F.col("root"))
+    while True:
+        edges = materialize(end_phase(edges, _EDGES_PER_TASK).mapInArrow(_contract, edges.schema))
+        if _are_stars(edges):
+            return edges
         edges = _small_star(_large_star(edges))
-    return edges
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each bounded lot of edges by stars that connect the same nodes."""
+    for lot in batched(batches, _BATCHES_PER_LOT):
+        nodes, ends = np.unique(np.array(pa.concat_batches(lot).columns), return_inverse=True)
+        roots = np.arange(len(nodes))
+        while (roots[ends[0]] != roots[ends[1]]).any():
+            np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        is_leaf = nodes[roots] != nodes
+        yield pa.record_batch({"node": nodes[is_leaf], "root": nodes[roots[is_leaf]]})
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -30,7 +54,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node with a smaller neighbour has no other neighbour."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n"))
+    neighbours = _both_ways(edges).groupBy("node")
+    nodes = neighbours.agg(F.min("root").alias("least"), F.count("*").alias("n"))
     return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).count() == 0
 
 
@@ -48,4 +73,4 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     moved = edges.join(_smallest_below(edges), "node")
-    return end_phase(moved.select(node.alias("node"), F.col("least").alias("root")).distinct())
+    return moved.select(node.alias("node"), F.col("least").alias("root")).distinct()

@@ -20,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.arrays import row_sums, scramble, to_lists
-from marketheat.llm.columns import text_variant, working_name
+from marketheat.llm.columns import text_variant
 from marketheat.llm.components import smallest_reachable
-from marketheat.llm.frames import end_phase, identified_texts, with_text_results
+from marketheat.llm.frames import end_phase, identified_texts, releasing_shuffles, with_text_results
 from marketheat.llm.minhash import BlockJoin, Resemblance
 from marketheat.runtime import broadcast_if_small, materialize
 
 # One side of a tile holds about this many shingles, where every node counts for some more.
 _BLOCK_SHINGLES, _NODE_SHINGLES = 1_000_000, 1_000
+_NODES_PER_TASK = 5_000
 _SET_DIGEST = ["digest_a", "digest_b"]
 
 
@@ -41,7 +42,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     """
     sketches = materialize(_sketches(docs, resemblance))
     roots = _roots(docs, sketches, resemblance).withColumnRenamed("node", "doc_id")
-    return sketches.select("doc_id", "n_shingles").join(roots, "doc_id", "left").select(
+    return sketches.join(roots, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
@@ -65,10 +66,10 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 
     def sketch(texts: pa.Array) -> Iterable:
         shingles, offsets = resemblance.shingle_sets(texts)
-        digests = (row_sums(part, offsets).view(np.int64) for part in (shingles, scramble(shingles)))
+        digests = np.array([row_sums(part, offsets) for part in (shingles, scramble(shingles))])
         signatures = resemblance.signatures(shingles, offsets).ravel()
         starts = np.arange(len(offsets)) * resemblance.coordinates
-        return np.diff(offsets), *digests, to_lists(signatures, starts)
+        return np.diff(offsets), *digests.view(np.int64), to_lists(signatures, starts)
 
     rows = docs.select(F.col("doc_id").cast("long"), text_variant().alias("variant"), "text")
     schema = "n_shingles long, digest_a long, digest_b long, signature array<long>"
@@ -81,17 +82,18 @@ def _roots(docs: DataFrame, sketches: DataFrame, resemblance: Resemblance) -> Da
     sketches = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     copied_sets = (
         sketches.groupBy(_SET_DIGEST)
-        .agg(F.min("row").alias("first_row"), F.min("doc_id").alias("root"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(F.min("row"), F.min("doc_id"), F.count("*"))
+        .toDF(*_SET_DIGEST, "first_row", "root", "copies")
+        .where(F.col("copies") > 1)
     )
     marked = sketches.join(broadcast_if_small(copied_sets), _SET_DIGEST, "left")
     copies = marked.where(F.col("root").isNotNull()).select("doc_id", "root")
     nodes = marked.where(F.col("row") == F.coalesce("first_row", "row")).select(
         F.col("row").alias("node"), "doc_id", "variant", "n_shingles", "signature"
     )
-    prefixes = end_phase(_prefixes(nodes, resemblance.least_collisions))
-    candidates = end_phase(_with_hubs(prefixes).join(nodes, "node"))
-    sets = end_phase(_full_sets(docs, candidates, resemblance))
+    prefixes = end_phase(_prefixes(nodes, resemblance.least_collisions), _NODES_PER_TASK)
+    candidates = end_phase(_with_hubs(prefixes).join(nodes, "node"), _NODES_PER_TASK)
+    sets = end_phase(_full_sets(docs, candidates, resemblance), _NODES_PER_TASK)
 
     to_hubs = end_phase(_compare(_hub_contests(candidates), sets, resemblance))
     remaining = _compare(_remaining_contests(candidates, to_hubs), sets, resemblance)
@@ -105,7 +107,7 @@ def _prefixes(nodes: DataFrame, least_collisions: int) -> DataFrame:
     Keys that no other node has come first in the order of rarity and need no posting.
     """
     postings = nodes.select("node", F.explode("signature").alias("key"))
-    shared = end_phase(postings.groupBy("key").count().where(F.col("count") > 1))
+    shared = releasing_shuffles(postings.groupBy("key").count().where(F.col("count") > 1))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "key"))).key
     spare = F.size("keys") - least_collisions
     return (
@@ -166,7 +168,8 @@ def _remaining_contests(candidates: DataFrame, to_hubs: DataFrame) -> DataFrame:
         "n_shingles",
         "prefix",
     )
-    postings = materialize(placed).withColumn("key", F.explode("prefix")).drop("prefix")
+    placed = end_phase(placed, _NODES_PER_TASK)
+    postings = placed.withColumn("key", F.explode("prefix")).drop("prefix")
     camps = postings.groupBy("key", "camp").count()
     camp, rival = F.col("camp"), F.col("rival")
     among_strays = (camp == rival) & (camp % 2 == 1) & (F.col("count") > 1)
@@ -194,16 +197,16 @@ def _compare(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         columns = {"left_id": doc_ids[left], "right_id": doc_ids[right], "right_node": nodes[right]}
         return pa.table(columns)
 
-    members = materialize(members)
+    members = end_phase(members)
     side, blocks, load = F.col("side"), F.col("blocks"), F.col("n_shingles") + _NODE_SHINGLES
     per_side = (F.ceil(F.sum(F.when(side == n, load)) / _BLOCK_SHINGLES) for n in (0, 1))
     sizes = members.groupBy("contest").agg(F.array(*per_side).alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), blocks[side]), F.col("other")
-    tile = F.when(side == 0, F.xxhash64("contest", own, other))
+    tile = F.xxhash64("contest", F.array(own, other)[side], F.array(other, own)[side])
     tiles = (
         members.join(broadcast_if_small(sizes), "contest")
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks[1 - side] - 1)))
-        .select(tile.otherwise(F.xxhash64("contest", other, own)).alias("tile"), side, "family", "node")
+        .select(tile.alias("tile"), side, "family", "node")
     )
     grouped = tiles.join(sets, "node").groupBy("tile")
     return grouped.applyInArrow(link, "left_id long, right_id long, right_node long")
