@@ -15,14 +15,16 @@ from marketheat.llm.columns import let
 _WORD = r"[^\s぀-鿿]+|[぀-鿿]"
 
 
-def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2) -> DataFrame:
-    """Add the ``anchors`` of each whole text and their written form, the ``fingerprint``.
+def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2, prefix: str = "") -> DataFrame:
+    """Add the ``anchors`` of each whole ``text`` and their written form, the ``fingerprint``.
+
+    All three names start with ``prefix``, so that a row can hold several texts to compare.
 
     Equal texts have equal fingerprints, and a null or empty text has the empty one. Rows are
     independent of each other and of their ids, so repeated rows stay and no rows give no rows.
     """
-    anchored = docs.drop("anchors").withColumn("anchors", anchors(F.col("text"), k, s))
-    return anchored.withColumn("fingerprint", fingerprint(F.col("anchors")))
+    anchored = docs.withColumn(f"{prefix}anchors", anchors(F.col(f"{prefix}text"), k, s))
+    return anchored.withColumn(f"{prefix}fingerprint", fingerprint(F.col(f"{prefix}anchors")))
 
 
 def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
