@@ -4,37 +4,58 @@ Rows of unequal length are held as one flat array and ``offsets``, where row ``i
 ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
+# The base of the polynomial hashes. Being odd, it has an inverse modulo 2**64.
+HASH_BASE = 0xD1342543DE82EF95
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 step: a one-to-one map of 64-bit integers that spreads every bit."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    values = values.astype(np.uint64)
+    values += np.uint64(0x9E3779B97F4A7C15)
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(multiplier)
+    values ^= values >> 31
+    return values
 
 
-def hash_rows(rows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of a matrix of integers."""
-    hashes = np.zeros(len(rows), dtype=np.uint64)
-    for column in rows.T:
-        hashes = scramble(hashes ^ column.astype(np.uint64))
-    return hashes
+def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each row, given as columns of unsigned integers."""
+    hashes = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        hashes *= np.uint64(HASH_BASE)
+        hashes += column
+    return scramble(hashes)
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The order that sorts unsigned 64-bit hashes.
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts unsigned 64-bit hashes by all but their lowest bits.
 
     NumPy sorts values several times faster than it finds their order, so each position rides in
-    the low bits of its hash. A second pass over the nearly sorted result settles those bits.
+    those bits.
     """
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    tagged = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    tagged = hashes & ~low
+    tagged |= np.arange(len(hashes), dtype=np.uint64)
     tagged.sort()
-    order = (tagged & low).view(np.int64)
-    return order[np.argsort(hashes[order], kind="stable")]
+    tagged &= low
+    return tagged.view(np.int64)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The exact order, for which the rough one leaves next to nothing to do."""
+    order = rough_order(hashes)
+    return order.take(np.argsort(hashes.take(order), kind="stable"))
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers that are not negative, in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)), copy=False)
 
 
 def run_offsets(values: np.ndarray) -> np.ndarray:

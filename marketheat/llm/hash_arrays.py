@@ -5,55 +5,70 @@ hashes' leading bits starts, so those bits are not stored, and keeps each distin
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from marketheat.llm.arrays import hash_order, hash_rows, run_offsets, to_lists
+from marketheat.llm.arrays import (
+    hash_rows,
+    narrowed,
+    offsets_of,
+    rough_order,
+    run_offsets,
+    to_lists,
+)
 from marketheat.sources.landing import open_folder
 
-_KEYS_PER_BUCKET = 16
+_KEYS_PER_BUCKET = 12
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table in a shared ``folder`` whose rows have ``width`` integers.
+    """A table of ``2 ** shard_bits`` files in a shared ``folder``; a row has ``width`` integers.
 
     ``key_bits`` of a hash are compared besides those that choose its shard and bucket. With 32,
-    about one absent hash in 300 million is taken for a present one; with 64, none is.
+    about one absent hash in 500 million is taken for a present one; with 64, none is.
     """
 
     folder: str
-    shards: int
+    shard_bits: int
     width: int
     key_bits: int = 64
 
+    @property
+    def shards(self) -> int:
+        return 2**self.shard_bits
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+        return (hashes >> (64 - self.shard_bits)).view(np.int64)
 
-    def write(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
+    def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
         """Store one shard's ascending hashes and their rows; doing it again changes nothing."""
-        bucket_bits = max(1, (len(hashes) // _KEYS_PER_BUCKET).bit_length())
+        bucket_bits = (len(hashes) // _KEYS_PER_BUCKET).bit_length()
         buckets, keys = self._split(hashes, bucket_bits)
-        coded = pa.array(hash_rows(rows)).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        distinct = np.zeros((len(coded.dictionary), self.width), dtype=np.int64)
-        distinct[codes] = rows
+        # A last entry of zeros stands for every absent hash.
+        keys, *columns = (np.pad(column, (0, 1)) for column in (keys, *map(narrowed, columns)))
+        coded = pa.array(hash_rows(columns)).dictionary_encode()
+        examples = np.zeros(len(coded.dictionary), dtype=np.int64)
+        examples[coded.indices.to_numpy()] = np.arange(len(keys))
         arrays = {
-            "starts": _narrowed(np.searchsorted(buckets, np.arange(2**bucket_bits + 1))),
+            "starts": narrowed(offsets_of(np.bincount(buckets, minlength=2**bucket_bits))),
             "keys": keys,
-            "codes": _narrowed(codes),
-            "rows": _narrowed(distinct.ravel()),
+            "codes": narrowed(coded.indices.to_numpy()),
+            "rows": np.stack([column[examples] for column in columns], axis=1).ravel(),
         }
         batch = pa.record_batch({name: to_lists(x, [0, len(x)]) for name, x in arrays.items()})
         files, root = open_folder(self.folder)
         files.create_dir(root)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
-        with files.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, batch.schema) as out:
-            out.write(batch)
+        with files.open_output_stream(unfinished) as sink:
+            with pa.ipc.new_file(sink, batch.schema) as writer:
+                writer.write(batch)
         files.move(unfinished, f"{root}/{shard}.arrow")
 
     def read_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +76,8 @@ class HashArrays:
         files, root = open_folder(self.folder)
         with files.open_input_file(f"{root}/{shard}.arrow") as source:
             _, _, codes, rows = _arrays(source)
-        return rows.reshape(-1, self.width), np.bincount(codes)
+        rows = rows.reshape(-1, self.width)
+        return rows, np.bincount(codes[:-1], minlength=len(rows))
 
     def distribute(self, spark: SparkSession) -> None:
         """Let workers map the table: a shared mount as it is, any other store through a copy."""
@@ -69,47 +85,46 @@ class HashArrays:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
     def lookup(self, hashes: np.ndarray, mapped: dict) -> np.ndarray:
-        """The row of each hash, all zeros if it is absent. ``mapped`` keeps the shards open."""
-        found = np.zeros((len(hashes), self.width), dtype=np.int64)
-        order = hash_order(hashes)
-        order = order[np.argsort(self.shard_of(hashes[order]), kind="stable")]
-        shards = self.shard_of(hashes[order])
-        edges = run_offsets(shards)
-        for shard, places in zip(shards[edges[:-1]].tolist(), np.split(order, edges[1:-1])):
-            if (self.folder, shard) not in mapped:
-                mapped[self.folder, shard] = _arrays(pa.memory_map(self._local_path(shard)))
-            starts, keys, codes, rows = mapped[self.folder, shard]
-            buckets, wanted = self._split(hashes[places], (len(starts) - 1).bit_length() - 1)
-            hit, at = _search(keys, wanted, starts[buckets], starts[buckets + 1])
-            found[places[hit]] = rows.reshape(-1, self.width)[codes[at]]
-        return found
+        """The row of each hash, all zeros if it is absent. ``mapped`` keeps the shards open.
+
+        The hashes are sought in order, so that each shard is read once, from front to back.
+        """
+        order = rough_order(hashes)
+        hashes = hashes.take(order)
+        shards = self.shard_of(hashes)
+        found = [np.zeros((0, self.width), dtype=np.uint8)]
+        for start, end in pairwise(run_offsets(shards)):
+            path = self._local_path(shards[start])
+            if path not in mapped:
+                with pa.memory_map(path) as source:
+                    mapped[path] = _arrays(source)
+            found.append(self._find(hashes[start:end], *mapped[path]))
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return np.concatenate(found).take(places, axis=0)
+
+    def _find(self, hashes: np.ndarray, *shard: np.ndarray) -> np.ndarray:
+        """A binary search of every hash's bucket at once."""
+        starts, keys, codes, rows = shard
+        buckets, wanted = self._split(hashes, (len(starts) - 1).bit_length() - 1)
+        at, last = starts.take(buckets).astype(np.int64), starts[1:].take(buckets) - np.int64(1)
+        is_filled = at <= last
+        for bit in reversed(range(int((last - at).max()).bit_length())):
+            ahead = np.minimum(at + (1 << bit), last)
+            at += (ahead - at) * (keys.take(ahead) <= wanted)
+        at[(keys.take(at) != wanted) | ~is_filled] = -1
+        return rows.reshape(-1, self.width).take(codes.take(at), axis=0)
 
     def _split(self, hashes: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        keys = (hashes << bucket_bits >> (64 - self.key_bits)).astype(f"uint{self.key_bits}")
-        return (hashes >> (64 - bucket_bits)).view(np.int64), keys
+        buckets = hashes << self.shard_bits >> (64 - bucket_bits)
+        keys = hashes << (self.shard_bits + bucket_bits) >> (64 - self.key_bits)
+        return buckets.view(np.int64), keys.astype(f"uint{self.key_bits}")
 
     def _local_path(self, shard: int) -> str:
         if self.folder.startswith("file:"):
-            return f"{open_folder(self.folder)[1]}/{shard}.arrow"
+            return f"{self.folder.removeprefix('file:')}/{shard}.arrow"
         return f"{SparkFiles.get(self.folder.rpartition('/')[2])}/{shard}.arrow"
 
 
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max(initial=0)))
-
-
 def _arrays(source: pa.NativeFile) -> list[np.ndarray]:
     return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0)]
-
-
-def _search(
-    keys: np.ndarray, wanted: np.ndarray, low: np.ndarray, end: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Binary search of many short ranges at once: which keys were found, and where."""
-    filled = np.flatnonzero(end > low)
-    at, last, wanted = low[filled].astype(np.int64), end[filled].astype(np.int64) - 1, wanted[filled]
-    for bit in reversed(range(int((last - at).max(initial=0)).bit_length())):
-        ahead = np.minimum(at + (1 << bit), last)
-        at = np.where(keys[ahead] <= wanted, ahead, at)
-    hit = keys[at] == wanted
-    return filled[hit], at[hit]

@@ -5,24 +5,31 @@ After Chen and Goodman, *An Empirical Study of Smoothing Techniques for Language
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat import paths
 from marketheat.llm.arrays import hash_rows, offsets_of, row_sums
 from marketheat.llm.frames import with_text_results
-from marketheat.llm.ngram_counts import NgramCounts, count_ngrams, look_up_words, padded_tokens
-from marketheat.llm.words import split_words
+from marketheat.llm.ngram_counts import (
+    FIRST_WORD,
+    NgramCounts,
+    count_ngrams,
+    look_up_words,
+    padded_tokens,
+)
+from marketheat.llm.words import Words, split_words
 from marketheat.runtime import scratch_folder
 
 # The discounts for counts of 1, 2 and more, where the data is too thin to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What the unigram baseline adds to every count.
 _BASELINE_SMOOTHING = 0.1
+_CHUNK_BYTES = 4 * 2**20
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
 
 
@@ -39,7 +46,7 @@ class Tally:
         n = self.frequencies
         if all(n[:4]):
             ratio = n[0] / (n[0] + 2 * n[1])
-            estimated = [count - (count + 1) * ratio * n[count] / n[count - 1] for count in (1, 2, 3)]
+            estimated = [k - (k + 1) * ratio * n[k] / n[k - 1] for k in (1, 2, 3)]
             if min(estimated) > 0:
                 return np.array([0.0, *estimated])
         return np.array([0.0, *_FALLBACK_DISCOUNTS])
@@ -64,7 +71,9 @@ class LanguageModel:
         return sum(self.words.frequencies) + (self.documents > 0)
 
 
-def train_language_model(docs: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, order: int = 3, folder: str | None = None
+) -> LanguageModel:
     """Learn from every n-gram of every text; nothing is pruned.
 
     The tokens of a text are its words, with A-Z in lower case, and then one end; a null or empty
@@ -88,8 +97,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as its end. Nothing is shuffled: ids play no part, equal texts
     score alike, repeated rows stay and no rows give no rows.
     """
-    mapped = {}
-    return with_text_results(docs, _SCORES, lambda texts: _scores(texts, model, mapped))
+    score = partial(_scores, model=model, mapped={})
+    return with_text_results(docs, _SCORES, score, chunk_bytes=_CHUNK_BYTES)
 
 
 def _scores(texts: pa.Array, model: LanguageModel, mapped: dict) -> tuple[np.ndarray, ...]:
@@ -103,27 +112,38 @@ def _scores(texts: pa.Array, model: LanguageModel, mapped: dict) -> tuple[np.nda
         return np.log10((count + _BASELINE_SMOOTHING) / total)
 
     base_score = row_sums(baseline(seen)[words.codes], words.offsets) + baseline(model.documents)
-    tokens, places = padded_tokens(words, ids, len(model.orders))
-    score = row_sums(np.log10(_probabilities(tokens, places, model, mapped)), offsets_of(n_tokens))
+    score = row_sums(np.log10(_probabilities(words, ids, model, mapped)), offsets_of(n_tokens))
     return n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)
 
 
-def _probabilities(
-    tokens: np.ndarray, places: np.ndarray, model: LanguageModel, mapped: dict
-) -> np.ndarray:
-    """The probability of the token at each place, interpolated upward from the uniform one."""
-    probability = np.full(len(places), 1 / (model.distinct_tokens + 1))
+def _probabilities(words: Words, ids: np.ndarray, model: LanguageModel, mapped: dict) -> np.ndarray:
+    """The probability of each token, interpolated upward from the uniform one."""
+    unigrams, *longer = model.counts.grams
+    # Single tokens are worked out once for each spelling, after the marks, which are their own ids.
+    distinct = np.concatenate([np.arange(FIRST_WORD, dtype=ids.dtype), ids])
+    spelled, places = padded_tokens(words, np.arange(FIRST_WORD, len(distinct)), len(model.orders))
     once, twice, *more = model.orders[0].frequencies
+    found = unigrams.lookup(hash_rows([distinct]), mapped)
     context = np.array([[model.orders[0].total, once, twice, sum(more)]])
-    for n, (table, tally) in enumerate(zip(model.counts.grams, model.orders), start=1):
-        found = table.lookup(hash_rows(sliding_window_view(tokens, n)), mapped)
-        count, total, discounts = found[places - n + 1, 0], context[:, 0], tally.discounts
-        set_aside = sum(context[:, size] * discounts[size] for size in (1, 2, 3))
-        mass = count - discounts[np.minimum(count, 3)] + set_aside * probability
-        probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
+    alone = _interpolate(found[:, 0], context, model.orders[0], 1 / (model.distinct_tokens + 1))
+
+    tokens, probability, found = (rows.take(spelled, axis=0) for rows in (distinct, alone, found))
+    for n, (table, tally) in enumerate(zip(longer, model.orders[1:]), start=2):
         # The n-gram that ends just before a token is its context at the next order.
-        context = found.take(places - n, axis=0)[:, 1:]
-    return probability
+        context, starts = found[:-1, 1:], len(found) - 1
+        found = table.lookup(hash_rows([tokens[at : at + starts] for at in range(n)]), mapped)
+        probability = _interpolate(found[:, 0], context, tally, probability[1:])
+    return probability.take(places - len(longer))
+
+
+def _interpolate(
+    count: np.ndarray, context: np.ndarray, tally: Tally, lower: np.ndarray | float
+) -> np.ndarray:
+    """The discounted count, plus the context's discounts shared out by the lower order."""
+    total, discounts = context[:, 0], tally.discounts
+    # An unseen context leaves everything to the lower order.
+    set_aside = sum((context[:, size] * discounts[size] for size in (1, 2, 3)), total == 0)
+    return (count - discounts.take(count, mode="clip") + set_aside * lower) / np.maximum(total, 1)
 
 
 def _tallies(spark: SparkSession, counts: NgramCounts) -> list[Tally]:

@@ -5,34 +5,41 @@ shard of their whole n-gram's hash. No word or context, however frequent, can cr
 rows for one shard travel as one compressed block, since a Spark row each would outweigh the text.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.llm.arrays import hash_order, hash_rows, offsets_of, ranges, run_offsets
+from marketheat.llm.arrays import (
+    hash_order,
+    hash_rows,
+    narrowed,
+    offsets_of,
+    ranges,
+    rough_order,
+    run_offsets,
+)
 from marketheat.llm.frames import releasing_shuffles, text_chunks
 from marketheat.llm.hash_arrays import HashArrays
 from marketheat.llm.words import Words, hash_strings, split_words
 from marketheat.runtime import materialize, only_value
 
-UNKNOWN, BEGIN, END, _FIRST_WORD = range(4)
+UNKNOWN, BEGIN, END, FIRST_WORD = range(4)
 _BLOCKS = "shard long, block binary"
-_TEXT_BYTES_PER_SHARD = 8 * 2**20
+_TEXT_BYTES_PER_SHARD = 16 * 2**20
 _CHUNK_BYTES = 6 * 2**20
 # A task adds up the blocks it has read whenever they reach this many rows.
-_ROWS_BEFORE_MERGING = 2_000_000
+_ROWS_BEFORE_MERGING = 3_000_000
 
-Rows = np.ndarray
+# Rows as columns of unsigned integers: first those of the key, then those that are added up.
+Columns = list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,10 +60,10 @@ def count_ngrams(docs: DataFrame, order: int, folder: str) -> NgramCounts:
     """Count all words, with A-Z in lower case, and all n-grams of up to ``order`` tokens."""
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     size = only_value(texts.agg(F.sum(F.octet_length("text")))) or 1
-    shards, name = math.ceil(size / _TEXT_BYTES_PER_SHARD), uuid.uuid4().hex
-    vocabulary = HashArrays(f"{folder}/words-{name}", shards, width=2)
+    shard_bits, name = (size // _TEXT_BYTES_PER_SHARD).bit_length(), uuid.uuid4().hex
+    vocabulary = HashArrays(f"{folder}/words-{name}", shard_bits, width=2)
     grams = tuple(
-        HashArrays(f"{folder}/{n}-grams-{name}", shards, 1 if n == order else 5, key_bits=32)
+        HashArrays(f"{folder}/{n}-grams-{name}", shard_bits, 1 if n == order else 5, key_bits=32)
         for n in range(1, order + 1)
     )
     _count_words(texts, vocabulary)
@@ -65,10 +72,10 @@ def count_ngrams(docs: DataFrame, order: int, folder: str) -> NgramCounts:
 
 
 def padded_tokens(words: Words, ids: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text as ``order - 1`` begin marks, its words and an end; and where the last two stand."""
+    """Each text as ``order - 1`` begin marks, words and an end; and the places to predict."""
     starts = offsets_of(words.counts + order)
-    tokens = np.full(starts[-1], BEGIN, dtype=np.int64)
-    tokens[ranges(starts[:-1] + order - 1, words.counts)] = ids[words.codes]
+    tokens = np.full(starts[-1], BEGIN, dtype=ids.dtype)
+    tokens[ranges(starts[:-1] + order - 1, words.counts)] = ids.take(words.codes)
     tokens[starts[1:] - 1] = END
     return tokens, ranges(starts[:-1] + order - 1, words.counts + 1)
 
@@ -78,14 +85,14 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             words = split_words(chunk["text"], lower=True)
             counts = np.bincount(words.codes, minlength=len(words.spellings))
-            rows = np.stack([hash_strings(words.spellings).view(np.int64), counts], axis=1)
-            yield _blocks(rows[counts > 0], 1, vocabulary)
+            columns = [hash_strings(words.spellings)[counts > 0], narrowed(counts[counts > 0])]
+            yield _blocks(columns, 1, vocabulary)
 
-    def store(shard: int, hashes: np.ndarray, rows: Rows) -> Iterable[pa.RecordBatch]:
+    def store(shard: int, hashes: np.ndarray, columns: Columns) -> Iterable[pa.RecordBatch]:
         # Frequent words get small ids, which keeps the blocks of n-grams small.
-        ranks = np.argsort(np.argsort(-rows[:, 1], kind="stable"))
-        ids = _FIRST_WORD + ranks * vocabulary.shards + shard
-        vocabulary.write(shard, hashes, np.stack([ids, rows[:, 1]], axis=1))
+        ranks = np.argsort(np.argsort(~columns[1], kind="stable"))
+        ids = FIRST_WORD + ranks * vocabulary.shards + shard
+        vocabulary.write(shard, hashes, [ids, columns[1]])
         return ()
 
     stored = _by_shard(texts.mapInArrow(count, _BLOCKS), vocabulary.shards, 1, 1, store)
@@ -100,17 +107,16 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, grams: tuple[HashArra
         mapped = {}
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             words = split_words(chunk["text"], lower=True)
-            tokens, places = padded_tokens(words, look_up_words(words, vocabulary, mapped)[0], order)
-            rows = np.ones((len(places), order + 1), dtype=np.int64)
-            rows[:, :order] = sliding_window_view(tokens, order)[places - order + 1]
-            yield _blocks(rows, order, grams[-1])
+            ids, _ = look_up_words(words, vocabulary, mapped)
+            tokens, places = padded_tokens(words, ids, order)
+            columns = [tokens.take(places - back) for back in reversed(range(order))]
+            yield _blocks([*columns, np.ones(len(places), dtype=np.uint8)], order, grams[-1])
 
     def storing(n: int) -> Callable:
-        def store(shard: int, hashes: np.ndarray, rows: Rows) -> Iterator[pa.RecordBatch]:
-            grams[n - 1].write(shard, hashes, rows[:, n:])
-            if n > 1:
-                yield _blocks(_as_suffixes(rows, n), n - 1, grams[n - 2])
-                yield _blocks(_as_contexts(rows, n), n - 1, grams[n - 2])
+        def store(shard: int, hashes: np.ndarray, columns: Columns) -> Iterator[pa.RecordBatch]:
+            grams[n - 1].write(shard, hashes, columns[n:])
+            for shorter in _shorter_grams(columns[: n + 1]) if n > 1 else ():
+                yield _blocks(shorter, n - 1, grams[n - 2])
 
         return store
 
@@ -124,25 +130,16 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, grams: tuple[HashArra
 
 def look_up_words(words: Words, vocabulary: HashArrays, mapped: dict) -> np.ndarray:
     """The ids and the training counts of the distinct spellings."""
-    return vocabulary.lookup(hash_rows(hash_strings(words.spellings)[:, None]), mapped).T
+    return vocabulary.lookup(hash_rows([hash_strings(words.spellings)]), mapped).T
 
 
-def _as_suffixes(rows: Rows, n: int) -> Rows:
-    """Each n-gram that occurs is one more distinct word before its last ``n - 1``."""
-    occurs = rows[:, n] > 0
-    shorter = np.zeros((occurs.sum(), n + 4), dtype=np.int64)
-    shorter[:, : n - 1], shorter[:, n - 1] = rows[occurs, 1:n], 1
-    return shorter
-
-
-def _as_contexts(rows: Rows, n: int) -> Rows:
-    """Each n-gram that occurs is one more follower of its first ``n - 1``."""
-    occurs = rows[:, n] > 0
-    counts = rows[occurs, n]
-    shorter = np.zeros((len(counts), n + 4), dtype=np.int64)
-    shorter[:, : n - 1], shorter[:, n] = rows[occurs, : n - 1], counts
-    shorter[np.arange(len(counts)), n + np.minimum(counts, 3)] = 1
-    return shorter
+def _shorter_grams(columns: Columns) -> Iterator[Columns]:
+    """An n-gram that occurs is one more word before its suffix, and a follower of its context."""
+    *ids, counts = (column[columns[-1] > 0] for column in columns)
+    none = np.zeros(len(counts), dtype=np.uint8)
+    sizes = (flags.view(np.uint8) for flags in (counts == 1, counts == 2, counts > 2))
+    yield [*ids[1:], none + 1, none, none, none, none]
+    yield [*ids[:-1], none, counts, *sizes]
 
 
 def _by_shard(blocks: DataFrame, shards: int, keys: int, sums: int, store: Callable) -> DataFrame:
@@ -155,67 +152,84 @@ def _by_shard(blocks: DataFrame, shards: int, keys: int, sums: int, store: Calla
             yield from store(shard, *_merged(unpacked, keys, sums))
 
     every_shard = blocks.sparkSession.range(shards).coalesce(1).withColumn("block", F.lit(b""))
-    gathered = blocks.union(every_shard).repartition("shard").sortWithinPartitions("shard")
-    return gathered.mapInArrow(total, _BLOCKS)
+    gathered = blocks.union(every_shard).repartitionById(shards, F.col("shard").cast("int"))
+    return gathered.sortWithinPartitions("shard").mapInArrow(total, _BLOCKS)
+
+
+def _merged(parts: Iterable[Columns], keys: int, sums: int) -> tuple[np.ndarray, Columns]:
+    """The ascending hashes of all the keys, and one row of totals for each."""
 
+    def add_up(held: list[Columns]) -> tuple[np.ndarray, Columns]:
+        columns = list(map(np.concatenate, zip(*held)))
+        hashes = hash_rows(columns[:keys])
+        return _summed(columns, keys, hashes, hash_order(hashes))
 
-def _merged(parts: Iterable[Rows], keys: int, sums: int) -> tuple[np.ndarray, Rows]:
-    held, fresh = [np.zeros((0, keys + sums), dtype=np.int64)], 0
+    held, fresh = [[np.zeros(0, dtype=np.uint8)] * (keys + sums)], 0
     for part in parts:
-        held.append(part)
-        fresh += len(part)
         if fresh >= _ROWS_BEFORE_MERGING:
-            held, fresh = [_summed(np.concatenate(held), keys)[1]], 0
-    held = np.concatenate(held)
-    return _summed(held, keys)
-
-
-def _summed(rows: Rows, keys: int) -> tuple[np.ndarray, Rows]:
-    """One row for each value of the first ``keys`` columns, the others added up, in hash order."""
-    hashes = hash_rows(rows[:, :keys])
-    order = hash_order(hashes)
-    edges = run_offsets(hashes[order])
-    firsts = order[edges[:-1]]
-    totals = rows.take(firsts, axis=0)
-    for column in range(keys, rows.shape[1]):
-        totals[:, column] = np.diff(offsets_of(rows[:, column][order])[edges])
-    return hashes[firsts], totals
-
-
-def _blocks(rows: Rows, keys: int, table: HashArrays) -> pa.RecordBatch:
-    """The rows added up, as one block for each shard."""
-    hashes, rows = _summed(rows, keys)
-    # In the order of their first column, the rows need only its differences.
-    spare_bits = 64 - int(rows[:, 0].view(np.uint64).max(initial=1)).bit_length()
-    order = hash_order(rows[:, 0].view(np.uint64) << spare_bits)
-    shards = table.shard_of(hashes)
-    order = order[np.argsort(shards[order], kind="stable")]
-    edges = run_offsets(shards[order])
-    packed = [_pack(rows.take(order[start:end], axis=0)) for start, end in zip(edges, edges[1:])]
-    numbers = shards[order[edges[:-1]]].astype(np.int64)
-    return pa.record_batch({"shard": numbers, "block": pa.array(packed, pa.binary())})
-
-
-def _pack(rows: Rows) -> bytes:
-    """Each column's width, and then its bytes plane by plane, which compress far better apart."""
-    columns = np.ascontiguousarray(rows.T).view("<u8")
-    columns[0, 1:] = np.diff(columns[0])
-    widths = [(int(largest).bit_length() + 7) // 8 for largest in columns.max(axis=1)]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [len(rows).to_bytes(4, "little"), bytes(widths)]
-    for column, width in zip(columns, widths):
-        for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
-            parts.append(compressor.compress(plane.tobytes()))
-            parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def _unpack(block: bytes, width: int) -> Rows:
-    size, widths = int.from_bytes(block[:4], "little"), list(block[4 : 4 + width])
-    data = zstandard.ZstdDecompressor().decompressobj().decompress(block[4 + width :])
-    octets = np.zeros((size, 8 * width), dtype=np.uint8)
-    planes = np.frombuffer(data, np.uint8).reshape(-1, size)
-    octets[:, ranges(8 * np.arange(width), widths)] = planes.T
-    rows = octets.view("<i8")
-    rows[:, 0] = np.cumsum(rows[:, 0])
-    return rows
+            held, fresh = [add_up(held)[1]], 0
+        held.append(part)
+        fresh += len(part[0])
+    return add_up(held)
+
+
+def _summed(
+    columns: Columns, keys: int, hashes: np.ndarray, order: np.ndarray
+) -> tuple[np.ndarray, Columns]:
+    """The hashes and rows in ``order``, with neighbours of the same hash added up."""
+    hashes = hashes.take(order)
+    edges = run_offsets(hashes)
+    firsts = order.take(edges[:-1])
+
+    def totals(column: np.ndarray) -> np.ndarray:
+        if not column.any():
+            return column[: len(firsts)]
+        return narrowed(np.diff(offsets_of(column.take(order)).take(edges)))
+
+    distinct = (column.take(firsts) for column in columns[:keys])
+    return hashes.take(edges[:-1]), [*distinct, *map(totals, columns[keys:])]
+
+
+def _blocks(columns: Columns, keys: int, table: HashArrays) -> pa.RecordBatch:
+    """The rows added up, as one block for each shard.
+
+    One sort, by shard, first column and hash, brings equal rows together and leaves that column
+    only its small differences. A block holds the columns byte plane by byte plane, since these
+    compress far better apart.
+    """
+    hashes, shard_bits = hash_rows(columns[:keys]), table.shard_bits
+    first_bits = int(columns[0].max(initial=1)).bit_length()
+    within = columns[0].astype(np.uint64) << (64 - first_bits) | hashes << shard_bits >> first_bits
+    order = rough_order(hashes & np.uint64(2**64 - 2 ** (64 - shard_bits)) | within >> shard_bits)
+    hashes, (first, *others) = _summed(columns, keys, hashes, order)
+    edges = run_offsets(table.shard_of(hashes))
+    steps = first - np.roll(first, 1)
+    steps[edges[:-1]] = first[edges[:-1]]
+
+    widths = bytes(column.itemsize for column in (steps, *others))
+    planes = [
+        column.view(np.uint8)[byte::width].copy()
+        for column, width in zip((steps, *others), widths)
+        for byte in range(width)
+    ]
+    compressor = zstandard.ZstdCompressor(level=1)
+    packed = [widths + _compress(compressor, planes, slice(*rows)) for rows in pairwise(edges)]
+    shards = table.shard_of(hashes[edges[:-1]])
+    return pa.record_batch({"shard": shards, "block": pa.array(packed, pa.binary())})
+
+
+def _compress(compressor: zstandard.ZstdCompressor, planes: Columns, rows: slice) -> bytes:
+    frame = compressor.compressobj(size=len(planes) * len(planes[0][rows]))
+    end_of_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    parts = [frame.compress(plane[rows]) + frame.flush(end_of_plane) for plane in planes]
+    return b"".join([*parts, frame.flush()])
+
+
+def _unpack(block: bytes, column_count: int) -> Columns:
+    widths = block[:column_count]
+    data = np.frombuffer(zstandard.decompress(block[column_count:]), np.uint8)
+    planes = iter(data.reshape(sum(widths), -1))
+    columns = [
+        np.stack(list(islice(planes, width)), axis=1).view(f"u{width}").ravel() for width in widths
+    ]
+    return [np.cumsum(columns[0], dtype=columns[0].dtype), *columns[1:]]

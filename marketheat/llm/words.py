@@ -7,10 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from marketheat.llm.arrays import offsets_of, scramble
-
-# The base of the rolling hash. Being odd, it has an inverse modulo 2**64.
-_BASE = 0xD1342543DE82EF95
+from marketheat.llm.arrays import HASH_BASE, scramble
 
 
 @dataclass(frozen=True)
@@ -29,10 +26,10 @@ class Words:
     def sequence_hashes(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """A 64-bit hash of the ``length`` words from each start, in constant time for each."""
         size = len(self.codes)
-        terms = hash_strings(self.spellings)[self.codes] * _powers(_BASE, size)
+        terms = hash_strings(self.spellings)[self.codes] * _powers(HASH_BASE, size)
         totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
         shifted = totals[starts + length] - totals[starts]
-        return scramble(shifted * _powers(pow(_BASE, -1, 2**64), size)[starts])
+        return scramble(shifted * _powers(pow(HASH_BASE, -1, 2**64), size)[starts])
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
@@ -41,8 +38,10 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     encoded = parts.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()
-    is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
-    return Words(encoded.dictionary, codes[is_word], offsets_of(is_word)[parts.offsets.to_numpy()])
+    # White space at either end of a text leaves an empty part.
+    empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
+    offsets = parts.offsets.to_numpy()
+    return Words(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
 
 
 def as_bytes(strings: pa.Array) -> list[bytes]:

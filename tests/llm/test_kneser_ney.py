@@ -55,7 +55,8 @@ def test_scores_equal_the_textbook_model_over_several_shards(spark, monkeypatch,
     model = train_language_model(with_clashes(corpus(spark, [(None, t) for t in texts])), order)
     assert model.counts.vocabulary.shards > 3
 
-    rows = [*enumerate([*texts[250:], *map(zipf_text, range(300, 340)), "é w1 unseen"]), (0, texts[250])]
+    rows = list(enumerate([*texts[250:], *map(zipf_text, range(300, 340)), "é w1 unseen"]))
+    rows.append(rows[0])
     scored = score_texts(with_clashes(corpus(spark, rows)), model).collect()
     expected = textbook_model(texts, order)
     seen = Counter(token for text in texts for token in grams_of(text, 1))
@@ -91,11 +92,11 @@ def test_stored_arrays_give_back_their_rows_without_being_copied(tmp_path, key_b
     hashes = np.sort(random.integers(2**64, size=20_000, dtype=np.uint64))
     rows = random.integers(1, [4, 2**40], size=(len(hashes), 2))
     rows[::2] = 0
-    table, mapped = HashArrays(f"file:{tmp_path}", shards=3, width=2, key_bits=key_bits), {}
-    for shard in (0, 1, 2, 2):
+    table, mapped = HashArrays(f"file:{tmp_path}", shard_bits=2, width=2, key_bits=key_bits), {}
+    for shard in (0, 1, 2, 3, 3):
         own = (table.shard_of(hashes) == shard) & rows.any(axis=1)
-        table.write(shard, hashes[own], rows[own])
+        table.write(shard, hashes[own], rows[own].T)
     order = random.permutation(len(hashes))
     assert (table.lookup(hashes[order], mapped) == rows[order]).all()
     assert not any(array.flags.writeable for arrays in mapped.values() for array in arrays)
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.iterdir())) == 4
