@@ -56,8 +56,9 @@ def tune_forecasts(
 
 
 def validate_heat(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the price growth that followed each heat band of the stored history."""
-    growth = validation.growth_by_heat_band(results.score_history.read(), _prices(feed), settings)
+    """Store the price growth that followed each heat band of the stored history, if any."""
+    history = results.score_history.read_or_empty()
+    growth = validation.growth_by_heat_band(history, _prices(feed), settings)
     return results.heat_forward_growth.overwrite(growth)
 
 
