@@ -4,19 +4,28 @@ import json
 import os
 from array import array
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from marketheat.llm.arrays import offsets_of, ranges
-from marketheat.llm.words import as_bytes
+from marketheat.llm.arrays import hash_order, offsets_of, ranges
+from marketheat.llm.words import as_bytes, hash_strings
 
-_REMEMBERED_BYTES = 128 * 2**20
-# What Python needs for one remembered fragment, besides its text and its ids.
-_ENTRY_BYTES = 140
-_FRAGMENTS_PER_CALL = 2048
+# A worker stops remembering new fragments once it holds this many of their ids.
+_REMEMBERED_IDS = 6_000_000
+_FRAGMENTS_PER_CALL = 256
+
+
+class _Fragments(NamedTuple):
+    """Encoded fragments in the order of their ``hashes``, and where each lies in ``ids``."""
+
+    hashes: np.ndarray = np.zeros(0, np.uint64)
+    starts: np.ndarray = np.zeros(0, np.int32)
+    lengths: np.ndarray = np.zeros(0, np.int32)
+    ids: np.ndarray = np.zeros(0, np.int32)
 
 
 class Encoder:
@@ -28,9 +37,7 @@ class Encoder:
         tokenizer.no_padding()
         self._cuts_at_words = _never_merges_across_words(json.loads(tokenizer.to_str()))
         # A worker unpacks a broadcast once, so what it remembers there outlives the task.
-        self._worker = spark.sparkContext.broadcast(
-            {"tokenizer": tokenizer, "remembered": {}, "room": _REMEMBERED_BYTES}
-        )
+        self._worker = spark.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and each text's offset; a null text has none."""
@@ -46,28 +53,45 @@ class Encoder:
         fragments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         fragments = fragments.dictionary_encode()
 
-        known = self._fragment_ids(as_bytes(fragments.dictionary))
-        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        known, rows = self._look_up(fragments.dictionary)
         codes = fragments.indices.to_numpy()
-        starts, lengths = offsets_of(sizes).take(codes), sizes.take(codes)
-        ids = np.frombuffer(b"".join(known), np.int32).take(ranges(starts, lengths))
+        starts, lengths = known.starts[rows].take(codes), known.lengths[rows].take(codes)
+        ids = known.ids.take(ranges(starts, lengths))
         return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
 
-    def _fragment_ids(self, fragments: list[bytes]) -> list[bytes]:
-        # A task has one core; left alone, the tokenizer would take all those of its machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        worker = self._worker.value
-        known = list(map(worker["remembered"].get, fragments))
-        missing = [index for index, ids in enumerate(known) if ids is None]
-        for indexes in batched(missing, _FRAGMENTS_PER_CALL):
-            texts = [fragments[index].decode(errors="replace") for index in indexes]
-            encodings = worker["tokenizer"].encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(indexes, encodings):
-                known[index] = ids = array("i", encoding.ids).tobytes()
-                if worker["room"] > 0:
-                    worker["remembered"][fragments[index]] = ids
-                    worker["room"] -= _ENTRY_BYTES + len(fragments[index]) + len(ids)
-        return known
+    def _look_up(self, fragments: pa.Array) -> tuple[_Fragments, np.ndarray]:
+        """The remembered fragments together with these, and the row of each of these."""
+        worker, hashes = self._worker.value, hash_strings(fragments)
+        known, order = worker.get("remembered", _Fragments()), hash_order(hashes)
+        ascending = hashes[order]
+        places = known.hashes.searchsorted(ascending)
+        is_new = places == known.hashes.searchsorted(ascending, side="right")
+        new = order[is_new]
+        ids, lengths = _tokenize(worker["tokenizer"], as_bytes(fragments.take(new)))
+        known = _Fragments(
+            np.insert(known.hashes, places[is_new], hashes[new]),
+            np.insert(known.starts, places[is_new], len(known.ids) + offsets_of(lengths)[:-1]),
+            np.insert(known.lengths, places[is_new], lengths),
+            np.concatenate([known.ids, ids]),
+        )
+        if len(known.ids) <= _REMEMBERED_IDS:
+            worker["remembered"] = known
+        rows = np.empty_like(order)
+        rows[order] = places + offsets_of(is_new)[:-1]
+        return known, rows
+
+
+def _tokenize(tokenizer: Tokenizer, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all the fragments, and how many each has."""
+    # A task has one core; left alone, the tokenizer would take all those of its machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    ids, lengths = array("i"), array("i")
+    for some in batched(fragments, _FRAGMENTS_PER_CALL):
+        texts = [fragment.decode(errors="replace") for fragment in some]
+        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(encoding.ids)
+            lengths.append(len(encoding))
+    return np.asarray(ids), np.asarray(lengths)
 
 
 def _never_merges_across_words(settings: dict) -> bool:

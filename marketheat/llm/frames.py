@@ -35,6 +35,8 @@ def text_chunks(
         edges = run_offsets(np.cumsum(lengths, dtype=np.int64) // size)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch[start:end]
+        # Workers live on between tasks, and Arrow would keep whatever it has once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def with_text_results(
