@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.operators.backtesting import accuracy_headline, backtest
+from marketheat.operators.backtesting import backtest
 from marketheat.operators.forecasting import fit_trends, forecast_rows, trend_model
 from marketheat.operators.ranking import heat_positions, hottest_codes
 from marketheat.operators.series import monthly_series
@@ -74,9 +74,12 @@ def backtest_hottest(feed: ZipFeed, results: Results, settings: Settings = DEFAU
     panel, requested = _hottest_prices(feed, results, settings.backtest_top)
     measured = backtest(monthly_series(panel), {"trend": trend_model(settings)}, settings)
     stored = results.backtest.overwrite(measured)
-    headline = accuracy_headline(stored, requested).first()
-    if headline.tested:
-        log.info("Tested %d markets, skipped %d; median error %.1f%%, worst %s (%.1f%%)", *headline)
+    errors = stored.groupBy("zip").agg((100 * F.avg("abs_pct_error")).alias("error"))
+    tested, median, worst = errors.agg(
+        F.count("*"), F.percentile_approx("error", 0.5), F.max_by("zip", "error")
+    ).first()
+    if tested:
+        log.info("Tested %d of %d; median error %.1f%%, worst %s", tested, requested, median, worst)
     else:
         log.warning("None of the %d requested markets could be backtested", requested)
     return stored

@@ -159,8 +159,9 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Replace or add the given keys' rows, touching only their buckets; return the table."""
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets))
-        placed = materialize(self._stored_columns(rows.withColumn("bucket", bucket)))
+        placed = self._stored_columns(rows.withColumn("bucket", bucket))
         if self.exists():
+            placed = materialize(placed)
             touched = [row.bucket for row in placed.select("bucket").distinct().collect()]
             stored = self.read_partitions(touched)
             placed = placed.unionByName(stored.join(placed, self.key, "left_anti"))
