@@ -51,6 +51,7 @@ def test_a_bare_window_is_found_at_every_pair_of_alignments(spark):
     assert {row.n_removed for row in cleaned} == {0, 50}
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("window", [1, 9])
 def test_dense_overlaps_and_shared_ids(spark, window):
     draw = random.Random(window)
