@@ -5,7 +5,7 @@ After Csirik and Johnson, *Bounded Space On-Line Bin Packing: Best is Better tha
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import batched, pairwise
+from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,7 @@ _PIECES = pa.schema(
 # Every task ends with a part-filled sequence, so partitions with fewer documents are merged.
 _LEAST_DOCUMENTS_PER_TASK = 4096
 _CHUNK_BYTES = 4 * 2**20
+_PIECES_PER_BATCH = 256
 
 
 class _Piece(NamedTuple):
@@ -107,8 +108,9 @@ def pack_documents(
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)
         first_sequence = TaskContext.get().partitionId() << 32
-        for waiting in batched(_pieces(batches, encoder, capacity, end_id), lookahead):
-            doc_ids, numbers, starts, ids = zip(*sorted(waiting, key=lambda piece: -len(piece.ids)))
+        offered = _longest_first(_pieces(batches, encoder, capacity, end_id), lookahead)
+        for pieces in batched(offered, _PIECES_PER_BATCH):
+            doc_ids, numbers, starts, ids = zip(*pieces)
             lengths = list(map(len, ids))
             sequences, offsets = zip(*map(bins.place, lengths))
             checksums = list(map(zlib.crc32, ids))
@@ -139,6 +141,12 @@ def training_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _longest_first(pieces: Iterator[_Piece], lookahead: int) -> Iterator[_Piece]:
+    while waiting := sorted(islice(pieces, lookahead), key=lambda piece: len(piece.ids)):
+        while waiting:
+            yield waiting.pop()
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, capacity: int, end_id: int
 ) -> Iterator[_Piece]:
