@@ -16,12 +16,24 @@ from marketheat.llm.substring_dedup import remove_repeated_passages
 from marketheat.llm.toxicity import drop_toxic, fit_toxicity
 from marketheat.runtime import scratch_folder
 
+_ARROW_BATCH_BYTES = 2 * 2**20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few at a time, for the rest of the session.
+
+    The stages share their executors, and at Spark's default of 64 MB a batch, the buffers that
+    each one leaves outside the heap add up.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` finds toxic.
 
     Null and empty texts are scored like any other, and without labels every document stays.
     """
+    _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -30,6 +42,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Wordless texts and rows without an id are in no group. A repeated row stays once.
     """
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,6 +51,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses every word goes. Any that loses none stays as it is, null texts too.
     """
+    _use_small_batches(spark)
     original, without_text = working_name("original"), F.struct("*").withField("text", F.lit(""))
     cleaned = remove_repeated_passages(docs.withColumn(original, without_text))
     untouched = F.col("n_removed") == 0
@@ -63,6 +77,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is one end token.
     """
+    _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
