@@ -155,9 +155,10 @@ def _hub_contests(candidates: DataFrame) -> DataFrame:
 
 
 def _remaining_contests(candidates: DataFrame, to_hubs: DataFrame) -> DataFrame:
-    """For each two camps that meet in a list, their nodes in such lists.
+    """Each camp on one side, and on the other all the smaller camps that it meets in a list.
 
-    A hub has two camps: the nodes that matched it, and the strays, who also meet each other.
+    A hub has two camps: the nodes that matched it, and the strays, who also meet each other. Only
+    nodes in such lists take part, and a large camp does so once, however many small ones it meets.
     """
     matched = to_hubs.select(F.col("right_node").alias("node"), F.lit(True).alias("matched"))
     stray = F.col("matched").isNull() & (F.col("node") != F.col("hub"))
@@ -173,17 +174,22 @@ def _remaining_contests(candidates: DataFrame, to_hubs: DataFrame) -> DataFrame:
     camps = postings.groupBy("key", "camp").count()
     camp, rival = F.col("camp"), F.col("rival")
     among_strays = (camp == rival) & (camp % 2 == 1) & (F.col("count") > 1)
+    is_larger = F.array("count", camp) > F.array("rivals", rival)
     meetings = (
-        camps.join(camps.select("key", camp.alias("rival")), "key")
-        .where((camp < rival) | among_strays)
-        .select(
-            "key",
-            F.xxhash64(camp, rival).alias("contest"),
-            F.posexplode(F.array(camp, rival)).alias("side", "camp"),
-        )
+        camps.join(camps.toDF("key", "rival", "rivals"), "key")
+        .where(is_larger | among_strays)
+        .select("key", camp.alias("contest"), F.posexplode(F.array(camp, rival)))
+        .toDF("key", "contest", "side", "camp")
+        .groupBy("key", "camp")
+        .agg(F.collect_set(F.struct("contest", "side")).alias("entries"))
+    )
+    # Most keys of a node lead to the same contests, so these are gathered before they are rows.
+    return (
+        postings.join(broadcast_if_small(meetings), ["key", "camp"])
+        .groupBy("family", "node", "n_shingles")
+        .agg(F.array_distinct(F.flatten(F.collect_list("entries"))).alias("entries"))
+        .select(F.inline("entries"), "family", "node", "n_shingles")
     )
-    members = postings.join(broadcast_if_small(meetings), ["key", "camp"])
-    return members.select("contest", "side", "family", "node", "n_shingles").distinct()
 
 
 def _compare(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> DataFrame:
