@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.llm.arrays import from_lists, row_numbers, sorted_distinct, to_lists
+from marketheat.llm.arrays import from_lists, row_numbers, run_offsets, sorted_distinct, to_lists
 from marketheat.llm.columns import working_name
 from marketheat.llm.factorization import FactorizationMachine, FeatureRows
 from marketheat.llm.frames import text_chunks, with_text_results
@@ -23,7 +23,10 @@ from marketheat.runtime import materialize, only_value
 
 THRESHOLD = 0.7
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
+# A term has one feature each for the first, second and third spelling that holds it in a text.
+_GRADES = 3
+_NO_TERM, _LOW_HALF = 0, 0xFFFFFFFF
 _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 _LEAST_DOCUMENTS = 3
 # The value of the G statistic that chance exceeds once in a thousand terms.
@@ -34,7 +37,7 @@ _COMMON_TERMS, _COMMON_VALUE = 256, 0.25
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``terms`` that count, and the ``machine`` that weighs them."""
+    """The sorted hashes of the ``terms`` that count, and the ``machine`` that weighs each grade."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -113,32 +116,40 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
 
 
 def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the most telling and the most common terms, and the value of each."""
+    """The sorted hashes of the most telling and the most common terms, and each grade's value."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     counts = materialize(
-        sample.mapInArrow(_count_terms, "term long, documents long, toxic long")
-        .groupBy("term")
+        sample.mapInArrow(_count_terms, "term long, grade long, documents long, toxic long")
+        .groupBy("term", "grade")
         .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
         .where(F.col("documents") >= _LEAST_DOCUMENTS)
         .withColumn("evidence", _g_statistic(F.col("documents"), F.col("toxic"), total, toxic))
     )
-    common = counts.orderBy(F.desc("documents"), "term").limit(_COMMON_TERMS)
-    telling = counts.where(F.col("evidence") >= _TELLING).orderBy(F.desc("evidence"), "term")
-    values = {row.term: _COMMON_VALUE for row in common.collect()}
-    values |= {row.term: 1.0 for row in telling.limit(max_terms).collect()}
-    terms = sorted(values)
-    return np.array(terms, dtype=np.int64), np.array([values[term] for term in terms])
+
+    def leading(rows: DataFrame, measure: str, count: int) -> list[tuple[int, int]]:
+        first = rows.orderBy(F.desc(measure), "term", "grade").limit(count)
+        return [(row.term, row.grade) for row in first.collect()]
+
+    telling = leading(counts.where(F.col("evidence") >= _TELLING), "evidence", max_terms)
+    chosen = dict.fromkeys(leading(counts, "documents", _COMMON_TERMS), _COMMON_VALUE)
+    chosen |= dict.fromkeys(telling, 1.0)
+    terms = sorted({term for term, _ in chosen})
+    values = [chosen.get((term, grade), 0.0) for term in terms for grade in range(_GRADES)]
+    return np.array(terms, dtype=np.int64), np.array(values)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and term: how many of its documents hold the term, and how many toxic ones."""
+    """For each chunk, term and grade: how many documents reach it, and how many toxic ones."""
     for chunk in text_chunks(batches):
         words, hashes = _word_terms(chunk["text"])
-        terms = sorted_distinct(hashes.ravel())
+        terms = sorted_distinct(hashes[hashes != _NO_TERM])
         rows = _rows_of(words, hashes, terms)
-        toxic = rows.take(np.flatnonzero(chunk["toxic"].to_numpy()))
-        counts = (np.bincount(part.features, minlength=len(terms)) for part in (rows, toxic))
-        yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
+        toxic_rows = rows.take(np.flatnonzero(chunk["toxic"].to_numpy()))
+        documents = np.bincount(rows.features)
+        toxic = np.bincount(toxic_rows.features, minlength=len(documents))
+        held = np.flatnonzero(documents)
+        columns = [terms[held // _GRADES], held % _GRADES, documents[held], toxic[held]]
+        yield pa.record_batch(columns, ["term", "grade", "documents", "toxic"])
 
 
 def _g_statistic(with_term: Column, toxic_with_term: Column, total: int, toxic: int) -> Column:
@@ -159,17 +170,31 @@ def _word_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """
     words = split_words(texts)
     bare = pc.utf8_trim(pc.utf8_lower(words.spellings), _EDGE_MARKS)
-    stems = (~hash_strings(pc.utf8_slice_codeunits(bare, 0, length)) for length in _STEM_LENGTHS)
-    return words, np.stack([hash_strings(bare), *stems]).view(np.int64)
+    hashes, letters = [hash_strings(bare)], pc.utf8_length(bare).to_numpy()
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(bare, 0, length).dictionary_encode()
+        hashed = ~hash_strings(stems.dictionary)[stems.indices.to_numpy()]
+        hashes.append(np.where(letters >= length, hashed, _NO_TERM))
+    return words, np.stack(hashes).view(np.int64)
 
 
 def _rows_of(words: Words, hashes: np.ndarray, terms: np.ndarray) -> FeatureRows:
-    """For each text, the positions in ``terms`` of those that it holds."""
+    """For each text, the features of the ``terms`` that it holds, ``_GRADES`` to a term.
+
+    One stem in several different words is stronger evidence than a chance likeness in one.
+    Repeating the same spelling adds nothing.
+    """
     numbers = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
-    found = numbers.reshape(hashes.shape)[:, words.codes]
-    pairs = sorted_distinct((row_numbers(words.offsets) << 32 | found)[found >= 0])
+    numbers = numbers.reshape(hashes.shape)
+    has_term = (numbers >= 0).any(axis=0)[words.codes]
+    spelled = sorted_distinct((row_numbers(words.offsets) << 32 | words.codes)[has_term])
+    found = numbers[:, spelled & _LOW_HALF]
+    pairs = np.sort((spelled & ~_LOW_HALF | found * _GRADES)[found >= 0])
+    runs = run_offsets(pairs)
+    grades = np.arange(len(pairs)) - np.repeat(runs[:-1], np.diff(runs))
+    pairs = (pairs + grades)[grades < _GRADES]
     offsets = np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
-    return FeatureRows(pairs & 0xFFFFFFFF, offsets)
+    return FeatureRows(pairs & _LOW_HALF, offsets)
 
 
 def _feature_rows(texts: pa.Array, terms: np.ndarray) -> FeatureRows:
