@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.arrays import row_sums, scramble, to_lists
-from marketheat.llm.columns import text_variant
+from marketheat.llm.columns import text_variant, working_name
 from marketheat.llm.components import smallest_reachable
 from marketheat.llm.frames import end_phase, identified_texts, releasing_shuffles, with_text_results
 from marketheat.llm.minhash import BlockJoin, Resemblance
@@ -55,10 +55,19 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     sketches = materialize(_sketches(docs, resemblance))
     dropped = _roots(docs, sketches, resemblance).select(F.col("node").alias("doc_id"))
     kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    return _each_once(kept, sketches)
+
+
+def _each_once(docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """One of the rows that are equal in id and text. Only the texts of such ids are shuffled."""
     repeats = sketches.groupBy("doc_id", "variant").count().where(F.col("count") > 1)
     if repeats.count() == 0:
-        return kept
-    return kept.dropDuplicates(["doc_id", "text"])
+        return docs
+    repeated = working_name("repeated")
+    ids = broadcast_if_small(repeats.select(F.col("doc_id").alias(repeated)).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col(repeated))
+    once = docs.join(ids, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, same, "left_anti").union(once)
 
 
 def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
