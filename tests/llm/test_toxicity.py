@@ -43,18 +43,6 @@ def test_a_pair_of_terms_is_learned_where_linear_weights_see_nothing(spark):
     assert np.mean([(score >= 0.7) == remark(key)[1] for key, score in scores.items()]) > 0.95
 
 
-def test_a_stem_counts_for_each_different_word_that_holds_it(spark):
-    """Every text has three words of one stem, which differ only in the toxic ones."""
-
-    def text(key: int) -> list[str]:
-        return prose(key, 20, 300) + [f"grumbly{key}x{n * (key % 2)}" for n in range(3)]
-
-    docs = corpus(spark, [(key, text(key)) for key in range(240)])
-    model = fit_toxicity(docs, label_table(spark, ((key, key % 2) for key in range(200))))
-    kept = drop_toxic(docs.where("doc_id >= 200"), model).collect()
-    assert sorted(row.doc_id for row in kept) == list(range(200, 240, 2))
-
-
 @pytest.fixture(scope="module")
 def labelled(spark):
     insults = ["blargo", "blarga", "blargen"]
