@@ -4,7 +4,7 @@ Rows of unequal length are held as one flat array and ``offsets``, where row ``i
 ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,15 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def slices_within(loads: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices whose loads add up to at most ``limit``; a larger load stands alone."""
+    totals, start = offsets_of(loads), 0
+    while start < len(loads):
+        end = max(int(totals.searchsorted(totals[start] + limit, side="right")) - 1, start + 1)
+        yield slice(start, end)
+        start = end
+
+
 def row_sums(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row; 0 for an empty one."""
     filled = np.diff(offsets) > 0

@@ -1,7 +1,5 @@
-"""Token ids from a ``tokenizers`` vocabulary, encoding each distinct word only once per worker."""
+"""Token ids of many texts, encoding each distinct word only once per worker."""
 
-import json
-import os
 from array import array
 from itertools import batched
 from typing import NamedTuple
@@ -9,9 +7,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 from marketheat.llm.arrays import hash_order, offsets_of, ranges
+from marketheat.llm.frames import PerWorker
+from marketheat.llm.vocabularies import Vocabulary
 from marketheat.llm.words import as_bytes, hash_strings
 
 # A worker stops remembering new fragments once it holds this many of their ids.
@@ -31,13 +30,9 @@ class _Fragments(NamedTuple):
 class Encoder:
     """Gives the ids that the tokenizer itself gives a whole text, without added special tokens."""
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str):
-        tokenizer = Tokenizer.from_file(str(tokenizer_file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._cuts_at_words = _never_merges_across_words(json.loads(tokenizer.to_str()))
-        # A worker unpacks a broadcast once, so what it remembers there outlives the task.
-        self._worker = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
+        self._cuts_at_words = vocabulary.cuts_at_words
+        self._worker = PerWorker(spark, {"vocabulary": vocabulary})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and each text's offset; a null text has none."""
@@ -67,7 +62,7 @@ class Encoder:
         places = known.hashes.searchsorted(ascending)
         is_new = places == known.hashes.searchsorted(ascending, side="right")
         new = order[is_new]
-        ids, lengths = _tokenize(worker["tokenizer"], as_bytes(fragments.take(new)))
+        ids, lengths = _tokenize(worker["vocabulary"], as_bytes(fragments.take(new)))
         known = _Fragments(
             np.insert(known.hashes, places[is_new], hashes[new]),
             np.insert(known.starts, places[is_new], len(known.ids) + offsets_of(lengths)[:-1]),
@@ -81,34 +76,16 @@ class Encoder:
         return known, rows
 
 
-def _tokenize(tokenizer: Tokenizer, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _tokenize(vocabulary: Vocabulary, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all the fragments, and how many each has."""
-    # A task has one core; left alone, the tokenizer would take all those of its machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids, lengths = array("i"), array("i")
     for some in batched(fragments, _FRAGMENTS_PER_CALL):
-        texts = [fragment.decode(errors="replace") for fragment in some]
-        for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            ids.extend(encoding.ids)
-            lengths.append(len(encoding))
+        for encoded in vocabulary.encode([fragment.decode(errors="replace") for fragment in some]):
+            ids.extend(encoded)
+            lengths.append(len(encoded))
     return np.asarray(ids), np.asarray(lengths)
 
 
-def _never_merges_across_words(settings: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose pattern always splits at ``_word_ends``."""
-    splitter = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" ,.")
-            for token in settings["added_tokens"]
-        )
-    )
-
-
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Positions of a space after no white space, and of a comma or period after a letter A-Z."""
     spaces = np.flatnonzero(data[3:] == ord(" ")) + 3

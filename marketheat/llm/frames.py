@@ -1,24 +1,46 @@
 """Running batch functions over texts, and keeping intermediate tables."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketheat.functions.columns import computed_once
-from marketheat.llm.arrays import run_offsets
+from marketheat.llm.arrays import run_offsets, slices_within
 from marketheat.llm.columns import text_variant, working_name
 from marketheat.runtime import materialize
 
 CHUNK_BYTES = 2 * 2**20
+# What a row of a block counts for besides its text.
+_ITEM_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+class PerWorker:
+    """An object of bounded size that each worker unpacks once and keeps from task to task.
+
+    A plain broadcast could not carry objects of this package to executors that do not have it.
+    """
+
+    def __init__(self, spark: SparkSession, value: Any):
+        self._sent = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        held = self._sent.value
+        if "packed" in held:
+            held["value"] = pickle.loads(held.pop("packed"))
+        return held["value"]
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``variant`` and ``text`` of the rows that have both an id and a text."""
     return docs.select(
@@ -26,6 +48,24 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     ).where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
 
+def item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct ``item_id`` and ``text`` rows without nulls, in blocks small enough to send out.
+
+    A block holds at most ``block_bytes``, or one larger item. The rows of an item stay together,
+    and ids ascend.
+    """
+    items = items.select("item_id", F.make_valid_utf8("text").alias("text")).dropna().distinct()
+    items, item_id = materialize(items), F.col("item_id")
+    sizes = items.groupBy(item_id).agg(F.sum(F.octet_length("text") + _ITEM_BYTES))
+    remaining = sizes
+    while page := remaining.orderBy(item_id).take(block_bytes // _ITEM_BYTES + 1):
+        ids, loads = zip(*page)
+        ids = ids[next(slices_within(np.array(loads), block_bytes))]
+        block = items.where(item_id.between(ids[0], ids[-1])).toArrow()
+        yield pa.concat_batches(block.sort_by("text").sort_by("item_id").to_batches())
+        remaining = sizes.where(item_id > ids[-1])
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketheat.llm.bpe import Encoder
 from marketheat.llm.frames import text_chunks
+from marketheat.llm.vocabularies import read_vocabulary
 
 _PIECES = pa.schema(
     {
@@ -103,7 +104,7 @@ def pack_documents(
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("capacity, open_bins and lookahead must be positive")
-    encoder = Encoder(docs.sparkSession, tokenizer_file)
+    encoder = Encoder(docs.sparkSession, read_vocabulary(tokenizer_file))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(capacity, open_bins)

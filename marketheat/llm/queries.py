@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.llm import neighbours, toxicity
+from marketheat.llm.alignment import align_documents, with_pair_support
 from marketheat.llm.columns import id_fold
+from marketheat.llm.decontamination import find_contamination
 from marketheat.llm.kneser_ney import score_texts, train_language_model
+from marketheat.llm.lexical_search import rank_documents
 from marketheat.llm.minhash import Resemblance
 from marketheat.llm.mixing import mix_sources
 from marketheat.llm.near_dedup import near_duplicate_groups
@@ -105,3 +108,36 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents of highest BM25 score for each benchmark item."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that lie in ten consecutive words of a benchmark item, and whose."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
+    """How each document's byte-level tokens meet its word pieces, and how usual those links are."""
+    files = (tokenizer_file(name, tokenizers) for name in (PACKING_TOKENIZER, WORD_PIECES))
+    aligned = align_documents(read_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_pair_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )

@@ -7,6 +7,10 @@ def _words(text: str) -> str:
     return rf"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 
 
+_TERMS = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
 PASSAGE_REMOVAL = f"""
 WITH texts AS (SELECT doc_id, {_words("text")} AS words FROM documents),
 placed AS MATERIALIZED (
@@ -52,3 +56,44 @@ reached(doc_id, other) AS (
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one)
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+BEST_BM25_DOCUMENTS = f"""
+WITH counts AS MATERIALIZED (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS n
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term),
+totals AS (SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS terms FROM counts),
+weighted AS (
+    SELECT *, 10 + 90 * n * documents // terms AS norm,
+           CAST(floor(1000 * ln((2 * documents + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))
+                AS BIGINT) AS weight
+    FROM counts, totals),
+scores AS (
+    SELECT item_id, doc_id,
+           CAST(sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm))) AS BIGINT) AS score
+    FROM (SELECT DISTINCT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weighted USING (term) GROUP BY ALL HAVING score > 0)
+SELECT item_id,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+       doc_id, score
+FROM scores QUALIFY rank <= 10"""
+
+BENCHMARK_HITS = f"""
+WITH texts AS MATERIALIZED (SELECT doc_id, {_TERMS} AS words FROM documents),
+windows AS (
+    SELECT item_id, words[start : start + 9] AS run
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start
+          FROM (SELECT item_id, {_TERMS} AS words FROM benchmark))),
+placed AS (
+    SELECT doc_id, place, list(word) OVER (
+               PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)),
+hits AS (
+    SELECT doc_id, CAST(item_id AS VARCHAR) AS item, unnest(range(place, place + size)) AS hit
+    FROM (SELECT doc_id, place, size, ahead[:size] AS run
+          FROM placed, (SELECT DISTINCT len(run) AS size FROM windows) WHERE len(ahead) >= size)
+    JOIN windows USING (run))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words"""

@@ -9,6 +9,9 @@ import xxhash
 
 from marketheat.llm.arrays import HASH_BASE, scramble
 
+# Each byte as it counts in a term: A-Z in lower case, and ASCII but letters and digits as a space.
+_TERM_BYTES = bytes(n if n > 127 or chr(n).isalnum() else ord(" ") for n in range(256)).lower()
+
 
 @dataclass(frozen=True)
 class Words:
@@ -23,6 +26,10 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    def numbered_by(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's position in another list of spellings; -1 if it is not there."""
+        return pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()[self.codes]
+
     def sequence_hashes(self, starts: np.ndarray, length: int | np.ndarray) -> np.ndarray:
         """A 64-bit hash of the ``length`` words from each start, in constant time for each."""
         size = len(self.codes)
@@ -44,6 +51,14 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
 
 
+def split_terms(texts: pa.Array) -> Words:
+    """Split at every ASCII character that is no letter or digit, with A-Z in lower case."""
+    texts = pa.concat_arrays([texts.fill_null("")])
+    _, offsets, data = texts.buffers()
+    spaced = pa.py_buffer(data.to_pybytes().translate(_TERM_BYTES))
+    return split_words(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, spaced]))
+
+
 def as_bytes(strings: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each string, whether or not they are well formed."""
     return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

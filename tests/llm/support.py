@@ -12,7 +12,7 @@ from marketheat.runtime import literal_table
 CLASHING = (
     "count Score variant hash row run rate size weight copy shuffle_key spans removed n_words "
     "n_tokens anchors fingerprint node root toxic draw host path rule verdict trust vector cell "
-    "a.b `quoted`"
+    "rank terms length item_ids n_hit n_best pair documents carried a.b `quoted`"
 ).split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "É İ ß 漢字 🙂", "a\xa0b\x1cc\x85d", "x" * 70_000]
 
@@ -27,6 +27,16 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text.encode().lower().decode() if lower else text)
 
 
+def terms_of(text: str | list[str] | None) -> list[str]:
+    text = " ".join(text) if isinstance(text, list) else text or ""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+
+
+def benchmark(spark, rows) -> DataFrame:
+    """Like ``corpus``, with the ids as ``item_id``."""
+    return corpus(spark, rows).withColumnRenamed("doc_id", "item_id")
+
+
 def corpus(spark, rows, partitions: int = 3) -> DataFrame:
     """Rows of an id and a text, which may be given as a list of words."""
     rows = [(key, " ".join(text) if isinstance(text, list) else text) for key, text in rows]

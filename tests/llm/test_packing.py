@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from marketheat.llm.bpe import Encoder
 from marketheat.llm.packing import OpenBins, pack_documents, training_sequences
 from marketheat.llm.queries import PACKING_TOKENIZER, tokenizer_file
+from marketheat.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
 
 FRAGMENTS = [*"aZé漢1,.' \n\t\x1c\x85\xa0\u1680\u2003\u3000", "'s", "the", "  ", "<|endoftext|>"]
@@ -26,7 +27,7 @@ def vocabulary() -> str:
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_whole_text(spark, name):
-    encoder = Encoder(spark, tokenizer_file(name))
+    encoder = Encoder(spark, read_vocabulary(tokenizer_file(name)))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
 
     @settings(max_examples=300, deadline=None)

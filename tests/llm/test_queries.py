@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables."""
 
+import hashlib
 import re
 import zlib
 
@@ -10,6 +11,7 @@ import pytest
 
 from marketheat.llm import queries, queries_sql
 from tests.llm.support import words_of
+from tests.llm.test_alignment import summaries
 from tests.llm.test_neighbours import brute_force, recall
 from tests.support import assert_same_table, by_key, tuples
 
@@ -28,13 +30,26 @@ def folds(ids, count: int) -> np.ndarray:
     [
         (queries.passage_removal, queries_sql.PASSAGE_REMOVAL),
         (queries.near_duplicates, queries_sql.NEAR_DUPLICATE_GROUPS),
+        (queries.ranked_search, queries_sql.BEST_BM25_DOCUMENTS),
+        (queries.benchmark_contamination, queries_sql.BENCHMARK_HITS),
     ],
-    ids=["passages", "near duplicates"],
+    ids=["passages", "near duplicates", "search", "contamination"],
 )
 def test_query_matches_its_sql(spark, sample_folder, query, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{sample_folder}/documents.parquet'")
-        assert_same_table(query(spark, sample_folder), connection.sql(statement).to_arrow_table())
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_folder}/{name}.parquet'")
+        expected = connection.sql(statement).to_arrow_table()
+    assert_same_table(query(spark, sample_folder), expected)
+
+
+def test_the_alignment_equals_one_worked_out_byte_by_byte(spark, tiny_folder):
+    documents = pd.read_parquet(f"{tiny_folder}/documents.parquet")
+    expected = [
+        (*row[:-1], hashlib.sha256(row[-1].encode()).hexdigest())
+        for row in summaries(list(zip(documents.doc_id, documents.text)))
+    ]
+    assert tuples(queries.tokenizer_alignment(spark, tiny_folder)) == sorted(expected)
 
 
 @pytest.mark.parametrize(
