@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by the file system that Spark itself would use."""
+"""Looking at and renaming paths, on the file system that Spark itself would use."""
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +36,10 @@ def first_file(spark: SparkSession, path: str) -> str:
             if name := first_file(spark, entry.getPath().toString()):
                 return name
     return ""
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a name that nothing else has."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {new_path}")

@@ -8,9 +8,10 @@ from marketheat.runtime import scratch_folder
 from marketheat.sources.census import VARIABLES
 from marketheat.sources.layouts import LISTING_MEASURES, SALE_MEASURES, ZIP_MEASURES
 from marketheat.sources.report import Report
-from marketheat.sources.tables import KeyedTable, Table, doubles
+from marketheat.sources.tables import BucketedTable, KeyedTable, Table, doubles
 
 _VERSION = "etag string, last_modified string, content_length string, fetched_at timestamp"
+_DELIVERED = "accepted_run int, size_bytes bigint, modified_at timestamp, digest string"
 _BAND = doubles(["yhat", "yhat_lower", "yhat_upper"])
 _SNAPSHOT = (
     f"data_through date, zip string, zip_name string, {doubles(LISTING_MEASURES)}, "
@@ -21,34 +22,45 @@ _SNAPSHOT = (
 class _Stored:
     """Declares a table of the results folder, stored under the attribute's own name."""
 
-    def __init__(self, schema: str | None = None, *partition_by: str):
-        self.schema = schema
-        self.partition_by = partition_by
+    def __init__(
+        self, schema: str | None = None, *partition_by: str, kind: type[Table] = Table, **options
+    ):
+        self._kind, self._options = kind, {"schema": schema, **options}
+        if partition_by:
+            self._options["partition_by"] = partition_by
 
     def __set_name__(self, owner: type, name: str) -> None:
-        self.name = name
+        self._name = name
 
     def __get__(self, results: "Results | None", owner: type) -> Table | Self:
         if results is None:
             return self
-        return results.table(self.name, self.schema, *self.partition_by)
+        return self._kind(results.spark, f"{results.folder}/{self._name}", **self._options)
 
 
-class _Keyed(_Stored):
+def _keyed(schema: str, **options) -> _Stored:
     """Declares a table that is updated by the key in its first column."""
+    return _Stored(schema, kind=KeyedTable, key=schema.split()[0], **options)
 
-    def __get__(self, results: "Results | None", owner: type) -> KeyedTable | Self:
-        return self if results is None else results.keyed_table(self.name, self.schema)
+
+def _bucketed(schema: str) -> _Stored:
+    """Declares a table that is joined and searched by the key in its first column."""
+    return _Stored(schema, kind=BucketedTable, lookup_key=schema.split()[0])
 
 
 class Results:
     """The stored tables under one folder. Naming a table neither reads nor creates it."""
 
-    fetch_state = _Keyed(f"source_name string, {_VERSION}")
+    fetch_state = _keyed(f"source_name string, {_VERSION}")
     fetch_outcomes = _Stored(
         f"source_name string, feed string, outcome string, reason string, {_VERSION}, "
         "bytes_fetched bigint"
     )
+    # A version that is lost only makes its file count as new.
+    delivery_state = _keyed(f"source_name string, feed string, {_DELIVERED}", is_expendable=True)
+    delivery_outcomes = _Stored(
+        f"run int, source_name string, feed string, outcome string, reason string, {_DELIVERED}"
+    )
     macro_series = _Stored(
         "series_id string, date date, value double, label string, freq string, units string, "
         "fetched_at timestamp"
@@ -59,10 +71,24 @@ class Results:
     )
     demographics = _Stored(f"zip string, {doubles(VARIABLES.values())}, homeownership_rate double")
     # The panels keep whatever extra metrics their feeds bring, so they declare no schema.
-    zip_panel = _Stored()
-    county_panel = _Stored()
+    zip_panel = _Stored(lookup_key="zip")
+    county_panel = _Stored(lookup_key="county_fips")
+
+    clean_zip_panel = _Stored(
+        f"zip string, zip_name string, period date, {doubles(ZIP_MEASURES)}", lookup_key="zip"
+    )
+    clean_county_panel = _Stored(
+        f"county_fips string, county_name string, period date, {doubles(LISTING_MEASURES)}",
+        lookup_key="county_fips",
+    )
+    quarantine = _Stored(
+        "panel string, verdict string, delivered_code string, delivered_month string, "
+        f"code string, name string, period date, {doubles(ZIP_MEASURES)}"
+    )
+    feed_faults = _Stored()
+    revision_log = _Stored(lookup_key="zip")
 
-    market_scores = _Stored(
+    market_scores = _bucketed(
         f"zip string, zip_name string, {doubles(ZIP_MEASURES)}, data_months bigint, "
         "heat_score double, cluster_id bigint, cluster_label string"
     )
@@ -70,7 +96,7 @@ class Results:
         f"county_fips string, county_name string, {doubles(LISTING_MEASURES)}, "
         "data_months bigint, heat_score double"
     )
-    sale_scores = _Stored(
+    sale_scores = _bucketed(
         f"zip string, {doubles(SALE_MEASURES)}, data_periods bigint, heat_score double"
     )
     run_metadata = _Stored("data_through date, lookback_months int, generated_at timestamp")
@@ -78,7 +104,7 @@ class Results:
     score_history = _Stored(_SNAPSHOT, "slot")
     forecasts = _Stored(f"zip string, ds date, {_BAND}, is_forecast boolean")
     backtest = _Stored(f"zip string, ds date, actual double, {_BAND}, abs_pct_error double")
-    model_comparison = _Stored(
+    model_comparison = _bucketed(
         "zip string, months_tested bigint, flat_mape_pct double, drift_mape_pct double, "
         "trend_mape_pct double, best_model string"
     )
@@ -86,6 +112,11 @@ class Results:
     rolling_backtest = _Stored()
     forecast_tuning = _Stored()
     heat_forward_growth = _Stored()
+    weight_fits = _Stored()
+    heat_weights = _Stored("feature string, weight double, data_through date")
+    tier_model = _Stored()
+    tier_history = _Stored(lookup_key="zip")
+    tier_moves = _Stored()
     run_summary = _Stored(
         "stage string, status string, row_count bigint, error string, finished_at timestamp"
     )
@@ -113,14 +144,14 @@ class Results:
         "published_at timestamp",
         "period",
     )
-    intake_files = _Keyed(
+    intake_files = _keyed(
         "source_name string, feed string, accepted boolean, missing_columns string, "
         "records bigint, bytes_accepted bigint"
     )
     intake_totals = _Stored(
         "feed string, accepted bigint, rejected bigint, records bigint, bytes_accepted bigint"
     )
-    macro_latest = _Keyed(
+    macro_latest = _keyed(
         "series_id string, label string, freq string, units string, date date, value double, "
         "change double, change_1y double"
     )

@@ -1,9 +1,11 @@
 """A result table: a Parquet folder whose every kind of write can safely fail and be repeated."""
 
+import hashlib
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -22,12 +24,16 @@ class Table:
     """Rows are only ever replaced through Spark's writer. One job at a time may write a table.
 
     A partition column that the schema does not declare is an integer that only places rows.
+    A ``lookup_key`` gets Bloom filters, by which a reader of a few keys skips row groups. The
+    damaged files of a table that ``is_expendable`` count as empty instead of failing the reader.
     """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    lookup_key: str | None = None
+    is_expendable: bool = False
 
     def exists(self) -> bool:
         # Replacing partitions leaves no success mark, so there the folder itself has to do.
@@ -63,8 +69,8 @@ class Table:
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, which ``rows`` may be derived from, and return it as stored.
 
-        Old rows go only after the new ones are committed to a staged copy beside the table. If the
-        run stops after that, readers use the copy and the next writer finishes the job.
+        Each row is written once, to a staged folder beside the table, which then takes its name.
+        If the run stops in between, readers use that folder and the next writer finishes the job.
         """
         self._finish_interrupted_overwrite()
         if self.exists():
@@ -120,12 +126,16 @@ class Table:
             self._publish_staged()
 
     def _publish_staged(self) -> None:
-        """Copy the staged rows over the table, and leave the copy without rows or success mark."""
-        self._write(self._read(self._staged_path), self.path)
-        self._write(self._read(self.path).limit(0), self._staged_path, marked=False)
+        """Have Spark overwrite the old rows with none, and let the two folders change names."""
+        nothing = literal_table(self.spark, [], "id int").write.mode("overwrite")
+        nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(self.path)
+        vacated = f"{self.path}.{uuid.uuid4().hex}"
+        paths.rename(self.spark, self.path, vacated)
+        paths.rename(self.spark, self._staged_path, self.path)
+        paths.rename(self.spark, vacated, self._staged_path)
 
     def _read(self, location: str, *folders: str) -> DataFrame:
-        reader = self.spark.read.option("basePath", location)
+        reader = self.spark.read.options(basePath=location, ignoreCorruptFiles=self.is_expendable)
         if self.schema is not None:
             reader = reader.schema(self._stored_schema)
         return self._stored_columns(reader.parquet(*folders or [location]))
@@ -136,17 +146,53 @@ class Table:
         names = self._stored_schema.names
         return rows if rows.columns == names else rows.select(names)
 
-    def _write(
-        self, rows: DataFrame, location: str, overwrite_mode: str = "STATIC", marked: bool = True
-    ) -> None:
-        (
-            self._stored_columns(rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", marked)
-            .parquet(location, partitionBy=list(self.partition_by) or None)
+    def _write(self, rows: DataFrame, location: str, overwrite_mode: str = "STATIC") -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(location, partitionBy=list(self.partition_by) or None)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.lookup_key:
+            options |= {
+                f"parquet.bloom.filter.enabled#{self.lookup_key}": True,
+                # Each filter takes the smallest of these sizes, from 1 MB down, that fits its keys.
+                "parquet.bloom.filter.adaptive.enabled": True,
+                f"parquet.bloom.filter.candidates.number#{self.lookup_key}": 10,
+            }
+        return self._stored_columns(rows).write.mode("overwrite").options(**options)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(Table):
+    """A table with a few rows for each ``lookup_key``, stored in Spark's ``buckets`` of that key.
+
+    Two such tables are joined, and one is grouped, by that key without a shuffle, and a reader of
+    one key opens one file. Spark learns of buckets only from its catalog, so reading the table
+    enters it there as an external one.
+    """
+
+    buckets: int = 16
+
+    def _read(self, location: str) -> DataFrame:
+        name, key = self._catalog_name(location), self.lookup_key
+        uri = paths.qualified(self.spark, location).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"""
+            CREATE TABLE IF NOT EXISTS {name} ({self.schema}) USING parquet
+            CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{uri}'""")
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
+
+    def _write(self, rows: DataFrame, location: str) -> None:
+        # With a task for each bucket, a bucket is one file.
+        writer = self._writer(rows.repartition(self.buckets, self.lookup_key))
+        writer.bucketBy(self.buckets, self.lookup_key).sortBy(self.lookup_key).saveAsTable(
+            self._catalog_name(location), "parquet", path=paths.qualified(self.spark, location)
         )
 
+    def _catalog_name(self, location: str) -> str:
+        layout = f"{paths.qualified(self.spark, location)} {self.schema} {self.buckets}"
+        return f"marketheat_{hashlib.sha256(layout.encode()).hexdigest()[:24]}"
+
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(Table):

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from marketheat import Inputs, runtime
+from marketheat.jobs.mine import mine
 from marketheat.operators import heat
+from marketheat.operators.crosschecks import pair_providers
 from marketheat.operators.series import monthly_series
 from marketheat.plans import (
     comparisons,
@@ -75,6 +77,18 @@ def test_a_few_markets_are_picked_out_in_the_scan(spark, tiny_folder, plan_of):
     assert f"struct<postal_code:string,month_date_yyyymm:string,{PRICE}:double>" in plan
 
 
+def test_stored_scores_are_joined_without_a_shuffle_and_searched_by_bucket(
+    spark, tiny_folder, results, plan_of, session_settings
+):
+    scores = mine(Inputs(spark, tiny_folder), results)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = pair_providers(scores, results.sale_scores.read())
+    assert "SortMergeJoin" in plan_of(pairs) and "Exchange" not in plan_of(pairs)
+    one = pairs.where(pairs.zip == pairs.first().zip)
+    assert plan_of(one).count("SelectedBucketsCount: 1 out of 16") == 2
+    assert one.count() == 1
+
+
 def test_only_the_headline_series_are_parsed(spark, tiny_folder, plan_of):
     plan = plan_of(economy.macro_headlines(spark, tiny_folder))
     assert re.search(r"PushedFilters: \[.*In\(series_id.*file_text:string>", plan)

@@ -2,15 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from marketheat import runtime
+from marketheat import paths, runtime
 from marketheat.errors import MarketHeatError, MissingTableError
-from marketheat.sources.tables import Table
-from tests.support import data_files, tuples
+from marketheat.sources.tables import BucketedTable, Table
+from tests.support import data_files, run_sql, tuples
 
 SCHEMA = "part int, name string"
 
@@ -56,21 +57,53 @@ def test_a_write_that_fails_in_a_task_leaves_the_old_rows(spark, results, partit
     assert len(data_files(results.folder)) == 1
 
 
-def test_an_overwrite_that_stops_while_copying_loses_nothing(spark, results, monkeypatch):
+@pytest.mark.parametrize("renames_done", [0, 1, 2])
+def test_an_overwrite_that_stops_while_publishing_loses_nothing(
+    spark, results, monkeypatch, renames_done
+):
     table = results.table("parted", SCHEMA, "part")
     table.replace_partitions(rows(spark, (1, "expired"), (2, "kept")))
-    write = Table._write
-
-    def fail_on_the_table(self, new_rows, location):
-        failing = new_rows.withColumn("name", F.raise_error("stop").cast("string"))
-        write(self, failing if location == table.path else new_rows, location)
-
-    with monkeypatch.context() as patch, pytest.raises(SparkRuntimeException):
-        patch.setattr(Table, "_write", fail_on_the_table)
+    rename = Mock(wraps=paths.rename, side_effect=[*[DEFAULT] * renames_done, OSError("stop")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stop"):
+        patch.setattr(paths, "rename", rename)
         table.overwrite(table.read().where("part > 1"))
     assert tuples(table.read()) == [(2, "kept")]
     table.replace_partitions(rows(spark, (3, "next")))
     assert tuples(spark.read.parquet(table.path), "part", "name") == [(2, "kept"), (3, "next")]
+    assert tuples(table.overwrite(rows(spark, (4, "anew")))) == [(4, "anew")]
+
+
+def test_a_rerun_publishes_the_very_files_that_it_staged(spark, results, monkeypatch):
+    table, write, written = results.table("rerun", SCHEMA), Table._write, []
+    table.overwrite(rows(spark, (1, "old")))
+
+    def record(self, new_rows, location):
+        write(self, new_rows, location)
+        written.extend(path.stat().st_ino for path in data_files(location))
+
+    monkeypatch.setattr(Table, "_write", record)
+    assert tuples(table.overwrite(rows(spark, (2, "new")))) == [(2, "new")]
+    assert [path.stat().st_ino for path in data_files(results.folder)] == written
+
+
+def test_a_bucketed_table_is_replaced_whole_and_found_without_its_catalog(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/it's 100%", SCHEMA, lookup_key="name", buckets=4)
+    assert table.overwrite(rows(spark)).collect() == []
+    table.overwrite(rows(spark, *((0, f"n{key}") for key in range(300))))
+    assert table.overwrite(table.read().withColumn("part", F.lit(1))).count() == 300
+    for known in spark.catalog.listTables():
+        spark.sql(f"DROP TABLE {known.name}")
+    assert tuples(table.read().where("name = 'n7'")) == [(1, "n7")]
+    assert len(data_files(tmp_path)) == 4
+
+
+def test_bloom_filters_rule_out_the_files_without_a_key(spark, results):
+    table = BucketedTable(spark, f"{results.folder}/t", SCHEMA, lookup_key="name", buckets=4)
+    table.overwrite(rows(spark, *((0, f"n{key}") for key in range(2000))))
+    probe = f"FROM parquet_bloom_probe('{table.path}/*.parquet', 'name', 'n1234')"
+    excluded = run_sql(probe, results.folder)["bloom_filter_excludes"].to_pylist()
+    assert sorted(excluded) == [False, True, True, True]
+    assert max(path.stat().st_size for path in data_files(table.path)) < 10_000
 
 
 def test_materialized_rows_lie_in_the_checkpoint_folder(spark):
