@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from marketheat.operators import snapshots
 from marketheat.operators.heat import heat_scores
 from marketheat.operators.momentum import gainers_and_losers, latest_momentum
-from marketheat.runtime import literal_table
+from marketheat.runtime import broadcast_if_small, literal_table, materialize
 from marketheat.settings import DEFAULTS, Settings
+from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
 from marketheat.sources.tables import Table
@@ -44,11 +45,12 @@ def replace_months(
     scored: DataFrame | None,
     arriving: Collection[date],
     kept: Collection[date],
-) -> None:
+) -> dict[date, int]:
     """Write the ``arriving`` months of ``scored``, so that only the ``kept`` months are stored.
 
     A new month replaces the slot of an expired one, so eviction costs no write of its own and
     leaves every other month's files alone. An expired slot that nothing takes over is emptied.
+    Returns the slots as they then are.
     """
     expired = [slot for month, slot in sorted(slots.items()) if month not in kept]
     free = chain(expired, (slot for slot in count() if slot not in slots.values()))
@@ -63,22 +65,34 @@ def replace_months(
         history.empty_partition(slot)
     if expired:
         log.info("Evicted %d snapshots", len(expired))
+    return {month: slot for month, slot in slots.items() if month in kept} | places
 
 
-def score_releases(panel: DataFrame, standing: DataFrame, settings: Settings) -> DataFrame:
-    """The snapshots of the ``standing`` releases, each scored among its own markets."""
-    markets = snapshots.release_snapshots(panel, standing, settings.lookback_months)
-    return heat_scores(markets, settings.listing_weights, by=["data_through"])
+def score_releases(totals: DataFrame, releases: DataFrame, settings: Settings) -> DataFrame:
+    """The snapshots of some ``releases``, from their totals, each scored among its own markets."""
+    markets = snapshots.snapshots_of_totals(totals, releases, settings.lookback_months)
+    return heat_scores(markets, settings.listing_weights, by=["snapshot_at"])
 
 
 def apply_releases(releases: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
-    """Let each release replace the snapshot of its data month, and return the stored history."""
-    panel = releases.panel()
-    outcomes = snapshots.release_outcomes(panel, settings.lookback_months)
-    standing = snapshots.standing_releases(outcomes, settings.max_snapshots)
-    scored = score_releases(panel, standing, settings)
-    store_snapshots(results.score_history, scored, settings.max_snapshots)
-    return results.score_history.read_or_empty()
+    """Let each release replace the snapshot of its data month, and return the stored history.
+
+    All releases are scored in one pass. They are then stored one by one in the order of their
+    publication, each evicting what has expired, so the history is valid wherever a run stops.
+    """
+    history, release = results.score_history, F.unix_micros("snapshot_at").alias("release")
+    totals = materialize(snapshots.release_totals(releases.panel(LISTING_MEASURES)))
+    outcomes = snapshots.release_outcomes(totals, settings.lookback_months).where("has_markets")
+    yielding = broadcast_if_small(outcomes.withColumnRenamed("published_at", "snapshot_at"))
+    scored = Results.scratch(results.spark).table("releases", history.schema, "release")
+    scored.replace_partitions(score_releases(totals, yielding, settings).select("*", release))
+
+    slots = stored_slots(history)
+    months = scored.read_or_empty().select(release, "data_through").distinct()
+    for number, month in months.orderBy("release").toLocalIterator():
+        kept = sorted({*slots, month})[-settings.max_snapshots :]
+        slots = replace_months(history, slots, scored.read_partitions([number]), [month], kept)
+    return history.read_or_empty()
 
 
 def backfill_history(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:

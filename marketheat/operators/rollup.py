@@ -19,6 +19,12 @@ def months_required(lookback: int) -> int:
     return max(1, lookback - 1)
 
 
+def measure_totals(measures: Sequence[str]) -> list[Column]:
+    """Aggregates: the sum and the number of values of each measure, from which means follow."""
+    totals = ("sum({0}) AS {0}_sum", "count({0}) AS {0}_n")
+    return [F.expr(total.format(name)) for name in measures for total in totals]
+
+
 def listing_rollup(feed: ListingFeed, lookback: int, named: bool = True) -> DataFrame:
     """Each sufficiently covered ZIP or county over the feed's newest ``lookback`` months."""
     rollup = Rollup(feed.measures, feed.name if named else None, lookback)
@@ -56,22 +62,25 @@ class Rollup:
         """The rollup of each key that was seen in enough months of its window."""
         return self.covered(self.combine(self.subtotals(rows, keys), keys))
 
+    def from_monthly_totals(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``covered_markets`` for rows that each hold the ``measure_totals`` of one period."""
+        bits = map(F.expr, _bit_words("last_month", self.lookback))
+        dated = totals.dropna(subset=keys).withColumn("last_month", month_index(F.col("period")))
+        subtotals = dated.withColumns(dict(zip(self._month_words, bits)))
+        return self.covered(self.combine(subtotals, keys))
+
     def covered(self, markets: DataFrame) -> DataFrame:
         return markets.where(F.col("data_months") >= months_required(self.lookback))
 
     def subtotals(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Sums, counts and the months seen, for each value of ``keys`` and each name."""
         months = zip(_bit_words("_month", self.lookback), self._month_words)
-        totals = [
-            *(f"sum({name}) AS {name}_sum" for name in self.measures),
-            *(f"count({name}) AS {name}_n" for name in self.measures),
-            *(f"bit_or({bit}) AS {word}" for bit, word in months),
-        ]
+        seen = (F.expr(f"bit_or({bit}) AS {word}") for bit, word in months)
         return (
             rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
             .withColumn("_month", month_index(F.col("period")))
             .groupBy(*keys, *self._names)
-            .agg(F.max("_month").alias("last_month"), *map(F.expr, totals))
+            .agg(F.max("_month").alias("last_month"), *measure_totals(self.measures), *seen)
         )
 
     def combine(self, subtotals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,14 +11,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import months_before
-from marketheat.operators.rollup import Rollup, months_required
+from marketheat.operators.rollup import Rollup, measure_totals, months_required
 from marketheat.runtime import literal_table
 from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
 
+TOTALS_KEY = ["published_at", "zip", "period", "zip_name"]
+_SNAPSHOT_KEY = ["zip", "data_through", "snapshot_at"]
+
+
+def release_totals(releases: DataFrame) -> DataFrame:
+    """A typed panel's sums and counts per release, ZIP, month and name: all that scoring needs.
+
+    Rows without a ZIP stay, since they too tell which month their release runs through.
+    """
+    dated = releases.dropna(subset=["published_at", "period"])
+    return dated.groupBy(TOTALS_KEY).agg(*measure_totals(LISTING_MEASURES))
+
 
 def release_outcomes(releases: DataFrame, lookback: int) -> DataFrame:
-    """Per ``published_at`` of a typed panel: its ``data_through``, and whether it ``has_markets``.
+    """Per release of a panel or of totals: its ``data_through``, and whether it ``has_markets``.
 
     A ZIP is covered if enough of its newest months reach into the window, so this needs neither
     the measures nor a join back to the rows.
@@ -52,7 +64,7 @@ def standing_releases(outcomes: DataFrame, keep: int) -> DataFrame:
     exactly these. The superseded ones need never be rolled up.
     """
     months = releases_by_month(outcomes).select("data_through", "snapshot_at")
-    return F.broadcast(months.orderBy(F.desc("data_through")).limit(keep))
+    return months.orderBy(F.desc("data_through")).limit(keep)
 
 
 def retention_by_month(outcomes: DataFrame, history: DataFrame) -> DataFrame:
@@ -70,11 +82,19 @@ def retention_by_month(outcomes: DataFrame, history: DataFrame) -> DataFrame:
 
 def release_snapshots(releases: DataFrame, standing: DataFrame, lookback: int) -> DataFrame:
     """Unscored snapshots of the ``standing`` releases, each rolled up on its own."""
-    rows = releases.join(standing, F.col("published_at") == F.col("snapshot_at")).where(
-        F.col("period") >= F.add_months("data_through", 1 - lookback)
-    )
     rollup = Rollup(LISTING_MEASURES, "zip_name", lookback)
-    return rollup.covered_markets(rows, ["zip", "data_through", "snapshot_at"])
+    return rollup.covered_markets(_in_window(releases, standing, lookback), _SNAPSHOT_KEY)
+
+
+def snapshots_of_totals(totals: DataFrame, standing: DataFrame, lookback: int) -> DataFrame:
+    """``release_snapshots`` from ``release_totals`` instead of rows."""
+    rollup = Rollup(LISTING_MEASURES, "zip_name", lookback)
+    return rollup.from_monthly_totals(_in_window(totals, standing, lookback), _SNAPSHOT_KEY)
+
+
+def _in_window(releases: DataFrame, standing: DataFrame, lookback: int) -> DataFrame:
+    own = releases.join(standing, F.col("published_at") == F.col("snapshot_at"))
+    return own.where(F.col("period") >= F.add_months("data_through", 1 - lookback))
 
 
 def backfilled_snapshots(feed: ZipFeed, months: Sequence[date], lookback: int) -> DataFrame:

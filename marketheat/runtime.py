@@ -32,6 +32,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolation on, every stream's session compiles that code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A stream's keyed state may outgrow the heap, and a batch should upload only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every Column operation doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

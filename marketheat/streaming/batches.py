@@ -28,9 +28,13 @@ def follow(
     results: Results,
     job: str,
     pace: Pace,
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Pass the new files of input ``name`` to ``apply_batch``, resuming where ``job`` left off.
 
+    With ``aggregate``, Spark keeps that aggregation of all rows so far as keyed state, and a batch
+    holds the groups that the new files changed.
+
     Spark records a batch as done only after ``apply_batch`` returns, and otherwise replays it with
     the same rows and id. Each job's writes are built to give the same tables when replayed.
     """
@@ -39,9 +43,10 @@ def follow(
         if pace.poll_seconds
         else {"availableNow": True}
     )
+    rows = inputs.stream(name, pace.files_per_batch)
+    writer = aggregate(rows).writeStream.outputMode("update") if aggregate else rows.writeStream
     query = (
-        inputs.stream(name, pace.files_per_batch)
-        .writeStream.foreachBatch(apply_batch)
+        writer.foreachBatch(apply_batch)
         .option("checkpointLocation", f"{results.folder}/streams/{job}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -1,29 +1,35 @@
 """Keeps the score history and the current scores up to date as listing releases arrive.
 
-A score depends on its whole release, whose rows may come in any order and batch. Arrived rows are
-therefore kept in a table partitioned by release, and a batch rescores only the releases it touches.
-No watermark is involved, so no row is ever too late.
+A score depends on its whole release, whose rows may come in any order and batch. Spark's keyed
+state holds the running totals of each release, ZIP and month, so a raw row is read once and never
+kept. No watermark is involved, so no row is ever too late.
+
+A batch hands over only the totals that changed. To score a release they are merged with its others,
+which lie in a table on one of the release's two *shelves*. The merge fills the other shelf, and
+only then is that one recorded as current, so a batch that stops can be replayed.
 """
 
-from datetime import date
+from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import date_literal
 from marketheat.jobs.history import replace_months, score_releases, stored_slots
-from marketheat.operators.snapshots import release_outcomes, standing_releases
-from marketheat.runtime import literal_table
+from marketheat.operators import snapshots
+from marketheat.runtime import literal_table, materialize
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.inputs import Inputs
 from marketheat.sources.layouts import LISTING_MEASURES
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
-from marketheat.sources.tables import KeyedTable, Table, doubles
+from marketheat.sources.tables import KeyedTable, Table
 from marketheat.streaming.batches import CATCH_UP, Pace, follow
 
 _JOB = "releases"
+_RELEASES_AT_ONCE = 256
 
 
 def follow_releases(
@@ -31,80 +37,92 @@ def follow_releases(
 ) -> DataFrame:
     """Run the stream and return the history, with ``is_current`` on the latest release's rows."""
     apply_batch = partial(apply_release_batch, results, settings)
-    follow(inputs, "listing_releases", apply_batch, results, _JOB, pace)
+    follow(inputs, "listing_releases", apply_batch, results, _JOB, pace, _running_totals)
     current = results.current_scores.read_or_empty().agg(F.max("snapshot_at")).scalar()
     history = results.score_history.read_or_empty()
     return history.withColumn("is_current", F.col("snapshot_at").eqNullSafe(current))
 
 
 def apply_release_batch(
-    results: Results, settings: Settings, batch: DataFrame, batch_id: int
+    results: Results, settings: Settings, changed: DataFrame, batch_id: int
 ) -> None:
-    """Take in one batch of raw release rows."""
-    touched = _keep_arrivals(results, batch, batch_id)
-    if not touched:
+    """Take in the totals that one batch changed, and rescore the standing releases among them."""
+    # Read back, the rows belong to the job's own session, where adaptive execution is not off.
+    changed = results.table(f"streams/{_JOB}/changed", _totals(results).schema).overwrite(changed)
+    if changed.isEmpty():
         return
-    history, month = results.score_history, F.col("data_through")
-    standing = _release_by_month(_update_standing(results, settings, touched))
-    stored = _release_by_month(history.read_or_empty())
-
-    stale = {
-        data_month: release
-        for data_month, release in standing.items()
-        if release in touched or stored.get(data_month) != release
-    }
-    # A month loses its snapshot when late rows show that its release runs through a later month.
-    undisturbed = {data_month for data_month, release in stored.items() if release not in touched}
-    kept = sorted(undisturbed | standing.keys())[-settings.max_snapshots :]
-    rescored = _rescore(results, settings, stale) if stale else None
-    replace_months(history, stored_slots(history), rescored, stale, kept)
+    known = _outcomes(results).read_or_empty()
+    touched = changed.select("published_at").distinct().join(known, "published_at", "left")
+    shelves = materialize(touched.select(F.coalesce("shelf", 2 * F.unix_micros("published_at"))))
+    for some in batched(shelves.toLocalIterator(), _RELEASES_AT_ONCE):
+        outcomes = _merge(results, changed, [shelf for [shelf] in some], settings)
+        _outcomes(results).upsert(outcomes.withColumn("batch", F.lit(batch_id).cast("long")))
+    _refresh_scores(results, settings, batch_id)
 
-    current = max(standing, key=standing.get, default=None)
-    results.current_scores.overwrite(history.read_or_empty().where(month == date_literal(current)))
 
+def _running_totals(rows: DataFrame) -> DataFrame:
+    return snapshots.release_totals(ZipFeed(rows).panel(LISTING_MEASURES))
 
-def _keep_arrivals(results: Results, batch: DataFrame, batch_id: int) -> set[int]:
-    """Store the batch's typed rows and return their releases, one for each folder written."""
-    rows = ZipFeed(batch).panel(LISTING_MEASURES)
-    rows = rows.withColumns({"release": F.unix_micros("published_at"), "batch": F.lit(batch_id)})
-    _arrivals(results).replace_partitions(rows)
-    return {row.release for row in rows.select("release").dropna().distinct().collect()}
 
+def _merge(
+    results: Results, changed: DataFrame, shelves: Sequence[int], settings: Settings
+) -> DataFrame:
+    """Bring the totals of some shelves, updated, to their twins; return the releases' outcomes."""
+    table, twins = _totals(results), [shelf ^ 1 for shelf in shelves]
+    places = [(twin >> 1, twin) for twin in twins]
+    places = F.broadcast(literal_table(table.spark, places, "published_at timestamp, shelf long"))
+    earlier = table.read_partitions(shelves).drop("shelf")
+    same_key = [earlier[name].eqNullSafe(changed[name]) for name in snapshots.TOTALS_KEY]
+    merged = changed.unionByName(earlier.join(changed, same_key, "left_anti"))
+    table.replace_partitions(merged.join(places, "published_at"))
+    outcomes = snapshots.release_outcomes(table.read_partitions(twins), settings.lookback_months)
+    return outcomes.join(places, "published_at")
+
+
+def _refresh_scores(results: Results, settings: Settings, batch_id: int) -> None:
+    """Neither list of months that is collected here is longer than the history retains."""
+    history, outcomes = results.score_history, _outcomes(results).read()
+    versions = outcomes.select(
+        F.col("published_at").alias("snapshot_at"),
+        "shelf",
+        (F.col("batch") == batch_id).alias("is_touched"),
+    )
 
-def _update_standing(results: Results, settings: Settings, touched: set[int]) -> DataFrame:
-    """Assess the touched releases on all their rows so far, and see which releases now stand."""
-    rows = _arrivals(results).read_partitions(touched)
-    assessed = release_outcomes(rows, settings.lookback_months)
-    outcomes = _outcomes(results).upsert(assessed)
-    return standing_releases(outcomes, settings.max_snapshots)
+    def by_month(releases: DataFrame) -> dict:
+        rows = releases.join(versions, "snapshot_at", "left").drop("snapshot_at").collect()
+        return {row.data_through: row for row in rows}
 
+    standing = by_month(snapshots.standing_releases(outcomes, settings.max_snapshots))
+    stored = by_month(history.read_or_empty().select("data_through", "snapshot_at").distinct())
+    stale = [row for month, row in standing.items() if row.is_touched or stored.get(month) != row]
+    # A month loses its snapshot when late rows show that its release runs through a later month.
+    undisturbed = {month for month, row in stored.items() if not row.is_touched}
+    kept = sorted(undisturbed | standing.keys())[-settings.max_snapshots :]
+    rescored = _rescore(results, settings, stale) if stale else None
+    arriving = [row.data_through for row in stale]
+    replace_months(history, stored_slots(history), rescored, arriving, kept)
 
-def _rescore(results: Results, settings: Settings, release_by_month: dict[date, int]) -> DataFrame:
-    standing = literal_table(
-        results.spark, list(release_by_month.items()), "data_through date, snapshot_at timestamp"
-    )
-    panel = _arrivals(results).read_partitions(release_by_month.values())
-    return score_releases(panel, F.broadcast(standing), settings)
+    current = date_literal(max(standing, key=lambda month: standing[month].shelf, default=None))
+    is_current = F.col("data_through") == current
+    results.current_scores.overwrite(history.read_or_empty().where(is_current))
 
 
-def _release_by_month(snapshots: DataFrame) -> dict[date, int]:
-    """There are no more entries than the history retains snapshots."""
-    releases = snapshots.groupBy("data_through").agg(F.unix_micros(F.max("snapshot_at")))
-    return dict(releases.collect())
+def _rescore(results: Results, settings: Settings, releases: Sequence[Row]) -> DataFrame:
+    months = [(row.data_through, row.shelf >> 1) for row in releases]
+    standing = literal_table(results.spark, months, "data_through date, snapshot_at timestamp")
+    totals = _totals(results).read_partitions(row.shelf for row in releases)
+    return score_releases(totals, F.broadcast(standing), settings)
 
 
-def _arrivals(results: Results) -> Table:
-    """Every typed row so far. A release is named by its publication time in microseconds."""
-    return results.table(
-        f"streams/{_JOB}/arrivals",
-        f"published_at timestamp, zip string, zip_name string, period date, "
-        f"{doubles(LISTING_MEASURES)}, release bigint, batch bigint",
-        "release",
-        "batch",
-    )
+def _totals(results: Results) -> Table:
+    """A release published at microsecond ``n`` has the shelves ``2n`` and ``2n + 1``."""
+    figures = ", ".join(f"{name}_sum double, {name}_n bigint" for name in LISTING_MEASURES)
+    schema = f"published_at timestamp, zip string, period date, zip_name string, {figures}"
+    return results.table(f"streams/{_JOB}/totals", schema, "shelf")
 
 
 def _outcomes(results: Results) -> KeyedTable:
     return results.keyed_table(
-        f"streams/{_JOB}/outcomes", "published_at timestamp, data_through date, has_markets boolean"
+        f"streams/{_JOB}/outcomes",
+        "published_at timestamp, data_through date, has_markets boolean, shelf long, batch long",
     )

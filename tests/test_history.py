@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from marketheat.jobs import history
 from marketheat.operators.momentum import latest_momentum, movers_table
+from marketheat.plans import history as history_plans
 from marketheat.runtime import literal_table
 from marketheat.settings import DEFAULTS
 from marketheat.sources.panels import ZipFeed
@@ -47,6 +49,27 @@ def test_retention_goes_by_data_month_and_frees_storage(results):
     assert corrected == [(APRIL, "aaaaa"), (MAY, "bbbbb")]
 
 
+def test_the_sample_releases_replace_one_stored_month_and_evict_another(
+    spark, tiny_folder, monkeypatch
+):
+    replace_months, states = history.replace_months, [{}]
+
+    def record(table, *arguments):
+        slots = replace_months(table, *arguments)
+        files = data_files(table.path.removeprefix("file:"))
+        firsts = (pq.read_table(path).to_pylist()[0] for path in files)
+        states.append({row["data_through"]: row["snapshot_at"] for row in firsts})
+        return slots
+
+    monkeypatch.setattr(history, "replace_months", record)
+    summary = history_plans.snapshot_retention(spark, tiny_folder).collect()
+    steps = list(pairwise(states))
+    assert len(steps) == sum(row.releases for row in summary)
+    assert max(map(len, states)) == 3
+    assert any(before.keys() - after.keys() for before, after in steps)
+    assert any(after.get(key, at) > at for before, after in steps for key, at in before.items())
+
+
 def test_a_new_month_evicts_the_oldest_and_touches_no_other(spark, results):
     table = results.score_history
 

@@ -4,6 +4,7 @@ import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketheat import Inputs
+from marketheat.operators import snapshots
 from marketheat.plans import economy_sql, fetching_sql, history_sql
 from marketheat.settings import DEFAULTS
 from marketheat.sources.tables import Table
@@ -129,6 +131,49 @@ def test_a_release_gives_back_a_month_that_it_held_only_while_incomplete(inputs,
     assert after(release(2, ["202612"], later=1)) == [(APRIL, "first", True)]
 
 
+def test_a_batch_needs_neither_earlier_rows_nor_other_releases(inputs, results):
+    months = ["202604", "202605"]
+    deliver(inputs, "listing_releases", release(1, ["202603", "202604"], aaaaa=1))
+    deliver(inputs, "listing_releases", release(2, months, aaaaa=1, bbbbb=2) * 300)
+    releases.follow_releases(inputs, results)
+    totals = Path(results.folder, "streams/releases/totals")
+    earlier = data_files(totals)
+    assert sum(pq.read_metadata(path).num_rows for path in earlier) == 6
+
+    # Damaged on purpose: the batch would fail if it read any of these again.
+    [untouched] = (path for path in earlier if pq.read_metadata(path).num_rows == 2)
+    for path in [*data_files(inputs.folder), untouched]:
+        path.write_text("made-up damage")
+        os.utime(path, (1, 1))
+    deliver(inputs, "listing_releases", release(2, months, aaaaa=9) * 100)
+    releases.follow_releases(inputs, results)
+    assert tuples(results.current_scores.read(), "zip", "pending_ratio") == [
+        ("aaaaa", 3.0),
+        ("bbbbb", 2.0),
+    ]
+    state = inputs.spark.read.load(f"{results.folder}/streams/releases/checkpoint", "statestore")
+    assert state.count() == 6
+
+
+def test_a_batch_that_stops_between_its_releases_is_replayed_without_doubling(
+    inputs, results, monkeypatch
+):
+    def of_two_releases(**levels) -> list[dict]:
+        april = release(1, ["202603", "202604"], **levels)
+        return april + release(2, ["202604", "202605"], **levels)
+
+    deliver(inputs, "listing_releases", of_two_releases(aaaaa=1, bbbbb=7))
+    releases.follow_releases(inputs, results)
+    deliver(inputs, "listing_releases", of_two_releases(aaaaa=3))
+    monkeypatch.setattr(releases, "_RELEASES_AT_ONCE", 1)
+    stopping = Mock(wraps=snapshots.release_outcomes, side_effect=[DEFAULT, OSError("stop")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stop"):
+        patch.setattr(snapshots, "release_outcomes", stopping)
+        releases.follow_releases(inputs, results)
+    stored = releases.follow_releases(inputs, results)
+    assert tuples(stored, "zip", "pending_ratio") == [("aaaaa", 2)] * 2 + [("bbbbb", 7)] * 2
+
+
 def test_the_stream_retains_the_newest_data_months(inputs, results):
     settings = replace(DEFAULTS, max_snapshots=1)
     windows = [["202604", "202605"], ["202605", "202606"], ["202603", "202604"]]
