@@ -5,12 +5,14 @@ month indexes (see ``month_index``); ``months`` ascends and may have gaps.
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from statistics import NormalDist
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
+from marketheat.operators.conformal import calibrated_half_widths
 from marketheat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,7 +32,12 @@ _OBSERVATIONS_PER_CHANGEPOINT = 4
 # series' largest. The limit is only for the rare series whose outlier weights go round in a cycle.
 _TOLERANCE, _MOST_REWEIGHTINGS = 1e-5, 300
 _OUTLIER_DEVIATIONS = 4.0
-_LEAST_NOISE_VARIANCE = 1e-8
+_LEAST_NOISE_VARIANCE, _LEAST_CHANGE = 1e-8, 1e-6
+_MOMENTUM, _MOST_PACE = 0.5, 2.0
+
+# The band is calibrated for these months ahead, on so many forecasts spread over a series' past.
+_CALIBRATED_AHEAD = np.arange(1, 13)
+_REPLAYS, _LEAST_REPLAYED = 32, 12
 
 _HARMONICS = np.arange(1, 7)
 _ANGLES = 2 * np.pi * np.outer(np.arange(12), _HARMONICS) / 12
@@ -47,6 +54,8 @@ class _Fit(NamedTuple):
     covariance: np.ndarray
     noise: np.ndarray
     lasting_noise: np.ndarray
+    weights: np.ndarray
+    penalties: np.ndarray
 
 
 def stackable(model: Model) -> Model:
@@ -102,9 +111,10 @@ def trend_and_season(
 ) -> Prediction:
     """A piecewise-linear trend plus yearly seasonality (Taylor and Letham, 2018).
 
-    Over the observed months the band covers the noise. Beyond them it widens with the uncertainty
-    of the fit, with the part of the noise that carries over from month to month, and with the trend
-    changes still to come, expected at their past rate and size.
+    Over the observed months the band covers the noise. For each of the next twelve it is conformal:
+    as wide as the errors demand that the model made that far ahead from earlier months of the same
+    series. Further on, and where a series is too short for that, it grows as the model expects:
+    with the uncertainty of the fit, the noise that carries over, and the trend changes to come.
     """
     length = months.shape[-1]
     scale = np.abs(values).max(axis=-1, keepdims=True)
@@ -112,31 +122,62 @@ def trend_and_season(
     last = months[..., -1:]
     span = np.maximum(last - months[..., :1], 1)
     count = min(MAX_CHANGEPOINTS, length // _OBSERVATIONS_PER_CHANGEPOINT)
-    bends = months[..., np.linspace(0, (length - 1) * CHANGEPOINT_RANGE, count + 1).astype(int)]
+    places = np.linspace(0, (length - 1) * CHANGEPOINT_RANGE, count + 1).astype(int)
 
     def terms_at(at: np.ndarray) -> np.ndarray:
         """Columns: level, slope from the first month, one slope change per changepoint, seasons."""
-        slopes = np.maximum(at[..., None] - bends[..., None, :], 0) / span[..., None]
+        slopes = np.maximum(at[..., None] - months[..., None, places], 0) / span[..., None]
         terms = np.concatenate([np.ones((*at.shape, 1)), slopes, _SEASONS[at % 12]], axis=-1)
         return np.ascontiguousarray(terms)
 
-    changes = slice(2, 2 + count)
-    fit = _most_probable_fit(terms_at(months), values / scale, changes, changepoint_prior_scale)
+    observed, values, changes = terms_at(months), values / scale, slice(2, 2 + count)
+    fit = _most_probable_fit(observed, values, changes, changepoint_prior_scale)
+
+    def modelled_half_width(terms: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+        change_variance = (fit.coefficients[..., changes] ** 2).sum(axis=-1, keepdims=True)
+        future_variance = (
+            np.abs(np.vecdot(terms @ fit.covariance, terms))
+            + fit.lasting_noise * ahead
+            + change_variance * (ahead / span) ** 3 / 3
+        )
+        variance = fit.noise + np.where(ahead > 0, future_variance, 0) + np.finfo(float).tiny
+        return NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance)
+
+    sizes = np.unique(np.linspace(_LEAST_REPLAYED, length - 1, _REPLAYS).astype(int))
+    sizes = sizes[(sizes >= _LEAST_REPLAYED) & (sizes < length)]
+    errors = _replayed_errors(observed, values, fit, sizes, places)
+    modelled = modelled_half_width(terms_at(last + _CALIBRATED_AHEAD), _CALIBRATED_AHEAD)
+    replayed_ahead = months[..., None, :] - months[..., sizes - 1, None]
+    stretch = calibrated_half_widths(errors, replayed_ahead, modelled, interval_width) / modelled
 
     terms, ahead = terms_at(targets), targets - last
-    change_variance = (fit.coefficients[..., changes] ** 2).sum(axis=-1, keepdims=True)
-    future_variance = (
-        np.abs(np.vecdot(terms @ fit.covariance, terms))
-        + fit.lasting_noise * ahead
-        + change_variance * (ahead / span) ** 3 / 3
-    )
-    variance = fit.noise + np.where(ahead > 0, future_variance, 0)
-
+    stretch = np.take_along_axis(stretch, ahead.clip(1, len(_CALIBRATED_AHEAD)) - 1, axis=-1)
     center = scale * np.matvec(terms, fit.coefficients)
-    half_width = scale * NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance)
+    half_width = scale * modelled_half_width(terms, ahead) * np.where(ahead > 0, stretch, 1)
     return center, center - half_width, center + half_width
 
 
+def _replayed_errors(
+    terms: np.ndarray, values: np.ndarray, fit: _Fit, sizes: np.ndarray, bends: np.ndarray
+) -> np.ndarray:
+    """For each of ``sizes``: the error, at every observation, of a fit to only that many.
+
+    Such a fit keeps the weights and penalties of the full one, so it costs a single solve. As in a
+    real forecast, its trend cannot bend within its last fifth.
+    """
+    coefficients = np.zeros((*values.shape[:-1], len(sizes), terms.shape[-1]))
+    weighted, matrix, right_side = (terms * fit.weights[..., None]).mT, 0, 0
+    for number, (start, size) in enumerate(pairwise([0, *sizes])):
+        matrix += weighted[..., start:size] @ terms[..., start:size, :]
+        right_side += weighted[..., start:size] @ values[..., start:size, None]
+        in_time = np.count_nonzero(bends <= (size - 1) * CHANGEPOINT_RANGE)
+        used = np.r_[: 1 + in_time, 1 + len(bends) : terms.shape[-1]]
+        penalised = _penalised(matrix.take(used, -1).take(used, -2), fit.penalties[..., used])
+        solved = np.linalg.solve(penalised, right_side[..., used, :])
+        coefficients[..., number, used] = solved[..., 0]
+    return values[..., None, :] - coefficients @ terms.mT
+
+
 def _most_probable_fit(
     terms: np.ndarray, values: np.ndarray, changes: slice, prior_scale: float
 ) -> _Fit:
@@ -149,15 +190,16 @@ def _most_probable_fit(
     priors = np.concatenate([_LINE_PRIORS, change_priors, _SEASON_PRIORS])
     diagonal = (..., np.arange(len(priors)), np.arange(len(priors)))
     weights, penalties = _converged_weights(terms, values, priors, changes, prior_scale)
-    matrix, right_side = _normal_equations(terms, values, weights, penalties)
-    inverse = np.linalg.inv(matrix)
+    matrix, right_side = _normal_equations(terms, values, weights)
+    inverse = np.linalg.inv(_penalised(matrix, penalties))
     coefficients = (inverse @ right_side)[..., 0]
     residuals = np.sqrt(weights) * (values - np.matvec(terms, coefficients))
     shrinkage = np.vecdot(penalties, np.ascontiguousarray(inverse[diagonal]))
     freedom = np.maximum(values.shape[-1] - len(priors) + shrinkage, 1)
     noise = (np.vecdot(residuals, residuals) / freedom)[..., None]
     lagged = (np.vecdot(residuals[..., 1:], residuals[..., :-1]) / freedom)[..., None]
-    return _Fit(coefficients, noise[..., None] * inverse, noise, np.maximum(lagged, 0))
+    covariance = noise[..., None] * inverse
+    return _Fit(coefficients, covariance, noise, np.maximum(lagged, 0), weights, penalties)
 
 
 def _converged_weights(
@@ -168,33 +210,57 @@ def _converged_weights(
     terms, values = terms.reshape(-1, *terms.shape[-2:]), values.reshape(-1, shape[-1])
     weights, residuals = np.ones_like(values), np.full_like(values, np.inf)
     penalties = _robust_variance(np.diff(values)) / 2 / priors**2
-    rows = np.arange(len(values))
+    matrix, right_side = _normal_equations(terms, values, weights)
+    rows, sizes = np.arange(len(values)), None
     for _ in range(_MOST_REWEIGHTINGS):
-        equations = _normal_equations(terms, values, weights[rows], penalties[rows])
-        coefficients = np.linalg.solve(*equations)[..., 0]
+        coefficients = np.linalg.solve(_penalised(matrix, penalties[rows]), right_side)[..., 0]
         earlier, residuals = residuals, values - np.matvec(terms, coefficients)
         noise = _robust_variance(residuals)
-        weights[rows] = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
+        new = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
+        # Most series have no outlier, and so keep their equations.
+        if (stale := (new != weights[rows]).any(axis=-1)).any():
+            matrix[stale], right_side[stale] = _normal_equations(
+                terms[stale], values[stale], new[stale]
+            )
+            weights[rows] = new
+        sizes = _with_momentum(np.abs(coefficients[:, changes]) + _LEAST_CHANGE, sizes)
         penalties[rows] = noise / priors**2
-        penalties[rows, changes] = noise / prior_scale / (np.abs(coefficients[:, changes]) + 1e-6)
+        penalties[rows, changes] = noise / prior_scale / sizes[:, 0]
         moving = np.abs(residuals - earlier).max(axis=-1) > _TOLERANCE
         if not moving.any():
             break
         if not moving.all():
-            rows, terms, values, residuals = (x[moving] for x in (rows, terms, values, residuals))
+            state = (rows, terms, values, residuals, matrix, right_side, sizes)
+            rows, terms, values, residuals, matrix, right_side, sizes = (x[moving] for x in state)
     return weights.reshape(shape), penalties.reshape(*shape[:-1], -1)
 
 
+def _with_momentum(found: np.ndarray, sizes: np.ndarray | None) -> np.ndarray:
+    """The sizes of the slope changes to penalise by next, and those used last.
+
+    A slope change that is being switched off shrinks by a slow, steady factor, which this hastens.
+    """
+    if sizes is None:
+        return np.stack([found, found], axis=1)
+    pace = (sizes[:, 0] / sizes[:, 1]).clip(1 / _MOST_PACE, _MOST_PACE) ** _MOMENTUM
+    return np.stack([np.maximum(found * pace, _LEAST_CHANGE), sizes[:, 0]], axis=1)
+
+
 def _normal_equations(
-    terms: np.ndarray, values: np.ndarray, weights: np.ndarray, penalties: np.ndarray
+    terms: np.ndarray, values: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     weighted = (terms * weights[..., None]).mT
-    matrix, diagonal = weighted @ terms, np.arange(penalties.shape[-1])
-    matrix[..., diagonal, diagonal] += penalties
-    return matrix, weighted @ values[..., None]
+    return weighted @ terms, weighted @ values[..., None]
+
+
+def _penalised(matrix: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    matrix = matrix.copy()
+    np.einsum("...ii->...i", matrix)[...] += penalties
+    return matrix
 
 
 def _robust_variance(errors: np.ndarray) -> np.ndarray:
     """The variance of normal errors that have this median absolute size."""
-    median = np.median(np.abs(errors), axis=-1, keepdims=True)
+    sizes, middle = np.sort(np.abs(errors)), errors.shape[-1] // 2
+    median = (sizes[..., middle, None] + sizes[..., -1 - middle, None]) / 2
     return np.maximum((1.4826 * median) ** 2, _LEAST_NOISE_VARIANCE)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketheat.operators import backtesting, forecasting, models, outlook
+from marketheat.operators.conformal import calibrated_half_widths
 from marketheat.operators.seasonal_trend import seasonal_trend_forecast
 from marketheat.plans import forecasts, forecasts_sql, scores_sql, trends_sql
 from marketheat.runtime import literal_table
@@ -81,6 +82,37 @@ def test_the_band_widens_ahead_and_with_the_requested_width():
     assert high[-1] - low[-1] > high[0] - low[0] > narrow[2][0] - narrow[1][0] > 0
 
 
+@pytest.mark.parametrize("width", [0.5, 0.9])
+@pytest.mark.parametrize("memory", [0.0, 0.8])
+def test_the_band_holds_its_share_of_each_month_ahead_whatever_the_noise(width, memory):
+    months = np.tile(np.arange(600, 720), (400, 1))
+    shocks = 2500 * np.random.default_rng(8).standard_t(4, months.shape)
+    values = line_and_wave(months) + shocks @ np.triu(memory ** abs(months[:120] - months[:120].T))
+    model = forecasting.trend_model(replace(DEFAULTS, interval_width=width))
+    _, low, high = model(months[:, :-12], values[:, :-12], months[:, -12:])
+    is_inside = (low <= values[:, -12:]) & (values[:, -12:] <= high)
+    assert is_inside.mean() == pytest.approx(width, abs=0.05)
+    assert is_inside.mean(axis=0) == pytest.approx(width, abs=0.15)
+
+
+def test_half_widths_are_ranked_errors_and_follow_the_model_where_those_run_out():
+    errors = np.outer(np.arange(1, 10), [-1, 5, 100])
+    ahead = np.tile([1, 2, 3], (9, 1))
+    ahead[2:, 2] = 0
+    modelled = np.array([2.0, 4.0, 6.0])
+    assert calibrated_half_widths(errors, ahead, modelled, 0.75).tolist() == [7.5, 37.5, 56.25]
+    assert calibrated_half_widths(errors[:2], ahead[:2], modelled, 0.75).tolist() == [2, 4, 6]
+
+
+def test_a_band_depends_neither_on_the_horizon_nor_on_other_series():
+    values = line_and_wave(MONTHS) + np.random.default_rng(3).normal(0, 3000, (5, len(MONTHS)))
+    far = np.arange(648, 672)
+    stacked = forecasting.trend_model()(np.tile(MONTHS, (5, 1)), values, np.tile(far, (5, 1)))
+    alone = forecasting.trend_model()(MONTHS, values[2], far[:3])
+    assert np.array(stacked)[:, 2, :3] == pytest.approx(np.array(alone), rel=1e-12)
+    assert (np.diff(stacked[2] - stacked[1])[:, :11] >= -1e-6).all()
+
+
 def test_twelve_observations_are_enough_however_far_apart(spark):
     gappy = [*rising(months=11), *[None] * 8, 150_000]
     rows = forecasting.forecast(series(spark, short=rising(months=11), gappy=gappy))
