@@ -1,10 +1,11 @@
 """Checking and reading delimited feed files, each of which orders its columns in its own way."""
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from functools import cache, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,32 +18,69 @@ from marketheat.functions.text import (
     record_fields,
     without_carriage_return,
 )
-from marketheat.runtime import broadcast_if_small, literal_table
+from marketheat.runtime import (
+    as_parquet,
+    broadcast_if_small,
+    literal_table,
+    materialize,
+    ship_with_tasks,
+)
+from marketheat.sources.files import first_line, open_folder
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
+ship_with_tasks(__name__)
+
 log = logging.getLogger(__name__)
 
+# On the lines that equal their file's header, this column names the file.
+HEADER_MARK = "_header_of"
+# Compressions in Hadoop's own framing, which only Spark's readers undo.
+_HADOOP_CODECS = (".deflate", ".lz4", ".snappy")
+
 
 def _missing(names: Column, layout: FeedLayout) -> Column:
     return F.array_except(F.lit(sorted(layout.required)), names)
 
 
-def audit_headers(files: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and ``missing_columns`` to rows that hold a ``feed`` and a ``file_text``.
+def missing_columns(header: Column) -> Column:
+    """The names that a row's ``feed`` requires and the header lacks, joined by commas.
 
     Order and extra columns do not matter; case and white space do. An unknown feed requires
     nothing.
     """
-    header = header_of(F.coalesce("file_text", F.lit("")))
     by_feed = [
         F.when(F.col("feed") == feed.name, _missing(header_names(header, feed.separator), feed))
         for feed in LAYOUTS
     ]
-    return files.withColumn("missing_columns", F.concat_ws(",", *by_feed)).withColumn(
+    return F.concat_ws(",", *by_feed)
+
+
+def audit_headers(files: DataFrame) -> DataFrame:
+    """Add ``is_valid`` and ``missing_columns`` to rows that hold a ``feed`` and a ``file_text``."""
+    header = header_of(F.coalesce("file_text", F.lit("")))
+    return files.withColumn("missing_columns", missing_columns(header)).withColumn(
         "is_valid", F.col("missing_columns") == ""
     )
 
 
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``header`` of each ``file`` in and below ``folder`` that is not empty.
+
+    Tasks open the files and read, or inflate, only their beginnings. Where a file system or a
+    compression is known to Spark alone, the first lines are found by a scan instead.
+    """
+    folder = paths.qualified(spark, folder)
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = listing.select(F.col("_metadata.file_path").alias("file"), "path")
+    peeked = materialize(files.mapInArrow(partial(_peek, folder), "file string, header binary"))
+    if not peeked.where(F.col("header").isNull()).count():
+        return peeked.withColumn("header", F.col("header").cast("string"))
+    log.info("Some files in %s cannot be opened directly; scanning for their headers", folder)
+    starts = _lines(spark, folder).where("in_first_split")
+    numbered = starts.withColumn("order", F.monotonically_increasing_id())
+    return numbered.groupBy("file").agg(F.min_by("line", "order").alias("header"))
+
+
 def read_feed_files(
     spark: SparkSession, folder: str, layout: FeedLayout, sources: DataFrame | None = None
 ) -> DataFrame:
@@ -54,26 +92,60 @@ def read_feed_files(
     if not paths.exists(spark, folder):
         schema = ", ".join(f"{name} string" for name in ("source_name", *layout.required))
         return literal_table(spark, [], schema)
-    lines = _lines(spark, folder)
-    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, sources))
+    headers = broadcast_if_small(_bound_headers(read_headers(spark, folder), layout, sources))
     _check_headers(headers, folder, strict=False)
-    return _records(lines, headers.where(F.size("missing") == 0), layout, layout.required)
+    valid = headers.where(F.size("missing") == 0)
+    return parsed_once(_records(_lines(spark, folder), valid, layout, layout.required), layout.name)
 
 
 def read_feed_folder(spark: SparkSession, folder: str, layout: FeedLayout) -> DataFrame:
     """All files in and below ``folder`` as one feed of text, with every column that any has.
 
-    Fails if a single file lacks a required column, since a lost region would shift every score.
+    Only the headers have been read so far; pass the wanted columns to ``parsed_once``. Fails if a
+    single file lacks a required column, since a lost region would shift every score.
     """
-    lines = _lines(spark, folder)
-    headers = broadcast_if_small(_bound_headers(_first_lines(lines, layout), layout, None))
+    headers = broadcast_if_small(_bound_headers(read_headers(spark, folder), layout, None))
     _check_headers(headers, folder, strict=True)
     found = sorted(name for [name] in headers.select(F.explode("names")).distinct().collect())
     # Spark does not tell column names apart by case.
     names = {}
     for name in filter(None, [*layout.required, *found]):
         names.setdefault(name.lower(), name)
-    return _records(lines, headers, layout, list(names.values())).drop("source_name")
+    return _records(_lines(spark, folder), headers, layout, [*names.values()]).drop("source_name")
+
+
+def parsed_once(text: DataFrame, purpose: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a text feed in one pass into a Parquet copy of its ``columns``, by default all.
+
+    Line numbers change when a lost executor changes how files are split, so a folder's lines are
+    only marked if they equal their header. In the copy, one such line of each file is left out.
+    """
+    marks = [HEADER_MARK] * (HEADER_MARK in text.columns)
+    stored = as_parquet(text if columns is None else text.select(*columns, *marks), purpose)
+    if not marks:
+        return stored
+    is_marked = F.col(HEADER_MARK).isNotNull()
+    records, headers = stored.where(~is_marked), stored.where(is_marked)
+    if headers.groupBy(HEADER_MARK).count().where("count > 1").count():
+        records = records.union(materialize(headers.exceptAll(headers.distinct())))
+    return records.drop(HEADER_MARK)
+
+
+def _peek(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's first line; null for one that cannot be opened here."""
+    opened = cache(partial(open_folder, folder))
+    for batch in batches:
+        headers = {}
+        for file, path in zip(*batch.to_pydict().values()):
+            headers[file] = None
+            if not path.endswith(_HADOOP_CODECS):
+                with suppress(OSError, pa.ArrowException):
+                    file_system, root = opened()
+                    headers[file] = first_line(file_system, root + path.removeprefix(folder))
+                    if headers[file] is None:
+                        del headers[file]
+        columns = [pa.array(list(headers), pa.string()), pa.array(headers.values(), pa.binary())]
+        yield pa.record_batch(columns, ["file", "header"])
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,43 +160,29 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 def _records(
     lines: DataFrame, headers: DataFrame, layout: FeedLayout, names: Sequence[str]
 ) -> DataFrame:
-    """Each record's source and its fields of the given ``names``; null where its file has none."""
+    """Each non-empty line's source and its fields of the given ``names``, null if absent."""
     found = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name))
     positions = F.transform(found, lambda at: F.when(at > 0, at.cast("int")))
     headers = headers.withColumn("positions", positions)
     width, is_compressed = headers.agg(
         F.max(F.array_max("positions")), F.bool_or(F.col("file").endswith(".gz"))
     ).first()
-    records = _record_lines(lines, headers)
+    line = F.col("line")
+    mark = F.when(line == F.col("header"), F.col("file")).alias(HEADER_MARK)
+    records = lines.where(line != "").join(headers, "file")
+    records = records.select("source_name", "positions", line, mark)
     if is_compressed:
         # One task must inflate a whole gzip file, but it need not parse it too.
         records = records.hint("rebalance")
     fields = (f"field_{at}" for at in range(width or 1))
-    record = record_fields(F.col("line"), fields, layout.separator)
     values = [
         F.try_element_at("fields", F.col("positions")[index]).alias(name)
         for index, name in enumerate(names)
     ]
     return (
-        records.withColumn("record", computed_once(record))
+        records.withColumn("record", computed_once(record_fields(line, fields, layout.separator)))
         .withColumn("fields", F.array("record.*"))
-        .select("source_name", *values)
-    )
-
-
-def _first_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Per file: its first line as ``header``, and how many ``copies`` of that line it holds.
-
-    Lines are told apart only if they hold a required name, so the records of a file shrink to one
-    row before the shuffle. A first line without any such name comes back empty.
-    """
-    has_name = reduce(or_, map(F.col("line").contains, layout.required))
-    return (
-        lines.withColumn("order", F.when(F.col("in_first_split"), F.monotonically_increasing_id()))
-        .groupBy("file", F.when(has_name, F.col("line")).otherwise("").alias("header"))
-        .agg(F.min("order").alias("order"), F.count("*").alias("copies"))
-        .groupBy("file")
-        .agg(*(F.min_by(name, "order").alias(name) for name in ("header", "copies")))
+        .select("source_name", *values, HEADER_MARK)
     )
 
 
@@ -139,29 +197,11 @@ def _bound_headers(headers: DataFrame, layout: FeedLayout, sources: DataFrame |
         "file",
         F.coalesce("source_name", "file_name").alias("source_name"),
         "header",
-        "copies",
         "names",
         _missing(F.col("names"), layout).alias("missing"),
     )
 
 
-def _record_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Every non-empty line but the first of each file in ``headers``.
-
-    The header is recognised by its text, since line numbers change when a lost executor changes
-    how the files are split. Further copies of it are records like any other, and are put back.
-    """
-    line = F.col("line")
-    others = lines.join(headers, "file").where((line != F.col("header")) & (line != ""))
-    copies = (
-        headers.where("copies > 1")
-        .withColumn("copy", F.explode(F.sequence(F.lit(2), "copies")))
-        .withColumnRenamed("header", "line")
-    )
-    kept = ["source_name", "positions", "line"]
-    return others.select(kept).unionByName(copies.select(kept))
-
-
 def _check_headers(headers: DataFrame, folder: str, strict: bool) -> None:
     is_refused = F.size("missing") > 0
     files, refused, example = headers.agg(

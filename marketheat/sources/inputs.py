@@ -14,7 +14,7 @@ from marketheat.functions.text import record_fields
 from marketheat.operators.ranking import rank_all
 from marketheat.runtime import literal_table
 from marketheat.sources import layouts
-from marketheat.sources.feed_files import read_feed_folder
+from marketheat.sources.feed_files import HEADER_MARK, parsed_once, read_feed_folder
 from marketheat.sources.landing import feed_folder
 from marketheat.sources.layouts import FeedLayout
 from marketheat.sources.panels import CountyFeed, SaleTracker, ZipFeed, require_columns
@@ -77,6 +77,10 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """An input's raw rows. Fails if the input or one of its required columns is missing."""
+        rows = self._open(name)
+        return parsed_once(rows, name) if HEADER_MARK in rows.columns else rows
+
+    def _open(self, name: str) -> DataFrame:
         path = self.locate(name)
         if path is None:
             raise MissingTableError(f"input {name} not found in {self.folder}")
@@ -110,23 +114,26 @@ class Inputs:
     @cached_property
     def zips(self) -> ZipFeed:
         """The ZIP listing feed, which nothing can do without."""
-        return ZipFeed(self.read("zip_listings"), self._is_text("zip_listings"))
+        return ZipFeed(self._open("zip_listings"), self._is_text("zip_listings"))
 
     @cached_property
     def counties(self) -> CountyFeed:
         """The county listing feed; empty if it is absent."""
-        return CountyFeed(self.read_or_empty("county_listings"), self._is_text("county_listings"))
+        return CountyFeed(self._optional("county_listings"), self._is_text("county_listings"))
 
     @cached_property
     def sales(self) -> SaleTracker:
         """The closed-sales tracker; empty if it is absent."""
-        return SaleTracker(self.read_or_empty("sale_tracker"), self._is_text("sale_tracker"))
+        return SaleTracker(self._optional("sale_tracker"), self._is_text("sale_tracker"))
 
     @cached_property
     def releases(self) -> ZipFeed:
         """Successive publications of the ZIP feed, told apart by ``published_at``."""
         return ZipFeed(self.read("listing_releases"), self._is_text("listing_releases"))
 
+    def _optional(self, name: str) -> DataFrame:
+        return self._open(name) if self.has(name) else self.read_or_empty(name)
+
     def _holds(self, path: str, suffix: str) -> bool:
         """Whether ``path`` is of a kind, by its own name or by those of the files in it."""
         return path.endswith(suffix) or paths.first_file(self.spark, path).endswith(suffix)
@@ -147,7 +154,7 @@ class Inputs:
             text = self._read_delimited_file(path)
         else:
             text = read_feed_folder(self.spark, path, layout)
-        required = {name.lower() for name in layout.required}
+        required = {name.lower() for name in (*layout.required, HEADER_MARK)}
         extras = [name for name in text.columns if name.lower() not in required]
         return text.withColumns({name: parse_number(column_named(name)) for name in extras})
 

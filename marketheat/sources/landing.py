@@ -4,14 +4,10 @@ Spark's writers choose their own file names and commit one folder after another,
 writes the files of its own rows. A retried task writes the same bytes to the same names.
 """
 
-import contextlib
-import re
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -19,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from marketheat import paths
 from marketheat.errors import MarketHeatError
 from marketheat.runtime import materialize, ship_with_tasks
+from marketheat.sources.files import open_folder, write_whole
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
 
 ship_with_tasks(__name__)
@@ -71,6 +68,11 @@ def not_yet_landed(sources: DataFrame, folder: str) -> DataFrame:
     return sources.join(names, _file_name() == F.col("landed"), "left_anti")
 
 
+def landed_path() -> Column:
+    """Where in the landing folder the file of a row's ``source_name`` and ``feed`` belongs."""
+    return F.concat_ws("/", _of_feed("name"), _file_name())
+
+
 def _of_feed(attribute: str) -> Column:
     known = [F.when(F.col("feed") == one.name, getattr(one, attribute)) for one in LAYOUTS]
     return F.coalesce(*known, F.lit(getattr(_OTHER_FEEDS, attribute)))
@@ -90,34 +92,10 @@ def _land_batches(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         targets = zip(batch["feed_folder"].to_pylist(), batch["file_name"].to_pylist())
         errors = [
-            _write_whole(file_system, f"{root}/{feed}", name, text.as_buffer())
+            write_whole(file_system, f"{root}/{feed}/{name}", [text.as_buffer()], "detect")
             if text.is_valid
             else None
             for (feed, name), text in zip(targets, batch["file_text"])
         ]
         receipts = batch.drop_columns(["feed_folder", "file_text"])
         yield receipts.append_column("landing_error", pa.array(errors, pa.string()))
-
-
-def open_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system and the path by which a task reaches a folder named with its scheme."""
-    if folder.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), folder.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
-def _write_whole(
-    file_system: pyarrow.fs.FileSystem, folder: str, name: str, content: pa.Buffer
-) -> str | None:
-    """Write under a name that readers skip, then rename. Returns the error, if there was one."""
-    unfinished = f"{folder}/.{uuid.uuid4().hex}-{name}"
-    try:
-        file_system.create_dir(folder)
-        with file_system.open_output_stream(unfinished, compression="detect") as stream:
-            stream.write(content)
-        file_system.move(unfinished, f"{folder}/{name}")
-    except OSError as error:
-        with contextlib.suppress(OSError):
-            file_system.delete_file(unfinished)
-        return str(error)
-    return None

@@ -2,7 +2,7 @@
 
 A feed keeps hold of its raw rows, because only a condition on a stored column lets the scan skip
 files and row groups. Asking it for a stretch of time or a few markets adds such a condition.
-A feed that comes as text is parsed once, into a Parquet copy of its standard columns.
+A feed that comes as text is parsed once, into a Parquet copy of the columns that are asked for.
 """
 
 from abc import ABC, abstractmethod
@@ -20,6 +20,7 @@ from marketheat.functions.columns import column_named, computed_once
 from marketheat.functions.dates import date_literal, months_before
 from marketheat.runtime import as_parquet, only_value
 from marketheat.sources import layouts
+from marketheat.sources.feed_files import parsed_once
 from marketheat.sources.layouts import MONTH_COLUMN
 
 # Columns that say where a row came from; a panel passes them on when its feed has them.
@@ -66,6 +67,7 @@ class ListingFeed(ABC):
     """Monthly figures on homes for sale; subclasses name the kind of market."""
 
     layout: layouts.FeedLayout
+    raw_key: str
     key: str
     name: str
     measures: tuple[str, ...]
@@ -77,16 +79,20 @@ class ListingFeed(ABC):
     @cached_property
     def _standard(self) -> DataFrame:
         columns = [*_provenance(self.raw), *self.layout.required]
-        return as_parquet(self.raw.select(columns), self.layout.name) if self._is_text else self.raw
+        return parsed_once(self.raw, self.layout.name, columns) if self._is_text else self.raw
+
+    @cached_property
+    def _whole(self) -> DataFrame:
+        return parsed_once(self.raw, self.layout.name) if self._is_text else self.raw
 
     def _holding(self, measures: Sequence[str] | None) -> DataFrame:
-        return self._standard if set(measures or ()) <= set(self.measures) else self.raw
+        return self._standard if set(measures or ()) <= set(self.measures) else self._whole
 
     @abstractmethod
     def _code(self) -> Column:
         """The market's code, from a raw row."""
 
-    def _typed(self, raw: DataFrame, measures: Sequence[str] | None) -> DataFrame:
+    def _typed(self, raw: DataFrame, measures: Sequence[str] | None, *more: Column) -> DataFrame:
         measures = self.measures if measures is None else measures
         require_columns(self.raw, measures, self.layout.name)
         return raw.select(
@@ -95,6 +101,7 @@ class ListingFeed(ABC):
             cleaning.non_empty(_text(self.name)).alias(self.name),
             cleaning.parse_month(_text(MONTH_COLUMN)).alias("period"),
             *_measures(self.raw, measures),
+            *more,
         )
 
     @property
@@ -111,6 +118,12 @@ class ListingFeed(ABC):
         """One typed row per feed row; faulty values are null and repeated rows stay."""
         return self._typed(self._holding(measures), measures)
 
+    def panel_with_originals(self) -> DataFrame:
+        """The panel with each row's ``delivered_code`` and ``delivered_month``, untouched."""
+        code, month = _text(self.raw_key), _text(MONTH_COLUMN)
+        originals = code.alias("delivered_code"), month.alias("delivered_month")
+        return self._typed(self._standard, None, *originals)
+
     @cached_property
     def periods(self) -> list[date]:
         """The calendar months that occur, newest first."""
@@ -138,6 +151,7 @@ class ZipFeed(ListingFeed):
     """Listings per ZIP. Codes that lost their leading zeros get them back."""
 
     layout = layouts.ZIP_HISTORY
+    raw_key = "postal_code"
     key = "zip"
     name = "zip_name"
     measures = layouts.ZIP_MEASURES
@@ -163,7 +177,7 @@ class CountyFeed(ListingFeed):
     """Listings per county. Codes are compared as written and never padded."""
 
     layout = layouts.COUNTY_HISTORY
-    key = "county_fips"
+    raw_key = key = "county_fips"
     name = "county_name"
     measures = layouts.LISTING_MEASURES
 

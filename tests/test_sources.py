@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import zlib
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from marketheat import Inputs
 from marketheat.errors import MarketHeatError, MissingColumnsError, MissingTableError
 from marketheat.sources import layouts
 from marketheat.sources.census import ZIP_FIELD, demographics
-from marketheat.sources.feed_files import audit_headers, read_feed_files
+from marketheat.sources.feed_files import audit_headers, read_feed_files, read_headers
 from marketheat.sources.fetch_state import recorded_versions
 from marketheat.sources.landing import feed_folder, land_files, require_landed
 from marketheat.sources.macro import macro_series
@@ -148,6 +149,39 @@ def test_files_of_the_same_name_keep_their_own_order_and_extra_columns(spark, tm
     ]
 
 
+def test_a_header_is_read_without_the_rest_of_its_file(spark, tmp_path):
+    # The archive is cut off on purpose: reading all of it would fail.
+    packed = gzip.compress(b"\xef\xbb\xbfa\tb\r\n" + os.urandom(500_000).hex().encode())
+    (tmp_path / "cut off 100%.tsv.gz").write_bytes(packed[:-1000])
+    (tmp_path / "empty.csv.gz").write_bytes(gzip.compress(b""))
+    write_files(tmp_path, {"deep/unended.csv": "é,f", "blank.csv": "\nx", "_hidden": "g"})
+    assert tuples(read_headers(spark, str(tmp_path)), "header") == [("",), ("a\tb",), ("é,f",)]
+
+
+def test_a_compression_that_only_spark_knows_is_scanned_for_its_header(spark, tmp_path):
+    (tmp_path / "a.csv.deflate").write_bytes(zlib.compress(f"{CURRENT_HEADER}\n1,t,2".encode()))
+    records = read_feed_files(spark, str(tmp_path), layouts.ZIP_CURRENT)
+    assert tuples(records) == [("a.csv.deflate", "1", "t", "2")]
+
+
+def test_a_folder_is_read_in_full_once_and_loses_one_header_a_file(spark, tmp_path):
+    folder = tmp_path / "zip_listings"
+    folder.mkdir()
+    lines = [f"{code},town,202605{',7' * 9},{os.urandom(2000).hex()}" for code in range(1000)]
+    for name, repeated in {"north.csv.gz": [], "south.csv.gz": [f"{HISTORY_HEADER},note"]}.items():
+        text = "\n".join([f"{HISTORY_HEADER},note", *lines, *repeated])
+        (folder / name).write_bytes(gzip.compress(text.encode()))
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(one.getBytesRead() for one in statistics)
+
+    before, feed = bytes_read(), Inputs(spark, tmp_path).zips
+    assert (feed.trailing(3).count(), feed.panel().count()) == (2000, 2001)
+    size = sum(path.stat().st_size for path in folder.iterdir())
+    assert size <= bytes_read() - before < 1.1 * size
+
+
 def test_one_bad_file_fails_the_whole_feed(spark, tmp_path):
     lacking = HISTORY_HEADER.replace("pending_ratio", "other")
     write_files(tmp_path / "zip_listings", {"good.csv": HISTORY_HEADER, "bad.csv": lacking})
