@@ -22,7 +22,7 @@ from marketheat.llm.arrays import (
     run_offsets,
     to_lists,
 )
-from marketheat.sources.landing import open_folder
+from marketheat.sources.files import open_folder
 
 _KEYS_PER_BUCKET = 12
 
