@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketheat.operators.manifest import STATE_COLUMNS, plan_fetch, settle_fetch
+from marketheat.operators.manifest import PROBED_OUTCOMES, STATE_COLUMNS, plan_fetch, settle_fetch
+from marketheat.operators.metrics import Tally
 from marketheat.runtime import broadcast_if_small, materialize
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.feed_files import audit_headers
@@ -14,6 +15,7 @@ from marketheat.sources.inputs import Inputs
 from marketheat.sources.landing import land_files, not_yet_landed, require_landed
 from marketheat.sources.layouts import COUNTY_HISTORY, SALE_TRACKER, ZIP_HISTORY
 from marketheat.sources.results import Results
+from marketheat.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -56,9 +58,7 @@ def land_changed_sources(
     )
     changed = plan.where(F.col("decision") == "changed")
     receipts = land_files(_downloads(inputs, changed), results.landing_folder)
-    manifest = results.fetch_outcomes.overwrite(settle_fetch(plan, receipts))
-    _report(manifest, results.fetch_outcomes.path)
-    return manifest
+    return _store_outcomes(settle_fetch(plan, receipts), results.fetch_outcomes)
 
 
 def land_earlier_copies(inputs: Inputs, results: Results, manifest: DataFrame) -> None:
@@ -85,15 +85,26 @@ def _downloads(inputs: Inputs, sources: DataFrame) -> DataFrame:
 
 
 def commit_fetch(results: Results, manifest: DataFrame) -> None:
-    """Record the manifest's versions, so that the next run leaves those sources alone."""
-    results.fetch_state.upsert(manifest.dropna("all", subset=STATE_COLUMNS))
+    """Record the manifest's versions, so that the next run leaves those sources alone.
+
+    Only the versions that are not recorded yet are written, and so only their buckets.
+    """
+    versions = manifest.select("source_name", *STATE_COLUMNS).dropna("all", subset=STATE_COLUMNS)
+    state = results.fetch_state
+    state.upsert(versions.subtract(state.read()) if state.exists() else versions)
 
 
-def _report(manifest: DataFrame, stored_at: str) -> None:
-    first = F.min(F.concat_ws(": ", "source_name", "reason"))
-    outcomes = manifest.groupBy("outcome").agg(F.count("*"), F.sum("bytes_fetched"), first)
-    for outcome, count, size, example in outcomes.collect():
+def _store_outcomes(manifest: DataFrame, table: Table) -> DataFrame:
+    tally = Tally(
+        "outcome",
+        (*PROBED_OUTCOMES, "not_probed"),
+        size=(F.sum, F.col("bytes_fetched")),
+        example=(F.min, F.concat_ws(": ", "source_name", "reason")),
+    )
+    stored = table.overwrite(tally.watch(manifest))
+    for outcome, (count, size, example) in tally.groups().items():
         if outcome in ("failed", "rejected"):
-            log.warning("%d sources %s, such as %s; see %s", count, outcome, example, stored_at)
+            log.warning("%d sources %s, such as %s; see %s", count, outcome, example, table.path)
         else:
             log.info("%d sources %s, %d bytes", count, outcome, size)
+    return stored

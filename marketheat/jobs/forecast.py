@@ -1,12 +1,16 @@
 """The forecast and backtest jobs."""
 
 import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.operators.backtesting import backtest
 from marketheat.operators.forecasting import fit_trends, forecast_rows, trend_model
+from marketheat.operators.metrics import Tally
 from marketheat.operators.ranking import heat_positions, hottest_codes
 from marketheat.operators.series import monthly_series
 from marketheat.runtime import materialize
@@ -47,26 +51,27 @@ def forecast_every_market(
 def _store_forecasts(
     panel: DataFrame, results: Results, settings: Settings, requested: int = 0
 ) -> DataFrame:
-    fits = counted_fits(fit_trends(monthly_series(panel), settings), requested)
-    return results.forecasts.overwrite(forecast_rows(fits))
+    with _counting(fit_trends(monthly_series(panel), settings), requested) as fits:
+        return results.forecasts.overwrite(forecast_rows(fits))
 
 
-def counted_fits(fits: DataFrame, requested: int = 0) -> DataFrame:
+def counted_fits(fits: DataFrame) -> DataFrame:
     """Run the fits once, and log how many series were too short or made the model fail."""
-    fits = materialize(fits)
-    is_failed = F.col("status") == "failed"
-    series, forecast, failed, error = fits.agg(
-        F.count("*"),
-        F.count_if(F.col("status") == "ok"),
-        F.count_if(is_failed),
-        F.min(F.when(is_failed, F.col("error"))),
-    ).first()
+    with _counting(fits) as watched:
+        return materialize(watched)
+
+
+@contextmanager
+def _counting(fits: DataFrame, requested: int = 0) -> Iterator[DataFrame]:
+    tally = Tally("status", ("ok", "short", "failed"), error=(F.min, F.col("error")))
+    yield tally.watch(fits)
+    groups = tally.groups()
+    counts = Counter({status: group.rows for status, group in groups.items()})
     # A requested market without a single price has no series, and is too short like any other.
-    short = max(series, requested) - forecast - failed
-    log.info("Forecast %d series; skipped %d with too short a history", forecast, short)
-    if failed:
-        log.warning("Skipped %d series on which the model failed, such as with %s", failed, error)
-    return fits
+    short = max(counts.total(), requested) - counts["ok"] - counts["failed"]
+    log.info("Forecast %d series; skipped %d with too short a history", counts["ok"], short)
+    if failed := groups.get("failed"):
+        log.warning("Skipped %d series on which the model failed, such as with %s", *failed)
 
 
 def backtest_hottest(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.errors import MissingTableError, NoDataError
-from marketheat.operators.indicators import index_coverage, series_coverage
+from marketheat.operators.metrics import Tally
 from marketheat.sources.census import demographics
 from marketheat.sources.inputs import Inputs
-from marketheat.sources.macro import has_dated_line, macro_series
+from marketheat.sources.macro import has_dated_line, labelled_rows, wanted_files
 from marketheat.sources.panels import ListingFeed
 from marketheat.sources.price_index import price_index
 from marketheat.sources.results import Results
@@ -37,15 +37,11 @@ def ingest_macro(inputs: Inputs, results: Results, now: datetime | None = None)
     files, catalog = inputs.read("macro_files"), inputs.read("macro_catalog")
     if not has_dated_line(files, catalog):
         raise NoDataError("no catalogued macro series has a dated line")
-    series = macro_series(files, catalog).withColumn("fetched_at", F.lit(now or datetime.now(UTC)))
-    stored = results.macro_series.overwrite(series)
-    skipped = (
-        series_coverage(catalog, files, stored)
-        .where(F.col("status") != "ok")
-        .groupBy("status")
-        .agg(F.count("*"), F.min("series_id"))
-    )
-    for status, count, example in skipped.collect():
+    tally = Tally("status", ("empty", "failed"), example=(F.min, F.col("series_id")))
+    series = labelled_rows(tally.watch(wanted_files(files, catalog)))
+    stamp = F.lit(now or datetime.now(UTC))
+    stored = results.macro_series.overwrite(series.withColumn("fetched_at", stamp))
+    for status, (count, example) in tally.groups().items():
         log.warning("Skipped %d %s macro series, such as %s", count, status, example)
     return stored
 
@@ -55,9 +51,11 @@ def ingest_price_index(inputs: Inputs, results: Results) -> DataFrame:
     names = ("hpi_state_lines", "hpi_metro_lines")
     if not any(map(inputs.has, names)):
         raise MissingTableError(f"neither {' nor '.join(names)} found in {inputs.folder}")
-    stored = results.price_index.overwrite(price_index(*map(inputs.read_or_empty, names)))
-    for level in index_coverage(stored).select("level", "row_count", "last_period").collect():
-        log.info("Price index, %s level: %d rows through %s", *level)
+    tally = Tally("level", ("state", "metro"), last_period=(F.max, F.col("period")))
+    index = price_index(*map(inputs.read_or_empty, names))
+    stored = results.price_index.overwrite(tally.watch(index))
+    for level, figures in tally.groups().items():
+        log.info("Price index, %s level: %d rows through %s", level, *figures)
     return stored
 
 

@@ -13,7 +13,22 @@ LABELS = ("label", "freq", "units")
 
 def macro_series(files: DataFrame, catalog: DataFrame) -> DataFrame:
     """One labelled row per dated line of each catalogued series' file."""
-    return _dated_rows(with_labels(files, catalog)).select("series_id", "date", "value", *LABELS)
+    return labelled_rows(with_labels(files, catalog))
+
+
+def wanted_files(files: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every catalogued series with its labels, its text and a ``status``: ok, empty or failed."""
+    text = F.col("file_text")
+    lines = lines_of(text)
+    is_dated = F.exists(F.slice(lines, 2, F.size(lines)), lambda line: _date_of(line).isNotNull())
+    status = F.when(text.isNull(), "failed").when(is_dated, "ok").otherwise("empty")
+    return with_labels(files, catalog, "left").withColumn("status", status)
+
+
+def labelled_rows(files: DataFrame) -> DataFrame:
+    """The dated lines of files that have their labels already."""
+    rows = _dated_rows(files.select("series_id", *LABELS, "file_text"))
+    return rows.select("series_id", "date", "value", *LABELS)
 
 
 def macro_values(files: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -29,7 +44,7 @@ def has_dated_line(files: DataFrame, catalog: DataFrame) -> bool:
     return not lines.where((F.col("number") > 0) & _date_of("record").isNotNull()).isEmpty()
 
 
-def with_labels(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_labels(rows: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:
     """The rows of catalogued series, with ``LABELS`` after the id. None of them is null."""
     labels = catalog.select(
         "series_id",
@@ -37,10 +52,10 @@ def with_labels(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce("freq", F.lit("")).alias("freq"),
         F.coalesce("units", F.lit("")).alias("units"),
     )
-    return labels.join(rows, "series_id")
+    return labels.join(rows, "series_id", how)
 
 
-def _date_of(line: str) -> Column:
+def _date_of(line: Column | str) -> Column:
     return parse_date(F.trim(F.substring_index(line, ",", 1)))
 
 

@@ -9,7 +9,7 @@ from marketheat import Inputs
 from marketheat.jobs.fetch import land_changed_sources, sync_sources
 from marketheat.operators.manifest import freshness, plan_fetch
 from marketheat.runtime import literal_table
-from tests.support import by_key, input_frame, tuples, write_inputs
+from tests.support import by_key, data_files, input_frame, tuples, write_inputs
 
 NOW = datetime(2026, 6, 20, 6, tzinfo=UTC)
 GOOD_FILE = "postal_code,zip_name,median_listing_price\n1,é,2\n"
@@ -101,6 +101,22 @@ def test_a_bad_new_version_leaves_the_good_copy_and_its_state(spark, results, tm
     assert by_key(results.fetch_state.read(), "source_name", "etag")["good"] == "v1"
 
 
+def test_a_run_rewrites_only_the_bucket_of_the_source_that_changed(spark, results, tmp_path):
+    names = [f"region-{number}" for number in range(120)]
+
+    def state_files_after(**etags: str) -> set[Path]:
+        probes = [probe(name, etag=etags.get(name, "v1")) for name in [*names, "moving"]]
+        files = [source | {"file_text": GOOD_FILE} for source in probes]
+        write_inputs(tmp_path, source_probes=probes, source_files=files)
+        sync_sources(Inputs(spark, tmp_path), results)
+        return data_files(results.fetch_state.path)
+
+    first, second = state_files_after(), state_files_after(moving="v2")
+    assert (len(first), len(second - first)) == (results.fetch_state.buckets, 1)
+    assert state_files_after(moving="v2") == second
+    assert by_key(results.fetch_state.read(), "source_name", "etag")["moving"] == "v2"
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Pacific/Auckland"])
 def test_age_counts_whole_spans_of_24_hours(spark, session_settings, zone):
     session_settings({"spark.sql.session.timeZone": zone})
