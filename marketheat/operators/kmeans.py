@@ -1,11 +1,17 @@
 """k-means over points in the unit cube, with a result that ignores row order and partitioning.
 
 MLlib's KMeans cannot start from given centers, draws different starts when the partitioning
-changes, and would scan the data anew for each restart. Here all starts are drawn by hashes of the
-points and move together: one pass over every point serves them all, and Spark adds up its totals.
+changes, and would scan the data anew for each restart. Here every draw is a hash of the point, and
+one pass over all points serves all starts. Two things keep the passes few:
+
+- Seeding oversamples (Bahmani and others, *Scalable K-Means++*, 2012). Two passes draw many
+  candidates, a third weighs them by all points, and every start is chosen among them.
+- A point keeps its cluster while the centers move less than its *margin*, the distance by which its
+  second center is farther than its first (Hamerly, *Making k-means Even Faster*, 2010). Besides the
+  totals, a pass returns a bounded number of points of small margin, on which further steps are run.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import batched
@@ -13,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.functions.columns import quoted
@@ -22,16 +28,21 @@ from marketheat.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MAX_PASSES = 300
+_SEEDING_PASSES, _CANDIDATES_PER_CENTER = 2, 24
+# A pass returns, for each set of centers, at most this share of the points and at most this many.
+_BORDER_SHARE, _MOST_BORDER_POINTS = 0.25, 2048
 # A start has converged once moving its centers to their means gains less than this share of cost.
 _TOLERANCE = 1e-7
-# Beside the plain step, a pass tries going on by these multiples of the last move.
-_LEAPS = (0.7, 2.0, 5.0)
 # Figures that differ by less are equal, so that the order of summation decides nothing.
 _ROUNDING = 1e-11
 
+# Keys, each with a row of figures to add up, and what makes them of points and their draws.
+_Keyed = tuple[np.ndarray, np.ndarray]
+_Keying = Callable[[np.ndarray, np.ndarray], _Keyed]
+
 
 class Clustering(NamedTuple):
-    """The points given to their nearest of ``centers``: each cluster's mean and size.
+    """The points, each given to one of ``centers``: every cluster's mean and size.
 
     ``cost`` is the summed squared distance to the centers. A center without points is its own mean.
     """
@@ -47,14 +58,31 @@ class Clustering(NamedTuple):
         return self.sizes @ ((self.means - self.centers) ** 2).sum(axis=1)
 
 
-def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
-    """The index of the center nearest to a row's point; a tie goes to the lowest index."""
+class _Survey(NamedTuple):
+    """What a pass ``found`` on all points, and some ``border`` points with their ``weights``.
+
+    The border has every point whose margin is below ``reach``, and a weighted sample of the others.
+    """
+
+    found: Clustering
+    border: np.ndarray
+    weights: np.ndarray
+    reach: float
+
+
+def squared_distances(axes: Sequence[str], centers: np.ndarray) -> Column:
+    """An array of the squared distances from a row's point to each center."""
 
     def squared_distance(center: np.ndarray) -> Column:
         gaps = (f"({quoted(axis)} - {at!r}D)" for axis, at in zip(axes, center.tolist()))
         return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
-    distances = F.array(*map(squared_distance, centers))
+    return F.array(*map(squared_distance, centers))
+
+
+def nearest_center(axes: Sequence[str], centers: np.ndarray) -> Column:
+    """The index of the center nearest to a row's point; a tie goes to the lowest index."""
+    distances = squared_distances(axes, centers)
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
@@ -66,12 +94,16 @@ def fit_centers(
     Every column of ``points`` is an axis scaled to [0, 1]. With fewer distinct points than
     clusters, fewer centers come back.
     """
-    with _cached(points):
-        drawn = _draw_starts(points, max(counts), starts, seed)
-        if not len(drawn[0]):
-            return [drawn[0] for _ in counts]
-        converged = _converge(points, [centers[:count] for count in counts for centers in drawn])
-    return [_cheapest(runs).centers for runs in batched(converged, starts)]
+    with _cached_with_draws(points, seed) as drawn:
+        candidates = _oversample(drawn, _CANDIDATES_PER_CENTER * max(counts))
+        if not len(candidates):
+            return [candidates for _ in counts]
+        cells, random = _assign(drawn, candidates), np.random.default_rng(seed)
+        orders = [_spread_out(cells, max(counts), one) for one in random.spawn(starts)]
+        seeds = [_settled_on(cells, order[:count]) for count in counts for order in orders]
+        border = int(min(_BORDER_SHARE * cells.sizes.sum(), _MOST_BORDER_POINTS))
+        converged = _converge(drawn, seeds, border)
+    return [runs[_cheapest(runs)].means for runs in batched(converged, starts)]
 
 
 def refine_centers(points: DataFrame, centers: np.ndarray) -> np.ndarray:
@@ -79,9 +111,9 @@ def refine_centers(points: DataFrame, centers: np.ndarray) -> np.ndarray:
 
     ``nearest_center`` of the returned centers gives the final assignment.
     """
-    with _cached(points):
+    with _cached_with_draws(points, seed=0) as drawn:
         for _ in range(MAX_PASSES):
-            [found] = _assign(points, [centers])
+            found = _assign(drawn, centers)
             if np.allclose(found.means, centers, rtol=_ROUNDING, atol=0):
                 break
             centers = found.means
@@ -89,104 +121,195 @@ def refine_centers(points: DataFrame, centers: np.ndarray) -> np.ndarray:
 
 
 @contextmanager
-def _cached(points: DataFrame) -> Iterator[None]:
-    points.persist()
+def _cached_with_draws(points: DataFrame, seed: int) -> Iterator[DataFrame]:
+    # In single precision, a point keeps its hash when its means were summed in another order.
+    draw = F.xxhash64(F.lit(seed), *(F.col(axis).cast("float") for axis in points.columns))
+    drawn = points.select("*", draw.alias("draw")).persist()
     try:
-        yield
+        yield drawn
     finally:
-        points.unpersist()
+        drawn.unpersist()
 
 
-def _draw_starts(points: DataFrame, count: int, starts: int, seed: int) -> list[np.ndarray]:
-    """k-means++ (Arthur and Vassilvitskii, 2007): a pass adds one center to every start."""
-    # In single precision, a point keeps its hash when its means were summed in another order.
-    draw = F.xxhash64(F.lit(seed), *(F.col(axis).cast("float") for axis in points.columns))
-    hashed = points.select("*", draw.alias("draw"))
-    chosen = [np.empty((0, len(points.columns)))] * starts
-    for _ in range(count):
-        entries = hashed.mapInArrow(
-            partial(_race, chosen), "start long, time double, point array<double>"
-        )
-        quickest = F.min(F.struct("time", "point")).point
-        winners = dict(entries.groupBy("start").agg(quickest).collect())
-        if not winners:
-            break
-        chosen = [np.vstack([centers, winners[start]]) for start, centers in enumerate(chosen)]
+def _oversample(points: DataFrame, count: int) -> np.ndarray:
+    """Each pass draws ``count`` distinct points, by squared distance to those drawn before."""
+    chosen = np.empty((0, len(points.columns) - 1))
+    for number in range(_SEEDING_PASSES):
+        [(_, figures)] = _gather(points, [partial(_race, chosen)], count, salt=number + 1)
+        chosen = np.vstack([chosen, figures[:, :-2] / figures[:, [-2]]])
     return chosen
 
 
-def _race(chosen: list[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each start's quickest point, where a point waits an exponential time divided by its cost.
+def _spread_out(cells: Clustering, count: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007) on the cells' means, weighted by their sizes."""
+    chosen, chances = [], cells.sizes
+    while len(chosen) < count and chances.any():
+        chosen.append(random.choice(cells.means, p=chances / chances.sum()))
+        chances = cells.sizes * _distances(cells.means, np.array(chosen)).min(axis=0)
+    return np.array(chosen)
 
-    The quickest of all is then a draw in proportion to cost, however the points are partitioned.
+
+def _settled_on(cells: Clustering, centers: np.ndarray) -> np.ndarray:
+    """Where Lloyd's algorithm takes the centers if the points of a cell stay together."""
+    found = _clustering(centers, _totals(cells.means, cells.sizes, centers, centers))
+    return _foresee(_Survey(found, cells.means, cells.sizes, np.inf))[0].means
+
+
+def _converge(points: DataFrame, center_sets: list[np.ndarray], border: int) -> list[Clustering]:
+    """Lloyd's algorithm for all sets in the same passes.
+
+    Steps beyond a survey's reach rest on a sample, so the next pass tries where they led beside the
+    plain step, and the start goes on from the cheaper.
     """
-    random = np.random.default_rng(len(chosen[0]))
-    multipliers = random.integers(2**63, size=len(chosen), dtype=np.uint64) * 2 + 1
-    for batch in batches:
-        *axes, draws = map(np.asarray, batch.columns)
-        for start, (centers, multiplier) in enumerate(zip(chosen, multipliers)):
-            costs = _nearest(axes, centers)[1] if len(centers) else np.ones(len(draws))
-            if costs.any():
-                waits = -np.log(((draws.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52)
-                first = (costs / waits).argmax()
-                entry = [[start], [waits[first] / costs[first]], [[along[first] for along in axes]]]
-                yield pa.record_batch(entry, ["start", "time", "point"])
-
-
-def _converge(points: DataFrame, center_sets: list[np.ndarray]) -> list[Clustering]:
-    """Lloyd's algorithm for all sets in the same passes, going on from the cheapest step tried."""
-    runs = _assign(points, center_sets)
-    moves = [run.means - run.centers for run in runs]
+    runs, steps = {}, {start: [centers] for start, centers in enumerate(center_sets)}
     for _ in range(MAX_PASSES):
-        moving = [index for index, run in enumerate(runs) if not _has_converged(run)]
-        if not moving:
+        surveys = iter(_survey(points, [one for own in steps.values() for one in own], border))
+        tried, steps = {start: [next(surveys) for _ in own] for start, own in steps.items()}, {}
+        for start, own in tried.items():
+            survey = own[_cheapest([one.found for one in own])]
+            foreseen, is_certain = _foresee(survey)
+            runs[start] = foreseen if is_certain else survey.found
+            if not is_certain and not _has_converged(survey.found):
+                steps[start] = [survey.found.means, foreseen.means]
+        if not steps:
             break
-        steps = [runs[at].means + leap * moves[at] for at in moving for leap in (0, *_LEAPS)]
-        for index, (plain, *leaps) in zip(moving, batched(_assign(points, steps), len(_LEAPS) + 1)):
-            best = _cheapest([plain, *(leap for leap in leaps if leap.sizes.all())])
-            moves[index], runs[index] = best.means - runs[index].means, best
-    return runs
+    return list(runs.values())
+
+
+def _foresee(survey: _Survey) -> tuple[Clustering, bool]:
+    """Take steps in which only border points change cluster; also say if the end is certain.
+
+    It is if they came to rest within the survey's reach, where no other point can have changed.
+    """
+    found, border, weights, reach = survey
+    totals = np.column_stack([found.means * found.sizes[:, None], found.sizes, 0 * found.sizes])
+    totals[0, -1] = found.cost
+    earlier = _totals(border, weights, found.centers, found.centers)
+    others, run = totals - earlier, found
+    for _ in range(MAX_PASSES):
+        moved = _totals(border, weights, run.means, found.centers)
+        if np.array_equal(moved, earlier):
+            drifts = np.linalg.norm(run.means - found.centers, axis=1)
+            return run, np.sort(drifts)[-2:].sum() < reach
+        if (others + moved)[:, -2].min() < 0.5:
+            break
+        run, earlier = _clustering(found.centers, others + moved), moved
+    return run, False
 
 
 def _has_converged(run: Clustering) -> bool:
     return run.gain <= _TOLERANCE * run.cost or np.allclose(run.means, run.centers, _ROUNDING, 0)
 
 
-def _cheapest(runs: Sequence[Clustering]) -> Clustering:
+def _cheapest(runs: Sequence[Clustering]) -> int:
     """The first of the runs whose clusters lie closest around their means."""
     least = min(run.cost - run.gain for run in runs)
-    return next(run for run in runs if run.cost - run.gain <= least + _ROUNDING * run.cost)
+    return [run.cost - run.gain <= least + _ROUNDING * run.cost for run in runs].index(True)
 
 
-def _assign(points: DataFrame, center_sets: list[np.ndarray]) -> list[Clustering]:
-    """One pass over all the points, for every set of centers."""
-    centers = np.concatenate(center_sets)
-    partials = points.mapInArrow(partial(_totals, center_sets), "place long, total double")
-    summed = partials.groupBy("place").sum("total").toArrow().sort_by("place")
-    totals = summed[1].to_numpy().reshape(len(centers), -1)
-    sums, sizes, costs = totals[:, :-2], totals[:, -2], totals[:, -1]
-    means = np.divide(sums, sizes[:, None], out=centers.astype(float), where=sizes[:, None] > 0)
-    ends = np.cumsum([len(one) for one in center_sets])[:-1]
-    parts = (np.split(figures, ends) for figures in (centers, means, sizes, costs))
-    return [Clustering(*figures, cost.sum()) for *figures, cost in zip(*parts)]
+def _assign(points: DataFrame, centers: np.ndarray) -> Clustering:
+    """One pass that gives every point to its nearest center."""
+    return _survey(points, [centers], border=0)[0].found
 
 
-def _totals(
-    center_sets: list[np.ndarray], batches: Iterable[pa.RecordBatch]
+def _survey(points: DataFrame, center_sets: list[np.ndarray], border: int) -> list[_Survey]:
+    """One pass over all the points, for every set of centers."""
+    most = max(map(len, center_sets)) + border + 1
+    gathered = _gather(points, [partial(_by_cluster, centers) for centers in center_sets], most)
+    surveys = []
+    for centers, (keys, figures) in zip(center_sets, gathered):
+        totals, first = np.zeros((len(centers), figures.shape[1])), keys.searchsorted(0)
+        totals[keys[:first].astype(int)] = figures[:first]
+        reach = keys[first + border] if len(keys) > first + border else np.inf
+        sampled = figures[first : first + border]
+        places, copies = sampled[:, :-2] / sampled[:, [-2]], sampled[:, -2]
+        weights = copies * np.maximum(_margins(_distances(places, centers)) / reach, 1)
+        surveys.append(_Survey(_clustering(centers, totals), places, weights, reach))
+    return surveys
+
+
+def _gather(
+    points: DataFrame, keyings: Sequence[_Keying], most: int, salt: int = 0
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One pass: for each keying, its ``most`` smallest keys and the summed figures of each."""
+    figures = [f"figure_{at}" for at in range(len(points.columns) + 1)]
+    schema = ", ".join(f"{name} double" for name in ("keying", "key", *figures))
+    place = F.row_number().over(Window.partitionBy("keying").orderBy("key"))
+    summed = (
+        points.mapInArrow(partial(_smallest_in_task, keyings, most, salt), schema)
+        .repartition("keying")
+        .groupBy("keying", "key")
+        .sum(*figures)
+    )
+    smallest = summed.withColumn("place", place).where(F.col("place") <= most).toArrow()
+    rows = np.column_stack(smallest.sort_by("place").drop_columns("place").columns)
+    parts = (rows[rows[:, 0] == number] for number in range(len(keyings)))
+    return [(part[:, 1], part[:, 2:]) for part in parts]
+
+
+def _smallest_in_task(
+    keyings: Sequence[_Keying], most: int, salt: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition to each cluster's coordinate sums, size and cost."""
-    totals = [np.zeros((len(centers), centers.shape[1] + 2)) for centers in center_sets]
+    multiplier = np.random.default_rng(salt).integers(2**63, dtype=np.uint64) * 2 + 1
+    held = {}
     for batch in batches:
-        axes = list(map(np.asarray, batch.columns))
-        for total, centers in zip(totals, center_sets):
-            labels, costs = _nearest(axes, centers)
-            for column, weights in enumerate([*axes, None, costs]):
-                total[:, column] += np.bincount(labels, weights, len(centers))
-    flat = np.concatenate(totals).ravel()
-    yield pa.record_batch({"place": np.arange(len(flat)), "total": flat})
-
-
-def _nearest(axes: Sequence[np.ndarray], centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's center and squared distance, summed in the same order as ``nearest_center``."""
-    distances = sum((along - at[:, None]) ** 2 for along, at in zip(axes, centers.T))
-    return distances.argmin(axis=0), distances.min(axis=0)
+        *axes, hashes = map(np.asarray, batch.columns)
+        points = np.array(axes).T
+        draws = ((hashes.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52
+        for number, keying in enumerate(keyings):
+            rows = np.column_stack(keying(points, draws))
+            rows = np.vstack([held[number], rows]) if number in held else rows
+            keys, groups = np.unique(rows[:, 0], return_inverse=True)
+            sums = (np.bincount(groups, column)[:most] for column in rows.T[1:])
+            held[number] = np.column_stack([keys[:most], *sums])
+    if held:
+        columns = np.vstack([np.insert(rows, 0, number, axis=1) for number, rows in held.items()]).T
+        names = ["keying", "key", *(f"figure_{at}" for at in range(len(columns) - 2))]
+        yield pa.record_batch(list(columns), names)
+
+
+def _race(chosen: np.ndarray, points: np.ndarray, draws: np.ndarray) -> _Keyed:
+    """Each point waits an exponential time divided by its cost, and the quickest are drawn."""
+    costs = _distances(points, chosen).min(axis=0) if len(chosen) else np.ones(len(points))
+    points, draws, costs = (values[costs > 0] for values in (points, draws, costs))
+    return -np.log(draws) / costs, _figures(points, costs)
+
+
+def _by_cluster(centers: np.ndarray, points: np.ndarray, draws: np.ndarray) -> _Keyed:
+    """Each point twice: under its cluster, counted from the end, and under its margin times a draw.
+
+    The smallest keys are then all the clusters and a priority sample that favours small margins.
+    """
+    distances = _distances(points, centers)
+    keys = [distances.argmin(axis=0) - len(centers), _margins(distances) * draws]
+    return np.concatenate(keys), np.tile(_figures(points, distances.min(axis=0)), (2, 1))
+
+
+def _totals(
+    points: np.ndarray, weights: np.ndarray, nearest_of: np.ndarray, centers: np.ndarray
+) -> np.ndarray:
+    """Each cluster's summed figures: its points go by ``nearest_of``, its costs by ``centers``."""
+    labels = _distances(points, nearest_of).argmin(axis=0)
+    figures = _figures(points, ((points - centers[labels]) ** 2).sum(axis=1))
+    return (labels == np.arange(len(centers))[:, None]) * weights @ figures
+
+
+def _figures(points: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, np.ones(len(points)), costs])
+
+
+def _clustering(centers: np.ndarray, totals: np.ndarray) -> Clustering:
+    sums, sizes = totals[:, :-2], totals[:, [-2]]
+    means = np.divide(sums, sizes, out=centers.astype(float), where=sizes > 0)
+    return Clustering(centers, means, sizes[:, 0], totals[:, -1].sum())
+
+
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances, a row per center, summed in the same order as ``squared_distances``."""
+    return sum((along - at[:, None]) ** 2 for along, at in zip(points.T, centers.T))
+
+
+def _margins(distances: np.ndarray) -> np.ndarray:
+    """Never quite zero, so that points on a boundary keep keys of their own."""
+    nearest = np.sqrt(np.sort(distances, axis=0)[:2])
+    return nearest[-1] - nearest[0] + 1e-200

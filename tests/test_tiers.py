@@ -1,5 +1,7 @@
 """Tiers against planted groups and against a plain in-memory k-means."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -92,6 +94,20 @@ def test_a_large_cloud_is_clustered_as_well_as_in_memory(spark):
     assert distances(points, centers).min(axis=1).sum() <= 1.01 * lloyd(points, points[:5])[1]
 
 
+@pytest.mark.parametrize("size", [3000, 40_000])
+def test_few_bounded_passes_reach_a_fixed_point_of_all_the_points(spark, monkeypatch, size):
+    points = np.random.default_rng(6).beta([2, 1, 3], [3, 6, 3], (size, 3))
+    points[::3] = points[0]
+    gather = Mock(wraps=kmeans._gather)
+    monkeypatch.setattr(kmeans, "_gather", gather)
+    cloud = spark.createDataFrame(pd.DataFrame(points, columns=list("xyz")))
+    [centers] = kmeans.fit_centers(cloud, [5], starts=10, seed=42)
+    assert gather.call_count <= 10
+    assert max(call.args[2] for call in gather.call_args_list) <= min(size / 4, 2048) + 6
+    cost = distances(points, centers).min(axis=1).sum()
+    assert cost == pytest.approx(lloyd(points, centers)[1], rel=1e-5)
+
+
 def test_tiers_are_a_good_and_settled_clustering(sample):
     points, labels = scaled(sample), sample.cluster_id.to_numpy(int)
     apart = distances(points, [points[labels == tier].mean(axis=0) for tier in range(5)])
