@@ -17,7 +17,7 @@ from marketheat.settings import LISTING_WEIGHTS
 from marketheat.sources.panels import SaleTracker, ZipFeed
 from tests.support import assert_same_table, by_key, input_frame, listing, month, run_sql, tuples
 
-WEIGHTS = {"a": 1.0, "b": -1.0}
+WEIGHTS = {"a": 3.0, "b": -2.0}
 
 
 @pytest.fixture(scope="module")
@@ -36,15 +36,16 @@ def brute_force(features: np.ndarray, weights, bounds=None) -> np.ndarray:
     return 100 * (sums - sums.min()) / (np.ptp(sums) + 1e-9)
 
 
-def test_the_sign_of_a_weight_sets_the_direction(score):
-    assert score([0, 5, 10], [0, 0, 0]) == pytest.approx([0, 50, 100])
-    assert score([0, 0, 0], [0, 5, 10]) == pytest.approx([100, 50, 0])
+def test_a_feature_heats_or_cools_in_proportion_to_its_weight(score):
+    # The four corners of the features' ranges sum to 0, -2, 3 and 1.
+    assert score([0.2, 0.2, 0.9, 0.9], [31, 78, 31, 78]) == pytest.approx([40, 0, 100, 60])
 
 
 def test_an_incomplete_market_stays_unscored_and_shapes_nothing(score):
-    scores = score([1, None, 3, 1e9], [1, 1, 1, float("nan")])
-    assert scores == [0, None, pytest.approx(100), None]
-    assert score([None, None], [1, 2]) == [None, None]
+    demand, days = [0.41, 0.77, 0.58, 0.13], [52, 19, 64, 33]
+    with_gaps = score([*demand, None, 1e9, math.inf], [*days, -400, math.nan, 40])
+    assert with_gaps == [*score(demand, days), None, None, None]
+    assert score([0.41, None], [None, 52]) == [None, None]
 
 
 def test_equal_markets_score_zero(score):
@@ -52,9 +53,10 @@ def test_equal_markets_score_zero(score):
     assert score([0.1, (0.1 + 0.1 + 0.1) / 3], [2, 2]) == [0, 0]
 
 
-def test_one_wild_value_does_not_flatten_the_rest(score):
-    scores = score([*np.linspace(0, 20, 199), 1e6], [0] * 200)
-    assert np.ptp(scores[:-1]) > 99
+def test_it_makes_no_difference_how_wild_an_outlier_is(score):
+    growth, days = np.random.default_rng(11).normal([0.04, 45], [0.05, 12], (150, 2)).T
+    mild, wild = (score([*growth, size, 0], [*days, 45, -size]) for size in (3, 249_999))
+    assert mild == pytest.approx(wild)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -66,12 +68,12 @@ def test_one_wild_value_does_not_flatten_the_rest(score):
 def test_scores_match_brute_force_in_any_unit_and_partitioning(score, pairs, partitions, unit):
     features = np.array(pairs, dtype=float)
     found = score(features[:, 0] * unit, features[:, 1], partitions=partitions)
-    assert found == pytest.approx(brute_force(features, [1, -1]), abs=1e-4)
+    assert found == pytest.approx(brute_force(features, [3, -2]), abs=1e-4)
     assert all(0 <= value <= 100 for value in found)
 
 
 def test_standard_scores_ignore_a_constant_feature(score):
-    assert score([1, 3, None], [5, 5, 5], heat.standard_scores) == [-1, 1, None]
+    assert score([1, 3, None], [5, 5, 5], heat.standard_scores) == [-3, 3, None]
 
 
 def test_approximate_scores_follow_their_stated_bounds(spark, sample_folder):
