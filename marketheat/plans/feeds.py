@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketheat.jobs.audit import log_revisions, quarantine_feeds
 from marketheat.jobs.ingest import store_panel
 from marketheat.operators import profiles
+from marketheat.operators.revisions import revisions_by_release
 from marketheat.sources import layouts
 from marketheat.sources.feed_files import audit_headers, read_feed_files
 from marketheat.sources.inputs import Inputs
@@ -84,3 +86,18 @@ def metric_discovery(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A one-pass health check of the ZIP feed: rows, markets and price quartiles per month."""
     return profiles.sketch_months(Inputs(spark, folder).zips.panel([layouts.PRICE]))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation job: each ZIP's and county's faulty rows, and the gaps in those accepted."""
+    return quarantine_feeds(Inputs(spark, folder), Results.scratch(spark))
+
+
+def release_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every figure that a release added, dropped or restated for a month published before."""
+    return log_revisions(Inputs(spark, folder).releases, Results.scratch(spark))
+
+
+def revision_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many figures of each measure every release changed, and by how much."""
+    return revisions_by_release(release_revisions(spark, folder))

@@ -83,3 +83,61 @@ SELECT metric, count(*) AS value_count
 FROM (UNPIVOT (SELECT * EXCLUDE (postal_code, zip_name, month_date_yyyymm) FROM zip_listings)
       ON COLUMNS(*) INTO NAME metric VALUE figure)
 WHERE isfinite(figure) GROUP BY metric"""
+
+
+def _faults(name: str, panel: str, key: str) -> str:
+    return f"""
+    WITH versions AS (
+        SELECT coalesce({key}, '') AS code, period, copies,
+               CASE WHEN NOT regexp_full_match(code, '[0-9]+') THEN 'bad_code'
+                    WHEN period IS NULL THEN 'bad_month'
+                    WHEN median_listing_price < 10000 THEN 'placeholder' END AS fault
+        FROM (SELECT *, count(*) AS copies FROM ({panel}) GROUP BY ALL)),
+    judged AS (
+        SELECT code, period, coalesce(fault, CASE WHEN copy > 0 THEN 'duplicate'
+                                                  WHEN rivals > 1 THEN 'conflict'
+                                                  ELSE 'accepted' END) AS verdict
+        FROM (SELECT *, unnest(range(copies)) AS copy
+              FROM (SELECT *, count(*) OVER (PARTITION BY code, period, fault) AS rivals
+                    FROM versions)))
+    SELECT '{name}' AS panel, code, count(*) AS row_count,
+           {sql.each("count(*) FILTER (verdict = '{}') AS {}", _VERDICTS)},
+           min(period) FILTER (verdict = 'accepted') AS first_period,
+           max(period) FILTER (verdict = 'accepted') AS last_period,
+           date_diff('month', first_period, last_period) + 1 - accepted AS missing_months
+    FROM judged GROUP BY code"""
+
+
+_VERDICTS = ("bad_code", "bad_month", "placeholder", "duplicate", "conflict", "accepted")
+FAULTS_BY_MARKET = f"""
+({_faults("zip", ZIP_PANEL, "zip")}) UNION ALL ({_faults("county", COUNTY_PANEL, "county_fips")})"""
+
+REVISION_LOG = f"""
+WITH figures AS MATERIALIZED (
+    FROM (SELECT published_at, zip, period, {sql.each("avg({}) AS {}", ZIP_MEASURES)}
+          FROM ({RELEASE_PANEL}) WHERE zip IS NOT NULL AND period IS NOT NULL GROUP BY ALL)
+    UNPIVOT INCLUDE NULLS (figure FOR measure IN ({", ".join(ZIP_MEASURES)}))),
+editions AS (
+    SELECT period, published_at,
+           lag(published_at) OVER (PARTITION BY period ORDER BY published_at) AS prev_published_at
+    FROM figures GROUP BY period, published_at QUALIFY prev_published_at IS NOT NULL),
+earlier AS (
+    SELECT *, true AS has_old
+    FROM (SELECT * RENAME (published_at AS prev_published_at, figure AS old_value) FROM figures)
+    JOIN editions USING (period, prev_published_at)),
+later AS (
+    SELECT * RENAME (figure AS new_value), true AS has_new
+    FROM figures JOIN editions USING (period, published_at))
+SELECT published_at, zip, period, measure, prev_published_at,
+       CASE WHEN has_old IS NULL THEN 'added' WHEN has_new IS NULL THEN 'dropped' ELSE 'revised'
+       END AS change,
+       old_value, new_value, new_value - old_value AS delta
+FROM earlier FULL JOIN later USING (published_at, prev_published_at, zip, period, measure)
+WHERE (old_value IS NULL) <> (new_value IS NULL) OR abs(delta) > 1e-9 * greatest(1, abs(old_value))
+"""
+
+REVISIONS_BY_RELEASE = f"""
+SELECT published_at, measure,
+       {sql.each("count(*) FILTER (change = '{}') AS {}", ("added", "dropped", "revised"))},
+       avg(delta) AS mean_delta, avg(abs(delta)) AS mean_abs_delta
+FROM ({REVISION_LOG}) GROUP BY published_at, measure"""

@@ -39,6 +39,9 @@ STATED_IN_SQL = {
     feeds.tracker_files_read: feeds_sql.SALE_FILE_PANEL,
     feeds.panel_profile: feeds_sql.PANEL_PROFILE,
     feeds.metric_discovery: feeds_sql.METRICS_WITH_DATA,
+    feeds.feed_quarantine: feeds_sql.FAULTS_BY_MARKET,
+    feeds.release_revisions: feeds_sql.REVISION_LOG,
+    feeds.revision_summary: feeds_sql.REVISIONS_BY_RELEASE,
     fetching.fetch_state_read: fetching_sql.RECORDED_VERSIONS,
     fetching.source_change_check: fetching_sql.CHANGE_CHECK,
     fetching.source_sync: fetching_sql.MANIFEST_AFTER_SYNC,
