@@ -41,6 +41,13 @@ def approximate_heat_scores(markets: DataFrame, weights: Weights) -> DataFrame:
     )
 
 
+def scaled_features(markets: DataFrame, weights: Weights, by: Sequence[str] = ()) -> DataFrame:
+    """The markets that have every weighted feature, with each clipped and scaled as for a score."""
+    bounded = _with_clip_bounds(markets, weights, by, population.exact_quantiles)
+    scaled = {name: population.scale_to_unit(name, f"{name}_lo", f"{name}_hi") for name in weights}
+    return bounded.where("is_complete").withColumns(scaled).select(markets.columns)
+
+
 def explain_heat(markets: DataFrame, weights: Weights, key: str) -> DataFrame:
     """One row per market and feature, with every step from raw value to weighted contribution."""
     features = [

@@ -28,7 +28,7 @@ def assign_tiers(scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Both are null for a market that lacks a tier feature, and for all markets if there are fewer
     complete ones than tiers.
     """
-    markets, axes = _scaled(scores, settings.tier_features)
+    markets, axes = scaled_points(scores, settings.tier_features)
     points = markets.where("is_point").select(axes)
     tiers = len(settings.tier_labels)
     if len(points.take(tiers)) < tiers:
@@ -44,7 +44,7 @@ def refine_heat_bands(
 
     Only markets with all tier features are returned, and none unless every band can be filled.
     """
-    markets, axes = _scaled(scores, settings.tier_features)
+    markets, axes = scaled_points(scores, settings.tier_features)
     markets = markets.where("is_point")
     scored = markets.where(F.col("heat_score").isNotNull()).select(key, *axes, "heat_score")
     tiers, total = len(settings.tier_labels), scored.count()
@@ -64,7 +64,7 @@ def sweep_tier_counts(
     scores: DataFrame, counts: Sequence[int], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Size, center and cost of every cluster for each tier count ``k`` that the points allow."""
-    markets, axes = _scaled(scores, settings.tier_features)
+    markets, axes = scaled_points(scores, settings.tier_features)
     markets = markets.where("is_point")
     fitted = kmeans.fit_centers(markets.select(axes), counts, settings.tier_starts, settings.seed)
     memberships = [
@@ -111,7 +111,7 @@ def _hottest_first() -> list[Column]:
     return [F.round("mean_heat", 10).desc_nulls_last(), F.asc("cluster")]
 
 
-def _scaled(scores: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def scaled_points(scores: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Add ``is_point`` and the features scaled to [0, 1]; also return the scaled columns' names."""
     markets = scores.withColumn("is_point", all_present(features))
     ranges = markets.where("is_point").agg(

@@ -120,6 +120,18 @@ def errors_by_prior_scale(
     )
 
 
+def growth_a_year_on(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each market's price ``growth`` in the year after ``data_through``, if both are plausible."""
+    a_year_on = (
+        Window.partitionBy("zip")
+        .orderBy(month_index(F.col("ds")))
+        .rangeBetween(MONTHS_PER_YEAR, MONTHS_PER_YEAR)
+    )
+    growth = (F.max("y").over(a_year_on) / F.col("y") - 1).alias("growth")
+    plausible = series.where(F.col("y") >= settings.min_plausible_price)
+    return plausible.select("zip", F.col("ds").alias("data_through"), growth).dropna()
+
+
 def growth_by_heat_band(
     history: DataFrame, series: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -129,16 +141,7 @@ def growth_by_heat_band(
     unless both prices exist and are plausible.
     """
     month, band = "data_through", "band"
-    a_year_on = (
-        Window.partitionBy("zip")
-        .orderBy(month_index(F.col("ds")))
-        .rangeBetween(MONTHS_PER_YEAR, MONTHS_PER_YEAR)
-    )
-    growth = (
-        series.where(F.col("y") >= settings.min_plausible_price)
-        .withColumn("growth", F.max("y").over(a_year_on) / F.col("y") - 1)
-        .withColumnRenamed("ds", month)
-    )
+    growth = growth_a_year_on(series, settings)
     ranked = heat_positions(history.select(month, "zip", "heat_score").dropna(), by=[month])
     members = materialize(
         population.with_aggregates(ranked, {"size": F.count("*")}, [month])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketheat.jobs import history
+from marketheat.jobs.learn import retune_weights
 from marketheat.jobs.validate import validate_heat
 from marketheat.operators import momentum, snapshots
 from marketheat.operators.heat import Scorer, Weights, heat_scores, standard_scores
@@ -21,6 +22,13 @@ DEMAND_WEIGHTS = {
     "price_reduced_share": -1.0,
     "median_days_on_market_yy": -1.0,
 }
+_WEIGHT_NAMES = {
+    "median_listing_price_yy": "w_price",
+    "median_days_on_market_yy": "w_days",
+    "pending_ratio": "w_pending",
+    "price_reduced_share": "w_reduced",
+    "active_listing_count_yy": "w_supply",
+}
 
 
 def snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +54,7 @@ def _momentum(spark: SparkSession, folder: str, weights: Weights, scorer: Scorer
     """Momentum straight from the releases, of which only two need rolling up."""
     panel, lookback = Inputs(spark, folder).releases.panel(), DEFAULTS.lookback_months
     standing = snapshots.standing_releases(snapshots.release_outcomes(panel, lookback), keep=2)
-    pair = snapshots.release_snapshots(panel, standing, lookback)
+    pair = snapshots.release_snapshots(panel, F.broadcast(standing), lookback)
     features = materialize(pair.select("data_through", "zip", "zip_name", *weights))
     return momentum.latest_momentum(features, weights, scorer)
 
@@ -98,6 +106,13 @@ def heat_forward_growth(spark: SparkSession, folder: str) -> DataFrame:
     return validate_heat(feed, results)
 
 
+def heat_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month: the weights that past price growth suggested, against the default ones."""
+    feed, results = Inputs(spark, folder).zips, Results.scratch(spark)
+    history.backfill_history(feed, results)
+    return retune_weights(feed, results).withColumnsRenamed(_WEIGHT_NAMES)
+
+
 def stream_release_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The score history and current scores, with the releases read as a stream."""
     refreshed = follow_releases(Inputs(spark, folder), Results.scratch(spark))

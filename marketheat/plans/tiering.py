@@ -3,16 +3,24 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketheat.jobs.history import backfill_history
+from marketheat.jobs.learn import store_tier_model, track_tiers
+from marketheat.jobs.mine import publish_market_scores
 from marketheat.operators import tiers, views
 from marketheat.plans.scores import scored_zips
+from marketheat.runtime import run_together
 from marketheat.settings import TIER_FEATURES
+from marketheat.sources.inputs import Inputs
+from marketheat.sources.results import Results
 
 _CENTER_NAMES = {
     "center_median_listing_price_yy": "center_price_yy",
     "center_pending_ratio": "center_pending",
     "center_price_reduced_share": "center_reduced",
 }
+_AXIS_NAMES = ("scaled_price_yy", "scaled_pending", "scaled_reduced")
 
 
 def tiered_zips(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -60,3 +68,26 @@ def tier_refinement(spark: SparkSession, folder: str) -> DataFrame:
     """Tiers free of random starts: heat bands, refined until no market moves."""
     refined = tiers.refine_heat_bands(scored_zips(spark, folder, *TIER_FEATURES))
     return refined.select("zip", "heat_score", *tiers.TIER_KEY)
+
+
+def _tracked(spark: SparkSession, folder: str) -> Results:
+    feed, results = Inputs(spark, folder).zips, Results.scratch(spark)
+    run_together(
+        spark, lambda: publish_market_scores(feed, results), lambda: backfill_history(feed, results)
+    )
+    store_tier_model(results)
+    track_tiers(results)
+    return results
+
+
+def tier_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's tier in every past month under today's tiers, and how long it has stayed."""
+    axes = (F.col("point")[at].alias(name) for at, name in enumerate(_AXIS_NAMES))
+    path = ("distance", "prev_cluster_id", "months_in_tier")
+    history = _tracked(spark, folder).tier_history.read()
+    return history.select("data_through", "zip", *axes, *tiers.TIER_KEY, *path)
+
+
+def tier_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month, how many markets went from each of today's tiers to each."""
+    return _tracked(spark, folder).tier_moves.read()
