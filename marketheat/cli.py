@@ -9,7 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketheat.errors import MarketHeatError
-from marketheat.jobs import daily, explore, fetch, forecast, history, ingest, mine, report, validate
+from marketheat.jobs import (
+    audit,
+    daily,
+    deliver,
+    explore,
+    fetch,
+    forecast,
+    history,
+    ingest,
+    learn,
+    mine,
+    report,
+    validate,
+)
 from marketheat.operators.manifest import totals_by_feed
 from marketheat.operators.tiers import describe_tiers
 from marketheat.runtime import build_session
@@ -49,6 +62,11 @@ _PERIODS = _number("--periods", "forecast_periods", "months to forecast")
 _EVERY_MARKET = _switch("--every-market", "forecast every ZIP with enough history")
 _TOP_TESTED = _number("--top", "backtest_top", "hottest markets to test")
 _LANDED = _switch("--landed", "score the fetched files instead of the feeds in the inputs folder")
+_QUICK = _switch("--quick", "trust a file of the recorded size and time without reading it")
+_THEN_MINE = _switch("--mine", "score the landed files if housing data was taken in")
+_LEAST_PRICE = _number("--least-price", "min_plausible_price", "the lowest price that is real")
+_FITTED = _switch("--fitted-weights", "score with the weights that fit-weights published")
+_MODEL = "--model-from", {"metavar": "FOLDER", "help": "another results folder with the tier model"}
 _ZIPS = _list("--zips", str, "ZIP", "the markets to show")
 _SCALES = _list("--scales", float, "SCALE", "the changepoint prior scales to try")
 _SEASONS = (
@@ -64,11 +82,14 @@ _PACE = (
 # Each job's purpose, followed by its own options.
 _JOBS = {
     "fetch": ("land the sources that changed and record their versions", _FORCE),
+    "sync-folder": ("land the changed files of a delivery folder", _FORCE, _QUICK, _THEN_MINE),
+    "quarantine": ("split the listing feeds into clean panels and faulty rows", _LEAST_PRICE),
+    "revisions": ("log the figures that releases added, dropped or restated",),
     "panels": ("store the typed ZIP and county panels",),
     "macro": ("store the economic series as one table",),
     "hpi": ("store the house price index",),
     "census": ("store demographics for the scored ZIPs",),
-    "mine": ("score and tier ZIPs; score counties and closed sales", _LOOKBACK),
+    "mine": ("score and tier ZIPs; score counties and closed sales", _LOOKBACK, _FITTED),
     "mine-fetched": ("fetch, and score the landed files if they changed", _FORCE, _LOOKBACK),
     "releases": ("apply listing releases to the score history", _LOOKBACK, _KEEP),
     "backfill": ("rebuild the score history from the full panel", _LOOKBACK, _KEEP),
@@ -80,6 +101,9 @@ _JOBS = {
     "replay": ("measure the full forecast from every past year", _PERIODS),
     "tune": ("find each market's best trend flexibility", _SCALES),
     "heat-growth": ("measure the price growth that followed each heat band",),
+    "fit-weights": ("learn heat weights from the growth that followed the stored history",),
+    "tier-model": ("keep the tiers of the stored scores as a model",),
+    "track-tiers": ("follow the markets of the stored history between those tiers", _MODEL),
     "scorecard": ("join the stored results into one row per market",),
     "watchlist": ("set chosen markets' stored prices beside their forecasts", _ZIPS),
     "seasons": ("sum up each calendar month of the stored panel", _ZIPS, *_SEASONS),
@@ -121,6 +145,15 @@ def _run(
     match args.job:
         case "fetch":
             return totals_by_feed(fetch.sync_sources(inputs, results, settings, args.force))
+        case "sync-folder" if args.mine:
+            deliver.sync_and_mine(inputs.folder, results, settings, args.force, args.quick)
+        case "sync-folder":
+            delivery = deliver.sync_folder(inputs.folder, results, args.force, args.quick)
+            return delivery.outcomes.groupBy("feed", "outcome").count().orderBy("feed", "outcome")
+        case "quarantine":
+            audit.quarantine_feeds(inputs, results, settings)
+        case "revisions":
+            audit.log_revisions(inputs.releases, results)
         case "panels":
             ingest.store_panel(inputs.zips, results.zip_panel)
             ingest.store_panel(inputs.counties, results.county_panel)
@@ -131,6 +164,8 @@ def _run(
         case "census":
             ingest.ingest_demographics(inputs, results)
         case "mine":
+            if args.fitted_weights:
+                settings = learn.with_fitted_weights(results, settings)
             return describe_tiers(mine.mine(inputs, results, settings)).orderBy("cluster_id")
         case "mine-fetched":
             mine.fetch_and_mine(inputs, results, settings, args.force)
@@ -158,6 +193,13 @@ def _run(
             validate.tune_forecasts(inputs.zips, results, settings, scales)
         case "heat-growth":
             validate.validate_heat(inputs.zips, results, settings)
+        case "fit-weights":
+            learn.retune_weights(inputs.zips, results, settings)
+            return results.heat_weights.read()
+        case "tier-model":
+            return learn.store_tier_model(results, settings).orderBy("cluster_id")
+        case "track-tiers":
+            learn.track_tiers(results, args.model_from and Results(results.spark, args.model_from))
         case "scorecard":
             explore.publish_scorecard(results)
         case "watchlist":

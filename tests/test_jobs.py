@@ -14,6 +14,7 @@ from marketheat.operators.scoring import score_listings
 from marketheat.operators.tiers import assign_tiers, without_tiers
 from marketheat.plans import economy_sql, forecasts, history_sql, overview, scores_sql, tiering
 from marketheat.sources import layouts
+from marketheat.sources.tables import Table
 from tests.support import assert_same_table, by_key, run_sql, tuples, write_inputs
 
 PROBE = dict(probed_at=datetime(2026, 6, 20, tzinfo=UTC), probe_ok=True, has_local=True)
@@ -82,6 +83,8 @@ def test_options_reach_the_jobs_and_a_rerun_adds_no_history(zips_only, results,
     [
         ("fetch --force", "fetch_state"),
         ("panels", "county_panel"),
+        ("quarantine --least-price 50000", "feed_faults"),
+        ("revisions", "revision_log"),
         ("macro", "macro_series"),
         ("hpi", "price_index"),
         ("releases --keep 2", "score_history"),
@@ -133,6 +136,36 @@ def test_a_day_without_macro_data_keeps_the_old_table(spark, tiny_folder, empty_
     assert_same_table(results.macro_series.read(), before)
 
 
+def test_ingest_jobs_log_what_their_write_observed(spark, results, tmp_path, caplog, monkeypatch):
+    texts = {"fine": "DATE,x\n2026-01-01,1", "blank": "2026-01-01,1\nerror", "lost": None}
+    write_inputs(
+        tmp_path,
+        macro_files=[dict(series_id=name, file_text=text) for name, text in texts.items()],
+        macro_catalog=[dict(series_id=name) for name in (*texts, "absent")],
+        hpi_state_lines=[dict(csv_line=f"EL,2024,{quarter},1") for quarter in (1, 3)],
+    )
+    overwrite, jobs_at_write = Table.overwrite, []
+
+    def jobs_started() -> int:
+        return spark._jsc.sc().dagScheduler().numTotalJobs()
+
+    def record(table, rows):
+        stored = overwrite(table, rows)
+        jobs_at_write.append(jobs_started())
+        return stored
+
+    monkeypatch.setattr(Table, "overwrite", record)
+    caplog.set_level("INFO", "marketheat")
+    for job in (ingest.ingest_macro, ingest.ingest_price_index):
+        job(Inputs(spark, tmp_path), results)
+        assert jobs_started() == jobs_at_write[-1]
+    assert caplog.messages == [
+        "Skipped 1 empty macro series, such as blank",
+        "Skipped 2 failed macro series, such as absent",
+        "Price index, state level: 2 rows through 2024-07-01",
+    ]
+
+
 def test_the_report_publishes_every_section(spark, sample_folder, results):
     overview.market_report(spark, sample_folder, results)
     macro = results.macro_series.read().drop("fetched_at")
