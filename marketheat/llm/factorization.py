@@ -1,110 +1,282 @@
-"""A factorization machine for two classes, after Rendle, *Factorization Machines* (2010)."""
+"""A factorization machine for two classes, after Rendle, *Factorization Machines* (2010).
 
+A text has hundreds of features that say nothing, and in gradient descent their pairs drown the few
+that matter. The fit therefore works in rounds. Each one tests every feature, and the pairs among
+them, for labels that the machine does not explain yet, and then trains the weights and factors of
+all that have ever shown such evidence. It ends when a round finds no more.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from marketheat.llm.arrays import offsets_of, ranges, row_numbers, row_sums
+from marketheat.llm.arrays import offsets_of, ranges, row_numbers, row_sums, slices_within
 
-_STEPS, _BATCH_ROWS = 500, 512
-# Each step hides this share of the features, so that no verdict needs all its evidence at once.
-_DROPOUT = 0.25
+_ENTRIES_AT_ONCE = 2**20
+_NEW_PER_ROW = 32
+# A row labelled 1 is explained from this probability on.
+_EXPLAINED = 0.7
 # Adam's step sizes for the bias, the weights and the factors, and the decay of its two averages.
-_STEP_SIZES = (0.1, 0.2, 0.02)
-_DECAYS = (0.9, 0.99)
+_STEP_SIZES = (0.2, 0.3, 0.03)
+_DECAYS = (0.8, 0.9)
+# The steps are halved whenever this many of them gain too little, down to this pace.
+_STEPS_PER_REVIEW, _SLOWEST_PACE = 10, 0.2
+
+
+@dataclass(frozen=True)
+class Training:
+    """How a machine is fitted.
+
+    The objective is the summed log loss, plus ``penalty`` times the absolute weights, plus half of
+    ``weight_decay`` and ``factor_decay`` times the squares. It is minimised until ten steps gain
+    less than the share ``tolerance``. Every row counts as ``thinnings`` copies that each hide a
+    share ``hidden`` of its features, so that no verdict needs all its evidence at once.
+
+    ``least_evidence`` is the G statistic that a feature must reach; chance exceeds 11 about once in
+    1,000 features. A pair must reach ``least_pair_evidence``, by default once in 20 million, and
+    occur in ``least_pair_rows`` unexplained rows. Less than ``least_effect`` a row counts as none:
+    in a large sample even the commonest words lean a little one way.
+    """
+
+    rank: int = 8
+    penalty: float = 0.1
+    weight_decay: float = 0.05
+    factor_decay: float = 1.0
+    tolerance: float = 1e-3
+    thinnings: int = 3
+    hidden: float = 0.25
+    least_evidence: float = 11.0
+    least_pair_evidence: float = 30.0
+    least_pair_rows: int = 10
+    least_effect: float = 0.25
+
+    def evidence(self, sizes: np.ndarray, ones: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """The G statistic of ``ones`` among so many labels, where others were ``expected``."""
+
+        def surprise(seen: np.ndarray, foreseen: np.ndarray) -> np.ndarray:
+            return seen * np.log(np.maximum(seen, 1) / np.maximum(foreseen, 1e-9))
+
+        statistic = 2 * (surprise(ones, expected) + surprise(sizes - ones, sizes - expected))
+        return statistic * (statistic >= self.least_effect * sizes)
 
 
 @dataclass(frozen=True)
 class FeatureRows:
-    """The numbers of the features that each row has."""
+    """The ascending numbers, all below ``width``, of the features that each row has."""
 
     features: np.ndarray
     offsets: np.ndarray
+    width: int
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    @cached_property
+    def transposed(self) -> "FeatureRows":
+        """The rows that each feature has."""
+        rows = row_numbers(self.offsets)[np.argsort(self.features, kind="stable")]
+        offsets = offsets_of(np.bincount(self.features, minlength=self.width))
+        return FeatureRows(rows, offsets, len(self))
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each row, the sum of its features' ``values``."""
+        return row_sums(values.take(self.features, axis=0), self.offsets)
+
+    def totals(self, *values: np.ndarray) -> np.ndarray:
+        """For each feature, its number of rows and the sum of each of the rows' ``values``."""
+        totals = np.zeros((1 + len(values), self.width))
+        for rows, features, lengths in self._in_slices():
+            spread = (np.repeat(one[rows], lengths) for one in values)
+            for total, own in zip(totals, [None, *spread]):
+                total += np.bincount(features, own, self.width)
+        return totals
 
     def take(self, rows: np.ndarray) -> "FeatureRows":
         lengths = self.offsets[rows + 1] - self.offsets[rows]
-        return FeatureRows(self.features[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        features = self.features[ranges(self.offsets[rows], lengths)]
+        return FeatureRows(features, offsets_of(lengths), self.width)
+
+    def only(self, kept: np.ndarray) -> "FeatureRows":
+        """The rows with just the ``kept`` features, numbered by their places in that list."""
+        numbers = np.full(self.width, -1, dtype=np.int32)
+        numbers[kept] = np.arange(len(kept))
+        parts = [(numbers[:0], numbers[:0])]
+        for _, features, lengths in self._in_slices():
+            found = numbers[features]
+            parts.append((found[found >= 0], row_sums(found >= 0, offsets_of(lengths))))
+        features, lengths = map(np.concatenate, zip(*parts))
+        return FeatureRows(features, offsets_of(lengths), len(kept))
 
     def thinned(self, share: float, random: np.random.Generator) -> "FeatureRows":
         stays = random.random(len(self.features)) >= share
-        return FeatureRows(self.features[stays], offsets_of(stays)[self.offsets])
+        return FeatureRows(self.features[stays], offsets_of(stays)[self.offsets], self.width)
 
+    def _in_slices(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        lengths = np.diff(self.offsets)
+        for rows in slices_within(lengths, _ENTRIES_AT_ONCE):
+            entries = slice(self.offsets[rows.start], self.offsets[rows.stop])
+            yield rows, self.features[entries].astype(np.intp), lengths[rows]
 
-@dataclass
-class FactorizationMachine:
-    """Log-odds as a bias, a weight for each feature, and a product of factors for each pair.
 
-    A feature that is present takes its entry of ``values``; one that is absent is 0.
-    """
+@dataclass(frozen=True)
+class FactorizationMachine:
+    """Log-odds as a bias, a weight for each feature, and a product of factors for each pair."""
 
-    values: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, rows: FeatureRows, labels: np.ndarray, values: np.ndarray, rank: int, penalty: float
-    ) -> "FactorizationMachine":
-        """Minimise the summed log loss plus ``penalty`` times the absolute weights and factors.
-
-        The penalty leaves features that explain nothing at exactly zero, so they do not add up
-        in a long row. Without rows, every probability is one half.
-        """
-        random = np.random.default_rng(0)
-        prior = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
-        factors = random.normal(0, 0.05, (len(values), rank))
-        model = cls(values, np.array([prior]), np.zeros(len(values)), factors)
-        if not len(labels) or not len(values):
-            return model
-        parameters = (model.bias, model.weights, model.factors)
-        shrinkage = (0.0, penalty / len(labels), penalty / len(labels))
-        solvers = list(map(_ProximalAdam, parameters, _STEP_SIZES, shrinkage))
-        for step in range(_STEPS):
-            batch = random.choice(len(labels), min(_BATCH_ROWS, len(labels)), replace=False)
-            gradients = model._gradients(rows.take(batch).thinned(_DROPOUT, random), labels[batch])
-            for solver, gradient in zip(solvers, gradients):
-                solver.descend(gradient, pace=min(1.0, 2 * (1 - step / _STEPS)))
-        return model
-
     def probabilities(self, rows: FeatureRows) -> np.ndarray:
         """For each row, the probability of label 1."""
-        return self._forward(rows)[0]
+        return _logistic(self._forward(rows)[0])
+
+    def loss_and_gradients(
+        self, rows: FeatureRows, labels: np.ndarray, counts: np.ndarray
+    ) -> tuple[float, list[np.ndarray]]:
+        """The log loss of rows that count so often; its gradients by bias, weights and factors."""
+        margins, summed = self._forward(rows)
+        errors = counts * (_logistic(margins) - labels)
+        by_weights = rows.transposed.sums(errors)
+        with_all = rows.transposed.sums(errors[:, None] * summed)
+        by_factors = with_all - self.factors * by_weights[:, None]
+        loss = counts @ (np.logaddexp(0, margins) - labels * margins)
+        return loss, [errors.sum(keepdims=True), by_weights, by_factors]
 
     def _forward(self, rows: FeatureRows) -> tuple[np.ndarray, np.ndarray]:
         # The sum over all pairs is half of the squared sum less the squares: linear, not quadratic.
-        scaled = self.factors * self.values[:, None]
-        alone = self.weights * self.values - (scaled**2).sum(axis=1) / 2
-        summed = row_sums(scaled[rows.features], rows.offsets)
-        margins = self.bias + row_sums(alone[rows.features], rows.offsets) + (summed**2).sum(1) / 2
-        return np.exp(-np.logaddexp(0, -margins)), summed
+        alone = self.weights - np.vecdot(self.factors, self.factors) / 2
+        summed = rows.sums(self.factors)
+        return self.bias + rows.sums(alone) + np.vecdot(summed, summed) / 2, summed
+
 
-    def _gradients(self, rows: FeatureRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        probabilities, summed = self._forward(rows)
-        errors = (probabilities - labels) / len(labels)
-        owners = row_numbers(rows.offsets)
+def fit_machine(
+    rows: FeatureRows, labels: np.ndarray, training: Training
+) -> tuple[np.ndarray, FactorizationMachine]:
+    """The features that matter, alone or in a pair, and the machine over them.
 
-        def per_feature(per_row: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.features, per_row[owners], len(self.values)) * self.values
+    Without rows, every probability is one half.
+    """
+    random, active = np.random.default_rng(0), np.zeros(0, dtype=np.int64)
+    prior = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)])
+    machine = FactorizationMachine(prior, np.zeros(0), np.zeros((0, training.rank)))
+    expected = np.repeat(_logistic(prior), len(rows))
+    while True:
+        new = _telling_alone(rows, labels, expected, active, training)
+        if not len(new):
+            new = np.setdiff1d(_telling_in_pairs(rows, labels, expected, training), active)
+        if not len(new):
+            return active, machine
+        active, grown = np.concatenate([active, new]), (0, len(new))
+        # Factors that are all zero have no gradient, so each round starts them a little apart.
+        factors = np.pad(machine.factors, [grown, (0, 0)])
+        factors += random.normal(0, 0.05, factors.shape)
+        machine = FactorizationMachine(machine.bias, np.pad(machine.weights, grown), factors)
+        own = rows.only(active)
+        _minimise(machine, _thinned_examples(own, labels, training, random), training)
+        expected = machine.probabilities(own)
+
+
+def _telling_alone(
+    rows: FeatureRows,
+    labels: np.ndarray,
+    expected: np.ndarray,
+    active: np.ndarray,
+    training: Training,
+) -> np.ndarray:
+    """Further features whose rows are labelled otherwise than ``expected``.
+
+    Those behind many others in most of their rows, like the words of a much-copied text, wait for
+    a later round, since they seldom tell anything once the others are fitted.
+    """
+    sizes, ones, foreseen = rows.totals(labels, expected)
+    evidence = training.evidence(sizes, ones, foreseen)
+    evidence[active] = 0
+    ranked = np.argsort(-evidence, kind="stable")[: (evidence >= training.least_evidence).sum()]
+    holders = rows.only(ranked)
+    in_rank_order = np.sort(row_numbers(holders.offsets) * len(ranked) + holders.features)
+    leading = ranges(holders.offsets[:-1], np.minimum(np.diff(holders.offsets), _NEW_PER_ROW))
+    leads = np.bincount(in_rank_order[leading] % len(ranked), minlength=len(ranked))
+    return ranked[2 * leads >= sizes[ranked]]
 
-        weights = per_feature(errors)
-        with_all = np.stack([per_feature(errors * column) for column in summed.T], axis=1)
-        return errors.sum(), weights, with_all - self.factors * (weights * self.values)[:, None]
+
+def _telling_in_pairs(
+    rows: FeatureRows, labels: np.ndarray, expected: np.ndarray, training: Training
+) -> np.ndarray:
+    """The features of the pairs that many missed rows share, and whose rows have too many ones."""
+    is_missed = (labels == 1) & (expected < _EXPLAINED)
+    eligible = np.flatnonzero(rows.totals(is_missed)[1] >= training.least_pair_rows)
+    rows, paired = rows.only(eligible), set()
+    entries = np.argsort(rows.features, kind="stable")
+    for feature, own in enumerate(np.split(entries, offsets_of(np.bincount(rows.features))[1:-1])):
+        holders = rows.offsets.searchsorted(own, side="right") - 1
+        later = rows.offsets[holders + 1] - own - 1
+        partners = FeatureRows(rows.features[ranges(own + 1, later)], offsets_of(later), rows.width)
+        tested = np.flatnonzero(partners.totals(is_missed[holders])[1] >= training.least_pair_rows)
+        size, ones, foreseen = partners.only(tested).totals(labels[holders], expected[holders])
+        is_telling = training.evidence(size, ones, foreseen) >= training.least_pair_evidence
+        if len(found := tested[is_telling & (ones > foreseen)]):
+            paired |= {feature, *found}
+    return eligible[list(paired)]
+
+
+def _thinned_examples(
+    rows: FeatureRows, labels: np.ndarray, training: Training, random: np.random.Generator
+) -> tuple[FeatureRows, np.ndarray, np.ndarray]:
+    """Rows, labels and counts to learn from. The many rows without a feature become two."""
+    is_bare = np.diff(rows.offsets) == 0
+    copies = np.tile(np.flatnonzero(~is_bare), training.thinnings)
+    thinned = rows.take(copies).thinned(training.hidden, random)
+    counts = np.full(len(copies), 1 / training.thinnings)
+    return (
+        FeatureRows(thinned.features, np.pad(thinned.offsets, (0, 2), "edge"), rows.width),
+        np.append(labels[copies], [0, 1]),
+        np.append(counts, np.bincount(labels[is_bare], minlength=2)),
+    )
+
+
+def _minimise(machine: FactorizationMachine, examples: tuple, training: Training) -> None:
+    """Descend, in place, until smaller steps gain no more than the tolerance either."""
+    decays = (0.0, training.weight_decay, training.factor_decay)
+    parameters = (machine.bias, machine.weights, machine.factors)
+    penalties = (0.0, training.penalty, 0.0)
+    solvers = list(map(_ProximalAdam, parameters, _STEP_SIZES, penalties, decays))
+    pace, best = 1.0, np.inf
+    while pace >= _SLOWEST_PACE:
+        for _ in range(_STEPS_PER_REVIEW):
+            loss, gradients = machine.loss_and_gradients(*examples)
+            for solver, gradient in zip(solvers, gradients):
+                solver.descend(gradient, pace)
+        objective = loss + sum(solver.cost() for solver in solvers)
+        if not objective < best * (1 - training.tolerance):
+            pace /= 2
+        best = min(best, objective)
+
+
+def _logistic(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
 
 
 class _ProximalAdam:
-    """Adam steps on one array, in place, each followed by shrinking it toward zero."""
+    """Adam steps on one array, in place, under a ``penalty`` on its sizes and a ``decay``."""
 
-    def __init__(self, parameters: np.ndarray, step_size: float, shrinkage: float):
-        self._parameters, self._step_size, self._shrinkage = parameters, step_size, shrinkage
+    def __init__(self, parameters: np.ndarray, step_size: float, penalty: float, decay: float):
+        self._parameters, self._step_size = parameters, step_size
+        self._penalty, self._decay = penalty, decay
         self._mean = self._square = 0.0
         self._steps = 0
 
+    def cost(self) -> float:
+        sizes = np.abs(self._parameters)
+        return self._penalty * sizes.sum() + self._decay * (sizes**2).sum() / 2
+
     def descend(self, gradient: np.ndarray, pace: float) -> None:
         self._steps += 1
+        gradient = gradient + self._decay * self._parameters
         first, second = ((1 - decay) / (1 - decay**self._steps) for decay in _DECAYS)
         self._mean += first * (gradient - self._mean)
         self._square += second * (gradient**2 - self._square)
         step = pace * self._step_size / (np.sqrt(self._square) + 1e-9)
         moved = self._parameters - step * self._mean
-        self._parameters[:] = np.sign(moved) * np.maximum(np.abs(moved) - step * self._shrinkage, 0)
+        self._parameters[:] = np.sign(moved) * np.maximum(np.abs(moved) - step * self._penalty, 0)

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.arrays import from_lists, row_numbers, sorted_distinct, to_lists
 from marketheat.llm.columns import working_name
-from marketheat.llm.factorization import FactorizationMachine, FeatureRows
+from marketheat.llm.factorization import FactorizationMachine, FeatureRows, Training, fit_machine
 from marketheat.llm.frames import text_chunks, with_text_results
 from marketheat.llm.words import Words, hash_strings, split_words
 from marketheat.runtime import materialize, only_value
@@ -25,16 +25,15 @@ THRESHOLD = 0.7
 
 _STEM_LENGTHS = (4, 5, 6)
 _EDGE_MARKS = string.punctuation + "¡¿«»‘’“”„…"
+# The labels of fewer documents are no evidence for anything.
 _LEAST_DOCUMENTS = 3
-# The value of the G statistic that chance exceeds once in a thousand terms.
-_TELLING = 10.83
-# The commonest terms stay in, at a lower value, since a term may matter only beside another.
-_COMMON_TERMS, _COMMON_VALUE = 256, 0.25
+# Short texts recur by chance and long ones by copying, so the repeats of a text count up to here.
+_REPEATED_BYTES = 512
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``terms`` that count, and the ``machine`` that weighs them."""
+    """The hashes of the ``terms`` that have weights or factors, and the ``machine`` over them."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -45,21 +44,22 @@ def fit_toxicity(
     labels: DataFrame,
     max_documents: int = 20_000,
     max_bytes: int = 128 * 2**20,
-    max_terms: int = 16_384,
-    rank: int = 8,
-    penalty: float = 0.3,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The sample is chosen by hash: at most ``max_documents`` ids and about ``max_bytes`` of
-    text. Spark counts its terms and picks the ``max_terms`` that tell the classes apart best;
-    only their numbers reach the solver. Nothing but the text is an input of the model.
+    The sample is chosen by hash: at most ``max_documents`` ids and about ``max_bytes`` of whole
+    texts. Spark hashes their terms, and the solver weighs all that three documents or more hold,
+    however many these are. Nothing but the text is an input of the model.
 
     Null ids and null labels are left out, and an id with several labels is toxic if one says so.
-    A repeated text counts once. With no labelled document, every score is 0.5.
+    A text under several ids counts for each if it is very short, and otherwise once. With no
+    labelled document, every score is 0.5.
     """
     sample = _sample(docs, labels, max_documents, max_bytes)
-    terms, values = _choose_terms(sample, max_terms)
+    counts = sample.mapInArrow(_count_terms, "term long, documents long").groupBy("term")
+    recurring = counts.agg(F.sum("documents").alias("n")).where(F.col("n") >= _LEAST_DOCUMENTS)
+    terms = np.sort(recurring.select("term").toArrow()["term"].to_numpy())
 
     def features(texts: pa.Array) -> list[pa.Array]:
         rows = _feature_rows(texts, terms)
@@ -67,9 +67,9 @@ def fit_toxicity(
 
     table = with_text_results(sample, "features array<int>", features).drop("text").toArrow()
     table = table.sort_by("draw")
-    rows = FeatureRows(*from_lists(table["features"]))
-    machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy(), values, rank, penalty)
-    return ToxicityModel(terms, machine)
+    rows = FeatureRows(*from_lists(table["features"]), len(terms))
+    active, machine = fit_machine(rows, table["toxic"].to_numpy(), training)
+    return ToxicityModel(terms[active], machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
@@ -101,55 +101,26 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
         .orderBy(draw, "doc_id")
         .limit(max_documents)
     )
+    repeats = (_REPEATED_BYTES / (F.octet_length("text") + 1)).cast("int")
+    counted_ids = F.slice("ids", 1, 1 + repeats)
     texts = materialize(
         docs.select("doc_id", F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("draw", F.xxhash64("text"))
+        .agg(F.max("toxic").alias("toxic"), F.collect_set("doc_id").alias("ids"))
+        .select("text", "toxic", F.xxhash64("text").alias("draw"), F.explode(counted_ids))
     )
     size = only_value(texts.agg(F.sum(F.octet_length("text")))) or 1
     return texts.where(F.pmod("draw", F.lit(size)) < max_bytes)
 
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the most telling and the most common terms, and the value of each."""
-    total, toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    counts = materialize(
-        sample.mapInArrow(_count_terms, "term long, documents long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .where(F.col("documents") >= _LEAST_DOCUMENTS)
-        .withColumn("evidence", _g_statistic(F.col("documents"), F.col("toxic"), total, toxic))
-    )
-    common = counts.orderBy(F.desc("documents"), "term").limit(_COMMON_TERMS)
-    telling = counts.where(F.col("evidence") >= _TELLING).orderBy(F.desc("evidence"), "term")
-    values = {row.term: _COMMON_VALUE for row in common.collect()}
-    values |= {row.term: 1.0 for row in telling.limit(max_terms).collect()}
-    terms = sorted(values)
-    return np.array(terms, dtype=np.int64), np.array([values[term] for term in terms])
-
-
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and term: how many of its documents hold the term, and how many toxic ones."""
+    """For each chunk and term: how many of its documents hold the term."""
     for chunk in text_chunks(batches):
         words, hashes = _word_terms(chunk["text"])
         terms = sorted_distinct(hashes.ravel())
-        rows = _rows_of(words, hashes, terms)
-        toxic = rows.take(np.flatnonzero(chunk["toxic"].to_numpy()))
-        counts = (np.bincount(part.features, minlength=len(terms)) for part in (rows, toxic))
-        yield pa.record_batch([terms, *counts], ["term", "documents", "toxic"])
-
-
-def _g_statistic(with_term: Column, toxic_with_term: Column, total: int, toxic: int) -> Column:
-    """Twice the log-likelihood that knowing a term's presence adds to predicting the label."""
-
-    def likelihood(ones: Column, size: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / size)).otherwise(0.0) for n in (ones, size - ones))
-
-    without_term = likelihood(toxic - toxic_with_term, total - with_term)
-    unsplit = likelihood(F.lit(toxic), F.lit(total))
-    return 2 * (likelihood(toxic_with_term, with_term) + without_term - unsplit)
+        counts = np.bincount(_rows_of(words, hashes, terms).features, minlength=len(terms))
+        yield pa.record_batch([terms, counts], ["term", "documents"])
 
 
 def _word_terms(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -169,7 +140,7 @@ def _rows_of(words: Words, hashes: np.ndarray, terms: np.ndarray) -> FeatureRows
     found = numbers.reshape(hashes.shape)[:, words.codes]
     pairs = sorted_distinct((row_numbers(words.offsets) << 32 | found)[found >= 0])
     offsets = np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
-    return FeatureRows(pairs & 0xFFFFFFFF, offsets)
+    return FeatureRows(pairs & 0xFFFFFFFF, offsets, len(terms))
 
 
 def _feature_rows(texts: pa.Array, terms: np.ndarray) -> FeatureRows:

@@ -1,12 +1,14 @@
 """The toxicity model on held-out rows. The insults and group names are made up for the tests."""
 
 import random
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from marketheat.llm import toxicity
+from marketheat.llm.arrays import offsets_of
 from marketheat.llm.factorization import FactorizationMachine, FeatureRows
 from marketheat.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from marketheat.runtime import literal_table
@@ -27,15 +29,50 @@ def remark(key: int) -> tuple[list[str], int]:
 
 def test_the_machine_sums_over_all_pairs():
     draw = np.random.default_rng(0).normal
-    values, weights, factors = draw(size=6), draw(size=6), draw(size=(6, 3))
-    machine = FactorizationMachine(values, np.array([0.3]), weights, factors)
+    weights, factors = draw(size=6), draw(size=(6, 3))
+    machine = FactorizationMachine(np.array([0.3]), weights, factors)
     row = [0, 2, 3, 5]
-    margin = 0.3 + (weights * values)[row].sum()
-    margin += sum(factors[i] @ factors[j] * values[i] * values[j] for i, j in combinations(row, 2))
-    found = machine.probabilities(FeatureRows(np.array(row), np.array([0, 0, 4, 4])))
+    margin = 0.3 + weights[row].sum()
+    margin += sum(factors[i] @ factors[j] for i, j in combinations(row, 2))
+    found = machine.probabilities(FeatureRows(np.array(row), np.array([0, 0, 4, 4]), 6))
     assert found == pytest.approx(1 / (1 + np.exp([-0.3, -margin, -0.3])))
 
 
+def test_the_gradients_are_those_of_the_loss():
+    draw = np.random.default_rng(1)
+    held = draw.random((30, 6)) < 0.4
+    rows = FeatureRows(held.nonzero()[1], offsets_of(held.sum(axis=1)), 6)
+    examples = rows, draw.integers(2, size=30), draw.random(30)
+    parameters = [draw.normal(size=shape) for shape in (1, 6, (6, 3))]
+    machine = FactorizationMachine(*parameters)
+    loss, gradients = machine.loss_and_gradients(*examples)
+    for values, gradient in zip(parameters, gradients):
+        for place in np.ndindex(values.shape):
+            values[place] += 1e-7
+            slope = (machine.loss_and_gradients(*examples)[0] - loss) / 1e-7
+            values[place] -= 1e-7
+            assert gradient[place] == pytest.approx(slope, abs=1e-4)
+
+
+@pytest.mark.parametrize("length", [0, 250])
+def test_twenty_matched_pairs_are_learned_in_texts_of_any_length(spark, length):
+    rows, labels, draw = [], [], random.Random(2)
+    for key in range(3000):
+        slur, is_toxic = draw.randrange(20), draw.random() < 0.5
+        group = slur if is_toxic else (slur + draw.randrange(1, 20)) % 20
+        words = [*prose(key, length, 600), f"{slur}grub", f"{group}zeds"]
+        rows.append((key, draw.sample(words, len(words))))
+        labels.append((key, int(is_toxic)))
+    model = fit_toxicity(corpus(spark, rows), label_table(spark, labels[:2500]))
+
+    def accuracy(machine: FactorizationMachine) -> float:
+        scored = score_toxicity(corpus(spark, rows[2500:]), replace(model, machine=machine))
+        return np.mean([(row.score >= 0.7) == labels[row.doc_id][1] for row in scored.collect()])
+
+    assert accuracy(model.machine) > 0.9
+    assert accuracy(replace(model.machine, factors=0 * model.machine.factors)) < 0.6
+
+
 def test_a_pair_of_terms_is_learned_where_linear_weights_see_nothing(spark):
     docs = corpus(spark, [(key, remark(key)[0]) for key in range(1200)])
     model = fit_toxicity(docs, label_table(spark, ((key, remark(key)[1]) for key in range(1000))))
