@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from marketheat.llm.bpe import Encoder
 from marketheat.llm.frames import text_chunks
 from marketheat.llm.vocabularies import read_vocabulary
+from marketheat.runtime import only_value
 
 _PIECES = pa.schema(
     {
@@ -31,8 +32,8 @@ _PIECES = pa.schema(
         "ids": pa.list_(pa.int32()),
     }
 )
-# Every task ends with a part-filled sequence, so partitions with fewer documents are merged.
-_LEAST_DOCUMENTS_PER_TASK = 4096
+# Every task ends with a part-filled sequence, so partitions with less text are merged.
+_LEAST_BYTES_PER_TASK = 2 * 2**20
 _CHUNK_BYTES = 4 * 2**20
 _PIECES_PER_BATCH = 256
 
@@ -98,9 +99,11 @@ def pack_documents(
     Each partition is packed as a stream with ``open_bins`` sequences open, so nothing is shuffled.
     Pieces are read ``lookahead`` at a time and offered longest first; 1 offers them as they come.
     The stream is in hash order, which also settles ties, so a retried task packs alike.
+    The copies of a document share a sequence no more often than any two documents do.
 
     A null or empty text is the one token ``end_id``. Ids are only carried along: null ones stay
-    null, and a repeated row is packed each time. No documents give no rows.
+    null, and a repeated row is packed each time. Other columns are ignored, and no documents give
+    no rows.
     """
     if min(capacity, open_bins, lookahead) < 1:
         raise ValueError("capacity, open_bins and lookahead must be positive")
@@ -120,9 +123,13 @@ def pack_documents(
             yield pa.record_batch(columns, _PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = only_value(texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1))) or 0
+    # The first sort numbers the rows alike however they came; the second parts equal rows again.
     return (
-        texts.coalesce(max(1, texts.count() // _LEAST_DOCUMENTS_PER_TASK))
+        texts.coalesce(max(1, size // _LEAST_BYTES_PER_TASK))
         .sortWithinPartitions(F.xxhash64("doc_id", "text"))
+        .withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+        .sortWithinPartitions("draw")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
 
@@ -143,7 +150,14 @@ def training_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _longest_first(pieces: Iterator[_Piece], lookahead: int) -> Iterator[_Piece]:
-    while waiting := sorted(islice(pieces, lookahead), key=lambda piece: len(piece.ids)):
+    """A further copy of a piece would follow the first, so it goes by a random piece's length."""
+    while waiting := list(islice(pieces, lookahead)):
+        seen, turns = set(), []
+        for place, (doc_id, number, _, ids) in enumerate(waiting):
+            identity = doc_id, number, len(ids)
+            turns.append(len(waiting[place - 1].ids if identity in seen else ids))
+            seen.add(identity)
+        waiting = [waiting[place] for place in np.argsort(turns, kind="stable")]
         while waiting:
             yield waiting.pop()
 

@@ -3,6 +3,8 @@
 import struct
 import zlib
 from collections import Counter, defaultdict
+from math import comb
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -92,5 +94,28 @@ def test_few_sequences_are_needed_however_the_rows_are_ordered(spark, vocabulary
     assert len({piece.sequence_id for piece in packed}) <= slack * least + 1
 
 
+def test_copies_share_a_sequence_only_by_chance(spark, vocabulary):
+    sizes = np.random.default_rng(1).exponential(25, 2000).astype(int)
+    rows = [(key, prose(key, size)) for key, size in enumerate(sizes) for _ in range(1 + key % 3)]
+    pieces = pack_documents(corpus(spark, rows), vocabulary, capacity=512).drop("ids").collect()
+
+    def pairs_with_the_same(*names: str) -> int:
+        return sum(comb(size, 2) for size in Counter(map(attrgetter(*names), pieces)).values())
+
+    chance = pairs_with_the_same("sequence_id") / comb(len(pieces), 2)
+    expected = chance * pairs_with_the_same("doc_id", "piece")
+    assert pairs_with_the_same("doc_id", "piece", "sequence_id") < expected + 4 * expected**0.5
+    least = sum(piece.length for piece in pieces) / 512
+    assert len({piece.sequence_id for piece in pieces}) <= 1.01 * least
+
+
+def test_a_few_long_documents_are_packed_by_many_tasks(spark, vocabulary):
+    docs = spark.range(0, 60, 1, 6).selectExpr("id doc_id", "repeat(' word', 50000 + int(id)) text")
+    pieces = pack_documents(docs, vocabulary).drop("ids").collect()
+    sequences = {piece.sequence_id for piece in pieces}
+    assert len({number >> 32 for number in sequences}) == 6
+    assert len(sequences) <= 1.01 * sum(piece.length for piece in pieces) / 2048
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert pack_documents(corpus(spark, []), vocabulary).collect() == []
