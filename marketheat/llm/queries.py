@@ -17,6 +17,7 @@ from marketheat.llm.mixing import mix_sources
 from marketheat.llm.near_dedup import near_duplicate_groups
 from marketheat.llm.packing import pack_documents
 from marketheat.llm.substring_dedup import remove_repeated_passages
+from marketheat.llm.succession import compare_with_next
 from marketheat.llm.url_filter import judge_urls, rule_table
 from marketheat.llm.wordpiece import PieceAutomaton, count_tokens
 
@@ -85,6 +86,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how far and where it matches the next by descending id."""
+    compared = compare_with_next(read_table(spark, folder, "documents"))
+    return compared.select("doc_id", "fingerprint", "next_id", "near_next", "next_matches")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of the held-out third."""
     docs, held_out = read_table(spark, folder, "documents"), id_fold(3) == 1

@@ -22,6 +22,7 @@ def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2, prefix: str =
 
     Equal texts have equal fingerprints, and a null or empty text has the empty one. Rows are
     independent of each other and of their ids, so repeated rows stay and no rows give no rows.
+    Other columns stay, unless named like a result.
     """
     anchored = docs.withColumn(f"{prefix}anchors", anchors(F.col(f"{prefix}text"), k, s))
     return anchored.withColumn(f"{prefix}fingerprint", fingerprint(F.col(f"{prefix}anchors")))
@@ -30,8 +31,9 @@ def fingerprint_documents(docs: DataFrame, k: int = 8, s: int = 2, prefix: str =
 def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
     """The ``position``, in words from 0, and the ``hash`` of each closed syncmer of a text.
 
-    When s-mers tie for smallest, one of them at an edge is enough. A text too short to hold a
-    syncmer is anchored at each of its words instead.
+    When s-mers tie for smallest, one of them at an edge is enough. A k-mer may reach over either
+    end of the text, where it reads blanks, so a single word has anchors too and the first positions
+    are negative.
     """
     if not 0 < s < k:
         raise ValueError("s must be positive and smaller than k")
@@ -39,9 +41,9 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
     def hash_at(words: Column, start: Column, length: int) -> Column:
         return F.xxhash64(*(words[start + step] for step in range(length)))
 
-    def anchored(words: Column, starts: Column, length: int) -> Column:
+    def anchored(words: Column, starts: Column) -> Column:
         def anchor(at: Column) -> Column:
-            return F.struct(at.alias("position"), hash_at(words, at, length).alias("hash"))
+            return F.struct((at - (k - 1)).alias("position"), hash_at(words, at, k).alias("hash"))
 
         return F.transform(starts, anchor)
 
@@ -53,14 +55,13 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
         return F.filter(_starts(inner, k - s + 1), is_closed)
 
     def of_words(words: Column) -> Column:
-        def of_chosen(chosen: Column) -> Column:
-            every_word = anchored(words, _starts(words, 1), 1)
-            return F.when(F.size(chosen) > 0, anchored(words, chosen, k)).otherwise(every_word)
-
         inner = F.transform(_starts(words, s), lambda at: hash_at(words, at, s))
-        return let(let(inner, closed_starts), of_chosen)
+        chosen = anchored(words, let(inner, closed_starts))
+        return F.when(F.size(words) > 2 * (k - 1), chosen).otherwise(F.array())
 
-    return let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0), of_words)
+    blanks = F.array_repeat(F.lit(" "), k - 1)
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
+    return let(F.concat(blanks, words, blanks), of_words)
 
 
 def fingerprint(anchors: Column) -> Column:

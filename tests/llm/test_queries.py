@@ -53,9 +53,14 @@ def test_the_alignment_equals_one_worked_out_byte_by_byte(spark, tiny_folder):
 
 
 @pytest.mark.parametrize(
-    "query, rows", [(queries.source_mixture, 1000), (queries.url_verdicts, 250)]
+    "query, rows",
+    [
+        (queries.source_mixture, 1000),
+        (queries.url_verdicts, 250),
+        (queries.document_fingerprints, 1000),
+    ],
 )
-def test_mixing_and_url_filtering_need_no_python(spark, sample_folder, query, rows):
+def test_mixing_url_filtering_and_fingerprints_need_no_python(spark, sample_folder, query, rows):
     result = query(spark, sample_folder)
     assert len(result.collect()) == pytest.approx(rows, rel=0.1)
     plan = result._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,12 @@
 """Closed syncmers against their definition."""
 
+from collections import Counter
+from itertools import pairwise, product
+
 import pytest
 from pyspark.sql import functions as F
 
+from marketheat.llm import succession
 from marketheat.llm.syncmers import anchors, fingerprint_documents, likeness, matching_positions
 from marketheat.runtime import literal_table
 from tests.llm.support import ODD_TEXTS, assert_keeps_extras, corpus, prose, with_clashes
@@ -11,15 +15,16 @@ from tests.llm.support import ODD_TEXTS, assert_keeps_extras, corpus, prose, wit
 @pytest.mark.parametrize("k, s, vocabulary", [(8, 2, 5000), (5, 1, 4)])
 def test_the_chosen_kmers_have_their_smallest_smer_at_an_edge(spark, k, s, vocabulary):
     words = prose(0, 600, vocabulary)
+    padded = [" "] * (k - 1) + words + [" "] * (k - 1)
 
     def hashes(length: int) -> list[int]:
-        rows = list(zip(*(words[at:] for at in range(length))))
+        rows = list(zip(*(padded[at:] for at in range(length))))
         table = literal_table(spark, rows, ", ".join(f"w{at} string" for at in range(length)))
         return [row[0] for row in table.select(F.xxhash64(*table.columns)).collect()]
 
     inner = hashes(s)
     expected = [
-        (at, whole)
+        (at - (k - 1), whole)
         for at, whole in enumerate(hashes(k))
         if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])
     ]
@@ -43,10 +48,37 @@ def test_a_passage_keeps_its_anchors_wherever_it_stands(spark):
     shared, shifted, *others = compared.collect()
     assert shared[0] == pytest.approx(0.5, abs=0.1)
     assert {pair.left - pair.right for pair in shared[1]} == {63}
-    assert shifted[0] > 0.95
+    assert {pair.right - pair.left for pair in shifted[1]} == {1}
+    assert shifted[0] > 0.85
     assert others == [(0.0, []), (1.0, []), (0.0, [])]
 
 
+def test_texts_of_every_length_resemble_their_extensions(spark):
+    words = prose(7, 40)
+    lengths = product(range(1, 31), (3, 6))
+    pairs = [(" ".join(words[:size]), " ".join(words[: size + more])) for size, more in lengths]
+    left, right = anchors(F.col("one")), anchors(F.col("other"))
+    table = literal_table(spark, pairs, "one string, other string")
+    compared = table.select(likeness(left, right), matching_positions(left, right))
+    for near, matches in compared.collect():
+        assert 0 < near < 1
+        assert all(pair.left == pair.right for pair in matches)
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_each_document_meets_the_next_around_the_ring(spark, monkeypatch):
+    monkeypatch.setattr(succession, "_DOCUMENTS_PER_RUN", 4)
+    long = prose(0, 50_000)
+    rows = [(2**62, ["one", "more", *long]), (2**40, long), (99, "twice"), (99, "twice")]
+    rows += [*((-key, text) for key, text in enumerate(ODD_TEXTS)), (None, "no id")]
+    found = succession.compare_with_next(with_clashes(corpus(spark, rows))).collect()
+    ids = [key for key, _ in rows]
+    assert Counter((row.doc_id, row.next_id) for row in found) == Counter(pairwise([*ids, ids[0]]))
+    alike = {(row.doc_id, row.next_id): row for row in found if row.near_next}
+    assert set(alike) == {(2**62, 2**40), (99, 99), (0, -1), (-1, -2)}
+    assert {pair.left - pair.right for pair in alike[2**62, 2**40].next_matches} == {2}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(0, 50_000)
     rows = [*enumerate(ODD_TEXTS), (None, "one"), (8, long), (8, long)]
@@ -56,10 +88,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert len(found) == len(rows)
     assert prints[0] == prints[1] == prints[2] == ""
     assert prints[3] == prints[None] != ""
-    assert prints[8].startswith(prints[9]) and prints[8] != prints[9]
-    assert [anchor.split(":")[0] for anchor in prints[10].split()] == ["0", "1"]
+    assert prints[8].startswith(prints[9].rsplit(" ", 7)[0]) and prints[8] != prints[9]
+    assert {"-7", "0", "1", "8"} <= {anchor.split(":")[0] for anchor in prints[10].split()}
     assert_keeps_extras(found, "anchors", "fingerprint")
 
 
 def test_no_documents_give_no_rows(spark):
     assert fingerprint_documents(corpus(spark, [])).collect() == []
+    assert succession.compare_with_next(corpus(spark, [])).collect() == []
