@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MOST_PASSES = 25
-_CALIBRATION_QUERIES = 400
+# Training ends with the first pass that gains less than this share of the squared error.
+_TOLERANCE = 1e-4
 _ROWS_AT_ONCE = 4096
 
 
@@ -59,21 +59,10 @@ class Codebooks:
             if column == 0 and row + 1 < len(rows):
                 heapq.heappush(heap, (down[row + 1] + across[0], row + 1, 0))
 
-    def probes_for_recall(self, vectors: np.ndarray, k: int, recall: float) -> int:
-        """How many cells hold ``recall`` of the true ``k`` nearest, among held-out vectors.
-
-        In a larger table the nearest are nearer, and so they are found in fewer cells.
-        """
-        if recall >= 1 or len(vectors) <= k:
-            return self.cell_count
-        cells, depths = self.cells(vectors), []
-        for number, query in enumerate(vectors[:_CALIBRATION_QUERIES]):
-            scores = vectors @ query
-            scores[number] = -np.inf
-            distances = np.add.outer(*self._distances(query)).ravel()
-            needed = distances[cells[np.argpartition(-scores, k)[:k]]]
-            depths.append(np.searchsorted(np.sort(distances), needed, side="right"))
-        return int(np.quantile(depths, recall, method="higher"))
+    def depths(self, query: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """How many cells a traversal has to visit to reach each of these."""
+        distances = np.add.outer(*self._distances(query)).ravel()
+        return np.searchsorted(np.sort(distances), distances[cells], side="right")
 
     def _distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         half = self.first.shape[1]
@@ -87,13 +76,13 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _centroids(points: np.ndarray, size: int) -> np.ndarray:
-    centroids, owners = points[:size].copy(), None
-    for _ in range(_MOST_PASSES):
-        earlier, owners = owners, _nearest(points, centroids)
-        if np.array_equal(earlier, owners):
-            break
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, owners, points)
+    centroids, cost = points[:size], np.inf
+    while True:
+        owners, sums = _nearest(points, centroids), np.zeros_like(centroids)
+        for axis, along in enumerate(points.T):
+            sums[:, axis] = np.bincount(owners, along, len(centroids))
         counts = np.bincount(owners, minlength=len(centroids))[:, None]
         centroids = np.where(counts > 0, sums / np.maximum(counts, 1), centroids)
-    return centroids
+        earlier, cost = cost, ((points - centroids[owners]) ** 2).sum()
+        if not cost < earlier * (1 - _TOLERANCE):
+            return centroids

@@ -22,9 +22,9 @@ from marketheat.llm.arrays import (
 from marketheat.llm.multi_index import Codebooks
 from marketheat.runtime import broadcast_if_small, materialize
 
-_ROWS_PER_CELL, _MOST_CENTROIDS = 8, 512
+_ROWS_PER_CELL, _SAMPLE_PER_CENTROID = 8, 16
 _SHARD_BYTES = 8 * 2**20
-_QUERIES_PER_TILE = 512
+_QUERIES_PER_TILE = 2048
 _QUERIES_AT_ONCE = 64
 
 
@@ -43,13 +43,20 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, k: int = 20, recall: float = 0.96, sample_size: int = 20_000
+    vectors: DataFrame,
+    k: int = 20,
+    recall: float = 0.96,
+    sample_size: int = 20_000,
+    trials: int = 400,
 ) -> VectorIndex:
     """Index all rows of ``vec_id`` and ``embedding``.
 
-    About ``sample_size`` rows, chosen by hash, are collected. One half trains the codebooks. The
-    other measures against brute force how many cells a search must visit to find ``recall`` of the
-    ``k`` nearest; a recall of 1 visits all and is exact.
+    About ``sample_size`` rows, chosen by hash, train the codebooks. They get enough centroids for
+    eight rows a cell, but at most one for every 16 of ``sample_size``, so a table of more than some
+    twelve million rows gets finer cells only from a larger sample.
+
+    ``trials`` rows are then searched by brute force in the whole table, to learn how many cells a
+    search must visit to find ``recall`` of the ``k`` nearest. At 1 it visits all and is exact.
 
     Rows without an id take no part, nor do vectors that are null, zero, hold null or non-finite
     components, or differ from the commonest length. Of rows that share an id, the greatest counts.
@@ -62,20 +69,23 @@ def build_index(
     draw = F.xxhash64("vec_id")
     sampled = usable.where(F.pmod(draw, F.lit(max(total, 1))) < sample_size)
     table = sampled.groupBy("vector").agg(F.min(draw).alias("draw")).toArrow().sort_by("draw")
-    sample = from_lists(table["vector"])[0].reshape(-1, dimension)
-    training = sample[::2] if len(sample) else np.zeros((1, dimension))
-    size = min(math.isqrt(total // _ROWS_PER_CELL) + 1, _MOST_CENTROIDS, len(training))
-    codebooks = Codebooks.fit(training, size)
+    sample = _matrix(table["vector"], dimension) if len(table) else np.zeros((1, dimension))
+    size = min(math.isqrt(total // _ROWS_PER_CELL), sample_size // _SAMPLE_PER_CENTROID) + 1
+    codebooks = Codebooks.fit(sample, size)
 
     @F.arrow_udf("long")
     def cell_of(column: pa.Array) -> pa.Array:
-        return pa.array(codebooks.cells(from_lists(column)[0].reshape(-1, dimension)))
+        return pa.array(codebooks.cells(_matrix(column, dimension)))
 
     entries = materialize(usable.withColumn("cell", cell_of("vector")))
     counted = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(codebooks.cell_count, dtype=np.int64)
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-    probes = codebooks.probes_for_recall(sample[1::2], k, recall)
+    probes = codebooks.cell_count
+    if recall < 1 and total > k:
+        asking = entries.orderBy(draw).limit(trials).toArrow()
+        depths = map(codebooks.depths, *_cells_of_nearest(entries, asking, dimension, k))
+        probes = int(np.quantile(list(depths), recall, method="higher"))
     return VectorIndex(entries, codebooks, cell_sizes, probes)
 
 
@@ -103,7 +113,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _QUERIES_AT_ONCE):
                 block = batch[first : first + _QUERIES_AT_ONCE]
-                vectors = from_lists(block["vector"])[0].reshape(-1, dimension)
+                vectors = _matrix(block["vector"], dimension)
                 visits = [_visit(codebooks.traverse(one), sizes, probes, k + 1) for one in vectors]
                 yield _by_shard(block, visits, starts, shard_rows)
 
@@ -135,10 +145,39 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _cells_of_nearest(
+    entries: DataFrame, queries: pa.Table, dimension: int, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The queries' vectors, and for each the cells of its true ``k`` nearest among all entries."""
+    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], dimension)
+
+    def nearest_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores, cells = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), dtype=np.int64)
+        for batch in batches:
+            products = asked @ _matrix(batch["vector"], dimension).T
+            products[query_ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            scores = np.hstack([scores, products])
+            cells = np.hstack([cells, np.broadcast_to(batch["cell"], products.shape)])
+            best = np.argpartition(scores, -k)[:, -k:]
+            scores, cells = (np.take_along_axis(values, best, axis=1) for values in (scores, cells))
+        columns = [np.repeat(np.arange(len(asked)), k), scores.ravel(), cells.ravel()]
+        yield pa.record_batch(columns, ["query", "score", "cell"])
+
+    found = entries.mapInArrow(nearest_in_task, "query long, score double, cell long")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "cell"))
+    nearest = found.withColumn("rank", rank).where(F.col("rank") <= k).toArrow().sort_by("query")
+    return asked, nearest["cell"].to_numpy().reshape(-1, k)
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
+    return from_lists(vectors)[0].astype(float, copy=False).reshape(-1, dimension)
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """Vectors of single precision are stored and shuffled as such, and widened only in a task."""
+    [(_, given)] = vectors.select("embedding").dtypes
+    vector = F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return (
         rows.where(F.col("vec_id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
@@ -176,8 +215,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, dimension: int, k: int) -> pa.
     """Each query's best ``k`` among the entries of the cells that it visits."""
     entries = entries.sort_by("cell")
     ids, cells = entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
-    vectors = from_lists(entries["vector"])[0].reshape(-1, dimension)
-    asked = from_lists(queries["vector"])[0].reshape(-1, dimension)
+    vectors = _matrix(entries["vector"], dimension)
+    asked = _matrix(queries["vector"], dimension)
     visited, offsets = from_lists(queries["cells"])
     found = {"query_id": [], "vec_id": [], "score": []}
     for number, query_id in enumerate(queries["vec_id"].to_pylist()):
