@@ -76,6 +76,9 @@ class BlockJoin:
 
     Rows with the same ``family`` are known to be connected. A pair that is already connected is
     not compared, so fewer links than rows come out, and they connect all that every link would.
+
+    Nor is a pair compared whose *lone* shingles, those that no other family has, already keep it
+    under the limit. That spares pages which share a template and each add something of their own.
     """
 
     def __init__(self, rows: pa.Table, resemblance: Resemblance):
@@ -92,12 +95,17 @@ class BlockJoin:
         self._shingles, self._sizes = numbered.indices.to_numpy(), np.diff(self._offsets)
         self._in_probe = np.zeros(len(numbered.dictionary), dtype=bool)
         self._families = rows["family"].to_numpy().copy()
+        self._lone = self._lone_shingles()
 
     def links(self) -> list[tuple[int, int]]:
         """Pairs of row numbers, each confirmed on the full sets."""
         links, families = [], self._families
         for probe in self._probes:
+            is_possible = self._within_reach(probe)
+            if not is_possible.any():
+                continue
             candidates = self._colliding(probe)
+            candidates = candidates[is_possible[candidates]]
             # One member of each family goes first: if it is linked, the others need no comparing.
             firsts = np.unique(families[candidates], return_index=True)[1]
             for turn in (candidates[firsts], np.delete(candidates, firsts)):
@@ -108,6 +116,21 @@ class BlockJoin:
                     families[np.isin(families, joined)] = families[probe]
         return links
 
+    def _lone_shingles(self) -> np.ndarray:
+        holders = np.repeat(self._families, self._sizes)
+        some_holder = np.empty(len(self._in_probe), dtype=holders.dtype)
+        some_holder[self._shingles] = holders
+        is_lone = np.ones(len(some_holder), dtype=bool)
+        is_lone[self._shingles[some_holder[self._shingles] != holders]] = False
+        return row_sums(is_lone[self._shingles], self._offsets)
+
+    def _within_reach(self, probe: int) -> np.ndarray:
+        """The rows of other families that would link if they shared all that they possibly can."""
+        shared = np.minimum(self._sizes - self._lone, self._sizes[probe] - self._lone[probe])
+        union = self._sizes + self._sizes[probe] - shared
+        is_other = self._families != self._families[probe]
+        return is_other & (100 * shared >= self._resemblance.percent * union)
+
     def _colliding(self, probe: int) -> np.ndarray:
         """The rows that agree with the probe in enough coordinates.
 

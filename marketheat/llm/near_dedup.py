@@ -16,7 +16,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.llm.arrays import row_sums, scramble, to_lists
@@ -28,6 +28,8 @@ from marketheat.runtime import broadcast_if_small, materialize
 
 # One side of a tile holds about this many shingles, where every node counts for some more.
 _BLOCK_SHINGLES, _NODE_SHINGLES = 1_000_000, 1_000
+# Facing fewer nodes, a side is cut into blocks as small as the other, but no smaller than this.
+_LEAST_BLOCK_NODES = 64
 _NODES_PER_TASK = 5_000
 _SET_DIGEST = ["digest_a", "digest_b"]
 
@@ -39,6 +41,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     is the one kept. A null or wordless text has no shingles and links with nothing. Rows that
     share an id are one document, linked by each of its texts, and each gets a result row. A row
     without an id links with nothing: its component is null and it is kept. No rows give no rows.
+    A very long text counts with all its shingles, and other columns are ignored.
     """
     sketches = materialize(_sketches(docs, resemblance))
     roots = _roots(docs, sketches, resemblance).withColumnRenamed("node", "doc_id")
@@ -214,8 +217,14 @@ def _compare(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
 
     members = end_phase(members)
     side, blocks, load = F.col("side"), F.col("blocks"), F.col("n_shingles") + _NODE_SHINGLES
-    per_side = (F.ceil(F.sum(F.when(side == n, load)) / _BLOCK_SHINGLES) for n in (0, 1))
-    sizes = members.groupBy("contest").agg(F.array(*per_side).alias("blocks"))
+
+    def block_count(of_side: Column) -> Column:
+        by_memory = F.sum(F.when(of_side, load)) / _BLOCK_SHINGLES
+        facing = F.greatest(F.count_if(~of_side), F.lit(_LEAST_BLOCK_NODES))
+        return F.ceil(F.greatest(by_memory, F.count_if(of_side) / facing))
+
+    per_side = F.array(block_count(side == 0), block_count(side == 1))
+    sizes = members.groupBy("contest").agg(per_side.alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), blocks[side]), F.col("other")
     tile = F.xxhash64("contest", F.array(own, other)[side], F.array(other, own)[side])
     tiles = (
