@@ -55,7 +55,8 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
 
     The draw is a hash of the seed, the id and the text, so a retried task or another partitioning
     gives the same rows. Null ids and null or empty texts are drawn like any other; rows equal in
-    both draw the same count. No documents give no rows.
+    both draw the same count. A very long text is copied whole. Other columns stay, unless named
+    like a result, and no documents give no rows.
     """
     rates = repetition_rates(docs) if rates is None else rates
     table, count, run = (working_name(name) for name in ("table", "count", "run"))

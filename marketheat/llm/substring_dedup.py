@@ -85,6 +85,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Null, empty and short texts are unchanged. Rows that share an id take nothing from each other,
     and a row without an id neither loses nor takes anything. Every row is kept, repeated ones too.
+    A very long text is searched whole. Other columns stay, and no documents give no rows.
     """
     found = working_name("found")
     spans = releasing_shuffles(repeated_spans(docs, window).select(F.struct("*").alias(found)))

@@ -32,7 +32,8 @@ def judge_urls(
 
     ``links`` has ``source`` and ``target`` hosts; by default they are read from ``html``, where a
     null holds none. A null or malformed url has the empty host, which has no standing and is
-    allowed. Every row is kept, repeated ones too, and no pages give no rows.
+    allowed. Every row is kept, repeated ones too, and no pages give no rows. A url or a page of
+    any length is read whole, and other columns stay unless named like a result.
     """
     ruled = apply_rules(pages, rules)
     seeds = ruled.groupBy("host").agg(
