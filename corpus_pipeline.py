@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given; no rows in give no rows out.
+tables. All but the last return the columns that they were given, whatever these are named. Every
+stage takes texts of any length whole, and no rows in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,22 +17,23 @@ from marketheat.llm.substring_dedup import remove_repeated_passages
 from marketheat.llm.toxicity import drop_toxic, fit_toxicity
 from marketheat.runtime import scratch_folder
 
-_ARROW_BATCH_BYTES = 2 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """Hand texts to Python a few at a time, for the rest of the session.
+    """Hand texts to Python a few at a time, until ``run`` has written the stages' results.
 
     The stages share their executors, and at Spark's default of 64 MB a batch, the buffers that
     each one leaves outside the heap add up.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+    spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` finds toxic.
 
-    Null and empty texts are scored like any other, and without labels every document stays.
+    Null, empty and very long texts are scored like any other, and a score on the threshold goes.
+    Repeated rows stay or go together. Without labels every document stays.
     """
     _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
@@ -40,7 +42,8 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    Wordless texts and rows without an id are in no group. A repeated row stays once.
+    Wordless texts and rows without an id are in no group, and a pair at exactly 80% is one. A very
+    long text counts with all its shingles. A repeated row stays once.
     """
     _use_small_batches(spark)
     return drop_near_duplicates(docs)
@@ -50,6 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the passages of 50 words or more that a smaller id holds too, and update ``n_chars``.
 
     A document that loses every word goes. Any that loses none stays as it is, null texts too.
+    Rows that share an id, repeated ones too, take nothing from each other and are each cut.
     """
     _use_small_batches(spark)
     original, without_text = working_name("original"), F.struct("*").withField("text", F.lit(""))
@@ -66,7 +70,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw one shuffled epoch in which each source weighs the square root of its size.
 
-    The copies of a document keep its id. Documents without a source are one source.
+    The copies of a document keep its id. Documents without a source are one source. A text weighs
+    its bytes, however many, and a null or empty one weighs one. Repeated rows draw the same count.
     """
     rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     return mix_sources(rows).select("row.*")
@@ -75,7 +80,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise every copy and place its pieces, with their ``ids``, in sequences of 2,048.
 
-    A null or empty text is one end token.
+    A null or empty text is one end token, and a very long one fills several sequences. Repeated
+    rows are each packed, and share a sequence only by chance. A hash settles ties in length.
     """
     _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
@@ -98,7 +104,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    batch_bytes = spark.conf.get(_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
     return docs
