@@ -69,5 +69,7 @@ def test_the_small_source_is_repeated_and_every_copy_is_packed(stages):
     assert packed == Counter(row.doc_id for row in stages["mixing"])
 
 
-def test_no_documents_give_no_rows(spark, tmp_path):
+def test_no_documents_give_no_rows_and_the_session_is_left_as_it_was(spark, tmp_path):
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before != str(2 * 2**20)
