@@ -28,8 +28,8 @@ from marketheat.runtime import broadcast_if_small, materialize
 
 # One side of a tile holds about this many shingles, where every node counts for some more.
 _BLOCK_SHINGLES, _NODE_SHINGLES = 1_000_000, 1_000
-# Facing fewer nodes, a side is cut into blocks as small as the other, but no smaller than this.
-_LEAST_BLOCK_NODES = 64
+# For balance, a side is also cut in six, or as small as the other, down to blocks of 64 nodes.
+_LEAST_BLOCK_NODES, _BALANCING_BLOCKS = 64, 6
 _NODES_PER_TASK = 5_000
 _SET_DIGEST = ["digest_a", "digest_b"]
 
@@ -220,8 +220,9 @@ def _compare(members: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
 
     def block_count(of_side: Column) -> Column:
         by_memory = F.sum(F.when(of_side, load)) / _BLOCK_SHINGLES
-        facing = F.greatest(F.count_if(~of_side), F.lit(_LEAST_BLOCK_NODES))
-        return F.ceil(F.greatest(by_memory, F.count_if(of_side) / facing))
+        nodes, facing = F.count_if(of_side), F.count_if(~of_side)
+        size = F.greatest(F.least(facing, nodes / _BALANCING_BLOCKS), F.lit(_LEAST_BLOCK_NODES))
+        return F.ceil(F.greatest(by_memory, nodes / size))
 
     per_side = F.array(block_count(side == 0), block_count(side == 1))
     sizes = members.groupBy("contest").agg(per_side.alias("blocks"))
