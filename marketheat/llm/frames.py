@@ -75,9 +75,13 @@ def text_chunks(
         edges = run_offsets(np.cumsum(lengths, dtype=np.int64) // size)
         for start, end in zip(edges[:-1], edges[1:]):
             yield batch[start:end]
-        # Workers live on between tasks, and their allocators would keep all they once needed.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Processes live on between tasks, and their allocators would keep all they once needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def with_text_results(

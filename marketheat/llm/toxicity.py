@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketheat.llm.arrays import from_lists, row_numbers, sorted_distinct, to_lists
 from marketheat.llm.columns import working_name
 from marketheat.llm.factorization import FactorizationMachine, FeatureRows, Training, fit_machine
-from marketheat.llm.frames import text_chunks, with_text_results
+from marketheat.llm.frames import release_memory, text_chunks, with_text_results
 from marketheat.llm.words import Words, hash_strings, split_words
 from marketheat.runtime import materialize, only_value
 
@@ -60,15 +60,8 @@ def fit_toxicity(
     counts = sample.mapInArrow(_count_terms, "term long, documents long").groupBy("term")
     recurring = counts.agg(F.sum("documents").alias("n")).where(F.col("n") >= _LEAST_DOCUMENTS)
     terms = np.sort(recurring.select("term").toArrow()["term"].to_numpy())
-
-    def features(texts: pa.Array) -> list[pa.Array]:
-        rows = _feature_rows(texts, terms)
-        return [to_lists(rows.features.astype(np.int32), rows.offsets)]
-
-    table = with_text_results(sample, "features array<int>", features).drop("text").toArrow()
-    table = table.sort_by("draw")
-    rows = FeatureRows(*from_lists(table["features"]), len(terms))
-    active, machine = fit_machine(rows, table["toxic"].to_numpy(), training)
+    active, machine = fit_machine(*_examples(sample, terms), training)
+    release_memory()
     return ToxicityModel(terms[active], machine)
 
 
@@ -114,6 +107,18 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: i
     return texts.where(F.pmod("draw", F.lit(size)) < max_bytes)
 
 
+def _examples(sample: DataFrame, terms: np.ndarray) -> tuple[FeatureRows, np.ndarray]:
+    """The sample's term numbers and labels, in an order that no partitioning changes."""
+
+    def features(texts: pa.Array) -> list[pa.Array]:
+        rows = _feature_rows(texts, terms)
+        return [to_lists(rows.features.astype(np.int32), rows.offsets)]
+
+    numbered = with_text_results(sample.orderBy("draw"), "features array<int>", features)
+    table = numbered.select("features", "toxic").toArrow()
+    return FeatureRows(*from_lists(table["features"]), len(terms)), np.array(table["toxic"])
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk and term: how many of its documents hold the term."""
     for chunk in text_chunks(batches):
