@@ -119,7 +119,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 20) -> DataFrame:
 
     asking = _usable(queries).where(F.size("vector") == dimension)
     spread = asking.repartition(queries.sparkSession.sparkContext.defaultParallelism, "vec_id")
-    schema = "vec_id long, vector array<double>, shard long, cells array<int>"
+    schema = f"{asking.schema.toDDL()}, shard long, cells array<int>"
     visitors = materialize(spread.mapInArrow(route, schema))
     blocks = F.ceil(F.count("*") / _QUERIES_PER_TILE).alias("blocks")
     demand = broadcast_if_small(visitors.groupBy("shard").agg(blocks))
