@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.columns import quoted
@@ -232,40 +232,41 @@ def _gather(
     points: DataFrame, keyings: Sequence[_Keying], most: int, salt: int = 0
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """One pass: for each keying, its ``most`` smallest keys and the summed figures of each."""
-    figures = [f"figure_{at}" for at in range(len(points.columns) + 1)]
-    schema = ", ".join(f"{name} double" for name in ("keying", "key", *figures))
-    place = F.row_number().over(Window.partitionBy("keying").orderBy("key"))
-    summed = (
-        points.mapInArrow(partial(_smallest_in_task, keyings, most, salt), schema)
+    multiplier = np.random.default_rng(salt).integers(2**63, dtype=np.uint64) * 2 + 1
+    width, schema = len(points.columns) + 2, "keying long, rows array<double>"
+
+    def key_points(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            *axes, hashes = map(np.asarray, batch.columns)
+            draws = ((hashes.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52
+            for number, keying in enumerate(keyings):
+                yield number, np.column_stack(keying(np.array(axes).T, draws))
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for number, rows in zip(batch["keying"].to_pylist(), batch["rows"]):
+                yield number, rows.values.to_numpy().reshape(-1, width)
+
+    merged = (
+        points.mapInArrow(lambda batches: _smallest(key_points(batches), most), schema)
         .repartition("keying")
-        .groupBy("keying", "key")
-        .sum(*figures)
+        .mapInArrow(lambda batches: _smallest(unpack(batches), most), schema)
     )
-    smallest = summed.withColumn("place", place).where(F.col("place") <= most).toArrow()
-    rows = np.column_stack(smallest.sort_by("place").drop_columns("place").columns)
-    parts = (rows[rows[:, 0] == number] for number in range(len(keyings)))
-    return [(part[:, 1], part[:, 2:]) for part in parts]
+    found = dict(unpack(merged.toArrow().to_batches()))
+    parts = (found.get(number, np.zeros((0, width))) for number in range(len(keyings)))
+    return [(rows[:, 0], rows[:, 1:]) for rows in parts]
 
 
-def _smallest_in_task(
-    keyings: Sequence[_Keying], most: int, salt: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    multiplier = np.random.default_rng(salt).integers(2**63, dtype=np.uint64) * 2 + 1
+def _smallest(parts: Iterable[tuple[int, np.ndarray]], most: int) -> Iterator[pa.RecordBatch]:
+    """Add up each keying's rows by their first column, holding only the ``most`` smallest."""
     held = {}
-    for batch in batches:
-        *axes, hashes = map(np.asarray, batch.columns)
-        points = np.array(axes).T
-        draws = ((hashes.view(np.uint64) * multiplier >> 12) + 0.5) / 2**52
-        for number, keying in enumerate(keyings):
-            rows = np.column_stack(keying(points, draws))
-            rows = np.vstack([held[number], rows]) if number in held else rows
-            keys, groups = np.unique(rows[:, 0], return_inverse=True)
-            sums = (np.bincount(groups, column)[:most] for column in rows.T[1:])
-            held[number] = np.column_stack([keys[:most], *sums])
+    for number, rows in parts:
+        rows = np.vstack([held[number], rows]) if number in held else rows
+        keys, groups = np.unique(rows[:, 0], return_inverse=True)
+        sums = (np.bincount(groups, column)[:most] for column in rows.T[1:])
+        held[number] = np.column_stack([keys[:most], *sums])
     if held:
-        columns = np.vstack([np.insert(rows, 0, number, axis=1) for number, rows in held.items()]).T
-        names = ["keying", "key", *(f"figure_{at}" for at in range(len(columns) - 2))]
-        yield pa.record_batch(list(columns), names)
+        yield pa.record_batch({"keying": list(held), "rows": list(map(np.ravel, held.values()))})
 
 
 def _race(chosen: np.ndarray, points: np.ndarray, draws: np.ndarray) -> _Keyed:
