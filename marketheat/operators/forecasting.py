@@ -23,6 +23,7 @@ _FIT_COLUMNS = (
 )
 # Series are stacked up to this many observations, so that a model's matrices stay in cache.
 _OBSERVATIONS_PER_STACK = 4096
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def trend_model(settings: Settings = DEFAULTS) -> Model:
@@ -71,9 +72,12 @@ def fit_series(
     ``with_history``, the observed months before them. Each series travels as one row, so thousands
     share an Arrow batch, where a grouped map would call Python for each.
     """
+    spark = series.sparkSession
+    # A fit costs far more than its few bytes suggest, so Spark must not merge tasks by their size.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     packed = (
         series.select(*keys, month_index(F.col("ds")).alias("month"), F.col("y").cast("double"))
-        .repartition(*keys)
+        .repartition(tasks, *keys)
         .groupBy(*keys)
         .agg(F.max("month").alias("last_month"), F.collect_list(F.struct("month", "y")).alias("at"))
         .select(*keys, "last_month", "at.month", "at.y")
