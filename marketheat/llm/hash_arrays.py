@@ -25,6 +25,8 @@ from marketheat.llm.arrays import (
 from marketheat.sources.files import open_folder
 
 _KEYS_PER_BUCKET = 12
+# A quarter of the memory maps that Linux allows a process by default.
+_MOST_OPEN_MAPS = 16_384
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,9 @@ class HashArrays:
         for start, end in pairwise(run_offsets(shards)):
             path = self._local_path(shards[start])
             if path not in mapped:
+                if len(mapped) >= _MOST_OPEN_MAPS:
+                    # Shards are visited in a cycle, so the newest is the last to be needed again.
+                    mapped.popitem()
                 with pa.memory_map(path) as source:
                     mapped[path] = _arrays(source)
             found.append(self._find(hashes[start:end], *mapped[path]))

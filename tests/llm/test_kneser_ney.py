@@ -87,7 +87,7 @@ def test_a_model_of_no_documents_scores_zero(spark):
 
 
 @pytest.mark.parametrize("key_bits", [32, 64])
-def test_stored_arrays_give_back_their_rows_without_being_copied(tmp_path, key_bits):
+def test_stored_arrays_give_back_their_rows_without_being_copied(tmp_path, monkeypatch, key_bits):
     random = np.random.default_rng(0)
     hashes = np.sort(random.integers(2**64, size=20_000, dtype=np.uint64))
     rows = random.integers(1, [4, 2**40], size=(len(hashes), 2))
@@ -100,3 +100,8 @@ def test_stored_arrays_give_back_their_rows_without_being_copied(tmp_path, key_b
     assert (table.lookup(hashes[order], mapped) == rows[order]).all()
     assert not any(array.flags.writeable for arrays in mapped.values() for array in arrays)
     assert len(list(tmp_path.iterdir())) == 4
+
+    monkeypatch.setattr("marketheat.llm.hash_arrays._MOST_OPEN_MAPS", 2)
+    mapped.clear()
+    assert (table.lookup(hashes[order], mapped) == rows[order]).all()
+    assert len(mapped) == 2
