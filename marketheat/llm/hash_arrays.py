@@ -11,8 +11,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from marketheat.llm.arrays import (
     hash_rows,
@@ -27,6 +25,8 @@ from marketheat.sources.files import open_folder
 _KEYS_PER_BUCKET = 12
 # A quarter of the memory maps that Linux allows a process by default.
 _MOST_OPEN_MAPS = 16_384
+# The workers of a machine share mapped files in its page cache, but each holds what it fetches.
+_MAPPED_BYTES, _FETCHED_BYTES = 8 * 2**30, 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,10 @@ class HashArrays:
     def shards(self) -> int:
         return 2**self.shard_bits
 
+    @property
+    def is_mounted(self) -> bool:
+        return self.folder.startswith("file:")
+
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - self.shard_bits)).view(np.int64)
 
@@ -75,16 +79,15 @@ class HashArrays:
 
     def read_rows(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """One shard's distinct rows, and how many hashes have each."""
-        files, root = open_folder(self.folder)
-        with files.open_input_file(f"{root}/{shard}.arrow") as source:
-            _, _, codes, rows = _arrays(source)
+        _, _, codes, rows = self._open(shard)
         rows = rows.reshape(-1, self.width)
         return rows, np.bincount(codes[:-1], minlength=len(rows))
 
-    def distribute(self, spark: SparkSession) -> None:
-        """Let workers map the table: a shared mount as it is, any other store through a copy."""
-        if not self.folder.startswith("file:"):
-            spark.sparkContext.addFile(self.folder, recursive=True)
+    def stored_bytes(self) -> int:
+        """The table's size, from that of one shard, since hashes fill them all evenly."""
+        files, root = open_folder(self.folder)
+        with files.open_input_file(f"{root}/0.arrow") as source:
+            return source.size() * self.shards
 
     def lookup(self, hashes: np.ndarray, mapped: dict) -> np.ndarray:
         """The row of each hash, all zeros if it is absent. ``mapped`` keeps the shards open.
@@ -96,14 +99,13 @@ class HashArrays:
         shards = self.shard_of(hashes)
         found = [np.zeros((0, self.width), dtype=np.uint8)]
         for start, end in pairwise(run_offsets(shards)):
-            path = self._local_path(shards[start])
-            if path not in mapped:
+            name = self.folder, shards[start]
+            if name not in mapped:
                 if len(mapped) >= _MOST_OPEN_MAPS:
                     # Shards are visited in a cycle, so the newest is the last to be needed again.
                     mapped.popitem()
-                with pa.memory_map(path) as source:
-                    mapped[path] = _arrays(source)
-            found.append(self._find(hashes[start:end], *mapped[path]))
+                mapped[name] = self._open(shards[start])
+            found.append(self._find(hashes[start:end], *mapped[name]))
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         return np.concatenate(found).take(places, axis=0)
@@ -125,11 +127,19 @@ class HashArrays:
         keys = hashes << (self.shard_bits + bucket_bits) >> (64 - self.key_bits)
         return buckets.view(np.int64), keys.astype(f"uint{self.key_bits}")
 
-    def _local_path(self, shard: int) -> str:
-        if self.folder.startswith("file:"):
-            return f"{self.folder.removeprefix('file:')}/{shard}.arrow"
-        return f"{SparkFiles.get(self.folder.rpartition('/')[2])}/{shard}.arrow"
+    def _open(self, shard: int) -> list[np.ndarray]:
+        """A shard's arrays: mapped in place on a shared mount, fetched from any other store."""
+        files, root = open_folder(self.folder)
+        open_file = pa.memory_map if self.is_mounted else files.open_input_file
+        with open_file(f"{root}/{shard}.arrow") as source:
+            return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0)]
+
 
+def fit_every_worker(tables: Sequence[HashArrays], worker_bytes: int | None = None) -> bool:
+    """Whether the tables' measured size lets each worker open all their shards.
 
-def _arrays(source: pa.NativeFile) -> list[np.ndarray]:
-    return [column.values.to_numpy() for column in pa.ipc.open_file(source).get_batch(0)]
+    The default limit is 8 GB on a shared mount and 64 MB on any other store.
+    """
+    if worker_bytes is None:
+        worker_bytes = _MAPPED_BYTES if tables[0].is_mounted else _FETCHED_BYTES
+    return sum(table.stored_bytes() for table in tables) <= worker_bytes

@@ -11,19 +11,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketheat import paths
 from marketheat.llm.arrays import hash_rows, offsets_of, row_sums
+from marketheat.llm.columns import working_name
 from marketheat.llm.frames import with_text_results
+from marketheat.llm.hash_arrays import fit_every_worker
 from marketheat.llm.ngram_counts import (
     FIRST_WORD,
     NgramCounts,
     count_ngrams,
     look_up_words,
+    map_known_words,
     padded_tokens,
 )
+from marketheat.llm.routed_lookups import PARCELS, parcel, route_lookups
 from marketheat.llm.words import Words, split_words
-from marketheat.runtime import scratch_folder
+from marketheat.runtime import materialize, scratch_folder
 
 # The discounts for counts of 1, 2 and more, where the data is too thin to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -72,38 +77,83 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, folder: str | None = None
+    docs: DataFrame, order: int = 3, folder: str | None = None, worker_bytes: int | None = None
 ) -> LanguageModel:
     """Learn from every n-gram of every text; nothing is pruned.
 
     The tokens of a text are its words, with A-Z in lower case, and then one end; a null or empty
     text is that end alone, and a repeated row counts each time. The arrays go to ``folder``, by
     default one under ``spark.checkpoint.dir``. A model of no documents gives everything score 0.
+    No worker opens a whole vocabulary of more than ``worker_bytes``; see ``fit_every_worker``.
     """
     if order < 1:
         raise ValueError("the order must be positive")
     spark = docs.sparkSession
     folder = paths.qualified(spark, str(folder or scratch_folder(spark, "language-model")))
-    counts = count_ngrams(docs, order, folder)
+    counts = count_ngrams(docs, order, folder, worker_bytes)
     words, *orders = _tallies(spark, counts)
     return LanguageModel(counts, docs.count(), words, tuple(orders))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: LanguageModel, worker_bytes: int | None = None
+) -> DataFrame:
     """Add each whole text's log10 probability, ``score``, and its ``perplexity`` per token.
 
     Also adds ``n_tokens``, ``n_known`` (those seen in training) and ``base_score``, the same
     measure by smoothed word counts alone. Unknown words share the probability of one extra word.
-    A null or empty text is scored as its end. Nothing is shuffled: ids play no part, equal texts
-    score alike, repeated rows stay and no rows give no rows.
+    A null or empty text is scored as its end. Ids play no part, equal texts score alike, repeated
+    rows stay and no rows give no rows. Other columns stay, unless named like a result.
+
+    Every worker maps a model of up to ``worker_bytes`` (see ``fit_every_worker``), and nothing is
+    shuffled. With a larger one the n-grams go to the tasks that map their shards. Both ways give
+    the same scores.
     """
-    score = partial(_scores, model=model, mapped={})
+    if not fit_every_worker([model.counts.vocabulary, *model.counts.grams], worker_bytes):
+        return _score_by_routing(docs, model, worker_bytes)
+    score = partial(_score_in_place, model=model, mapped={})
     return with_text_results(docs, _SCORES, score, chunk_bytes=_CHUNK_BYTES)
 
 
-def _scores(texts: pa.Array, model: LanguageModel, mapped: dict) -> tuple[np.ndarray, ...]:
-    words = split_words(texts, lower=True)
+def _score_in_place(texts: pa.Array, model: LanguageModel, mapped: dict) -> tuple[np.ndarray, ...]:
+    words, grams = split_words(texts, lower=True), model.counts.grams
     ids, seen = look_up_words(words, model.counts.vocabulary, mapped)
+    wanted = zip(grams, _gram_hashes(words, ids, len(grams)))
+    return _scores(words, seen, (table.lookup(hashes, mapped) for table, hashes in wanted), model)
+
+
+def _score_by_routing(docs: DataFrame, model: LanguageModel, worker_bytes: int | None) -> DataFrame:
+    """Score numbered rows and join the scores back; a text is shuffled only if it is selected."""
+    row, result, grams = working_name("row"), working_name("result"), model.counts.grams
+    names = StructType.fromDDL(_SCORES).names
+
+    def pack(words: Words, ids: np.ndarray, seen: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+        return parcel(ids, words.codes, words.offsets, seen, rows)
+
+    def wanted(*arrays: np.ndarray) -> Iterator[np.ndarray]:
+        ids, codes, offsets, *_ = arrays
+        return _gram_hashes(Words(pa.array(ids), codes, offsets), ids, len(grams))
+
+    def finish(found: Iterator[np.ndarray], *arrays: np.ndarray) -> pa.RecordBatch:
+        ids, codes, offsets, seen, rows = arrays
+        scores = _scores(Words(pa.array(ids), codes, offsets), seen, found, model)
+        return pa.record_batch([rows, *scores], [row, *names])
+
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    texts = numbered.select(F.make_valid_utf8("text").alias("text"), row)
+    parcels = map_known_words(texts, model.counts.vocabulary, pack, PARCELS, worker_bytes)
+    scores = route_lookups(parcels, grams, wanted, finish, f"{row} long, {_SCORES}")
+    return (
+        numbered.join(scores.select(row, F.struct(*names).alias(result)).hint("merge"), row)
+        .withColumns({name: F.col(result)[name] for name in names})
+        .drop(row, result)
+    )
+
+
+def _scores(
+    words: Words, seen: np.ndarray, grams: Iterator[np.ndarray], model: LanguageModel
+) -> tuple[np.ndarray, ...]:
+    """The result columns, from the spellings' counts and the stored rows of ``_gram_hashes``."""
     n_tokens = words.counts + 1
     n_known = row_sums((seen > 0)[words.codes], words.offsets) + (model.documents > 0)
 
@@ -112,28 +162,33 @@ def _scores(texts: pa.Array, model: LanguageModel, mapped: dict) -> tuple[np.nda
         return np.log10((count + _BASELINE_SMOOTHING) / total)
 
     base_score = row_sums(baseline(seen)[words.codes], words.offsets) + baseline(model.documents)
-    score = row_sums(np.log10(_probabilities(words, ids, model, mapped)), offsets_of(n_tokens))
+    score = row_sums(np.log10(_probabilities(words, grams, model)), offsets_of(n_tokens))
     return n_tokens, n_known, base_score, score, 10 ** (-score / n_tokens)
 
 
-def _probabilities(words: Words, ids: np.ndarray, model: LanguageModel, mapped: dict) -> np.ndarray:
-    """The probability of each token, interpolated upward from the uniform one."""
-    unigrams, *longer = model.counts.grams
+def _gram_hashes(words: Words, ids: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """What to look up at each order: the distinct tokens, then the n-gram at every place."""
     # Single tokens are worked out once for each spelling, after the marks, which are their own ids.
-    distinct = np.concatenate([np.arange(FIRST_WORD, dtype=ids.dtype), ids])
-    spelled, places = padded_tokens(words, np.arange(FIRST_WORD, len(distinct)), len(model.orders))
+    yield hash_rows([np.concatenate([np.arange(FIRST_WORD, dtype=ids.dtype), ids])])
+    tokens, _ = padded_tokens(words, ids, order)
+    for n in range(2, order + 1):
+        yield hash_rows([tokens[at : len(tokens) - n + 1 + at] for at in range(n)])
+
+
+def _probabilities(words: Words, grams: Iterator[np.ndarray], model: LanguageModel) -> np.ndarray:
+    """The probability of each token, interpolated upward from the uniform one."""
+    found, order = next(grams), len(model.orders)
+    spelled, places = padded_tokens(words, np.arange(FIRST_WORD, len(found)), order)
     once, twice, *more = model.orders[0].frequencies
-    found = unigrams.lookup(hash_rows([distinct]), mapped)
     context = np.array([[model.orders[0].total, once, twice, sum(more)]])
     alone = _interpolate(found[:, 0], context, model.orders[0], 1 / (model.distinct_tokens + 1))
 
-    tokens, probability, found = (rows.take(spelled, axis=0) for rows in (distinct, alone, found))
-    for n, (table, tally) in enumerate(zip(longer, model.orders[1:]), start=2):
+    probability, found = alone.take(spelled), found.take(spelled, axis=0)
+    for tally in model.orders[1:]:
         # The n-gram that ends just before a token is its context at the next order.
-        context, starts = found[:-1, 1:], len(found) - 1
-        found = table.lookup(hash_rows([tokens[at : at + starts] for at in range(n)]), mapped)
+        context, found = found[:-1, 1:], next(grams)
         probability = _interpolate(found[:, 0], context, tally, probability[1:])
-    return probability.take(places - len(longer))
+    return probability.take(places - (order - 1))
 
 
 def _interpolate(

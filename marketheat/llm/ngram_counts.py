@@ -6,7 +6,7 @@ rows for one shard travel as one compressed block, since a Spark row each would
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
@@ -27,7 +27,8 @@ from marketheat.llm.arrays import (
     run_offsets,
 )
 from marketheat.llm.frames import releasing_shuffles, text_chunks
-from marketheat.llm.hash_arrays import HashArrays
+from marketheat.llm.hash_arrays import HashArrays, fit_every_worker
+from marketheat.llm.routed_lookups import PARCELS, parcel, route_lookups
 from marketheat.llm.words import Words, hash_strings, split_words
 from marketheat.runtime import materialize, only_value
 
@@ -56,7 +57,9 @@ class NgramCounts:
     grams: tuple[HashArrays, ...]
 
 
-def count_ngrams(docs: DataFrame, order: int, folder: str) -> NgramCounts:
+def count_ngrams(
+    docs: DataFrame, order: int, folder: str, worker_bytes: int | None = None
+) -> NgramCounts:
     """Count all words, with A-Z in lower case, and all n-grams of up to ``order`` tokens."""
     texts = docs.select(F.make_valid_utf8("text").alias("text"))
     size = only_value(texts.agg(F.sum(F.octet_length("text")))) or 1
@@ -67,7 +70,7 @@ def count_ngrams(docs: DataFrame, order: int, folder: str) -> NgramCounts:
         for n in range(1, order + 1)
     )
     _count_words(texts, vocabulary)
-    _count_grams(texts, vocabulary, grams)
+    _count_grams(texts, vocabulary, grams, worker_bytes)
     return NgramCounts(vocabulary, grams)
 
 
@@ -97,20 +100,17 @@ def _count_words(texts: DataFrame, vocabulary: HashArrays) -> None:
 
     stored = _by_shard(texts.mapInArrow(count, _BLOCKS), vocabulary.shards, 1, 1, store)
     materialize(releasing_shuffles(stored))
-    vocabulary.distribute(texts.sparkSession)
 
 
-def _count_grams(texts: DataFrame, vocabulary: HashArrays, grams: tuple[HashArrays, ...]) -> None:
+def _count_grams(
+    texts: DataFrame, vocabulary: HashArrays, grams: Sequence[HashArrays], worker_bytes: int | None
+) -> None:
     order = len(grams)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mapped = {}
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            words = split_words(chunk["text"], lower=True)
-            ids, _ = look_up_words(words, vocabulary, mapped)
-            tokens, places = padded_tokens(words, ids, order)
-            columns = [tokens.take(places - back) for back in reversed(range(order))]
-            yield _blocks([*columns, np.ones(len(places), dtype=np.uint8)], order, grams[-1])
+    def count(words: Words, ids: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
+        tokens, places = padded_tokens(words, ids, order)
+        columns = [tokens.take(places - back) for back in reversed(range(order))]
+        return _blocks([*columns, np.ones(len(places), dtype=np.uint8)], order, grams[-1])
 
     def storing(n: int) -> Callable:
         def store(shard: int, hashes: np.ndarray, columns: Columns) -> Iterator[pa.RecordBatch]:
@@ -120,17 +120,55 @@ def _count_grams(texts: DataFrame, vocabulary: HashArrays, grams: tuple[HashArra
 
         return store
 
-    blocks = texts.mapInArrow(count, _BLOCKS)
+    blocks = map_known_words(texts, vocabulary, count, _BLOCKS, worker_bytes)
     for n in range(order, 0, -1):
         blocks = _by_shard(blocks, vocabulary.shards, n, grams[n - 1].width, storing(n))
     materialize(releasing_shuffles(blocks))
-    for table in grams:
-        table.distribute(texts.sparkSession)
 
 
 def look_up_words(words: Words, vocabulary: HashArrays, mapped: dict) -> np.ndarray:
     """The ids and the training counts of the distinct spellings."""
-    return vocabulary.lookup(hash_rows([hash_strings(words.spellings)]), mapped).T
+    return vocabulary.lookup(_spelling_hashes(words), mapped).T
+
+
+def map_known_words(
+    texts: DataFrame,
+    vocabulary: HashArrays,
+    compute: Callable[..., pa.RecordBatch],
+    schema: str,
+    worker_bytes: int | None = None,
+) -> DataFrame:
+    """The rows that ``compute(words, ids, counts, *others)`` returns for each chunk of texts.
+
+    Ids and counts are those of ``look_up_words``, and ``others`` the numeric columns after
+    ``text``. Words go to the vocabulary's shards if it does not fit every worker.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Words, list[np.ndarray]]]:
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
+            yield split_words(chunk["text"], lower=True), list(map(np.asarray, chunk.columns[1:]))
+
+    def in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mapped = {}
+        for words, others in split(batches):
+            yield compute(words, *look_up_words(words, vocabulary, mapped), *others)
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, others in split(batches):
+            yield parcel(_spelling_hashes(words), words.codes, words.offsets, *others)
+
+    def finish(found: Iterator[np.ndarray], *arrays: np.ndarray) -> pa.RecordBatch:
+        hashes, codes, offsets, *others = arrays
+        return compute(Words(pa.array(hashes), codes, offsets), *next(found).T, *others)
+
+    if fit_every_worker([vocabulary], worker_bytes):
+        return texts.mapInArrow(in_place, schema)
+    parcels = texts.mapInArrow(packed, PARCELS)
+    return route_lookups(parcels, [vocabulary], lambda hashes, *_: [hashes], finish, schema)
+
+
+def _spelling_hashes(words: Words) -> np.ndarray:
+    return hash_rows([hash_strings(words.spellings)])
 
 
 def _shorter_grams(columns: Columns) -> Iterator[Columns]:

@@ -4,11 +4,14 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketheat.llm import ngram_counts
-from marketheat.llm.hash_arrays import HashArrays
+from marketheat import paths
+from marketheat.llm import hash_arrays, ngram_counts
+from marketheat.llm.hash_arrays import HashArrays, fit_every_worker
 from marketheat.llm.kneser_ney import score_texts, train_language_model
+from marketheat.llm.routed_lookups import parcel, route_lookups
 from tests.llm.support import ODD_TEXTS, assert_keeps_extras, corpus, with_clashes, words_of
 
 BEGIN, END = object(), object()
@@ -47,17 +50,22 @@ def textbook_model(texts, order: int):
     return lambda text: sum(math.log10(probability(gram)) for gram in grams_of(text, order))
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_equal_the_textbook_model_over_several_shards(spark, monkeypatch, order):
+def is_routed(scored) -> bool:
+    return "FlatMapCoGroupsInArrow" in scored._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.mark.parametrize("order, limit", [(1, None), (3, None), (4, None), (1, 0), (4, 0)])
+def test_scores_equal_the_textbook_model_over_several_shards(spark, monkeypatch, order, limit):
     monkeypatch.setattr(ngram_counts, "_TEXT_BYTES_PER_SHARD", 30_000)
     monkeypatch.setattr(ngram_counts, "_ROWS_BEFORE_MERGING", 500)
     texts = [*map(zipf_text, range(300)), *ODD_TEXTS, zipf_text(0), "again " * 5000]
-    model = train_language_model(with_clashes(corpus(spark, [(None, t) for t in texts])), order)
+    training = with_clashes(corpus(spark, [(None, text) for text in texts]))
+    model = train_language_model(training, order, worker_bytes=limit)
     assert model.counts.vocabulary.shards > 3
 
     rows = list(enumerate([*texts[250:], *map(zipf_text, range(300, 340)), "é w1 unseen"]))
     rows.append(rows[0])
-    scored = score_texts(with_clashes(corpus(spark, rows)), model).collect()
+    scored = score_texts(with_clashes(corpus(spark, rows)), model, limit).collect()
     expected = textbook_model(texts, order)
     seen = Counter(token for text in texts for token in grams_of(text, 1))
     smoothed_total = seen.total() + 0.1 * (len(seen) + 1)
@@ -79,11 +87,62 @@ def test_a_tiny_corpus_with_empty_shards_prefers_its_own_order(spark, monkeypatc
     assert 0 > scores[0] > scores[1] > scores[2] > -math.inf
 
 
-def test_a_model_of_no_documents_scores_zero(spark):
-    model = train_language_model(corpus(spark, []))
-    [row] = score_texts(corpus(spark, [(0, "some words")]), model).collect()
+@pytest.mark.parametrize("limit", [None, 0])
+def test_a_model_of_no_documents_scores_zero(spark, limit):
+    model = train_language_model(corpus(spark, []), worker_bytes=limit)
+    [row] = score_texts(corpus(spark, [(0, "some words")]), model, limit).collect()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
-    assert score_texts(corpus(spark, []), model).collect() == []
+    [wordless] = score_texts(corpus(spark, [(0, None)]), model, limit).collect()
+    assert (wordless.n_tokens, wordless.score) == (1, 0)
+    assert score_texts(corpus(spark, []), model, limit).collect() == []
+
+
+def test_another_store_scores_alike_whether_lookups_are_routed_or_not(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ngram_counts, "_TEXT_BYTES_PER_SHARD", 30_000)
+    monkeypatch.setattr(ngram_counts, "_CHUNK_BYTES", 4_000)
+    docs = corpus(spark, enumerate([*map(zipf_text, range(120)), *ODD_TEXTS]))
+    training = docs.where("doc_id >= 20")
+    mounted = train_language_model(training)
+    expected = sorted(score_texts(docs, mounted).collect())
+
+    # PyArrow reaches this scheme as it does a remote store: by its URI, and without mapping it.
+    with monkeypatch.context() as patch:
+        patch.setattr(paths, "qualified", lambda _, path: path)
+        remote = train_language_model(training, folder=f"local://{tmp_path}")
+    vocabulary = remote.counts.vocabulary
+    assert not vocabulary.is_mounted
+    for limit, routed in [(2**30, False), (vocabulary.stored_bytes(), True), (0, True)]:
+        monkeypatch.setattr(hash_arrays, "_FETCHED_BYTES", limit)
+        scored = score_texts(docs, remote)
+        assert (is_routed(scored), sorted(scored.collect())) == (routed, expected)
+    assert fit_every_worker(mounted.counts.grams)
+    assert not any(str(tmp_path) in sent for sent in spark.sparkContext.listFiles)
+
+
+def test_a_routed_task_opens_one_shard_and_hears_of_a_frequent_hash_once(spark, tmp_path):
+    class Watched(HashArrays):
+        def lookup(self, hashes, mapped):
+            rows = super().lookup(hashes, mapped).astype(np.int64)
+            rows[:, 1:] = len(mapped), len(hashes)
+            return rows
+
+    table = Watched(f"file:{tmp_path}", shard_bits=3, width=3)
+    hashes = np.sort(np.random.default_rng(0).integers(2**64, size=800, dtype=np.uint64))
+    for shard in range(table.shards):
+        own = np.flatnonzero(table.shard_of(hashes) == shard)
+        table.write(shard, hashes[own], [own + 1] * table.width)
+
+    def finish(found, numbers):
+        return pa.record_batch([numbers, *next(found).T.astype(np.int64)], names)
+
+    names = ["number", "value", "open_files", "asked"]
+    numbers = np.concatenate([np.arange(800)[::-1], np.full(5000, 7)])
+    parcels = spark.createDataFrame(pa.Table.from_batches([parcel(numbers)]))
+    schema = ", ".join(f"{name} long" for name in names)
+    found = route_lookups(parcels, [table], lambda own: [hashes[own]], finish, schema).toPandas()
+    assert sorted(found["number"]) == sorted(numbers)
+    assert (found["value"] == found["number"] + 1).all()
+    assert set(found["open_files"]) == {1} and found["asked"].max() < 200
 
 
 @pytest.mark.parametrize("key_bits", [32, 64])
