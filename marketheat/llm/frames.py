@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import numpy as np
@@ -21,6 +22,7 @@ from marketheat.runtime import materialize
 CHUNK_BYTES = 2 * 2**20
 # What a row of a block counts for besides its text.
 _ITEM_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -127,11 +129,24 @@ def releasing_shuffles(rows: DataFrame) -> DataFrame:
 
     A job of several phases then needs the scratch disk of its largest phase, not that of all.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         # A DataFrame notes the setting when it is made.
         return rows.select("*")
+
+
+def small_batches(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Jobs that run inside hand Python about ``size`` bytes at a time.
+
+    A batch is held outside the heap, by the JVM and by the worker, and by default has up to 64 MB.
+    """
+    return _setting(spark, _BATCH_BYTES, str(size))
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)

@@ -26,7 +26,7 @@ from marketheat.llm.arrays import (
     rough_order,
     run_offsets,
 )
-from marketheat.llm.frames import releasing_shuffles, text_chunks
+from marketheat.llm.frames import release_memory, releasing_shuffles, small_batches, text_chunks
 from marketheat.llm.hash_arrays import HashArrays, fit_every_worker
 from marketheat.llm.routed_lookups import PARCELS, parcel, route_lookups
 from marketheat.llm.words import Words, hash_strings, split_words
@@ -69,8 +69,10 @@ def count_ngrams(
         HashArrays(f"{folder}/{n}-grams-{name}", shard_bits, 1 if n == order else 5, key_bits=32)
         for n in range(1, order + 1)
     )
-    _count_words(texts, vocabulary)
-    _count_grams(texts, vocabulary, grams, worker_bytes)
+    # A batch ends with the text that fills it, and should still be a single chunk.
+    with small_batches(docs.sparkSession, _CHUNK_BYTES * 49 // 50):
+        _count_words(texts, vocabulary)
+        _count_grams(texts, vocabulary, grams, worker_bytes)
     return NgramCounts(vocabulary, grams)
 
 
@@ -188,6 +190,7 @@ def _by_shard(blocks: DataFrame, shards: int, keys: int, sums: int, store: Calla
         for shard, own in groupby(listed, itemgetter(0)):
             unpacked = (_unpack(block, keys + sums) for _, block in own if block)
             yield from store(shard, *_merged(unpacked, keys, sums))
+            release_memory()
 
     every_shard = blocks.sparkSession.range(shards).coalesce(1).withColumn("block", F.lit(b""))
     gathered = blocks.union(every_shard).repartitionById(shards, F.col("shard").cast("int"))
