@@ -66,20 +66,26 @@ def land_delivery(
     ``accepted_run`` is ``run``, by default one more than the highest recorded.
 
     With ``quick``, a file of the recorded size and time counts as unchanged without being read.
+    An unchanged file's version takes on its present time, so a touched file is read only once.
     The state is left alone: until ``commit_delivery``, a new run takes the same files again.
     """
     source = DeliveryFolder(results.spark, folder)
     recorded = materialize(results.delivery_state.read_or_empty())
     run = run or (only_value(recorded.agg(F.max("accepted_run"))) or 0) + 1
     plan = materialize(_decide(_compare(source, recorded, quick and not force), force))
-    is_taken = F.col("outcome").isin(*TAKEN_IN)
+    is_taken, is_unchanged = F.col("outcome").isin(*TAKEN_IN), F.col("outcome") == "unchanged"
     receipts = source.land(plan.where(is_taken), results.landing_folder)
 
     outcome = F.when(F.col("landing_error").isNull(), F.col("outcome")).otherwise("failed")
+    version = (
+        F.when(is_taken, F.struct(*_VERSION))
+        .when(is_unchanged, F.col("seen").withField("modified_at", F.col("modified_at")))
+        .otherwise(F.col("seen"))
+    )
     outcomes = (
         plan.join(receipts, "source_name", "left")
         .withColumns({"outcome": outcome, "accepted_run": F.lit(run)})
-        .withColumn("version", F.when(is_taken, F.struct(*_VERSION)).otherwise(F.col("seen")))
+        .withColumn("version", version)
         .withColumn("reason", F.coalesce("landing_error", "reason"))
         .select(F.lit(run).alias("run"), "source_name", "feed", "outcome", "reason", "version.*")
     )
@@ -100,8 +106,10 @@ def land_delivery(
 
 
 def commit_delivery(results: Results, delivery: Delivery) -> None:
-    """Record the versions that were taken in, so that the next run leaves those files alone."""
-    results.delivery_state.upsert(delivery.outcomes.where(F.col("outcome").isin(*TAKEN_IN)))
+    """Record the new versions and times, so that the next run leaves those files alone."""
+    state, recorded = results.delivery_state, results.delivery_state.read_or_empty()
+    current = delivery.outcomes.where(F.col("outcome").isin(*TAKEN_IN, "unchanged"))
+    state.upsert(current.select(recorded.columns).subtract(recorded))
 
 
 def _compare(source: DeliveryFolder, recorded: DataFrame, quick: bool) -> DataFrame:

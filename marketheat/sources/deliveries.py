@@ -5,10 +5,13 @@ file's path within the folder. Names that begin with a dot or an underscore are
 
 Spark's own file sources leave out empty files and hold a whole file in memory to hash it. Here the
 tasks list the folders and stream the files themselves, so a file may be of any size.
+
+A file is hashed in parts of 256 MB, side by side. The digest of a single part is its SHA-256; that
+of several is the SHA-256 of their digests in order, followed by a dash and their number.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -19,13 +22,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketheat import paths
 from marketheat.errors import MissingTableError
+from marketheat.functions.columns import computed_once
 from marketheat.runtime import literal_table, materialize, only_value, ship_with_tasks
 from marketheat.sources.files import blocks_of, first_line, open_folder, write_whole
 from marketheat.sources.landing import landed_path
 
 ship_with_tasks(__name__)
 
-_BYTES_PER_TASK = 256 * 2**20
+# Recorded digests depend on this: with another size, every larger file would count as changed once.
+_PART_BYTES = 256 * 2**20
 _ENTRY = pa.schema(
     {
         "source_name": pa.string(),
@@ -63,17 +68,31 @@ class DeliveryFolder:
 
     def examine(self, files: DataFrame) -> DataFrame:
         """Read files of the inventory and add their ``digest`` and ``header``, or the ``error``."""
-        folder = self.folder
+        folder, size = self.folder, _PART_BYTES
 
         @F.arrow_udf("digest string, header binary, error string")
-        def content(names: pa.Array) -> pa.Array:
+        def content(names: pa.Array, starts: pa.Array) -> pa.Array:
             file_system, root = open_folder(folder)
-            found = (_content(file_system, f"{root}/{name}") for name in names.to_pylist())
+            parts = zip(names.to_pylist(), starts.to_pylist())
+            found = (_content(file_system, f"{root}/{name}", start, size) for name, start in parts)
             return pa.array(found, _CONTENT)
 
-        read = materialize(self._spread(files).withColumn("content", content("source_name")))
-        header = F.col("content.header").cast("string").alias("header")
-        return read.select(*files.columns, "content.digest", header, "content.error")
+        last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+        parts = files.withColumn("start", F.explode(F.sequence(F.lit(0), last_byte, F.lit(size))))
+        read = (
+            parts.repartition(self._tasks_for(files), "source_name", "start")
+            .withColumn("part", computed_once(content("source_name", "start")))
+            .groupBy(files.columns)
+            .agg(F.sort_array(F.collect_list(F.struct("start", "part"))).part.alias("parts"))
+        )
+        count, first = F.size("parts"), F.col("parts")[0]
+        of_parts = F.concat_ws("-", F.sha2(F.array_join("parts.digest", ""), 256), count)
+        found = {
+            "digest": F.when(count == 1, first.digest).otherwise(of_parts),
+            "header": first.header.cast("string"),
+            "error": F.array_min("parts.error"),
+        }
+        return materialize(read.withColumns(found).drop("parts"))
 
     def land(self, files: DataFrame, landing_folder: str) -> DataFrame:
         """Copy examined files byte for byte over their sources' earlier copies.
@@ -81,27 +100,28 @@ class DeliveryFolder:
         Returns each ``source_name`` with its ``landing_error``. A file that no longer has the
         digest under which it was examined is not landed.
         """
-        folders = self.folder, paths.qualified(self.spark, landing_folder)
+        folders, size = (self.folder, paths.qualified(self.spark, landing_folder)), _PART_BYTES
 
         @F.arrow_udf("string")
         def copy(names: pa.Array, digests: pa.Array, targets: pa.Array) -> pa.Array:
             (source, source_root), (landing, landing_root) = map(open_folder, folders)
             columns, errors = (one.to_pylist() for one in (names, digests, targets)), []
             for name, digest, target in zip(*columns):
-                blocks = _verified(blocks_of(source, f"{source_root}/{name}"), digest)
-                errors.append(write_whole(landing, f"{landing_root}/{target}", blocks))
+                blocks = partial(blocks_of, source, f"{source_root}/{name}")
+                verified = _verified(blocks, size, digest)
+                errors.append(write_whole(landing, f"{landing_root}/{target}", verified))
             return pa.array(errors, pa.string())
 
         packing = F.regexp_extract("source_name", r"\.(gz|bz2|zst)$", 0)
         target = F.concat(F.regexp_replace(landed_path(), r"\.gz$", ""), packing)
         error = copy("source_name", "digest", target).alias("landing_error")
-        return materialize(self._spread(files).select("source_name", error))
+        spread = files.repartition(self._tasks_for(files), "source_name")
+        return materialize(spread.select("source_name", error))
 
-    def _spread(self, files: DataFrame) -> DataFrame:
+    def _tasks_for(self, files: DataFrame) -> int:
         """The rows are tiny and their files are not, so the files set the number of tasks."""
-        tasks = (only_value(files.agg(F.sum("size_bytes"))) or 0) // _BYTES_PER_TASK
-        least = self.spark.sparkContext.defaultParallelism
-        return files.repartition(max(tasks, least), "source_name")
+        tasks = (only_value(files.agg(F.sum("size_bytes"))) or 0) // _PART_BYTES
+        return max(tasks, self.spark.sparkContext.defaultParallelism)
 
 
 def _entries(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,20 +137,31 @@ def _entries(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch(list(zip(*entries)), _ENTRY)
 
 
-def _content(file_system: pyarrow.fs.FileSystem, path: str) -> dict:
+def _content(file_system: pyarrow.fs.FileSystem, path: str, start: int, size: int) -> dict:
+    """The digest of one part of a file, and with the first part the file's header."""
     digest = hashlib.sha256()
     try:
-        for block in blocks_of(file_system, path):
+        for block in blocks_of(file_system, path, start, size):
             digest.update(block)
-        return {"digest": digest.hexdigest(), "header": first_line(file_system, path) or b""}
+        header = None if start else first_line(file_system, path) or b""
+        return {"digest": digest.hexdigest(), "header": header}
     except OSError as error:
         return {"error": str(error)}
 
 
-def _verified(blocks: Iterable[bytes], expected: str) -> Iterator[bytes]:
-    digest = hashlib.sha256()
-    for block in blocks:
-        digest.update(block)
-        yield block
-    if digest.hexdigest() != expected:
+def _verified(
+    blocks: Callable[[int, int], Iterable[bytes]], part_bytes: int, expected: str
+) -> Iterator[bytes]:
+    """The ``blocks(start, limit)`` of each part in turn; fails if they have another digest."""
+    digests, size = [], 0
+    while size == len(digests) * part_bytes:
+        digest = hashlib.sha256()
+        for block in blocks(size, part_bytes):
+            digest.update(block)
+            size += len(block)
+            yield block
+        digests.append(digest.hexdigest())
+    count = max(1, -(-size // part_bytes))
+    of_parts = hashlib.sha256("".join(digests[:count]).encode()).hexdigest()
+    if expected != (digests[0] if count == 1 else f"{of_parts}-{count}"):
         raise OSError("the file changed while it was being taken in")

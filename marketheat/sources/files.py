@@ -1,6 +1,7 @@
 """Reading and writing single files inside a task, where Spark's own sources would do too much."""
 
 import contextlib
+import math
 import re
 import uuid
 from codecs import BOM_UTF8
@@ -35,10 +36,14 @@ def first_line(file_system: pyarrow.fs.FileSystem, path: str) -> bytes | None:
     return start.partition(b"\n")[0].removeprefix(BOM_UTF8).removesuffix(b"\r") if start else None
 
 
-def blocks_of(file_system: pyarrow.fs.FileSystem, path: str) -> Iterator[bytes]:
-    """A file's bytes as stored, a few at a time."""
-    with file_system.open_input_stream(path, compression=None) as stream:
-        while block := stream.read(_BLOCK_BYTES):
+def blocks_of(
+    file_system: pyarrow.fs.FileSystem, path: str, start: int = 0, limit: float = math.inf
+) -> Iterator[bytes]:
+    """Up to ``limit`` of a file's bytes from ``start`` on, as stored, a few at a time."""
+    with file_system.open_input_file(path) as file:
+        file.seek(start)
+        while limit and (block := file.read(min(_BLOCK_BYTES, limit))):
+            limit -= len(block)
             yield block
 
 

@@ -10,6 +10,7 @@ import pytest
 from marketheat.cli import main
 from marketheat.errors import MissingTableError
 from marketheat.jobs.deliver import land_delivery, sync_folder
+from marketheat.sources import deliveries
 from marketheat.sources.deliveries import DeliveryFolder
 from marketheat.sources.layouts import ZIP_CURRENT, ZIP_HISTORY
 from tests.support import by_key, data_files, tuples
@@ -95,6 +96,37 @@ def test_a_quick_run_reads_only_files_of_another_size_or_time(deliver, results):
     assert found == {"same": "unchanged", "later": "changed"}
 
 
+def test_a_touched_file_is_read_once_and_a_quiet_run_writes_no_state(deliver, results):
+    folder = deliver({"touched": b"1"})
+    sync_folder(folder, results)
+    deliver({"touched": b"1"}, time=2)
+    assert outcomes(sync_folder(folder, results, quick=True)) == {"touched": "unchanged"}
+    state_files = data_files(results.delivery_state.path)
+
+    # Other bytes under the same size and time would show if the file were read again.
+    deliver({"touched": b"2"}, time=2)
+    assert outcomes(sync_folder(folder, results, quick=True)) == {"touched": "unchanged"}
+    assert data_files(results.delivery_state.path) == state_files
+    assert tuples(results.delivery_state.read(), "accepted_run") == [(1,)]
+
+
+def test_a_large_file_is_hashed_in_parts_and_landed_whole(deliver, results, monkeypatch):
+    monkeypatch.setattr(deliveries, "_PART_BYTES", 4)
+    contents = {f"size{size}": b"abcdefghijklm"[:size] for size in (0, 3, 4, 5, 8, 13)}
+    contents |= {"twin": contents["size13"], "zip_current/long_header": CURRENT}
+    first = sync_folder(deliver(contents), results)
+    assert set(outcomes(first).values()) == {"new"}
+    assert sorted(landed(results).values()) == sorted(contents.values())
+    digests = by_key(first.outcomes, "source_name", "digest")
+    assert digests["size4"] == hashlib.sha256(b"abcd").hexdigest()
+    assert digests["size8"].endswith("-2") and digests["twin"] == digests["size13"]
+    assert len(set(digests.values())) == len(set(contents.values()))
+
+    edits = {"size5": b"abcdE", "size8": b"efghabcd", "size13": b"abcdeFghijklm"}
+    second = outcomes(sync_folder(deliver(edits), results))
+    assert second == dict.fromkeys(second, "unchanged") | dict.fromkeys(edits, "changed")
+
+
 def test_a_file_that_is_damaged_or_changes_midway_fails_alone(deliver, results, monkeypatch):
     folder = deliver({f"zip_current/{name}": CURRENT for name in ("fine", "moving", "no.gz")})
     land = DeliveryFolder.land
