@@ -34,6 +34,8 @@ _TOLERANCE, _MOST_REWEIGHTINGS = 1e-5, 300
 _OUTLIER_DEVIATIONS = 4.0
 _LEAST_NOISE_VARIANCE, _LEAST_CHANGE = 1e-8, 1e-6
 _MOMENTUM, _MOST_PACE = 0.5, 2.0
+# Residuals are not trusted to show the noise up to the first length, and fully from the second.
+_TELLING_LENGTHS = (20, 30)
 
 # The band is calibrated for these months ahead, on so many forecasts spread over a series' past.
 _CALIBRATED_AHEAD = np.arange(1, 13)
@@ -43,8 +45,7 @@ _HARMONICS = np.arange(1, 7)
 _ANGLES = 2 * np.pi * np.outer(np.arange(12), _HARMONICS) / 12
 # One row per calendar month. The sixth sine is zero at every month, which leaves eleven terms.
 _SEASONS = np.hstack([np.cos(_ANGLES), np.sin(_ANGLES)])[:, :11]
-# Prior standard deviations for values scaled to at most 1. Smooth seasons are the likelier ones,
-# which is what keeps a series of only twelve months from being fitted exactly.
+# Prior standard deviations for values scaled to at most 1. Smooth seasons are the likelier ones.
 _SEASON_PRIORS = np.tile(0.1 / _HARMONICS**2, 2)[:11]
 _LINE_PRIORS = np.array([5.0, 5.0])
 
@@ -52,6 +53,7 @@ _LINE_PRIORS = np.array([5.0, 5.0])
 class _Fit(NamedTuple):
     coefficients: np.ndarray
     covariance: np.ndarray
+    scatter: np.ndarray
     noise: np.ndarray
     lasting_noise: np.ndarray
     weights: np.ndarray
@@ -101,6 +103,37 @@ def drift(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Predic
 BASELINES = {"flat": flat, "drift": drift}
 
 
+def with_conformal_band(model: Model, share: float, least_history: int = _LEAST_REPLAYED) -> Model:
+    """Any ``model`` with a band that held ``share`` of its earlier errors on the same series.
+
+    The model is run anew from earlier months, with at least ``least_history`` observations and
+    without a look at any later one. Where those errors are too few, and beyond twelve months, the
+    band grows like that of a random walk. Observed months get the band of one month ahead.
+    """
+
+    def center_of(*arguments: np.ndarray) -> np.ndarray:
+        prediction = model(*(argument.copy() for argument in arguments))
+        return prediction[0] if isinstance(prediction, tuple) else prediction
+
+    def banded(months: np.ndarray, values: np.ndarray, targets: np.ndarray) -> Prediction:
+        sizes = _replayed_sizes(months.shape[-1], least_history)
+        errors = np.full((*values.shape[:-1], len(sizes), values.shape[-1]), np.nan)
+        for number, size in enumerate(sizes):
+            later = slice(size, size + len(_CALIBRATED_AHEAD))
+            predicted = center_of(months[..., :size], values[..., :size], months[..., later])
+            errors[..., number, later] = values[..., later] - predicted
+        step_variance = (np.diff(values) ** 2).mean(axis=-1, keepdims=True)
+        one_month = _half_width(step_variance, share)
+        ahead = np.maximum(targets - months[..., -1:], 1)
+        modelled = one_month * np.sqrt(_CALIBRATED_AHEAD)
+        stretch = _conformal_stretch(errors, months, sizes, modelled, share, ahead)
+        center = center_of(months, values, targets)
+        half_width = one_month * np.sqrt(ahead) * stretch
+        return center, center - half_width, center + half_width
+
+    return stackable(banded) if is_stackable(model) else banded
+
+
 def trend_and_season(
     months: np.ndarray,
     values: np.ndarray,
@@ -111,10 +144,10 @@ def trend_and_season(
 ) -> Prediction:
     """A piecewise-linear trend plus yearly seasonality (Taylor and Letham, 2018).
 
-    Over the observed months the band covers the noise. For each of the next twelve it is conformal:
-    as wide as the errors demand that the model made that far ahead from earlier months of the same
-    series. Further on, and where a series is too short for that, it grows as the model expects:
-    with the uncertainty of the fit, the noise that carries over, and the trend changes to come.
+    Over the observed months the band covers the residuals. For each of the next twelve it is
+    conformal: as wide as the errors demand that the model made that far ahead from earlier months
+    of the same series. Further on, and where a series is too short for that, it is what the model
+    expects from the noise, the uncertainty of the fit and the trend changes to come.
     """
     length = months.shape[-1]
     scale = np.abs(values).max(axis=-1, keepdims=True)
@@ -136,27 +169,48 @@ def trend_and_season(
     def modelled_half_width(terms: np.ndarray, ahead: np.ndarray) -> np.ndarray:
         change_variance = (fit.coefficients[..., changes] ** 2).sum(axis=-1, keepdims=True)
         future_variance = (
-            np.abs(np.vecdot(terms @ fit.covariance, terms))
+            fit.noise
+            + np.abs(np.vecdot(terms @ fit.covariance, terms))
             + fit.lasting_noise * ahead
             + change_variance * (ahead / span) ** 3 / 3
         )
-        variance = fit.noise + np.where(ahead > 0, future_variance, 0) + np.finfo(float).tiny
-        return NormalDist().inv_cdf(0.5 + interval_width / 2) * np.sqrt(variance)
+        return _half_width(np.where(ahead > 0, future_variance, fit.scatter), interval_width)
 
-    sizes = np.unique(np.linspace(_LEAST_REPLAYED, length - 1, _REPLAYS).astype(int))
-    sizes = sizes[(sizes >= _LEAST_REPLAYED) & (sizes < length)]
+    sizes = _replayed_sizes(length, _LEAST_REPLAYED)
     errors = _replayed_errors(observed, values, fit, sizes, places)
     modelled = modelled_half_width(terms_at(last + _CALIBRATED_AHEAD), _CALIBRATED_AHEAD)
-    replayed_ahead = months[..., None, :] - months[..., sizes - 1, None]
-    stretch = calibrated_half_widths(errors, replayed_ahead, modelled, interval_width) / modelled
-
     terms, ahead = terms_at(targets), targets - last
-    stretch = np.take_along_axis(stretch, ahead.clip(1, len(_CALIBRATED_AHEAD)) - 1, axis=-1)
+    stretch = _conformal_stretch(errors, months, sizes, modelled, interval_width, ahead)
     center = scale * np.matvec(terms, fit.coefficients)
     half_width = scale * modelled_half_width(terms, ahead) * np.where(ahead > 0, stretch, 1)
     return center, center - half_width, center + half_width
 
 
+def _half_width(variance: np.ndarray, share: float) -> np.ndarray:
+    """Of the band that holds ``share`` of normal errors; never quite zero."""
+    return NormalDist().inv_cdf(0.5 + share / 2) * np.sqrt(variance + np.finfo(float).tiny)
+
+
+def _replayed_sizes(length: int, least: int) -> np.ndarray:
+    """How many observations each earlier forecast learns from: ``least`` up to all but one."""
+    sizes = least + np.arange(_REPLAYS) * max(length - 1 - least, 0) // (_REPLAYS - 1)
+    return np.unique(sizes[sizes < length])
+
+
+def _conformal_stretch(
+    errors: np.ndarray,
+    months: np.ndarray,
+    sizes: np.ndarray,
+    modelled: np.ndarray,
+    share: float,
+    ahead: np.ndarray,
+) -> np.ndarray:
+    """For each of ``ahead``: by how much the earlier ``errors`` widen the ``modelled`` band."""
+    replayed_ahead = months[..., None, :] - months[..., sizes - 1, None]
+    stretch = calibrated_half_widths(errors, replayed_ahead, modelled, share) / modelled
+    return np.take_along_axis(stretch, ahead.clip(1, len(_CALIBRATED_AHEAD)) - 1, axis=-1)
+
+
 def _replayed_errors(
     terms: np.ndarray, values: np.ndarray, fit: _Fit, sizes: np.ndarray, bends: np.ndarray
 ) -> np.ndarray:
@@ -196,10 +250,12 @@ def _most_probable_fit(
     residuals = np.sqrt(weights) * (values - np.matvec(terms, coefficients))
     shrinkage = np.vecdot(penalties, np.ascontiguousarray(inverse[diagonal]))
     freedom = np.maximum(values.shape[-1] - len(priors) + shrinkage, 1)
-    noise = (np.vecdot(residuals, residuals) / freedom)[..., None]
+    squares = np.vecdot(residuals, residuals)[..., None]
+    scatter = squares / values.shape[-1]
+    noise = np.maximum(squares / freedom[..., None], _least_noise(values))
     lagged = (np.vecdot(residuals[..., 1:], residuals[..., :-1]) / freedom)[..., None]
     covariance = noise[..., None] * inverse
-    return _Fit(coefficients, covariance, noise, np.maximum(lagged, 0), weights, penalties)
+    return _Fit(coefficients, covariance, scatter, noise, np.maximum(lagged, 0), weights, penalties)
 
 
 def _converged_weights(
@@ -211,11 +267,11 @@ def _converged_weights(
     weights, residuals = np.ones_like(values), np.full_like(values, np.inf)
     penalties = _robust_variance(np.diff(values)) / 2 / priors**2
     matrix, right_side = _normal_equations(terms, values, weights)
-    rows, sizes = np.arange(len(values)), None
+    rows, sizes, least_noise = np.arange(len(values)), None, _least_noise(values)
     for _ in range(_MOST_REWEIGHTINGS):
         coefficients = np.linalg.solve(_penalised(matrix, penalties[rows]), right_side)[..., 0]
         earlier, residuals = residuals, values - np.matvec(terms, coefficients)
-        noise = _robust_variance(residuals)
+        noise = np.maximum(_robust_variance(residuals), least_noise[rows])
         new = 1 / np.maximum(residuals**2 / (_OUTLIER_DEVIATIONS**2 * noise), 1)
         # Most series have no outlier, and so keep their equations.
         if (stale := (new != weights[rows]).any(axis=-1)).any():
@@ -235,6 +291,17 @@ def _converged_weights(
     return weights.reshape(shape), penalties.reshape(*shape[:-1], -1)
 
 
+def _least_noise(values: np.ndarray) -> np.ndarray:
+    """The noise variance that a series is taken to have, however well it is fitted.
+
+    A short series has about as many terms as observations, so the fit could follow its noise and
+    leave a band of no width. Its steps show the noise without any fit; their say fades with length.
+    """
+    steps = np.diff(values)
+    variance = _robust_variance(steps - np.median(steps, axis=-1, keepdims=True)) / 2
+    return variance * np.interp(values.shape[-1], _TELLING_LENGTHS, (1, 0))
+
+
 def _with_momentum(found: np.ndarray, sizes: np.ndarray | None) -> np.ndarray:
     """The sizes of the slope changes to penalise by next, and those used last.
 
