@@ -7,7 +7,7 @@ population, so comparing two months means scoring their features again, together
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import months_before
@@ -20,13 +20,13 @@ TOTALS_KEY = ["published_at", "zip", "period", "zip_name"]
 _SNAPSHOT_KEY = ["zip", "data_through", "snapshot_at"]
 
 
-def release_totals(releases: DataFrame) -> DataFrame:
+def release_totals(releases: DataFrame, *further_keys: Column) -> DataFrame:
     """A typed panel's sums and counts per release, ZIP, month and name: all that scoring needs.
 
     Rows without a ZIP stay, since they too tell which month their release runs through.
     """
     dated = releases.dropna(subset=["published_at", "period"])
-    return dated.groupBy(TOTALS_KEY).agg(*measure_totals(LISTING_MEASURES))
+    return dated.groupBy(*TOTALS_KEY, *further_keys).agg(*measure_totals(LISTING_MEASURES))
 
 
 def release_outcomes(releases: DataFrame, lookback: int) -> DataFrame:

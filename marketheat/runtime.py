@@ -37,6 +37,8 @@ _SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired state can go with the next delivery, and needs no batch of its own.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Recording the Python call site of every Column operation doubles the cost of building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,9 @@
 
 A score depends on its whole release, whose rows may come in any order and batch. Spark's keyed
 state holds the running totals of each release, ZIP and month, so a raw row is read once and never
-kept. No watermark is involved, so no row is ever too late.
+kept. The totals go by the day on which their rows arrive, and a watermark on that time lets Spark
+forget the days that are over. The state thus does not grow with the age of the stream, and no row
+is too late: one that comes years after its release simply opens a total of its own day.
 
 A batch hands over only the totals that changed. To score a release they are merged with its others,
 which lie in a table on one of the release's two *shelves*. The merge fills the other shelf, and
@@ -30,6 +32,8 @@ from marketheat.streaming.batches import CATCH_UP, Pace, follow
 
 _JOB = "releases"
 _RELEASES_AT_ONCE = 256
+_ARRIVAL_WINDOW = "1 day"
+_KEY = [*snapshots.TOTALS_KEY, "arrived_at"]
 
 
 def follow_releases(
@@ -61,7 +65,12 @@ def apply_release_batch(
 
 
 def _running_totals(rows: DataFrame) -> DataFrame:
-    return snapshots.release_totals(ZipFeed(rows).panel(LISTING_MEASURES))
+    """A batch's time is part of the checkpoint, so a replay falls into the same window."""
+    panel = ZipFeed(rows).panel(LISTING_MEASURES).withColumn("arrived_at", F.current_timestamp())
+    totals = snapshots.release_totals(
+        panel.withWatermark("arrived_at", _ARRIVAL_WINDOW), F.window("arrived_at", _ARRIVAL_WINDOW)
+    )
+    return totals.withColumn("arrived_at", F.col("window.start")).drop("window")
 
 
 def _merge(
@@ -72,7 +81,7 @@ def _merge(
     places = [(twin >> 1, twin) for twin in twins]
     places = F.broadcast(literal_table(table.spark, places, "published_at timestamp, shelf long"))
     earlier = table.read_partitions(shelves).drop("shelf")
-    same_key = [earlier[name].eqNullSafe(changed[name]) for name in snapshots.TOTALS_KEY]
+    same_key = [earlier[name].eqNullSafe(changed[name]) for name in _KEY]
     merged = changed.unionByName(earlier.join(changed, same_key, "left_anti"))
     table.replace_partitions(merged.join(places, "published_at"))
     outcomes = snapshots.release_outcomes(table.read_partitions(twins), settings.lookback_months)
@@ -117,8 +126,8 @@ def _rescore(results: Results, settings: Settings, releases: Sequence[Row]) -> D
 def _totals(results: Results) -> Table:
     """A release published at microsecond ``n`` has the shelves ``2n`` and ``2n + 1``."""
     figures = ", ".join(f"{name}_sum double, {name}_n bigint" for name in LISTING_MEASURES)
-    schema = f"published_at timestamp, zip string, period date, zip_name string, {figures}"
-    return results.table(f"streams/{_JOB}/totals", schema, "shelf")
+    key = "published_at timestamp, zip string, period date, zip_name string, arrived_at timestamp"
+    return results.table(f"streams/{_JOB}/totals", f"{key}, {figures}", "shelf")
 
 
 def _outcomes(results: Results) -> KeyedTable:

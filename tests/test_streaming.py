@@ -155,6 +155,22 @@ def test_a_batch_needs_neither_earlier_rows_nor_other_releases(inputs, results):
     assert state.count() == 6
 
 
+@pytest.mark.parametrize("has_empty_batches", ["true", "false"])
+def test_the_state_forgets_old_arrivals_and_late_rows_still_count(
+    inputs, results, monkeypatch, session_settings, has_empty_batches
+):
+    session_settings({"spark.sql.streaming.noDataMicroBatches.enabled": has_empty_batches})
+    monkeypatch.setattr(releases, "_ARRIVAL_WINDOW", "100 milliseconds")
+    months = ["202604", "202605"]
+    for levels in ({"early": 7, "twice": 1}, {"other": 5}, {"twice": 3}):
+        deliver(inputs, "listing_releases", release(1, months, **levels))
+    stored = releases.follow_releases(inputs, results, pace=Pace(files_per_batch=1))
+    assert by_key(stored, "zip", "pending_ratio") == {"early": 7, "other": 5, "twice": 2}
+    state = inputs.spark.read.load(f"{results.folder}/streams/releases/checkpoint", "statestore")
+    remembered = [code for [code] in state.select("key.zip").collect()]
+    assert "early" not in remembered and remembered.count("twice") == len(months)
+
+
 def test_a_batch_that_stops_between_its_releases_is_replayed_without_doubling(
     inputs, results, monkeypatch
 ):
@@ -162,6 +178,8 @@ def test_a_batch_that_stops_between_its_releases_is_replayed_without_doubling(
         april = release(1, ["202603", "202604"], **levels)
         return april + release(2, ["202604", "202605"], **levels)
 
+    # The replay then happens in a later window than the batch that it repeats.
+    monkeypatch.setattr(releases, "_ARRIVAL_WINDOW", "100 milliseconds")
     deliver(inputs, "listing_releases", of_two_releases(aaaaa=1, bbbbb=7))
     releases.follow_releases(inputs, results)
     deliver(inputs, "listing_releases", of_two_releases(aaaaa=3))
