@@ -31,6 +31,8 @@ MAX_PASSES = 300
 _SEEDING_PASSES, _CANDIDATES_PER_CENTER = 2, 24
 # A pass returns, for each set of centers, at most this share of the points and at most this many.
 _BORDER_SHARE, _MOST_BORDER_POINTS = 0.25, 2048
+# The tasks' results are merged by a shuffle first if together they could be larger than this.
+_MOST_COLLECTED_BYTES = 16 * 2**20
 # A start has converged once moving its centers to their means gains less than this share of cost.
 _TOLERANCE = 1e-7
 # Figures that differ by less are equal, so that the order of summation decides nothing.
@@ -247,12 +249,13 @@ def _gather(
             for number, rows in zip(batch["keying"].to_pylist(), batch["rows"]):
                 yield number, rows.values.to_numpy().reshape(-1, width)
 
-    merged = (
-        points.mapInArrow(lambda batches: _smallest(key_points(batches), most), schema)
-        .repartition("keying")
-        .mapInArrow(lambda batches: _smallest(unpack(batches), most), schema)
-    )
-    found = dict(unpack(merged.toArrow().to_batches()))
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _smallest(unpack(batches), most)
+
+    of_tasks = points.mapInArrow(lambda batches: _smallest(key_points(batches), most), schema)
+    if points.rdd.getNumPartitions() * len(keyings) * most * width * 8 > _MOST_COLLECTED_BYTES:
+        of_tasks = of_tasks.repartition("keying").mapInArrow(merge, schema)
+    found = dict(unpack(merge(of_tasks.toArrow().to_batches())))
     parts = (found.get(number, np.zeros((0, width))) for number in range(len(keyings)))
     return [(rows[:, 0], rows[:, 1:]) for rows in parts]
 

@@ -117,7 +117,9 @@ def test_tiers_are_a_good_and_settled_clustering(sample):
     assert list(sample.cluster_label) == [TIER_LABELS[tier] for tier in labels]
 
 
-def test_tiers_ignore_row_order_and_partitioning(spark, sample):
+@pytest.mark.parametrize("collected_bytes", [0, 2**24])
+def test_tiers_ignore_row_order_and_partitioning(spark, sample, monkeypatch, collected_bytes):
+    monkeypatch.setattr(kmeans, "_MOST_COLLECTED_BYTES", collected_bytes)
     shuffled = sample[["zip", *TIER_FEATURES, "heat_score"]].sample(frac=1, random_state=1)
     rows = spark.createDataFrame(shuffled).replace(float("nan"), None).repartition(5)
     expected = dict(zip(sample.zip, sample.cluster_id))
