@@ -6,7 +6,7 @@ posting is shuffled and no term, however common, can crowd a task.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -21,6 +21,8 @@ from marketheat.llm.frames import item_blocks, text_chunks
 from marketheat.llm.words import Words, split_terms
 from marketheat.runtime import as_parquet, literal_table
 
+VECTORS = "doc_id long, length long, terms array<int>, counts array<int>"
+
 # A shard holds at most this many summary entries, where every document counts for some more.
 _SHARD_LOAD, _DOCUMENT_LOAD = 2**24, 2**11
 _QUERIES_AT_ONCE = 512
@@ -90,12 +92,24 @@ def rank_documents(
     take no part. Items that share an id are one, with the terms of all; documents that do are each
     counted and ranked. Other columns are ignored. No documents or no items give no rows.
     """
+    return rank_indexed(partial(index_terms, docs), items, k, scoring, block_size, pass_bytes)
+
+
+def rank_indexed(
+    index_over: Callable[[pa.Array], TermIndex],
+    items: DataFrame,
+    k: int = 10,
+    scoring: Bm25 = Bm25(),
+    block_size: int = 8,
+    pass_bytes: int = 2**20,
+) -> DataFrame:
+    """``rank_documents`` of a corpus that ``index_over`` supplies for the terms of some items."""
     if min(k, block_size) < 1:
         raise ValueError("k and block_size must be positive")
     schema = f"{items.select('item_id').schema.toNullable().toDDL()}, doc_id long, score long"
-    found = [literal_table(docs.sparkSession, [], schema)]
+    found = [literal_table(items.sparkSession, [], schema)]
     for block in item_blocks(items, pass_bytes):
-        index = index_terms(docs, split_terms(block["text"]).spellings)
+        index = index_over(split_terms(block["text"]).spellings)
         search = Search(block, index.vocabulary, index.statistics, scoring)
         found.append(index.vectors.mapInArrow(partial(search.best_of, k, block_size), schema))
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
@@ -115,8 +129,7 @@ def index_terms(docs: DataFrame, vocabulary: pa.Array) -> TermIndex:
             yield pa.record_batch(columns, ["doc_id", "length", "terms", "counts"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    schema = "doc_id long, length long, terms array<int>, counts array<int>"
-    counted = texts.where(F.col("doc_id").isNotNull()).mapInArrow(vectors_of, schema)
+    counted = texts.where(F.col("doc_id").isNotNull()).mapInArrow(vectors_of, VECTORS)
     vectors = as_parquet(counted.where(F.col("length") > 0), "term-vectors")
     documents, terms = vectors.agg(F.count("*"), F.sum("length")).first()
     held = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
