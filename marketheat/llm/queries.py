@@ -11,6 +11,7 @@ from marketheat.llm.alignment import align_documents, with_pair_support
 from marketheat.llm.columns import id_fold
 from marketheat.llm.decontamination import find_contamination
 from marketheat.llm.kneser_ney import score_texts, train_language_model
+from marketheat.llm.leakage import item_leakage
 from marketheat.llm.lexical_search import rank_documents
 from marketheat.llm.minhash import Resemblance
 from marketheat.llm.mixing import mix_sources
@@ -137,6 +138,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each benchmark item the documents hold verbatim, and where its longest run is."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return item_leakage(docs, items)
+
+
 def tokenizer_alignment(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:

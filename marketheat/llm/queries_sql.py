@@ -97,3 +97,28 @@ SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_
        n_hit > 0 AS contaminated
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words"""
+
+BENCHMARK_LEAKAGE = f"""
+WITH items AS MATERIALIZED (SELECT item_id, {_TERMS} AS words FROM benchmark),
+meetings AS (
+    SELECT item_id, doc_id, start, position - start AS shift,
+           start - row_number() OVER (PARTITION BY item_id, doc_id, position - start ORDER BY start)
+               AS stretch
+    FROM (SELECT item_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS start
+          FROM items)
+    JOIN (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS position
+          FROM (SELECT doc_id, {_TERMS} AS words FROM documents)) USING (word)),
+runs AS MATERIALIZED (
+    SELECT item_id, doc_id, min(start) AS start, min(start) + shift AS position, count(*) AS length
+    FROM meetings GROUP BY item_id, doc_id, shift, stretch),
+leaked AS (
+    SELECT item_id, count(DISTINCT place) AS places
+    FROM (SELECT item_id, unnest(range(start, start + length)) AS place
+          FROM runs JOIN items USING (item_id) WHERE length >= least(len(words), 10))
+    GROUP BY item_id)
+SELECT item_id, n_words, coalesce(places, 0) AS n_leaked, coalesce(length, 0) AS longest,
+       start, doc_id, position
+FROM (SELECT item_id, len(words) AS n_words FROM items)
+LEFT JOIN leaked USING (item_id) LEFT JOIN runs USING (item_id)
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY length DESC, start, doc_id, position) = 1
+"""

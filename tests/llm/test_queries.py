@@ -21,6 +21,13 @@ def documents(sample_folder) -> pd.DataFrame:
     return pd.read_parquet(f"{sample_folder}/documents.parquet")
 
 
+def run_sql(statement: str, folder: str):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        return connection.sql(statement).to_arrow_table()
+
+
 def folds(ids, count: int) -> np.ndarray:
     return np.array([zlib.crc32(str(key).encode()) % count for key in ids])
 
@@ -36,11 +43,13 @@ def folds(ids, count: int) -> np.ndarray:
     ids=["passages", "near duplicates", "search", "contamination"],
 )
 def test_query_matches_its_sql(spark, sample_folder, query, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_folder}/{name}.parquet'")
-        expected = connection.sql(statement).to_arrow_table()
-    assert_same_table(query(spark, sample_folder), expected)
+    assert_same_table(query(spark, sample_folder), run_sql(statement, sample_folder))
+
+
+def test_the_leakage_equals_that_of_pairing_all_equal_words(spark, tiny_folder):
+    expected = run_sql(queries_sql.BENCHMARK_LEAKAGE, tiny_folder)
+    assert_same_table(queries.benchmark_leakage(spark, tiny_folder), expected)
+    assert any(expected["n_leaked"].to_pylist())
 
 
 def test_the_alignment_equals_one_worked_out_byte_by_byte(spark, tiny_folder):
