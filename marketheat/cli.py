@@ -28,6 +28,7 @@ from marketheat.operators.tiers import describe_tiers
 from marketheat.runtime import build_session
 from marketheat.settings import Settings
 from marketheat.sources.inputs import Inputs
+from marketheat.sources.layouts import PRICE
 from marketheat.sources.results import Results
 from marketheat.streaming.batches import Pace
 from marketheat.streaming.intake import follow_intake
@@ -69,11 +70,10 @@ _FITTED = _switch("--fitted-weights", "score with the weights that fit-weights p
 _MODEL = "--model-from", {"metavar": "FOLDER", "help": "another results folder with the tier model"}
 _ZIPS = _list("--zips", str, "ZIP", "the markets to show")
 _SCALES = _list("--scales", float, "SCALE", "the changepoint prior scales to try")
-_SEASONS = (
-    _list("--metrics", str, "COLUMN", "the numeric columns to show"),
-    _day("--first", "the first month to take"),
-    _day("--last", "the last month to take"),
-)
+_LENGTHS = _list("--lengths", int, "N", "the numbers of observations to learn from")
+_METRIC = "--metric", {"default": PRICE, "metavar": "COLUMN", "help": "the numeric column to show"}
+_METRICS = _list("--metrics", str, "COLUMN", "the numeric columns to show")
+_RANGE = _day("--first", "the first month to take"), _day("--last", "the last month to take")
 _PACE = (
     _number("--files-per-batch", "files_per_batch", "most files to take in at once"),
     _number("--poll-seconds", "poll_seconds", "keep running and look for files this often"),
@@ -98,6 +98,7 @@ _JOBS = {
     "backtest": ("measure the forecast on held-out months", _TOP_TESTED),
     "compare-models": ("measure the forecast against the baselines on every ZIP",),
     "band-coverage": ("measure how often held-out prices fall inside the band",),
+    "compare-bands": ("measure every model's band at several lengths of history", _LENGTHS),
     "replay": ("measure the full forecast from every past year", _PERIODS),
     "tune": ("find each market's best trend flexibility", _SCALES),
     "heat-growth": ("measure the price growth that followed each heat band",),
@@ -106,7 +107,8 @@ _JOBS = {
     "track-tiers": ("follow the markets of the stored history between those tiers", _MODEL),
     "scorecard": ("join the stored results into one row per market",),
     "watchlist": ("set chosen markets' stored prices beside their forecasts", _ZIPS),
-    "seasons": ("sum up each calendar month of the stored panel", _ZIPS, *_SEASONS),
+    "seasons": ("sum up each calendar month of the stored panel", _ZIPS, _METRICS, *_RANGE),
+    "deep-dive": ("trace and forecast stored markets' metric", _ZIPS, _METRIC, *_RANGE, _PERIODS),
     "report": ("publish the market report's tables",),
     "daily": ("fetch, recompute what changed, report", _FORCE, _LANDED, _LOOKBACK, _TOP, _PERIODS),
     "stream-releases": ("keep scores current as releases arrive", _LOOKBACK, _KEEP, *_PACE),
@@ -186,6 +188,9 @@ def _run(
             return compared.groupBy("best_model").count()
         case "band-coverage":
             return validate.validate_band(inputs.zips, results, settings).orderBy("months_ahead")
+        case "compare-bands":
+            lengths = args.lengths or validate.HISTORY_LENGTHS
+            validate.compare_bands(inputs.zips, results, settings, lengths)
         case "replay":
             validate.replay_forecasts(inputs.zips, results, settings)
         case "tune":
@@ -207,6 +212,9 @@ def _run(
             return results.watchlist_changes.read().orderBy("position")
         case "seasons":
             explore.publish_seasons(results, args.zips, args.metrics, args.first, args.last)
+        case "deep-dive":
+            choice = args.zips, args.metric, args.first, args.last
+            explore.publish_deep_dive(results, *choice, settings)
         case "report":
             return report.publish_report(results, settings)
         case "daily":

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.errors import MissingColumnsError
-from marketheat.operators import crosschecks, outlook, series
+from marketheat.operators import crosschecks, forecasting, outlook, series
 from marketheat.operators.ranking import heat_positions, hottest_codes
 from marketheat.operators.seasonality import seasonal_patterns
 from marketheat.runtime import materialize, run_together
+from marketheat.settings import DEFAULTS, Settings
+from marketheat.sources.layouts import PRICE
 from marketheat.sources.results import Results
 
 
@@ -72,6 +74,41 @@ def publish_seasons(
     By default this covers every market, every numeric column and the whole history of the stored
     ZIP panel, which is required. ``first`` and ``last`` are both included.
     """
+    observed, keys = _stored_series(results, zips, metrics, first, last), ("zip", "metric")
+    overlay = results.seasonal_overlay.overwrite(series.by_calendar_month(observed, *keys))
+    return results.seasonal_patterns.overwrite(seasonal_patterns(overlay, *keys))
+
+
+def publish_deep_dive(
+    results: Results,
+    zips: Sequence[str] | None = None,
+    metric: str = PRICE,
+    first: date | None = None,
+    last: date | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store and return some markets' monthly ``metric``, its yearly change and a fresh forecast.
+
+    Both use only the months from ``first`` to ``last``, and a market with too few of them has no
+    forecast. The default market is the hottest of the stored scores. The stored ZIP panel is
+    required; its order and Bloom filters spare the row groups of all other markets.
+    """
+    if zips is None:
+        zips = hottest_codes(results.market_scores.read(), 1)
+    observed = materialize(_stored_series(results, zips, [metric], first, last))
+    paths = forecasting.forecast(observed, settings, keys=("zip", "metric"))
+    compared = series.year_over_year(observed).join(paths, ["zip", "metric", "ds"], "full")
+    return results.deep_dive.overwrite(compared.fillna({"is_forecast": False}))
+
+
+def _stored_series(
+    results: Results,
+    zips: Sequence[str] | None,
+    metrics: Sequence[str] | None,
+    first: date | None,
+    last: date | None,
+) -> DataFrame:
+    """The chosen monthly series of the stored ZIP panel; None chooses all."""
     panel = results.zip_panel.read()
     numeric = [name for name, kind in panel.dtypes if kind == "double"]
     metrics = list(dict.fromkeys(metrics or numeric))
@@ -79,10 +116,7 @@ def publish_seasons(
         raise MissingColumnsError(results.zip_panel.path, missing)
     chosen = panel if zips is None else _of_markets(panel, zips)
     observed = series.monthly_series_by_metric(chosen, metrics)
-    observed = series.between(observed, first or date.min, last or date.max)
-    keys = ("zip", "metric")
-    overlay = results.seasonal_overlay.overwrite(series.by_calendar_month(observed, *keys))
-    return results.seasonal_patterns.overwrite(seasonal_patterns(overlay, *keys))
+    return series.between(observed, first or date.min, last or date.max)
 
 
 def _of_markets(rows: DataFrame, zips: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marketheat.jobs.forecast import counted_fits
 from marketheat.operators import validation
 from marketheat.operators.backtesting import backtest, compare_models
-from marketheat.operators.forecasting import trend_model
+from marketheat.operators.forecasting import calibrated_baselines, trend_model
 from marketheat.operators.models import BASELINES
 from marketheat.operators.series import monthly_series
 from marketheat.runtime import materialize
@@ -17,6 +17,7 @@ from marketheat.sources.panels import ZipFeed
 from marketheat.sources.results import Results
 
 PRIOR_SCALES = (0.001, 0.01, 0.05, 0.15, 0.5)
+HISTORY_LENGTHS = (12, 18, 24, 36, 60)
 
 
 def compare_with_baselines(
@@ -34,6 +35,19 @@ def validate_band(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS
     return results.band_coverage.overwrite(validation.band_coverage(measured))
 
 
+def compare_bands(
+    feed: ZipFeed,
+    results: Results,
+    settings: Settings = DEFAULTS,
+    lengths: Sequence[int] = HISTORY_LENGTHS,
+) -> DataFrame:
+    """Store how much each model's band holds, and how wide it is, for each length of history."""
+    contenders = calibrated_baselines(settings) | {"trend": trend_model(settings)}
+    measured = validation.backtest_by_history(_prices(feed), contenders, lengths, settings)
+    coverage = validation.band_coverage(measured, ("model", "history", "months_ahead"))
+    return results.band_comparison.overwrite(coverage)
+
+
 def replay_forecasts(feed: ZipFeed, results: Results, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the errors of the full forecast, made anew from every past year of every market."""
     series = materialize(_prices(feed))

@@ -15,10 +15,10 @@ from marketheat.runtime import materialize
 from marketheat.settings import DEFAULTS, Settings
 
 
-def _with_cutoff(series: DataFrame, horizon: int) -> DataFrame:
+def _with_cutoff(series: DataFrame, horizon: int, keys: Sequence[str] = ("zip",)) -> DataFrame:
     """Add the series' length and the last ``ds`` before its final ``horizon`` observations."""
     whole = (
-        Window.partitionBy("zip")
+        Window.partitionBy(*keys)
         .orderBy(F.desc("ds"))
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
@@ -30,35 +30,40 @@ def _with_cutoff(series: DataFrame, horizon: int) -> DataFrame:
     ).withColumn("is_held_out", F.col("ds") > F.col("cutoff"))
 
 
-def split_holdout(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def split_holdout(
+    series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
+) -> DataFrame:
     """Mark the last observations of each long enough series as held out."""
     return (
-        _with_cutoff(series, settings.backtest_horizon)
+        _with_cutoff(series, settings.backtest_horizon, keys)
         .where(F.col("observations") >= settings.backtest_min_observations)
         .drop("observations")
     )
 
 
 def backtest(
-    series: DataFrame, named_models: Mapping[str, Model], settings: Settings = DEFAULTS
+    series: DataFrame,
+    named_models: Mapping[str, Model],
+    settings: Settings = DEFAULTS,
+    keys: Sequence[str] = ("zip",),
 ) -> DataFrame:
     """One row per model and held-out observation that it predicted, with the relative error.
 
     Models predict the calendar months right after their training data, so a gap loses held-out
     observations. Implausibly low actuals are placeholders and would swamp every real error.
     """
-    split = split_holdout(series, settings)
+    split = split_holdout(series, settings, keys)
     ahead = month_index(F.col("ds")) - month_index(F.col("cutoff"))
     actuals = split.where(
         F.col("is_held_out") & (F.col("y") >= settings.min_plausible_price)
-    ).select("zip", "ds", ahead.alias("months_ahead"), F.col("y").alias("actual"))
-    training = split.where(~F.col("is_held_out"))
-    fits = fit_series(training, named_models, settings.backtest_horizon, with_history=False)
+    ).select(*keys, "ds", ahead.alias("months_ahead"), F.col("y").alias("actual"))
+    training, horizon = split.where(~F.col("is_held_out")), settings.backtest_horizon
+    fits = fit_series(training, named_models, horizon, keys=keys, with_history=False)
     error = relative_error(F.col("actual"), F.col("yhat"))
     return (
-        forecast_rows(fits, ["model", "zip"])
-        .join(actuals, ["zip", "ds"])
-        .select("model", "zip", "ds", "months_ahead", "actual", *BAND, error.alias("abs_pct_error"))
+        forecast_rows(fits, ["model", *keys])
+        .join(actuals, [*keys, "ds"])
+        .select("model", *keys, "ds", "months_ahead", "actual", *BAND, error.alias("abs_pct_error"))
     )
 
 

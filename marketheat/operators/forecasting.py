@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketheat.functions.dates import month_at, month_index
-from marketheat.operators.models import BAND, Model, is_stackable, stackable, trend_and_season
+from marketheat.operators.models import (
+    BAND,
+    BASELINES,
+    Model,
+    is_stackable,
+    stackable,
+    trend_and_season,
+    with_conformal_band,
+)
 from marketheat.runtime import ship_with_tasks
 from marketheat.settings import DEFAULTS, Settings
 
@@ -36,6 +44,14 @@ def trend_model(settings: Settings = DEFAULTS) -> Model:
     return stackable(tuned)
 
 
+def calibrated_baselines(settings: Settings = DEFAULTS) -> dict[str, Model]:
+    """The flat and the drift model, each with a band from its own earlier errors."""
+    return {
+        name: with_conformal_band(model, settings.interval_width, least_history=2)
+        for name, model in BASELINES.items()
+    }
+
+
 def forecast(
     series: DataFrame, settings: Settings = DEFAULTS, keys: Sequence[str] = ("zip",)
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """How far the forecasts and the heat score can be trusted, measured on the past."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from marketheat.functions.dates import month_index
 from marketheat.operators import population
-from marketheat.operators.backtesting import mean_error, relative_error, split_holdout
+from marketheat.operators.backtesting import backtest, mean_error, relative_error, split_holdout
 from marketheat.operators.forecasting import fit_series, forecast_rows, trend_model
-from marketheat.operators.models import BAND
+from marketheat.operators.models import BAND, Model
 from marketheat.operators.population import Quantile, exact_quantiles
 from marketheat.operators.ranking import heat_positions
 from marketheat.operators.series import MONTHS_PER_YEAR
@@ -22,15 +22,15 @@ HEAT_BANDS = 5
 _ORIGIN = ["zip", "cutoff", "last_price"]
 
 
-def band_coverage(measured: DataFrame) -> DataFrame:
-    """Per month ahead: how many of a backtest's actuals lie under, within and over their band."""
+def band_coverage(measured: DataFrame, by: Sequence[str] = ("months_ahead",)) -> DataFrame:
+    """Per group: how many of a backtest's actuals lie under, within and over their band."""
     actual, low, high = F.col("actual"), F.col("yhat_lower"), F.col("yhat_upper")
     points = materialize(
-        measured.select("months_ahead", actual, low, high, ((high - low) / actual).alias("width"))
+        measured.select(*by, actual, low, high, ((high - low) / actual).alias("width"))
     )
-    widths = exact_quantiles(points, {"median_width": Quantile("width", 0.5)}, ["months_ahead"])
+    widths = exact_quantiles(points, {"median_width": Quantile("width", 0.5)}, by)
     return (
-        points.groupBy("months_ahead")
+        points.groupBy(*by)
         .agg(
             F.count("*").alias("tested"),
             F.count_if(actual < low).alias("below"),
@@ -38,10 +38,34 @@ def band_coverage(measured: DataFrame) -> DataFrame:
             F.count_if(actual > high).alias("above"),
         )
         .withColumn("coverage", F.col("inside") / F.col("tested"))
-        .join(widths, "months_ahead")
+        .join(widths, list(by))
     )
 
 
+def backtest_by_history(
+    series: DataFrame,
+    named_models: Mapping[str, Model],
+    lengths: Sequence[int],
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The backtest as if each market had only its last ``history`` observations to learn from.
+
+    Young markets are forecast but too short to be backtested, so older ones stand in for them. A
+    market takes part at each of the ``lengths`` that it can fill, with the same held-out months.
+    """
+    newest_first = Window.partitionBy("zip").orderBy(F.desc("ds"))
+    whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    places = {"age": F.row_number().over(newest_first), "length": F.count("*").over(whole)}
+    needed = F.col("history") + settings.backtest_horizon
+    shortened = (
+        series.withColumns(places)
+        .withColumn("history", F.explode(F.lit(sorted(set(lengths)))))
+        .where(needed.between(F.col("age"), F.col("length")))
+    )
+    settings = replace(settings, backtest_min_training=min(lengths))
+    return backtest(shortened, named_models, settings, keys=("zip", "history"))
+
+
 def fit_from_past_origins(series: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The forecast as it would have been made one horizon ago, two horizons ago, and so on.
 

@@ -60,3 +60,14 @@ def seasonal_patterns(spark: SparkSession, folder: str, **choice) -> DataFrame:
     results = Results.scratch(spark)
     store_panel(Inputs(spark, folder).zips, results.zip_panel)
     return explore.publish_seasons(results, **choice)
+
+
+def market_deep_dive(spark: SparkSession, folder: str, **choice) -> DataFrame:
+    """A market's history, yearly change and forecast; ``choice`` is ``publish_deep_dive``'s."""
+    feed, results = Inputs(spark, folder).zips, Results.scratch(spark)
+    run_together(
+        spark,
+        lambda: results.market_scores.overwrite(without_tiers(score_listings(feed))),
+        lambda: store_panel(feed, results.zip_panel),
+    )
+    return explore.publish_deep_dive(results, **choice)

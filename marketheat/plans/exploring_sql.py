@@ -1,6 +1,8 @@
 """DuckDB statements of the queries over stored results."""
 
 from marketheat.plans import fragments_sql as sql
+from marketheat.plans.scores_sql import SCORED_ZIPS
+from marketheat.plans.trends_sql import YEAR_OVER_YEAR
 
 SEASONAL_PATTERNS = f"""
 WITH observed AS (
@@ -16,3 +18,6 @@ SELECT zip, metric, CAST(month(period) AS INT) AS month_num, count(*) AS years,
 FROM (SELECT *, CASE WHEN count(*) OVER same_year = 12 THEN y - avg(y) OVER same_year END AS effect
       FROM observed WINDOW same_year AS (PARTITION BY zip, metric, year(period)))
 GROUP BY ALL"""
+
+HOTTEST_MARKET_HISTORY = f"""
+FROM ({YEAR_OVER_YEAR}) WHERE zip IN (SELECT zip FROM ({sql.hottest(SCORED_ZIPS, 1)}))"""

@@ -144,6 +144,16 @@ def backtest_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return validate.validate_band(Inputs(spark, folder).zips, Results.scratch(spark))
 
 
+def backtest_calibrated_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat and drift models' backtest on every ZIP, with bands from their earlier errors."""
+    return backtesting.backtest(zip_prices(spark, folder), forecasting.calibrated_baselines())
+
+
+def backtest_band_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage and width of every model's band, for markets from one to five years old."""
+    return validate.compare_bands(Inputs(spark, folder).zips, Results.scratch(spark))
+
+
 def backtest_rolling_origin(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve-month forecast from every past year of every ZIP, against what then happened."""
     return validate.replay_forecasts(Inputs(spark, folder).zips, Results.scratch(spark))

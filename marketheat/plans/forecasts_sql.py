@@ -48,6 +48,44 @@ SELECT model, zip, ds, actual,
        abs(actual - yhat) / actual AS abs_pct_error
 FROM tested JOIN ends USING (zip)"""
 
+CALIBRATED_BASELINE_BACKTEST = f"""
+WITH training AS MATERIALIZED (
+    SELECT zip, ds, y, y - lag(y) OVER in_time AS step, row_number() OVER in_time AS place,
+           count(*) OVER (PARTITION BY zip) AS n
+    FROM ({HOLDOUT_SPLIT}) WHERE NOT is_held_out WINDOW in_time AS (PARTITION BY zip ORDER BY ds)),
+origins AS (
+    SELECT *, unnest(['flat', 'drift']) AS model FROM training
+    WHERE list_contains(list_transform(range(32), lambda k: 2 + k * (n - 3) // 31), place)),
+errors AS (
+    SELECT model, zip, date_diff('month', origins.ds, later.ds) AS ahead,
+           abs(later.y - origins.y - if(model = 'drift', ahead * origins.step, 0)) AS miss
+    FROM origins JOIN training later USING (zip) WHERE ahead BETWEEN 1 AND 12),
+ranked AS (
+    SELECT model, zip, ahead, list_sort(list(miss)) AS misses, 0.9e0 * (count(*) + 1) AS rank
+    FROM errors GROUP BY model, zip, ahead HAVING rank <= count(*)),
+measured AS (
+    SELECT model, zip, ahead, misses[CAST(floor(rank) AS INT)] AS below,
+           (below + rank % 1 * (misses[CAST(ceil(rank) AS INT)] - below)) / sqrt(ahead) AS pace
+    FROM ranked),
+walks AS (SELECT zip, 1.6448536269514722 * sqrt(avg(step ** 2)) AS walk FROM training GROUP BY zip),
+widths AS (
+    SELECT model, zip, ahead, sqrt(ahead) * coalesce(last_value(pace IGNORE NULLS) OVER (
+               PARTITION BY model, zip ORDER BY ahead), walk) AS width
+    FROM (SELECT *, unnest(['flat', 'drift']) AS model FROM walks, range(1, 13) months(ahead))
+    LEFT JOIN measured USING (model, zip, ahead)),
+paths AS (SELECT model, zip, list(width ORDER BY ahead) AS path FROM widths GROUP BY model, zip),
+tested AS (
+    SELECT *, CAST(date_diff('month', cutoff, ds) AS INT) AS months_ahead
+    FROM ({BASELINE_BACKTEST}) JOIN ({HOLDOUT_SPLIT}) USING (zip, ds)),
+pooled AS (
+    SELECT *, list_max(list_transform(generate_series(1, months_ahead), lambda low: list_min(
+                  list_transform(range(months_ahead, 13), lambda high: list_avg(path[low:high])))))
+              AS half_width
+    FROM tested JOIN paths USING (model, zip))
+SELECT model, zip, ds, months_ahead, actual, yhat, yhat - half_width AS yhat_lower,
+       yhat + half_width AS yhat_upper, abs_pct_error
+FROM pooled"""
+
 _SERIES_LENGTHS = f"SELECT zip, count(*) AS observations FROM ({ZIP_PRICES}) GROUP BY zip"
 
 UNTESTABLE_MARKETS = f"""

@@ -109,6 +109,7 @@ class Results:
         "trend_mape_pct double, best_model string"
     )
     band_coverage = _Stored()
+    band_comparison = _Stored()
     rolling_backtest = _Stored()
     forecast_tuning = _Stored()
     heat_forward_growth = _Stored()
@@ -137,6 +138,10 @@ class Results:
     watchlist_changes = _Stored()
     seasonal_overlay = _Stored()
     seasonal_patterns = _Stored()
+    deep_dive = _Stored(
+        "zip string, metric string, ds date, y double, prev_year double, yoy_delta double, "
+        f"yoy_pct double, {_BAND}, is_forecast boolean"
+    )
 
     current_scores = _Stored(_SNAPSHOT)
     merged_panel = _Stored(

@@ -5,7 +5,7 @@ import pytest
 from marketheat.cli import main
 from marketheat.errors import MissingColumnsError, MissingTableError
 from marketheat.jobs import explore
-from marketheat.plans import comparisons_sql, exploring, scores_sql, trends_sql
+from marketheat.plans import comparisons_sql, exploring, exploring_sql, scores_sql, trends_sql
 from marketheat.runtime import literal_table
 from tests.support import assert_same_table, month, run_sql, tuples
 
@@ -33,7 +33,13 @@ def run(job: str, results, *options) -> None:
 
 
 @pytest.mark.parametrize(
-    "job", [explore.publish_scorecard, explore.publish_watchlist, explore.publish_seasons]
+    "job",
+    [
+        explore.publish_scorecard,
+        explore.publish_watchlist,
+        explore.publish_seasons,
+        explore.publish_deep_dive,
+    ],
 )
 def test_a_job_fails_without_its_stored_tables(results, job):
     with pytest.raises(MissingTableError):
@@ -90,6 +96,25 @@ def test_seasons_take_any_markets_metrics_and_range(results):
         explore.publish_seasons(results, metrics=["rent"])
 
 
+def test_the_deep_dive_compares_and_forecasts_within_the_chosen_range(results):
+    rows = [(key, month(at), None, 100 + at if at < 24 else 0) for key in "ab" for at in range(30)]
+    store(results.zip_panel, [*rows, ("young", month(9), None, 5)], PANEL)
+    choice = "--zips a young unknown --metric sq.ft --first 2020-07-01 --last 2021-12-01"
+    run("deep-dive", results, *choice.split(), "--periods=1")
+    *_, last, future, young = path = tuples(results.deep_dive.read())
+    assert [row[2] for row in path] == [*map(month, range(6, 25)), month(9)]
+    assert [row[5] for row in path] == [None] * 12 + [12] * 6 + [None] * 2
+    assert (last[-1], future[-1], future[7]) == (False, True, pytest.approx(124, rel=1e-3))
+    assert young == ("young", "sq.ft", month(9), 5, *[None] * 6, False)
+
+
+def test_the_deep_dive_of_the_sample_is_the_hottest_market(spark, sample_folder):
+    path = exploring.market_deep_dive(spark, sample_folder)
+    expected = run_sql(exploring_sql.HOTTEST_MARKET_HISTORY, sample_folder)
+    assert_same_table(path.where("NOT is_forecast").select(expected.column_names), expected)
+    assert path.where("yhat BETWEEN yhat_lower AND yhat_upper").count() == len(expected) + 12
+
+
 def test_the_scorecard_of_the_sample_agrees_with_its_parts(spark, sample_folder):
     card = exploring.market_scorecard(spark, sample_folder)
     scores = run_sql(scores_sql.ZIP_HEAT_SCORES, sample_folder)
@@ -109,6 +134,8 @@ def test_the_watchlist_of_the_sample_shows_its_markets_prices(spark, sample_fold
     assert_same_table(fitted.select("zip", "ds", "actual"), run_sql(statement, sample_folder))
 
 
-@pytest.mark.parametrize("query", [exploring.market_scorecard, exploring.forecast_watchlist])
+@pytest.mark.parametrize(
+    "query", [exploring.market_scorecard, exploring.forecast_watchlist, exploring.market_deep_dive]
+)
 def test_no_markets_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []

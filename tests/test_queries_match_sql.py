@@ -87,6 +87,7 @@ STATED_IN_SQL = {
     forecasts.forecast_seasonal_trend: forecasts_sql.SEASONAL_TREND_FORECAST,
     forecasts.holdout_split: forecasts_sql.HOLDOUT_SPLIT,
     forecasts.backtest_custom_models: forecasts_sql.BASELINE_BACKTEST,
+    forecasts.backtest_calibrated_models: forecasts_sql.CALIBRATED_BASELINE_BACKTEST,
     forecasts.backtest_skipped: forecasts_sql.UNTESTABLE_MARKETS,
     economy.macro_ingest: economy_sql.MACRO_SERIES,
     economy.macro_latest: economy_sql.LATEST_READINGS,
