@@ -298,7 +298,8 @@ def _least_noise(values: np.ndarray) -> np.ndarray:
     leave a band of no width. Its steps show the noise without any fit; their say fades with length.
     """
     steps = np.diff(values)
-    variance = _robust_variance(steps - np.median(steps, axis=-1, keepdims=True)) / 2
+    unsteadiness = steps - np.median(steps, axis=-1, keepdims=True)
+    variance = _robust_variance(unsteadiness, least=0) / 2
     return variance * np.interp(values.shape[-1], _TELLING_LENGTHS, (1, 0))
 
 
@@ -326,8 +327,8 @@ def _penalised(matrix: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _robust_variance(errors: np.ndarray) -> np.ndarray:
+def _robust_variance(errors: np.ndarray, least: float = _LEAST_NOISE_VARIANCE) -> np.ndarray:
     """The variance of normal errors that have this median absolute size."""
     sizes, middle = np.sort(np.abs(errors)), errors.shape[-1] // 2
     median = (sizes[..., middle, None] + sizes[..., -1 - middle, None]) / 2
-    return np.maximum((1.4826 * median) ** 2, _LEAST_NOISE_VARIANCE)
+    return np.maximum((1.4826 * median) ** 2, least)
