@@ -60,13 +60,20 @@ def backtest(
     training, horizon = split.where(~F.col("is_held_out")), settings.backtest_horizon
     fits = fit_series(training, named_models, horizon, keys=keys, with_history=False)
     error = relative_error(F.col("actual"), F.col("yhat"))
-    return (
-        forecast_rows(fits, ["model", *keys])
-        .join(actuals, [*keys, "ds"])
-        .select("model", *keys, "ds", "months_ahead", "actual", *BAND, error.alias("abs_pct_error"))
+    return with_actuals(forecast_rows(fits, ["model", *keys]), actuals, [*keys, "ds"]).select(
+        "model", *keys, "ds", "months_ahead", "actual", *BAND, error.alias("abs_pct_error")
     )
 
 
+def with_actuals(predictions: DataFrame, actuals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join predictions to what happened by a shuffle, since both sides grow with the feed.
+
+    Spark guesses their sizes from the compressed feed and knows nothing of the models and months
+    that multiply them. Left to itself it would gather millions of rows for a broadcast.
+    """
+    return predictions.join(actuals.hint("merge"), list(on))
+
+
 def relative_error(actual: Column, predicted: Column) -> Column:
     """How far a prediction is off, as a fraction of the actual value; null if that is 0."""
     return F.try_divide(F.abs(actual - predicted), actual)
@@ -103,8 +110,12 @@ def untestable_markets(
 
 def mean_error(error: Column) -> Column:
     """Aggregate over one market's months, summed in order so that equals tie."""
-    total = F.aggregate(F.sort_array(F.collect_list(error)), F.lit(0.0), add)
-    return F.try_divide(total, F.count(error))
+    return ordered_mean(F.collect_list(error))
+
+
+def ordered_mean(errors: Column) -> Column:
+    """The mean of an array without nulls, summed from its least value up; null if it is empty."""
+    return F.try_divide(F.aggregate(F.sort_array(errors), F.lit(0.0), add), F.size(errors))
 
 
 def _errors_by_market(results: DataFrame) -> DataFrame:

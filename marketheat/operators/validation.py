@@ -3,12 +3,18 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketheat.functions.dates import month_index
 from marketheat.operators import population
-from marketheat.operators.backtesting import backtest, mean_error, relative_error, split_holdout
+from marketheat.operators.backtesting import (
+    backtest,
+    ordered_mean,
+    relative_error,
+    split_holdout,
+    with_actuals,
+)
 from marketheat.operators.forecasting import fit_series, forecast_rows, trend_model
 from marketheat.operators.models import BAND, Model
 from marketheat.operators.population import Quantile, exact_quantiles
@@ -93,19 +99,15 @@ def errors_from_past_origins(
     """Each of those forecasts against the plausible prices that followed, and against no change."""
     actuals = series.where(F.col("y") >= settings.min_plausible_price)
     actual = F.col("y")
-    return (
-        forecast_rows(fits, _ORIGIN)
-        .join(actuals, ["zip", "ds"])
-        .select(
-            "zip",
-            "cutoff",
-            "ds",
-            (month_index(F.col("ds")) - month_index(F.col("cutoff"))).alias("months_ahead"),
-            actual.alias("actual"),
-            *BAND,
-            relative_error(actual, F.col("yhat")).alias("abs_pct_error"),
-            relative_error(actual, F.col("last_price")).alias("flat_error"),
-        )
+    return with_actuals(forecast_rows(fits, _ORIGIN), actuals, ["zip", "ds"]).select(
+        "zip",
+        "cutoff",
+        "ds",
+        (month_index(F.col("ds")) - month_index(F.col("cutoff"))).alias("months_ahead"),
+        actual.alias("actual"),
+        *BAND,
+        relative_error(actual, F.col("yhat")).alias("abs_pct_error"),
+        relative_error(actual, F.col("last_price")).alias("flat_error"),
     )
 
 
@@ -124,20 +126,36 @@ def fit_prior_scales(
 def errors_by_prior_scale(
     fits: DataFrame, series: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per market and scale: the error in training and held out. A tie goes to the stiffer trend."""
-    actual, predicted = F.col("y"), F.col("yhat")
-    is_tested = F.col("is_forecast") & (actual >= settings.min_plausible_price)
-    error = F.when(is_tested, relative_error(actual, predicted))
-    squared = F.when(~F.col("is_forecast"), (actual - predicted) ** 2)
+    """Per market and scale: the error in training and held out. A tie goes to the stiffer trend.
+
+    A path stays one row and meets its market's prices, at most one a month, as one row too.
+    """
+    observation = F.struct(month_index(F.col("ds")), "y")
+    prices = series.groupBy("zip").agg(F.map_from_entries(F.collect_list(observation)).alias("y"))
+
+    def held_out_error(month: Column, predicted: Column) -> Column:
+        actual = F.try_element_at("y", month)
+        is_tested = (month > F.col("last_month")) & (actual >= settings.min_plausible_price)
+        return F.when(is_tested, relative_error(actual, predicted))
+
+    def training_square(month: Column, predicted: Column) -> Column:
+        return F.when(month <= F.col("last_month"), (F.try_element_at("y", month) - predicted) ** 2)
+
     best_first = Window.partitionBy("zip").orderBy(F.round("mape_pct", 6), "prior_scale")
     return (
-        forecast_rows(fits, ["zip", "model"])
-        .join(series, ["zip", "ds"])
-        .groupBy("zip", F.col("model").cast("double").alias("prior_scale"))
-        .agg(
-            F.count(error).alias("months_tested"),
-            F.sqrt(mean_error(squared)).alias("train_rmse"),
-            (mean_error(error) * 100).alias("mape_pct"),
+        with_actuals(fits, prices, ["zip"])
+        .select(
+            "zip",
+            "model",
+            F.array_compact(F.zip_with("months", "yhat", held_out_error)).alias("errors"),
+            F.array_compact(F.zip_with("months", "yhat", training_square)).alias("squares"),
+        )
+        .select(
+            "zip",
+            F.col("model").cast("double").alias("prior_scale"),
+            F.size("errors").cast("bigint").alias("months_tested"),
+            F.sqrt(ordered_mean(F.col("squares"))).alias("train_rmse"),
+            (ordered_mean(F.col("errors")) * 100).alias("mape_pct"),
         )
         .where(F.col("months_tested") > 0)
         .withColumn("is_best", F.row_number().over(best_first) == 1)

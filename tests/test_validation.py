@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marketheat.operators import forecasting, validation
+from marketheat.operators import backtesting, forecasting, models, validation
 from marketheat.plans import forecasts, forecasts_sql, trends_sql
 from marketheat.runtime import literal_table
 from tests.support import assert_same_table, by_key, month, run_sql, tuples
@@ -69,6 +69,43 @@ def test_tuning_agrees_with_the_backtest_and_picks_one_scale_each(spark, sample_
     assert (fits[0.5] < fits[0.001]).mean() > 0.8
 
 
+def tuning_errors(prices):
+    return validation.errors_by_prior_scale(validation.fit_prior_scales(prices, [0.15]), prices)
+
+
+def replayed_errors(prices):
+    return validation.errors_from_past_origins(validation.fit_from_past_origins(prices), prices)
+
+
+def baseline_errors(prices):
+    return backtesting.backtest(prices, models.BASELINES)
+
+
+@pytest.mark.parametrize("errors_of", [tuning_errors, replayed_errors, baseline_errors])
+def test_predictions_and_prices_are_not_broadcast_however_small_they_look(
+    spark, session_settings, errors_of
+):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    errors = errors_of(series(spark, a=line_and_wave(np.arange(600, 654))))
+    assert errors.collect()
+    assert "Broadcast" not in errors._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tuning_matches_prices_by_month_across_gaps_and_placeholders(spark):
+    months = np.arange(600, 648)
+    values = line_and_wave(months) + np.random.default_rng(0).normal(0, 3000, len(months))
+    values[44] = 1
+    gapped = [None if at in (7, 42) else value for at, value in enumerate(values)]
+    training, tested = np.r_[:7, 8:41], np.array([41, 43, 45, 46])
+    misses = values - forecasting.trend_model()(months[training], values[training], months)[0]
+    rmse = np.sqrt(np.mean(misses[training] ** 2))
+    mape = 100 * np.mean(np.abs(misses[tested]) / values[tested])
+    prices = series(spark, gapped=gapped, unpriced=[*values[:40], *[1] * 6], short=values[:9])
+    assert tuples(tuning_errors(prices)) == [
+        ("gapped", 0.15, 4, pytest.approx(rmse), pytest.approx(mape), True)
+    ]
+
+
 def test_growth_needs_two_plausible_prices_exactly_a_year_apart(spark):
     def prices(first, later, gap=11):
         return [first, *[None] * gap, later]
