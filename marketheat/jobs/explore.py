@@ -74,8 +74,12 @@ def publish_seasons(
     By default this covers every market, every numeric column and the whole history of the stored
     ZIP panel, which is required. ``first`` and ``last`` are both included.
     """
-    observed, keys = _stored_series(results, zips, metrics, first, last), ("zip", "metric")
-    overlay = results.seasonal_overlay.overwrite(series.by_calendar_month(observed, *keys))
+    panel, metrics = _stored_panel(results, zips, metrics)
+    observed = _series_between(series.gathered_by_market(panel, metrics), metrics, first, last)
+    keys = ("zip", "metric")
+    overlay = series.by_calendar_month(observed, *keys)
+    results.seasonal_overlay.overwrite(overlay)
+    # The stored overlay has a row per value; shuffling the panel again moves far fewer bytes.
     return results.seasonal_patterns.overwrite(seasonal_patterns(overlay, *keys))
 
 
@@ -95,27 +99,29 @@ def publish_deep_dive(
     """
     if zips is None:
         zips = hottest_codes(results.market_scores.read(), 1)
-    observed = materialize(_stored_series(results, zips, [metric], first, last))
+    panel, metrics = _stored_panel(results, zips, [metric])
+    observed = materialize(_series_between(panel, metrics, first, last))
     paths = forecasting.forecast(observed, settings, keys=("zip", "metric"))
     compared = series.year_over_year(observed).join(paths, ["zip", "metric", "ds"], "full")
     return results.deep_dive.overwrite(compared.fillna({"is_forecast": False}))
 
 
-def _stored_series(
-    results: Results,
-    zips: Sequence[str] | None,
-    metrics: Sequence[str] | None,
-    first: date | None,
-    last: date | None,
-) -> DataFrame:
-    """The chosen monthly series of the stored ZIP panel; None chooses all."""
+def _stored_panel(
+    results: Results, zips: Sequence[str] | None, metrics: Sequence[str] | None
+) -> tuple[DataFrame, list[str]]:
+    """The chosen markets of the stored ZIP panel, and the chosen metrics; None chooses all."""
     panel = results.zip_panel.read()
     numeric = [name for name, kind in panel.dtypes if kind == "double"]
     metrics = list(dict.fromkeys(metrics or numeric))
     if missing := set(metrics) - set(numeric):
         raise MissingColumnsError(results.zip_panel.path, missing)
-    chosen = panel if zips is None else _of_markets(panel, zips)
-    observed = series.monthly_series_by_metric(chosen, metrics)
+    return panel if zips is None else _of_markets(panel, zips), metrics
+
+
+def _series_between(
+    panel: DataFrame, metrics: Sequence[str], first: date | None, last: date | None
+) -> DataFrame:
+    observed = series.monthly_series_by_metric(panel, metrics)
     return series.between(observed, first or date.min, last or date.max)
 
 

@@ -1,6 +1,6 @@
 """What each calendar month typically brings."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketheat.operators.series import MONTHS_PER_YEAR
@@ -11,15 +11,32 @@ def seasonal_patterns(overlay: DataFrame, *keys: str) -> DataFrame:
 
     The effect is the median, over the years with all twelve months, of the month's distance from
     its year's mean; null without such a year. A series holds one row per month of the calendar,
-    so it is small enough to gather, and one shuffle serves both steps.
+    so it is small enough to gather. Each of its years becomes one row before anything is sorted,
+    and an overlay that is already partitioned by one of the ``keys`` is not shuffled.
     """
-    same_year = Window.partitionBy(*keys, "year")
-    is_full = F.count("*").over(same_year) == MONTHS_PER_YEAR
+    names = {number: f"month_{number}" for number in range(1, MONTHS_PER_YEAR + 1)}
+    side_by_side = (
+        F.max(F.when(F.col("month_num") == number, F.col("y"))).alias(name)
+        for number, name in names.items()
+    )
+    # A missing month makes the sum null.
+    full_year_mean = sum(map(F.col, names.values())) / MONTHS_PER_YEAR
+    over_the_years = (
+        F.struct(
+            F.lit(number).alias("month_num"),
+            F.sort_array(F.collect_list(name)).alias("y"),
+            F.sort_array(F.collect_list(F.col(name) - F.col("full_year_mean"))).alias("effect"),
+        )
+        for number, name in names.items()
+    )
     return (
-        overlay.repartition(*keys)
-        .withColumn("effect", F.when(is_full, F.col("y") - F.avg("y").over(same_year)))
-        .groupBy(*keys, "month_num")
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("y", "effect")))
+        overlay.groupBy(*keys, "year")
+        .agg(*side_by_side)
+        .withColumn("full_year_mean", full_year_mean)
+        .groupBy(*keys)
+        .agg(F.array(*over_the_years).alias("months"))
+        .select(*keys, F.inline("months"))
+        .where(F.size("y") > 0)
         .select(
             *keys,
             "month_num",

@@ -4,6 +4,7 @@ Rows are averaged to one observation per market and month before any window sees
 then no longer than the calendar, however many rows its market has.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,11 +13,17 @@ from pyspark.sql import functions as F
 
 from marketheat.functions.columns import column_named
 from marketheat.functions.dates import date_literal, month_index, month_text
+from marketheat.runtime import broadcast_if_small
 from marketheat.settings import DEFAULTS, Settings
 from marketheat.sources.layouts import PRICE
 
 MONTHS_PER_YEAR = 12
 
+# A market with more rows than this is averaged per month before it is sent to one task.
+_CROWDED_ROWS = 10_000
+# A task groups so many values in memory, without spilling.
+_VALUES_PER_TASK = 1_000_000
+
 
 def monthly_series(panel: DataFrame, metric: str = PRICE, key: str = "zip") -> DataFrame:
     """One observation (``ds``, ``y``) per market and month with a value; gaps are not filled."""
@@ -33,15 +40,39 @@ def monthly_series_by_metric(
     panel: DataFrame, metrics: Sequence[str], key: str = "zip"
 ) -> DataFrame:
     """The series of several metrics from one aggregation, told apart by a ``metric`` column."""
+    values = (
+        F.struct(F.lit(name).alias("metric"), column_named(name).alias("y")) for name in metrics
+    )
+    # After ``unpivot``, Spark would no longer know how the rows are partitioned.
     return (
-        _located(panel, key)
-        .groupBy(key, F.col("period").alias("ds"))
-        .agg(*(F.avg(column_named(name)).alias(name) for name in metrics))
-        .unpivot([key, "ds"], [column_named(name) for name in metrics], "metric", "y")
+        _monthly_means(_located(panel, key), metrics, key)
+        .select(key, F.col("period").alias("ds"), F.inline(F.array(*values)))
         .where(F.col("y").isNotNull())
     )
 
 
+def gathered_by_market(panel: DataFrame, metrics: Sequence[str], key: str = "zip") -> DataFrame:
+    """A panel with the same monthly means, whose series need no further shuffle by market.
+
+    Most markets have about a row a month, and travel as they are with their metrics side by side.
+    Crowded ones are averaged first, and the tasks grow in number with the panel, not in size.
+    """
+    rows = _located(panel, key).select(key, "period", *map(column_named, metrics))
+    sizes = rows.groupBy(key).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > _CROWDED_ROWS).select(key))
+    averaged = _monthly_means(rows.join(crowded, key, "left_semi"), metrics, key)
+    tasks = max(
+        panel.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(rows.count() * len(metrics) / _VALUES_PER_TASK),
+    )
+    return rows.join(crowded, key, "left_anti").union(averaged).repartition(tasks, key)
+
+
+def _monthly_means(panel: DataFrame, metrics: Sequence[str], key: str) -> DataFrame:
+    means = (F.avg(column_named(name)).alias(name) for name in metrics)
+    return panel.groupBy(key, "period").agg(*means)
+
+
 def _located(panel: DataFrame, key: str) -> DataFrame:
     return panel.where(F.col(key).isNotNull() & F.col("period").isNotNull())
 

@@ -1,12 +1,16 @@
 """The jobs that work from stored results alone."""
 
+import re
+
 import pytest
 
 from marketheat.cli import main
 from marketheat.errors import MissingColumnsError, MissingTableError
 from marketheat.jobs import explore
+from marketheat.operators import series
 from marketheat.plans import comparisons_sql, exploring, exploring_sql, scores_sql, trends_sql
 from marketheat.runtime import literal_table
+from marketheat.sources.tables import Table
 from tests.support import assert_same_table, month, run_sql, tuples
 
 PANEL = "zip string, period date, median_listing_price double, `sq.ft` double"
@@ -96,6 +100,41 @@ def test_seasons_take_any_markets_metrics_and_range(results):
         explore.publish_seasons(results, metrics=["rent"])
 
 
+def test_seasons_shuffle_markets_and_not_single_values(results, monkeypatch):
+    store(results.zip_panel, [(key, month(at), at, 1) for key in "ab" for at in range(30)], PANEL)
+    plans, overwrite = [], Table.overwrite
+
+    def record(table, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(Table, "overwrite", record)
+    assert explore.publish_seasons(results).count() == 2 * 2 * 12
+    assert results.seasonal_overlay.read().count() == 2 * 2 * 30
+    for plan in plans:
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", plan))
+        assert shuffles == ["zip", "zip, period"]
+        assert plan.rindex("Generate") < plan.index("Exchange")
+
+
+def test_a_crowded_market_is_averaged_before_it_is_gathered(spark, monkeypatch):
+    monkeypatch.setattr(series, "_CROWDED_ROWS", 10)
+    monkeypatch.setattr(series, "_VALUES_PER_TASK", 4)
+    crowded = [("crowded", month(at % 2), at, None) for at in range(40)]
+    others = [("a", month(0), 1, 5), ("a", month(0), 2, None), ("a", None, 9, 9)]
+    panel = literal_table(spark, [*crowded, *others, (None, month(0), 9, 9)], PANEL)
+    metrics = panel.columns[2:]
+    gathered = series.gathered_by_market(panel, metrics)
+    assert tuples(gathered, "zip") == [("a",), ("a",), ("crowded",), ("crowded",)]
+    assert gathered.rdd.getNumPartitions() >= 42 * 2 / 4
+    assert tuples(series.monthly_series_by_metric(gathered, metrics)) == [
+        ("a", month(0), "median_listing_price", 1.5),
+        ("a", month(0), "sq.ft", 5),
+        ("crowded", month(0), "median_listing_price", 19),
+        ("crowded", month(1), "median_listing_price", 20),
+    ]
+
+
 def test_the_deep_dive_compares_and_forecasts_within_the_chosen_range(results):
     rows = [(key, month(at), None, 100 + at if at < 24 else 0) for key in "ab" for at in range(30)]
     store(results.zip_panel, [*rows, ("young", month(9), None, 5)], PANEL)
