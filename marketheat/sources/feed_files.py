@@ -27,6 +27,7 @@ from marketheat.runtime import (
 )
 from marketheat.sources.files import first_line, open_folder
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
+from marketheat.sources.scans import packed_scan
 
 ship_with_tasks(__name__)
 
@@ -71,7 +72,7 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """
     folder = paths.qualified(spark, folder)
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    files = listing.select(F.col("_metadata.file_path").alias("file"), "path")
+    files = packed_scan(listing, F.col("_metadata.file_path").alias("file"), "path")
     peeked = materialize(files.mapInArrow(partial(_peek, folder), "file string, header binary"))
     if not peeked.where(F.col("header").isNull()).count():
         return peeked.withColumn("header", F.col("header").cast("string"))
@@ -150,7 +151,8 @@ def _peek(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Spark's CSV source applies one header to all files; as lines, each can keep its own."""
-    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+    return packed_scan(
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True),
         F.col("_metadata.file_path").alias("file"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         without_carriage_return(F.col("value")).alias("line"),

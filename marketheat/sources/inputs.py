@@ -208,6 +208,13 @@ class LandedInputs(Inputs):
         folder = feed_folder(self.landing_folder, _FEED_LAYOUTS[name])
         return folder if paths.exists(self.spark, folder) else None
 
+    def _holds(self, path: str, suffix: str) -> bool:
+        """A landed feed's kind is known without listing all its files."""
+        for layout in _FEED_LAYOUTS.values():
+            if path == feed_folder(self.landing_folder, layout):
+                return layout.suffix.endswith(suffix)
+        return super()._holds(path, suffix)
+
 
 def _as_declared(rows: DataFrame, name: str) -> DataFrame:
     """An input's declared columns, found by name, in their declared types."""

@@ -17,6 +17,7 @@ from marketheat.errors import MarketHeatError
 from marketheat.runtime import materialize, ship_with_tasks
 from marketheat.sources.files import open_folder, write_whole
 from marketheat.sources.layouts import LAYOUTS, FeedLayout
+from marketheat.sources.scans import packed_scan
 
 ship_with_tasks(__name__)
 
@@ -64,7 +65,7 @@ def not_yet_landed(sources: DataFrame, folder: str) -> DataFrame:
     if not paths.exists(spark, folder):
         return sources
     listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    names = listing.select(F.substring_index("path", "/", -1).alias("landed"))
+    names = packed_scan(listing, F.substring_index("path", "/", -1).alias("landed"))
     return sources.join(names, _file_name() == F.col("landed"), "left_anti")
 
 

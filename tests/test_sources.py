@@ -8,16 +8,18 @@ from datetime import date
 
 import pytest
 
-from marketheat import Inputs
+from marketheat import Inputs, paths
 from marketheat.errors import MarketHeatError, MissingColumnsError, MissingTableError
 from marketheat.sources import layouts
 from marketheat.sources.census import ZIP_FIELD, demographics
 from marketheat.sources.feed_files import audit_headers, read_feed_files, read_headers
 from marketheat.sources.fetch_state import recorded_versions
+from marketheat.sources.inputs import LandedInputs
 from marketheat.sources.landing import feed_folder, land_files, require_landed
 from marketheat.sources.macro import macro_series
 from marketheat.sources.panels import ZipFeed
 from marketheat.sources.price_index import price_index, state_index
+from marketheat.sources.scans import packed_scan
 from marketheat.sources.spreading import RECORDS_PER_BLOCK
 from tests.support import by_key, input_frame, listing, tuples
 
@@ -182,6 +184,34 @@ def test_a_folder_is_read_in_full_once_and_loses_one_header_a_file(spark, tmp_pa
     assert size <= bytes_read() - before < 1.1 * size
 
 
+def test_many_small_files_share_few_tasks(spark, tmp_path, session_settings):
+    cores = spark.sparkContext.defaultParallelism
+    codes = [str(code) for code in range(10 * cores)]
+    write_files(tmp_path, {f"{code}.csv": f"{CURRENT_HEADER}\n{code},town,1" for code in codes})
+    session_settings({"spark.sql.files.maxPartitionBytes": "4m"})
+    assert read_headers(spark, str(tmp_path)).rdd.getNumPartitions() <= cores
+    records = read_feed_files(spark, str(tmp_path), layouts.ZIP_CURRENT)
+    assert len(records.inputFiles()) <= cores
+    assert by_key(records, "postal_code", "source_name") == {code: f"{code}.csv" for code in codes}
+
+
+def test_a_large_file_keeps_its_splits_among_small_ones(spark, tmp_path, session_settings):
+    write_files(tmp_path, {"large": ("x" * 999 + "\n") * 300} | {str(n): "s" for n in range(200)})
+    session_settings({"spark.sql.files.maxPartitionBytes": "50000"})
+    lines = packed_scan(spark.read.text(str(tmp_path)), "value")
+    placed = tuples(lines.selectExpr("value = 's'", "spark_partition_id()"))
+    assert len(placed) == 500
+    assert len({task for is_small, task in placed if not is_small}) == 6
+
+
+def test_a_landed_feed_is_known_as_text_without_listing_it(spark, tmp_path, monkeypatch):
+    files = downloads(spark, {"north": f"{HISTORY_HEADER}\n501,town,202605,7"}, "zip_history")
+    land_files(files, str(tmp_path / "landing"))
+    monkeypatch.setattr(paths, "first_file", lambda *_: pytest.fail("the folder was listed"))
+    feed = LandedInputs(Inputs(spark, tmp_path), str(tmp_path / "landing")).zips
+    assert tuples(feed.panel(), "zip", layouts.PRICE) == [("00501", 7)]
+
+
 def test_one_bad_file_fails_the_whole_feed(spark, tmp_path):
     lacking = HISTORY_HEADER.replace("pending_ratio", "other")
     write_files(tmp_path / "zip_listings", {"good.csv": HISTORY_HEADER, "bad.csv": lacking})
